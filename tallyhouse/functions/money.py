@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import as_column
 
-AMOUNT_TYPE = "decimal(12,2)"
-REVENUE_TYPE = "decimal(18,2)"
+AMOUNT_DIGITS = 12
+AMOUNT_TYPE = f"decimal({AMOUNT_DIGITS},2)"
+REVENUE_DIGITS = 18
+REVENUE_TYPE = f"decimal({REVENUE_DIGITS},2)"
 
 
 def is_finite(number: Column | str) -> Column:
@@ -18,9 +20,23 @@ def is_finite(number: Column | str) -> Column:
     return F.abs(number) < float("inf")
 
 
-def to_cents(amount: Column | str) -> Column:
-    """An amount rounded half up from its shortest decimal form; null if it doesn't fit."""
-    return as_column(amount).try_cast(AMOUNT_TYPE)
+def to_cents(amount: Column | str, digits: int = AMOUNT_DIGITS) -> Column:
+    """A double as a whole number of cents, or null if that takes more than ``digits`` digits.
+
+    Halves of its shortest decimal form go away from zero, so 1.005 gives 101. Comparing with the
+    double nearest to the half cent decides that without turning the number into text.
+    """
+    amount = as_column(amount)
+    size = F.abs(amount)
+    below = F.floor(size * 100)
+    cents = below + (size >= (below + 0.5) / 100).cast("bigint")
+    return F.when(size < (10**digits - 0.5) / 100, cents * F.signum(amount).cast("bigint"))
+
+
+def from_cents(cents: Column | str, digits: int = REVENUE_DIGITS) -> Column:
+    """A whole number of cents as a decimal with two places."""
+    units = as_column(cents).cast(f"decimal({digits},0)") * Decimal("0.01")
+    return units.cast(f"decimal({digits},2)")
 
 
 def whole_quotient(dividend: Column, divisor: Column) -> Column:
@@ -28,14 +44,18 @@ def whole_quotient(dividend: Column, divisor: Column) -> Column:
     return F.call_function("div", dividend, divisor)
 
 
-def divide_to_cents(dividend: Column | str, count: Column | str) -> Column:
-    """A number of at most two places over a count, to two places, halves away from zero.
+def rounded_quotient(dividend: Column | str, count: Column | str) -> Column:
+    """A whole number over a count, halves away from zero; null unless the count is positive.
 
-    Whole-number arithmetic avoids the second rounding that a decimal division brings. The result
-    is null unless the count is positive.
+    Whole-number arithmetic avoids the second rounding that a decimal division brings.
     """
-    dividend = as_column(dividend).cast("decimal(32,2)")
+    dividend = as_column(dividend).cast("decimal(35,0)")
     count = as_column(count).cast("decimal(20,0)")
     half = F.when(dividend < 0, -count).otherwise(count)
-    cents = F.when(count > 0, whole_quotient(dividend * 200 + half, count * 2))
-    return cents.cast("decimal(20,0)") * Decimal("0.01")
+    return F.when(count > 0, whole_quotient(dividend * 2 + half, count * 2))
+
+
+def divide_to_cents(dividend: Column | str, count: Column | str) -> Column:
+    """A number of at most two places over a count, rounded to two as in ``rounded_quotient``."""
+    hundredths = as_column(dividend).cast("decimal(32,2)") * 100
+    return from_cents(rounded_quotient(hundredths, count), digits=20)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, time, timezone
+from datetime import date, datetime, time, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -50,6 +50,12 @@ def utc_date(timestamp: Column | str) -> Column:
     return F.date_from_unix_date(period_number(timestamp, SECONDS_PER_DAY).cast("int"))
 
 
+def utc_time(day: Column | str, time_of_day: timedelta) -> Column:
+    """The instant that lies ``time_of_day`` after a date's midnight in UTC."""
+    midnight = F.unix_date(day).cast("bigint") * SECONDS_PER_DAY
+    return F.timestamp_seconds(midnight + int(time_of_day.total_seconds()))
+
+
 def micros_between(start: Column | str, end: Column | str) -> Column:
     """``end`` minus ``start`` in microseconds."""
     return F.unix_micros(end) - F.unix_micros(start)

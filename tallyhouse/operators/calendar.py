@@ -1,11 +1,11 @@
-"""Daily series without gaps."""
+"""Daily series without gaps, and grouping by calendar periods."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -46,3 +46,24 @@ def fill_calendar(
         F.col("_day").alias(day),
         *[F.when(F.col("_day") == F.col(day), F.col(name)).alias(name) for name in values],
     )
+
+
+def per_period_and_overall(
+    rows: DataFrame, day: str, levels: Sequence[str], label: str
+) -> GroupedData:
+    """Group by each period that holds ``day``: once per ``label``, and once with a null label.
+
+    ``levels`` are among ``day``, ``week``, ``month``, ``quarter``, ``year`` and ``all``, whose
+    ``period_start`` is null. Unlike grouping sets, this keeps the partitioning of ``rows``.
+    """
+
+    def period(level: str) -> Column:
+        special = {"day": F.col(day), "all": F.lit(None).cast("date")}
+        start = special.get(level, F.trunc(day, level))
+        return F.struct(F.lit(level).alias("period_level"), start.alias("period_start"))
+
+    return (
+        rows.select("*", F.inline(F.array([period(level) for level in levels])))
+        .withColumn(label, F.explode(F.array(label, F.lit(None))))
+        .groupBy("period_level", "period_start", label)
+    )

@@ -46,6 +46,12 @@ def is_valid_sale() -> Column:
     return F.col("product_id").isNotNull() & _not_negative("price") & _not_negative("quantity")
 
 
+def invalid_reasons() -> Column:
+    """Why a row isn't a valid sale, in the words of the warehouse's quarantine."""
+    negatives = [F.when(F.col(n) < 0, f"non_negative:{n}") for n in ("price", "quantity")]
+    return F.concat_ws(" ", F.when(F.isnull("product_id"), "not_null:product_id"), *negatives)
+
+
 def has_real_price() -> Column:
     """A price that is finite and above zero."""
     return (F.col("price") > 0) & is_finite("price")

@@ -7,12 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key with more rows than this is cut into slices of about this size.
-ROWS_PER_SLICE = 100_000
-
-# Bounds the broadcast list of busy keys. Any further key is joined whole, and holds less than one
-# ten-thousandth of the rows.
-MAX_BUSY_KEYS = 10_000
+from tallyhouse.operators.skew import find_busy_keys
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -31,33 +26,14 @@ def join_null_safe(
 
 
 def join_lookup(
-    rows: DataFrame,
-    lookup: DataFrame,
-    on: Sequence[str],
-    how: str = "left",
-    rows_per_slice: int = ROWS_PER_SLICE,
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left"
 ) -> DataFrame:
     """Join many rows to a lookup of any size: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
 
-    A lookup that is known to be small is broadcast. Otherwise the busy keys are counted first,
+    Spark broadcasts a lookup that it knows to be small. Otherwise the busy keys are counted first,
     their rows are salted, and only their lookup rows are repeated for each salt.
     """
-    on = list(on)
-    if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), on, how)
-    key_hash = F.xxhash64(*[F.col(name).try_cast(rows.schema[name].dataType) for name in on])
-    busy = F.broadcast(
-        rows.groupBy(key_hash.alias("_key"))
-        .agg(F.ceil(F.count("*") / rows_per_slice).cast("int").alias("_slices"))
-        .where(F.col("_slices") > 1)
-        .orderBy(F.desc("_slices"), "_key")
-        .limit(MAX_BUSY_KEYS)
-    )
-    is_busy, slices = key_hash == F.col("_key"), F.coalesce("_slices", F.lit(1))
-    # The input partition also parts rows that are exact copies, and a retried task keeps it.
-    salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), slices)
-    salted = rows.join(busy, is_busy, "left").select(*rows.columns, salt.alias("_salt"))
-    repeated = lookup.join(busy, is_busy, "left").select(
-        *lookup.columns, F.explode(F.sequence(F.lit(0), slices - 1)).alias("_salt")
-    )
-    return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
+    busy = None if fits_broadcast(lookup) else find_busy_keys(rows, on)
+    if busy is None:
+        return rows.join(lookup, list(on), how)
+    return busy.salt(rows).join(busy.repeat(lookup), [*on, "_salt"], how).drop("_salt")

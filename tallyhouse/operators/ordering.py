@@ -1,20 +1,48 @@
 """Running values and consecutive numbers over an order of any length.
 
-A plain window gives all rows of a key to one task. Here the order is cut into slices of equal
+A plain window gives all rows of a key to one task. Here a long order is cut into slices of equal
 size, each slice is worked on its own, and a small table carries the totals from slice to slice.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import join_null_safe
+from tallyhouse.operators.skew import find_busy_keys
 from tallyhouse.storage.scratch import stage
 
 Order = Sequence[Column | str]
+Outputs = Mapping[str, Column | str]
+
+
+class _Fold(NamedTuple):
+    """An aggregate, and how two of its results make one. Null stands for no rows."""
+
+    aggregate: Callable[[Column | str], Column]
+    combine: Callable[[Column, Column], Column]
+
+
+_SUM = _Fold(F.sum, lambda a, b: F.coalesce(a + b, a, b))
+_MAX = _Fold(F.max, F.greatest)
+
+
+def running_sum(
+    rows: DataFrame, keys: Sequence[str], order_by: Order, **outputs: Column | str
+) -> DataFrame:
+    """Add, for each keyword, the sum of its value over the key's rows up to and including this."""
+    return _accumulate(rows, keys, order_by, outputs, _SUM)
+
+
+def running_max(
+    rows: DataFrame, keys: Sequence[str], order_by: Order, **outputs: Column | str
+) -> DataFrame:
+    """Add, for each keyword, its greatest value among the key's rows up to and including this."""
+    return _accumulate(rows, keys, order_by, outputs, _MAX)
 
 
 def spread_by_range(rows: DataFrame, order_by: Order) -> DataFrame:
@@ -23,13 +51,26 @@ def spread_by_range(rows: DataFrame, order_by: Order) -> DataFrame:
     return rows.withColumn("_tie", tie_breaker).repartitionByRange(*order_by, "_tie").drop("_tie")
 
 
+def _so_far(keys: Sequence[str], order_by: Order, end: int = Window.currentRow) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, end)
+
+
 def _accumulate(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order_by: Order,
-    outputs: Mapping[str, Column | str],
-    aggregate: Callable[[Column | str], Column],
-    combine: Callable[[Column, Column], Column],
+    rows: DataFrame, keys: Sequence[str], order_by: Order, outputs: Outputs, fold: _Fold
+) -> DataFrame:
+    if not keys:
+        return _accumulate_in_slices(rows, keys, order_by, outputs, fold)
+    window = _so_far(keys, order_by)
+    results = {name: fold.aggregate(value).over(window) for name, value in outputs.items()}
+    busy = find_busy_keys(rows, keys)
+    if busy is None:
+        return rows.withColumns(results)
+    sliced = _accumulate_in_slices(busy.only(rows), keys, order_by, outputs, fold)
+    return busy.without(rows).withColumns(results).unionByName(sliced)
+
+
+def _accumulate_in_slices(
+    rows: DataFrame, keys: Sequence[str], order_by: Order, outputs: Outputs, fold: _Fold
 ) -> DataFrame:
     # Range bounds come from a sample, so the slices are stored before they are read twice.
     ranged = spread_by_range(rows, [*keys, *order_by]).withColumn("_slice", F.spark_partition_id())
@@ -37,44 +78,24 @@ def _accumulate(
     piece = [*keys, "_slice"]
     carry = {name: f"_carried_{name}" for name in outputs}
 
-    by_slice = Window.partitionBy(*keys).orderBy("_slice")
-    earlier = by_slice.rowsBetween(Window.unboundedPreceding, -1)
+    earlier = _so_far(keys, ["_slice"], end=-1)
     # Only the first key of a slice can continue an earlier one: at most one row per slice.
     carried = (
         sliced.groupBy(piece)
-        .agg(*[aggregate(value).alias(carry[name]) for name, value in outputs.items()])
-        .withColumns({name: aggregate(name).over(earlier) for name in carry.values()})
-        .withColumn("_continues", F.row_number().over(by_slice) > 1)
+        .agg(*[fold.aggregate(value).alias(carry[name]) for name, value in outputs.items()])
+        .withColumns({name: fold.aggregate(name).over(earlier) for name in carry.values()})
+        .withColumn("_continues", F.count("*").over(earlier) > 0)
         .where("_continues")
     )
-
-    so_far = (
-        Window.partitionBy(piece)
-        .orderBy(*order_by)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    within = _so_far(piece, order_by)
     results = {
-        name: combine(F.col(carry[name]), aggregate(value).over(so_far))
+        name: fold.combine(F.col(carry[name]), fold.aggregate(value).over(within))
         for name, value in outputs.items()
     }
     joined = join_null_safe(sliced, F.broadcast(carried), piece)
     return joined.withColumns(results).drop("_slice", "_continues", *carry.values())
 
 
-def running_sum(
-    rows: DataFrame, keys: Sequence[str], order_by: Order, **outputs: Column | str
-) -> DataFrame:
-    """Add, for each keyword, the sum of its value over the key's rows up to and including this."""
-    return _accumulate(rows, keys, order_by, outputs, F.sum, lambda a, b: F.coalesce(a + b, a, b))
-
-
-def running_max(
-    rows: DataFrame, keys: Sequence[str], order_by: Order, **outputs: Column | str
-) -> DataFrame:
-    """Add, for each keyword, its greatest value among the key's rows up to and including this."""
-    return _accumulate(rows, keys, order_by, outputs, F.max, F.greatest)
-
-
 def highest_key(rows: DataFrame, column: str) -> int:
     """The greatest value of a key column, or 0 if there is none."""
     return rows.agg(F.coalesce(F.max(column), F.lit(0))).first()[0]

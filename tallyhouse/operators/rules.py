@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.bands import PRICE_BOUNDS, TIER_BOUNDS, discount_tier, price_category
 from tallyhouse.functions.times import utc_date
-from tallyhouse.operators.joins import join_null_safe
-
-# Into how many pieces the rows of one product and batch are cut when their total is attached.
-RUNNING_TOTAL_SALTS = 256
+from tallyhouse.operators.joins import join_lookup
+from tallyhouse.operators.ordering import running_sum
+from tallyhouse.operators.skew import find_busy_keys
+from tallyhouse.storage.scratch import stage
 
 
 def add_total_amount(sales: DataFrame) -> DataFrame:
@@ -50,23 +50,28 @@ def add_running_total(
 ) -> DataFrame:
     """Add ``running_total``: the product's amounts through the row's batch, ties included.
 
-    A window over the rows would give a product's whole history to one task. Instead the window
-    runs over subtotals, of which a product has at most ``RUNNING_TOTAL_SALTS`` per batch, and the
-    rows fetch their result under the same salted key.
+    A window would give a busy product's whole history to one task. Such a product is summed per
+    batch first, and its rows then look their total up where they lie.
     """
-    salted = sales.withColumn("_salt", F.pmod(F.hash(*sales.columns), F.lit(RUNNING_TOTAL_SALTS)))
-    piece = [partition_by, order_by, "_salt"]
     through_batch = (
         Window.partitionBy(partition_by)
         .orderBy(order_by)
         .rangeBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    totals = (
-        salted.groupBy(piece)
-        .agg(F.sum(value).alias("subtotal"))
-        .select(*piece, F.sum("subtotal").over(through_batch).alias("running_total"))
+    running_total = F.sum(value).over(through_batch)
+    busy = find_busy_keys(sales, [partition_by])
+    if busy is None:
+        return sales.withColumn("running_total", running_total)
+
+    # As a struct, the key also matches where a part of it is null.
+    batch = F.struct(partition_by, order_by).alias("_batch")
+    steps = busy.only(sales).groupBy(partition_by, order_by).agg(F.sum(value).alias("step"))
+    totals = running_sum(stage(steps, "steps"), [partition_by], [order_by], running_total="step")
+    looked_up = join_lookup(
+        busy.only(sales).select("*", batch), totals.select(batch, "running_total"), ["_batch"]
     )
-    return join_null_safe(salted, totals, piece).drop("_salt")
+    windowed = busy.without(sales).withColumn("running_total", running_total)
+    return windowed.unionByName(looked_up.drop("_batch"))
 
 
 def apply_sales_rules(sales: DataFrame) -> DataFrame:

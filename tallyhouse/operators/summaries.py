@@ -7,8 +7,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.money import to_cents
 from tallyhouse.operators.enrichment import LOOKUP_LABELS, UNKNOWN
 
+DAILY_SUMMARY_KEYS = ("extraction_date", "category")
+PRODUCT_SUMMARY_KEYS = ("product_id", "product_name", "category")
+
+_ADDITIVE = ("revenue", "transaction_count", "units")
+
+
+def in_cents(sales: DataFrame) -> DataFrame:
+    """The sales with ``total_amount`` in whole cents, without those too large for the warehouse."""
+    return sales.withColumn("total_amount", to_cents("total_amount")).dropna(subset="total_amount")
+
 
 def weigh_by_lookup(per_product: DataFrame, lookup: DataFrame, labels: Sequence[str]) -> DataFrame:
     """Add each set of labels that the lookup gives a product, and its ``weight``.
@@ -16,15 +27,24 @@ def weigh_by_lookup(per_product: DataFrame, lookup: DataFrame, labels: Sequence[
     A sale counts once per lookup row. Repeated lookup rows therefore become a weight, which the
     caller multiplies by, instead of repeated rows.
     """
-    weights = lookup.groupBy("product_id", *labels).agg(F.count("*").alias("weight"))
-    unlisted = {"weight": 1, **dict.fromkeys(labels, UNKNOWN)}
-    return per_product.join(weights, "product_id", "left").fillna(unlisted)
+    unknown = dict.fromkeys(labels, UNKNOWN)
+    listed = lookup.fillna(unknown) if labels else lookup
+    weights = listed.groupBy("product_id", *labels).agg(F.count("*").alias("weight"))
+    return per_product.join(weights, "product_id", "left").fillna({"weight": 1, **unknown})
 
 
 def combine_totals(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add up rows of ``sales_totals`` that share the given keys."""
-    sums = [F.sum(name).alias(name) for name in ("revenue", "transaction_count", "units")]
-    return totals.groupBy(*keys).agg(*sums, F.max("largest_amount").alias("largest_amount"))
+    folds = {**dict.fromkeys(_ADDITIVE, F.sum), "largest_amount": F.max}
+    present = [name for name in folds if name in totals.columns]
+    return totals.groupBy(*keys).agg(*[folds[name](name).alias(name) for name in present])
+
+
+def label_totals(per_product: DataFrame, keys: Sequence[str], lookup: DataFrame) -> DataFrame:
+    """Regroup totals that have a ``product_id`` by keys that may include the lookup's labels."""
+    labelled = weigh_by_lookup(per_product, lookup, [key for key in keys if key in LOOKUP_LABELS])
+    weighted = {n: F.col(n) * F.col("weight") for n in _ADDITIVE if n in per_product.columns}
+    return combine_totals(labelled.withColumns(weighted), keys)
 
 
 def sales_totals(
@@ -36,27 +56,21 @@ def sales_totals(
     of enriching the sales first. They are summed per product before the join, though, so it moves
     few rows and no product is busier than another.
     """
-    if lookup is None:
-        return sales.groupBy(*keys).agg(
-            F.sum("total_amount").alias("revenue"),
-            F.count("*").alias("transaction_count"),
-            F.sum("quantity").alias("units"),
-            F.max("total_amount").alias("largest_amount"),
-        )
-    labels = [key for key in keys if key in LOOKUP_LABELS]
-    own_keys = [key for key in keys if key not in (*labels, "product_id")]
-    per_product = weigh_by_lookup(sales_totals(sales, ["product_id", *own_keys]), lookup, labels)
-    weighted = per_product.withColumns(
-        {name: F.col(name) * F.col("weight") for name in ("revenue", "transaction_count", "units")}
+    if lookup is not None:
+        own_keys = [key for key in keys if key not in (*LOOKUP_LABELS, "product_id")]
+        return label_totals(sales_totals(sales, ["product_id", *own_keys]), keys, lookup)
+    return sales.groupBy(*keys).agg(
+        F.sum("total_amount").alias("revenue"),
+        F.count("*").alias("transaction_count"),
+        F.sum("quantity").alias("units"),
+        F.max("total_amount").alias("largest_amount"),
     )
-    return combine_totals(weighted, keys)
 
 
 def as_daily_summary(totals: DataFrame) -> DataFrame:
     """Totals per date and category in the layout of the daily summary."""
     return totals.select(
-        "extraction_date",
-        "category",
+        *DAILY_SUMMARY_KEYS,
         F.col("revenue").alias("daily_revenue"),
         F.col("transaction_count").alias("daily_transaction_count"),
         (F.col("revenue") / F.col("transaction_count")).alias("daily_avg_transaction"),
@@ -65,12 +79,23 @@ def as_daily_summary(totals: DataFrame) -> DataFrame:
     )
 
 
+def as_product_summary(totals: DataFrame) -> DataFrame:
+    """Totals per product, name and category in the layout of the product summary."""
+    return totals.select(
+        *PRODUCT_SUMMARY_KEYS,
+        F.col("revenue").alias("product_total_revenue"),
+        F.col("transaction_count").alias("product_transaction_count"),
+        (F.col("revenue") / F.col("transaction_count")).alias("product_avg_transaction"),
+        F.lit("product").alias("aggregation_level"),
+    )
+
+
 def daily_sales_summary(sales: DataFrame, lookup: DataFrame | None = None) -> DataFrame:
     """Revenue, count, mean and largest sale per extraction date and category, unrounded.
 
     Leave out the ``lookup`` if the sales carry their category already.
     """
-    return as_daily_summary(sales_totals(sales, ["extraction_date", "category"], lookup))
+    return as_daily_summary(sales_totals(sales, DAILY_SUMMARY_KEYS, lookup))
 
 
 def product_sales_summary(sales: DataFrame, lookup: DataFrame | None = None) -> DataFrame:
@@ -78,11 +103,4 @@ def product_sales_summary(sales: DataFrame, lookup: DataFrame | None = None) ->
 
     Leave out the ``lookup`` if the sales carry their category already.
     """
-    keys = ["product_id", "product_name", "category"]
-    return sales_totals(sales, keys, lookup).select(
-        *keys,
-        F.col("revenue").alias("product_total_revenue"),
-        F.col("transaction_count").alias("product_transaction_count"),
-        (F.col("revenue") / F.col("transaction_count")).alias("product_avg_transaction"),
-        F.lit("product").alias("aggregation_level"),
-    )
+    return as_product_summary(sales_totals(sales, PRODUCT_SUMMARY_KEYS, lookup))

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import period_number, seconds_between
-from tallyhouse.operators.joins import join_lookup
 from tallyhouse.operators.ordering import running_max
 
 # Bucket widths in seconds, from 17 minutes to more than any two timestamps can lie apart.
@@ -47,7 +46,7 @@ def interval_join(
 
     An interval is filed under the one or two time buckets of the narrowest width that holds it,
     and each event looks into its own bucket of every width. So only neighbours in time meet, and
-    an interval of absurd length is copied no more often than a short one.
+    an interval of absurd length is copied no more often than a short one. Both may be streams.
     """
     length = seconds_between(start, end)
     width = F.coalesce(*[F.when(length <= seconds, seconds) for seconds in _BUCKET_SECONDS])
@@ -60,5 +59,5 @@ def interval_join(
     looking = events.withColumn("_width", F.explode(F.lit(list(_BUCKET_SECONDS)))).withColumn(
         "_bucket", period_number(time, F.col("_width"))
     )
-    near = join_lookup(filed, looking, [*on, "_width", "_bucket"], "inner")
+    near = filed.join(looking, [*on, "_width", "_bucket"])
     return near.where(F.col(time).between(F.col(start), F.col(end))).drop("_width", "_bucket")

@@ -138,7 +138,11 @@ def run_checks(
 
 def enforce(report: DataFrame) -> list[Row]:
     """Run a report of ``run_checks`` and return its rows. Warnings are logged; a failure raises."""
-    results = report.collect()
+    return enforce_results(report.collect())
+
+
+def enforce_results(results: list[Row]) -> list[Row]:
+    """Like ``enforce``, for a report that has been run already."""
     for result in results:
         if result.status == WARNING:
             logger.warning("Check %s counted %d rows", result.check_name, result.actual_value)

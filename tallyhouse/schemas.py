@@ -1,4 +1,4 @@
-"""Declared schemas of the input tables, and small frames built from a schema."""
+"""Declared schemas of the inputs and the published tables, and small frames built from a schema."""
 
 from __future__ import annotations
 
@@ -35,6 +35,39 @@ SALES_EXTRACTED = schema_of(
     extraction_date="date",
 )
 
+SALES_TRANSFORMED = schema_of(
+    SALES_EXTRACTED,
+    total_amount="double",
+    price_category="string",
+    discount_tier="string",
+    running_total="double",
+    extraction_year="integer",
+    extraction_month="integer",
+    extraction_day="integer",
+    category="string",
+    supplier="string",
+)
+
+DAILY_SALES = schema_of(
+    extraction_date="date",
+    category="string",
+    daily_revenue="double",
+    daily_transaction_count="long",
+    daily_avg_transaction="double",
+    daily_max_transaction="double",
+    aggregation_level="string",
+)
+
+PRODUCT_SALES = schema_of(
+    product_id="long",
+    product_name="string",
+    category="string",
+    product_total_revenue="double",
+    product_transaction_count="long",
+    product_avg_transaction="double",
+    aggregation_level="string",
+)
+
 CSV_LINES = schema_of(
     file_name="string", line_no="long", arrived_at="timestamp", line_text="string"
 )

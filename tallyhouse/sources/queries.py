@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.snapshot import read_input
 from tallyhouse.sources.api_pages import read_api_records, screen_pages, sort_out_pages
+from tallyhouse.sources.changes import changed_transactions
 from tallyhouse.sources.csv_audit import csv_manifest, infer_column_types
 from tallyhouse.sources.csv_files import screen_lines, sort_out_lines
 from tallyhouse.sources.intake import source_quarantine
@@ -42,3 +43,9 @@ def infer_csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """A manifest of the landed CSV files that also shows which were sent twice."""
     return csv_manifest(read_input(spark, data_dir, "sales_csv_lines"))
+
+
+def extract_changed_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The source's transactions that are new or have changed since they were last extracted."""
+    current = read_input(spark, data_dir, "sales_transactions")
+    return changed_transactions(current, read_input(spark, data_dir, "sales_extracted"))

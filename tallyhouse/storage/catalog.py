@@ -62,7 +62,7 @@ def register_table(
         spark.sql(f"ALTER TABLE {name} SET {_location(spark, path)}")
         evolve_schema(spark, name, schema)
     if partition_by:
-        spark.catalog.recoverPartitions(name)
+        spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
 
 
 def read_table(spark: SparkSession, database: str, table: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -53,8 +54,13 @@ def write_files(rows: DataFrame, path: str, file_format: str = "parquet") -> int
     write = _WRITERS.get(file_format.lower())
     if write is None:
         raise ValueError(f"Unsupported file format: {file_format}")
+    return count_written(rows, partial(write, path=path))
+
+
+def count_written(rows: DataFrame, write: Callable[[DataFrame], None]) -> int:
+    """Call ``write`` and count the rows on their way into the files, without another pass."""
     written = Observation()
-    write(rows.observe(written, F.count("*").alias("rows")), path)
+    write(rows.observe(written, F.count("*").alias("rows")))
     return written.get["rows"]
 
 

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.schemas import align, empty_frame
 from tallyhouse.storage.catalog import register_table
 from tallyhouse.storage.files import HighWaterMark, exists
-from tallyhouse.storage.sinks import overwrite_partitions, write_parquet
+from tallyhouse.storage.sinks import overwrite_partitions, write_parquet, write_partitioned
 
 PartitionValue = date | int | str
 
@@ -57,6 +57,11 @@ class PartitionedTable:
         align(rows, self.schema).write.parquet(self.path, "append", self.partition_by)
         self._register()
 
+    def replace_all(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table. They must not be read from it."""
+        write_partitioned(align(rows, self.schema), self.path, self.partition_by)
+        self._register()
+
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` has rows for. A failed write changes nothing."""
         overwrite_partitions(align(rows, self.schema), self.path, self.partition_by)
@@ -64,10 +69,13 @@ class PartitionedTable:
 
     def write_partition(self, value: PartitionValue, rows: DataFrame) -> None:
         """Make ``rows``, even if there are none, the whole content of one partition."""
-        folder = f"{self.path}/{self.partition_by}={value}"
-        write_parquet(align(rows, self.schema).drop(self.partition_by), folder)
+        write_parquet(align(rows, self.schema).drop(self.partition_by), self._folder(value))
         self._register()
 
+    def has_written(self, value: PartitionValue) -> bool:
+        """Whether a ``write_partition`` of this value ran to its end."""
+        return exists(self.spark, f"{self._folder(value)}/_SUCCESS")
+
     def clear_partitions(self, values: Iterable[PartitionValue]) -> None:
         """Leave some partitions without rows."""
         for value in values:
@@ -75,18 +83,21 @@ class PartitionedTable:
 
     def discard(self, unwanted: Column) -> None:
         """Take out the rows that meet a condition, rewriting only the partitions that hold any."""
-        stored = self.read()
-        kept = ~F.coalesce(unwanted, F.lit(False))
-        affected = (
-            stored.groupBy(self.partition_by)
-            .agg(F.bool_or(kept).alias("keeps_some"), F.bool_and(kept).alias("keeps_all"))
-            .where(~F.col("keeps_all"))
-            .collect()
-        )
-        thinned = [partition[0] for partition in affected if partition.keeps_some]
+        affected = self.partitions_of(self.read().where(unwanted))
+        if not affected:
+            return
+        kept = self.read_partitions(affected).where(~F.coalesce(unwanted, F.lit(False)))
+        thinned = self.partitions_of(kept)
         if thinned:
-            self.replace_partitions(stored.where(F.col(self.partition_by).isin(thinned) & kept))
-        self.clear_partitions(partition[0] for partition in affected if not partition.keeps_some)
+            self.replace_partitions(kept)
+        self.clear_partitions(affected - thinned)
+
+    def partitions_of(self, rows: DataFrame) -> set[PartitionValue]:
+        """The partitions to which some rows belong."""
+        return {value for (value,) in rows.select(self.partition_by).distinct().collect()}
+
+    def _folder(self, value: PartitionValue) -> str:
+        return f"{self.path}/{self.partition_by}={value}"
 
     def _register(self) -> None:
         if self.name:

@@ -8,8 +8,9 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, TimestampType
+from pyspark.sql.types import DataType, DateType, DecimalType, DoubleType, StringType, TimestampType
 
+from tallyhouse.functions.money import from_cents, to_cents
 from tallyhouse.functions.parsing import parse_date
 from tallyhouse.functions.times import instant
 from tallyhouse.operators.cleaning import count_copies
@@ -24,17 +25,22 @@ class Rule(NamedTuple):
     is_broken: Column
 
 
-def _converted(field: Field, given_type: DataType) -> Column:
-    value = F.col(field.name).try_cast(field.data_type)
-    if field.data_type == "date" and isinstance(given_type, StringType):
+def _converted(field: Field, given: DataType, declared: DataType) -> Column:
+    if isinstance(given, StringType) and isinstance(declared, DateType):
         return parse_date(field.name)
+    if isinstance(given, DoubleType) and isinstance(declared, DecimalType) and declared.scale == 2:
+        return from_cents(to_cents(field.name, declared.precision), declared.precision)
+    value = F.col(field.name).try_cast(field.data_type)
     return F.when(F.length(value) <= field.max_length, value) if field.max_length else value
 
 
 def _conform_keeping_given(rows: DataFrame, spec: TableSpec) -> DataFrame:
     fields = spec.only(rows.columns).fields
     names = [field.name for field in fields]
-    converted = {f.name: _converted(f, rows.schema[f.name].dataType) for f in fields}
+    given, declared = rows.schema, spec.schema
+    converted = {
+        f.name: _converted(f, given[f.name].dataType, declared[f.name].dataType) for f in fields
+    }
     misfits = [F.when(F.isnull(n) & F.col("given")[n].isNotNull(), n) for n in sorted(names)]
     return rows.withColumns({**converted, "given": F.struct(names)}).withColumn(
         "bad_columns", F.concat_ws(",", *misfits)

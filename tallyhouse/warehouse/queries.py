@@ -67,7 +67,7 @@ def load_staged_facts(
     strict: bool = False,
 ) -> DataFrame:
     """Backfill the staged facts into an empty warehouse and return its fact table."""
-    warehouse = Deployment.scratch(spark).warehouse(spark)
+    warehouse = Deployment.scratch(spark).warehouse
     staged = read_input(spark, data_dir, "fact_staging")
     dimensions.extend_date_dim(warehouse, span, run_time)
     backfill.backfill_facts(warehouse, staged, run_time, strict)
@@ -76,7 +76,7 @@ def load_staged_facts(
 
 def build_date_dim(spark: SparkSession, data_dir: str, run_time: datetime = LOAD_TIME) -> DataFrame:
     """Write and register the date dimension for the years of the history, and return it."""
-    warehouse = Deployment.scratch(spark).warehouse(spark)
+    warehouse = Deployment.scratch(spark).warehouse
     days = [day for day in date_span(read_input(spark, data_dir, "sales_extracted")) if day]
     holidays = read_input(spark, data_dir, "holiday_calendar")
     dimensions.extend_date_dim(warehouse, days, run_time, holidays)
@@ -87,7 +87,7 @@ def seed_product_dim(
     spark: SparkSession, data_dir: str, run_time: datetime = LOAD_TIME, only_if_empty: bool = False
 ) -> DataFrame:
     """Insert the submitted products into the stored dimension and return it."""
-    warehouse = Deployment.scratch(spark).warehouse(spark)
+    warehouse = Deployment.scratch(spark).warehouse
     warehouse.table(PRODUCT_DIM).write(read_input(spark, data_dir, "product_dim"))
     submissions = read_input(spark, data_dir, "product_submissions")
     dimensions.seed_products(warehouse, submissions, run_time, only_if_empty)
@@ -98,7 +98,7 @@ def refresh_product_dim(
     spark: SparkSession, data_dir: str, run_time: datetime = LOAD_TIME
 ) -> DataFrame:
     """Merge each sold product's latest attributes into the stored dimension and return it."""
-    warehouse = Deployment.scratch(spark).warehouse(spark)
+    warehouse = Deployment.scratch(spark).warehouse
     warehouse.table(PRODUCT_DIM).write(read_input(spark, data_dir, "product_dim"))
     products = dimensions.build_product_dim(loadable_facts(read_enriched(spark, data_dir)))
     warehouse.upsert(PRODUCT_DIM, products, run_time)
@@ -114,7 +114,7 @@ def assign_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and register the history of each product's prevailing price, and return it."""
-    warehouse = Deployment.scratch(spark).warehouse(spark)
+    warehouse = Deployment.scratch(spark).warehouse
     table = "product_price_history"
     history = dimensions.price_history(read_input(spark, data_dir, "sales_extracted"))
     write_table(history, warehouse.database, table, f"{warehouse.root}/{table}")
