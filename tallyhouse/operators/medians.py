@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.storage.scratch import stage
+
 # Neighbouring cells differ by about 0.1%, so a key has at most 1.5 million, and mostly a handful.
 _CELLS_PER_DOUBLING = 700
 
@@ -18,7 +20,8 @@ def lower_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     that holds the middle rank; only the distinct values of that cell are then sorted.
     """
     cell = F.floor(F.log2(value) * _CELLS_PER_DOUBLING)
-    counted = rows.groupBy(*keys, value).agg(F.count("*").alias("rows")).withColumn("cell", cell)
+    values = rows.groupBy(*keys, value).agg(F.count("*").alias("rows"))
+    counted = stage(values.withColumn("cell", cell), "value-counts")
     holds_rank = (F.col("rank") - F.col("below")).between(1, F.col("rows"))
 
     per_key = Window.partitionBy(*keys)

@@ -92,7 +92,9 @@ def _accumulate_in_slices(
         name: fold.combine(F.col(carry[name]), fold.aggregate(value).over(within))
         for name, value in outputs.items()
     }
-    joined = join_null_safe(sliced, F.broadcast(carried), piece)
+    # By number, since hashing would put several slices into one task and leave others idle.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    joined = join_null_safe(sliced.repartitionById(tasks, "_slice"), F.broadcast(carried), piece)
     return joined.withColumns(results).drop("_slice", "_continues", *carry.values())
 
 

@@ -53,18 +53,22 @@ def sales_totals(
     """``revenue``, ``transaction_count``, ``units`` and ``largest_amount`` per key.
 
     With a ``lookup``, the keys may include ``category`` and ``supplier``, and the result is that
-    of enriching the sales first. They are summed per product before the join, though, so it moves
-    few rows and no product is busier than another.
+    of enriching the sales first. Unless it is small enough to broadcast, they are summed per
+    product before the join, so that it moves few rows and no product is busier than another.
     """
-    if lookup is not None:
-        own_keys = [key for key in keys if key not in (*LOOKUP_LABELS, "product_id")]
-        return label_totals(sales_totals(sales, ["product_id", *own_keys]), keys, lookup)
-    return sales.groupBy(*keys).agg(
-        F.sum("total_amount").alias("revenue"),
-        F.count("*").alias("transaction_count"),
-        F.sum("quantity").alias("units"),
-        F.max("total_amount").alias("largest_amount"),
+    each = sales.selectExpr(
+        "*",
+        "total_amount AS revenue",
+        "1L AS transaction_count",
+        "quantity AS units",
+        "total_amount AS largest_amount",
     )
+    if lookup is None:
+        return combine_totals(each, keys)
+    if "product_id" in keys or not fits_broadcast(lookup):
+        own_keys = [key for key in keys if key not in (*LOOKUP_LABELS, "product_id")]
+        each = combine_totals(each, ["product_id", *own_keys])
+    return label_totals(each, keys, lookup)
 
 
 def as_daily_summary(totals: DataFrame) -> DataFrame:

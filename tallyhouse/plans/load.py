@@ -8,7 +8,6 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import time_label
 from tallyhouse.plans.deployment import Deployment
 from tallyhouse.session import run_together
 from tallyhouse.storage.scratch import stage
@@ -39,7 +38,7 @@ def run_load(
     with deployment.job_run(job_name, "load") as run:
         if replace_days is None:
             replace_days = facts.reextracted_days(warehouse, sales)
-        delivery = facts.prepare_delivery(warehouse, sales, run_time, replace_days)
+        delivery = facts.prepare_delivery(warehouse, sales, replace_days)
         all_facts = facts.facts_after(warehouse, delivery)
         delivered_days = all_facts.where(F.col("extraction_date").isin(delivery.days))
 
@@ -54,7 +53,7 @@ def run_load(
             lambda: stage(summaries.summarize_days(delivered_days), "days"),
         )
         warehouse.upsert(PRODUCT_DIM, products.select("product_id", *PRODUCT_ATTRIBUTES), run_time)
-        facts.publish_delivery(warehouse, delivery, time_label(run_time))
+        facts.publish_delivery(warehouse, delivery, run_time)
         run_together(
             spark,
             lambda: summaries.upsert_daily_summary(warehouse, days, run_time, delivery.days),

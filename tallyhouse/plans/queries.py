@@ -28,7 +28,7 @@ from tallyhouse.snapshot import (
 )
 from tallyhouse.storage.catalog import create_table
 from tallyhouse.storage.scratch import new_folder
-from tallyhouse.storage.sinks import lay_out
+from tallyhouse.storage.sinks import lay_out, lay_out_summary
 from tallyhouse.storage.tables import PartitionedTable
 
 logger = logging.getLogger(__name__)
@@ -55,7 +55,8 @@ def daily_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish only the daily summary, without storing the detail, and return it."""
     table = Deployment.scratch(spark).daily_summary
     sales, lookup = read_sales(spark, data_dir), read_lookup(spark, data_dir)
-    table.replace_all(lay_out(summaries.daily_sales_summary(sales, lookup), table.partition_by))
+    summary = summaries.daily_sales_summary(sales, lookup)
+    table.replace_all(lay_out_summary(summary, table.partition_by))
     return table.read()
 
 
@@ -86,7 +87,7 @@ def restate_sales_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     sales = enrich_products(read_sales(spark, data_dir), read_input(spark, data_dir, "product_dim"))
     stored = PartitionedTable(spark, new_folder(spark, "published-sales"), sales.schema, day)
     stored.replace_all(lay_out(sales, day))
-    daily.replace_all(lay_out(summaries.daily_sales_summary(stored.read()), day))
+    daily.replace_all(lay_out_summary(summaries.daily_sales_summary(stored.read()), day))
     return restate_categories(stored, daily, read_lookup(spark, data_dir))
 
 

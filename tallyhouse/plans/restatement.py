@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import join_lookup
 from tallyhouse.operators.summaries import as_daily_summary, combine_totals, sales_totals
 from tallyhouse.storage.scratch import stage
-from tallyhouse.storage.sinks import lay_out
+from tallyhouse.storage.sinks import lay_out, lay_out_summary
 from tallyhouse.storage.tables import PartitionedTable
 
 
@@ -35,10 +35,10 @@ def restate_categories(
     if days:
         # The summary goes first: until the sales are rewritten, a rerun still finds the moves.
         totals = combine_totals(flows.where(F.col(day).isin(days)), [day, "category"])
-        daily_summary.replace_partitions(lay_out(as_daily_summary(totals), day))
+        daily_summary.replace_partitions(lay_out_summary(as_daily_summary(totals), day))
         paired = join_lookup(sales.read_partitions(days), listed, ["product_id"])
         restated = paired.withColumn("category", new_category)
-        sales.replace_partitions(lay_out(restated, day, ["product_id"]))
+        sales.replace_partitions(lay_out(restated, day))
     return moves.select(
         day, "old_category", F.col("category").alias("new_category"), "transaction_count", "revenue"
     )

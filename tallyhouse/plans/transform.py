@@ -19,7 +19,7 @@ from tallyhouse.schemas import schema_of
 from tallyhouse.session import run_together
 from tallyhouse.storage.catalog import read_table
 from tallyhouse.storage.scratch import stage
-from tallyhouse.storage.sinks import count_written, lay_out
+from tallyhouse.storage.sinks import count_written, lay_out, lay_out_summary
 from tallyhouse.storage.tables import VersionedTable
 
 TRANSFORM_JOB = "transform-sales-data"
@@ -77,7 +77,7 @@ def run_transform(
     with deployment.job_run(job_name, "transform") as run:
         is_new = _after_progress(progress.read()) if only_new else None
         earlier = None if is_new is None else progress.read()
-        extracted = read_table(spark, deployment.database, EXTRACTED_TABLE)
+        extracted = _read_extracted(deployment)
         batches = extracted if is_new is None else extracted.where(is_new)
         distinct_rows = stage(count_copies(batches), "distinct-rows")
         sales = add_total_amount(standardize_sales(distinct_rows.drop("copies")))
@@ -99,6 +99,14 @@ def run_transform(
     return TransformReport(**counts.asDict(), rows_written=run.records_processed)
 
 
+def _read_extracted(deployment: Deployment) -> DataFrame:
+    """A catalog without a metastore forgets its tables with the session, so it may need telling."""
+    spark, table = deployment.spark, deployment.extracted
+    if table.exists() and not spark.catalog.tableExists(table.name):
+        table.register()
+    return read_table(spark, deployment.database, EXTRACTED_TABLE)
+
+
 def _after_progress(progress: DataFrame) -> Column | None:
     """The condition for rows that no finished run has seen, or None if there was no such run."""
     reached = progress.agg(F.max(F.unix_micros("last_extracted"))).first()[0]
@@ -131,7 +139,7 @@ def _product_summary(totals: DataFrame, lookup: DataFrame) -> DataFrame:
 def _publish_by_date(deployment: Deployment, detail: DataFrame, is_new: Column | None) -> int:
     """Store the detail, summarise its dates from what was stored, and return its row count."""
     table, daily = deployment.transformed, deployment.daily_summary
-    arranged = lay_out(detail, "extraction_date", ["product_id"])
+    arranged = lay_out(detail, "extraction_date")
     if is_new is None:
         rows_written = count_written(arranged, table.replace_all)
         daily.replace_all(_summarize_days(table.read()))
@@ -145,4 +153,4 @@ def _publish_by_date(deployment: Deployment, detail: DataFrame, is_new: Column |
 
 
 def _summarize_days(detail: DataFrame) -> DataFrame:
-    return lay_out(summaries.daily_sales_summary(detail), "extraction_date")
+    return lay_out_summary(summaries.daily_sales_summary(detail), "extraction_date")

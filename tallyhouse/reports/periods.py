@@ -20,8 +20,9 @@ def sales_calendar_rollup(sales: DataFrame, lookup: DataFrame) -> DataFrame:
     """
     monthly = sales.withColumn("month", month_start())
     products = sales_totals(monthly, ["month", "category", "product_id"], lookup)
-    levels = ["month", "quarter", "year", "all"]
-    return per_period_and_overall(products, "month", levels, "category").agg(
+    # With each product's few rows in one place, counting it once per period needs no shuffle.
+    together, levels = products.repartition("product_id"), ["month", "quarter", "year", "all"]
+    return per_period_and_overall(together, "month", levels, "category").agg(
         F.sum("revenue").alias("revenue"),
         F.sum("transaction_count").alias("transaction_count"),
         F.sum("units").alias("units"),

@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructField, StructType
 
 
 def schema_of(base: StructType | None = None, /, **types: str) -> StructType:
@@ -130,26 +131,30 @@ QUALITY_LOG = schema_of(
 HOLIDAYS = schema_of(holiday_date="date", holiday_name="string")
 
 
+def quoted(name: str) -> str:
+    """A name as it can stand in SQL."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def align(rows: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the columns of ``schema``, in its order and types; absent ones are null."""
     present = set(rows.columns)
-    values = [F.col(name) if name in present else F.lit(None) for name in schema.names]
-    return rows.select([value.cast(f.dataType).alias(f.name) for value, f in zip(values, schema)])
 
+    def column(field: StructField) -> str:
+        value = quoted(field.name) if field.name in present else "NULL"
+        return f"CAST({value} AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
 
-def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
-    """A frame that the optimizer knows to be empty, so joins against it cost nothing."""
-    return spark.createDataFrame([], schema).limit(0)
+    return rows.selectExpr(*map(column, schema))
 
 
 def literal_frame(
     spark: SparkSession, records: Sequence[Mapping[str, Any]], schema: StructType
 ) -> DataFrame:
     """A few log entries or settings as one partition, without starting Python workers."""
-    structs = [
-        F.struct(*[F.lit(record.get(f.name)).cast(f.dataType).alias(f.name) for f in schema])
-        for record in records
-    ]
-    if not structs:
-        return empty_frame(spark, schema)
-    return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs)))
+    table = pa.Table.from_pylist(list(records), to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema).coalesce(1)
+
+
+def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A frame that the optimizer knows to be empty, so joins against it cost nothing."""
+    return align(spark.range(0).select().limit(0), schema)

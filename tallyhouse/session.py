@@ -18,6 +18,12 @@ SESSION_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Beyond 2,000 partitions Spark averages block sizes, which hides skew from adaptive joins.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Keeps the state of the log streams on disk instead of in the executors' memory.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # Recording where each expression was written triples the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -25,7 +31,8 @@ def build_session(
     name: str = "tallyhouse", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Leave ``master`` out under ``spark-submit``."""
-    builder = SparkSession.builder.appName(name).config(map={**SESSION_SETTINGS, **(settings or {})})
+    chosen = {**SESSION_SETTINGS, **(settings or {})}
+    builder = SparkSession.builder.appName(name).config(map=chosen)
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyhouse.schemas import align
+from tallyhouse.schemas import align, quoted
 from tallyhouse.storage.files import locate, qualified
 from tallyhouse.storage.sinks import lay_out
 
 
 def table_name(*parts: str) -> str:
     """A database, or a database and a table, quoted for use in SQL."""
-    return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
+    return ".".join(map(quoted, parts))
 
 
 def _location(spark: SparkSession, path: str) -> str:

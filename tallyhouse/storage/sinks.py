@@ -10,9 +10,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.sizes import input_bytes
+
 # Records may span lines, so a reader can't split an exported file; this keeps each one small.
 ROWS_PER_CSV_FILE = 1_000_000
 
+_SMALL_INPUT_BYTES = 4 * 2**20
+
 _CSV_DIALECT = {
     "header": True,
     "escape": '"',
@@ -66,7 +70,16 @@ def count_written(rows: DataFrame, write: Callable[[DataFrame], None]) -> int:
 
 def lay_out(rows: DataFrame, partition_by: str, sort_by: Sequence[str] = ()) -> DataFrame:
     """Gather each partition's rows into few sorted files; Spark splits an oversized partition."""
-    return rows.hint("rebalance", partition_by).sortWithinPartitions(partition_by, *sort_by)
+    if input_bytes(rows) <= _SMALL_INPUT_BYTES:
+        gathered = lay_out_summary(rows, partition_by)
+    else:
+        gathered = rows.hint("rebalance", partition_by)
+    return gathered.sortWithinPartitions(partition_by, *sort_by)
+
+
+def lay_out_summary(rows: DataFrame, partition_by: str) -> DataFrame:
+    """Deal small partitions out to all cores, where Spark would have one task open every file."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, partition_by)
 
 
 def write_partitioned(rows: DataFrame, root: str, partition_by: str, **options: object) -> None:

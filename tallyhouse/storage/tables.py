@@ -55,22 +55,22 @@ class PartitionedTable:
     def append(self, rows: DataFrame) -> None:
         """Add rows beside the stored files."""
         align(rows, self.schema).write.parquet(self.path, "append", self.partition_by)
-        self._register()
+        self.register()
 
     def replace_all(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. They must not be read from it."""
         write_partitioned(align(rows, self.schema), self.path, self.partition_by)
-        self._register()
+        self.register()
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` has rows for. A failed write changes nothing."""
         overwrite_partitions(align(rows, self.schema), self.path, self.partition_by)
-        self._register()
+        self.register()
 
     def write_partition(self, value: PartitionValue, rows: DataFrame) -> None:
         """Make ``rows``, even if there are none, the whole content of one partition."""
         write_parquet(align(rows, self.schema).drop(self.partition_by), self._folder(value))
-        self._register()
+        self.register()
 
     def has_written(self, value: PartitionValue) -> bool:
         """Whether a ``write_partition`` of this value ran to its end."""
@@ -96,13 +96,14 @@ class PartitionedTable:
         """The partitions to which some rows belong."""
         return {value for (value,) in rows.select(self.partition_by).distinct().collect()}
 
-    def _folder(self, value: PartitionValue) -> str:
-        return f"{self.path}/{self.partition_by}={value}"
-
-    def _register(self) -> None:
+    def register(self) -> None:
+        """Show the stored partitions in the catalog, as every write does."""
         if self.name:
             register_table(self.spark, self.name, self.path, self.schema, self.partition_by)
 
+    def _folder(self, value: PartitionValue) -> str:
+        return f"{self.path}/{self.partition_by}={value}"
+
 
 @dataclass(frozen=True)
 class VersionedTable:

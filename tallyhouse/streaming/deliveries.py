@@ -67,7 +67,7 @@ def first_arrivals(job: DeliveryJob, extracted: DataFrame, number: int) -> DataF
     day, columns = "extraction_date", SALES_EXTRACTED.names
     rows = align(extracted.withColumn("delivery", F.lit(number)), layout)
     if seen.exists():
-        days = extracted.agg(F.collect_set(day)).first()[0]
+        days = [row[day] for row in extracted.select(day).distinct().collect()]
         earlier = seen.read().where((F.col("delivery") < number) & F.col(day).isin(days))
         rows = rows.unionByName(earlier)
     arrivals = rows.groupBy(columns).agg(F.min("delivery").alias("delivery"))

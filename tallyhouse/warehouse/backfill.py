@@ -15,9 +15,8 @@ from tallyhouse.operators.lineage import union_sources
 from tallyhouse.quality.checks import BUSINESS_RULE, Check, enforce, run_checks
 from tallyhouse.session import run_together
 from tallyhouse.storage.scratch import scratch_scope, stage
-from tallyhouse.storage.sinks import lay_out
 from tallyhouse.warehouse import constraints
-from tallyhouse.warehouse.facts import HASHED_COLUMNS, mark_known_dates
+from tallyhouse.warehouse.facts import mark_known_dates, ready_to_store
 from tallyhouse.warehouse.specs import SALES_FACT
 from tallyhouse.warehouse.store import Warehouse
 
@@ -97,10 +96,7 @@ def backfill_facts(
         if strict:
             check = Check("rejected_rows", BUSINESS_RULE, F.count_if(~constraints.is_accepted()))
             enforce(run_checks(screened, [check]))
-        arranged = lay_out(constraints.accepted(screened), "extraction_date", ["product_id"])
-        facts = constraints.add_record_hash(
-            constraints.apply_column_defaults(arranged, SALES_FACT, run_time), HASHED_COLUMNS
-        )
+        facts = ready_to_store(constraints.accepted(screened), run_time)
         batch = f"backfill-{time_label(run_time)}"
         run_together(
             warehouse.spark,

@@ -80,7 +80,7 @@ class TransactionTable:
         delivered = align(
             identified.withColumn("first_extracted", F.col("extraction_timestamp")), _STORED
         )
-        touched = identified.agg(F.collect_set(self._id_block())).first()[0]
+        touched = self._table.partitions_of(identified.withColumn("id_block", self._id_block()))
         latest = latest_versions(self._table.read_partitions(touched).unionByName(delivered))
         placed = latest.withColumn("id_block", self._id_block())
         self._table.replace_partitions(lay_out(placed, "id_block", ["transaction_id"]))
