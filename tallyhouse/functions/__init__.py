@@ -2,10 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def as_column(value: Column | str) -> Column:
     """Accept a column or its name, as Spark's own functions do."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Like ``withColumns``, for costly values that a later filter will test.
+
+    Spark pushes a filter below a projection by copying the expressions into it, once per use. It
+    can't do that with the output of a generator, so these values are computed exactly once.
+    """
+    if not columns:
+        return rows
+    values = F.struct([value.alias(f"_new_{name}") for name, value in columns.items()])
+    generated = rows.select("*", F.inline_outer(F.array(values)))
+    renamed = generated.withColumns({name: F.col(f"_new_{name}") for name in columns})
+    return renamed.drop(*[f"_new_{name}" for name in columns])

@@ -87,7 +87,8 @@ def predict_product_category(extracted: DataFrame, lookup: DataFrame) -> DataFra
     sold = extracted.select("product_id").dropna().distinct()
     labelled = sold.join(known_categories(lookup), "product_id", "left")
     products = stage(labelled.withColumn("data_split", split), "labelled-products")
-    training = products.where("data_split = 'train'").withColumnRenamed("known_category", "category")
+    learnt_from = products.where("data_split = 'train'")
+    training = learnt_from.select("product_id", F.col("known_category").alias("category"))
     sizes = training.groupBy("category").agg(F.count("*").alias("size"))
     total, commonest = sizes.agg(F.sum("size"), F.max(F.struct("size", "category"))).first()
     if total is None:

@@ -28,7 +28,7 @@ def price_elasticity(extracted: DataFrame, lookup: DataFrame) -> DataFrame:
         )
     )
     evidence = F.when(F.col("was_repriced"), weight)
-    slope = F.try_divide(F.sum(evidence * F.col("covariation")), F.sum(evidence * F.col("variation")))
+    slope = F.try_divide(*[F.sum(evidence * F.col(name)) for name in ("covariation", "variation")])
     return (
         weigh_by_lookup(products, lookup, ["category"])
         .groupBy("category")

@@ -5,37 +5,54 @@ The method is that of Bögeholz, Brand and Todor, "In-database connected compone
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import join_lookup
+from tallyhouse.operators.skew import rows_per_slice
 from tallyhouse.storage.scratch import stage
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For undirected edges ``(a, b)``: each linked ``node`` and a ``component`` label.
+    """For undirected edges ``(a, b)`` of whole numbers: each linked ``node`` and its ``component``.
 
     Every pass merges each node into one of its neighbours, chosen by a fresh hash. That shrinks a
     component by a constant share whatever its shape, so even a long chain takes only a logarithmic
-    number of passes. Each pass is stored in the shared folder, which also cuts its lineage.
+    number of passes. Each pass is stored in the shared folder, which also cuts its lineage. Once
+    no more than a slice of edges is left, one task finishes them.
     """
-    edges = stage(_simple(edges), "edges")
-    passes = []
-    while not edges.isEmpty():
+    edges, passes = stage(_simple(edges), "edges"), []
+    while edges.count() > rows_per_slice(edges.sparkSession):
         leaders = stage(_choose_leaders(edges, seed=len(passes)), "leaders")
         passes.append(leaders)
         edges = stage(_simple(_follow(_follow(edges, "a", leaders), "b", leaders)), "edges")
 
-    if not passes:
-        return edges.toDF("node", "component")
-    labels = passes.pop()
-    while passes:
-        labels = _follow(passes.pop(), "leader", labels)
-        if passes:
-            labels = stage(labels, "labels")
+    labels = _label_remainder(edges)
+    for leaders in reversed(passes):
+        labels = _follow(leaders, "leader", stage(labels, "labels"))
     return labels.select("node", F.col("leader").alias("component"))
 
 
+def _label_remainder(edges: DataFrame) -> DataFrame:
+    # Nested, so that it travels with the task and the executors don't need this package.
+    def label(pairs: pa.Table) -> pa.Table:
+        ends = np.stack([pairs["a"].to_numpy(), pairs["b"].to_numpy()])
+        nodes = np.unique(ends)
+        a, b = np.searchsorted(nodes, ends)
+        leader = np.arange(len(nodes))
+        while (leader[a] != leader[b]).any():
+            lower, higher = np.sort([leader[a], leader[b]], axis=0)
+            np.minimum.at(leader, higher, lower)
+            while (leader != leader[leader]).any():
+                leader = leader[leader]
+        return pa.table({"node": nodes, "leader": nodes[leader]})
+
+    whole_numbers = edges.selectExpr("bigint(a) AS a", "bigint(b) AS b")
+    return whole_numbers.groupBy().applyInArrow(label, "node bigint, leader bigint")
+
+
 def _simple(edges: DataFrame) -> DataFrame:
     """Each edge once, without loops."""
     ends = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]

@@ -48,7 +48,14 @@ def running_max(
 def spread_by_range(rows: DataFrame, order_by: Order) -> DataFrame:
     """Partition rows into even, consecutive ranges of an order. Tied rows may span several."""
     tie_breaker = F.hash(*rows.columns, F.spark_partition_id())
-    return rows.withColumn("_tie", tie_breaker).repartitionByRange(*order_by, "_tie").drop("_tie")
+    untied = rows.withColumn("_tie", tie_breaker)
+    return untied.repartitionByRange(_task_count(rows), *order_by, "_tie").drop("_tie")
+
+
+def _task_count(rows: DataFrame) -> int:
+    settings = rows.sparkSession.conf
+    adaptive = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or settings.get("spark.sql.shuffle.partitions"))
 
 
 def _so_far(keys: Sequence[str], order_by: Order, end: int = Window.currentRow) -> WindowSpec:
@@ -93,8 +100,8 @@ def _accumulate_in_slices(
         for name, value in outputs.items()
     }
     # By number, since hashing would put several slices into one task and leave others idle.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    joined = join_null_safe(sliced.repartitionById(tasks, "_slice"), F.broadcast(carried), piece)
+    regrouped = sliced.repartitionById(_task_count(rows), "_slice")
+    joined = join_null_safe(regrouped, F.broadcast(carried), piece)
     return joined.withColumns(results).drop("_slice", "_continues", *carry.values())
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A key with more rows than this setting is busy, and is cut into slices of about this size.
@@ -20,6 +20,11 @@ ROWS_PER_SLICE = 100_000
 MAX_BUSY_KEYS = 10_000
 
 
+def rows_per_slice(spark: SparkSession) -> int:
+    """How many rows of one key a single task may be given."""
+    return int(spark.conf.get(SLICE_SETTING, str(ROWS_PER_SLICE)))
+
+
 @dataclass(frozen=True, eq=False)
 class BusyKeys:
     """The hashes of some keys, each with the number of slices that its rows should be cut into."""
@@ -53,12 +58,11 @@ class BusyKeys:
 def find_busy_keys(rows: DataFrame, keys: Sequence[str]) -> BusyKeys | None:
     """Count the rows per key, reading only the key columns. None means that no key is busy."""
     spark = rows.sparkSession
-    rows_per_slice = int(spark.conf.get(SLICE_SETTING, str(ROWS_PER_SLICE)))
     typed = [F.col(name).try_cast(rows.schema[name].dataType) for name in keys]
     key_hash = F.xxhash64(F.lit(0), *typed)
     busiest = (
         rows.groupBy(key_hash.alias("_key"))
-        .agg(F.ceil(F.count("*") / rows_per_slice).cast("int").alias("_slices"))
+        .agg(F.ceil(F.count("*") / rows_per_slice(spark)).cast("int").alias("_slices"))
         .where("_slices > 1")
         .orderBy(F.desc("_slices"), "_key")
         .limit(MAX_BUSY_KEYS)

@@ -20,7 +20,8 @@ def _sum_where(condition: Column, value: Column) -> Column:
 
 def price_tier_mix(sales: DataFrame, lookup: DataFrame) -> DataFrame:
     """Per category and price category: the number and the revenue of the sales in each tier."""
-    totals = sales_totals(label_sales(sales), ["category", "price_category", "discount_tier"], lookup)
+    keys = ["category", "price_category", "discount_tier"]
+    totals = sales_totals(label_sales(sales), keys, lookup)
     cells = [
         _sum_where(F.col("discount_tier") == tier, F.col(total)).alias(f"{tier.lower()}_{name}")
         for name, total in (("count", "transaction_count"), ("revenue", "revenue"))

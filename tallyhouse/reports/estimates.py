@@ -1,4 +1,4 @@
-"""Estimates from sketches of bounded size, for questions whose exact answer needs a full shuffle."""
+"""Estimates from sketches of bounded size, where an exact answer would need a full shuffle."""
 
 from __future__ import annotations
 
@@ -33,7 +33,7 @@ def product_sketches(extracted: DataFrame) -> DataFrame:
 
 
 def distinct_products(sketches: DataFrame) -> DataFrame:
-    """From ``product_sketches``: different products per day, week and month, by source and in all."""
+    """From ``product_sketches``: different products per day, week and month, and source."""
     levels = ["day", "week", "month"]
     return per_period_and_overall(sketches, "extraction_date", levels, "source_system").agg(
         F.sum("row_count").alias("row_count"),
@@ -44,7 +44,7 @@ def distinct_products(sketches: DataFrame) -> DataFrame:
 def amount_quantiles(
     sales: DataFrame, lookup: DataFrame, percentiles: Sequence[int] = (50, 90, 99)
 ) -> DataFrame:
-    """Percentiles of the finite amounts per category. Each estimate is the amount of a real sale."""
+    """Percentiles of the finite amounts per category. Each estimate is a real amount."""
     shares = [percentile / 100 for percentile in percentiles]
     amounts = sales.where(is_finite("total_amount")).select("product_id", "total_amount")
     return (

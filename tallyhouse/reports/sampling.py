@@ -18,8 +18,8 @@ def audit_sample(extracted: DataFrame, size: int = 20, seed: int = 1) -> DataFra
     Each sale's lot is a hash of its raw values, so the same input and seed give the same sample in
     any order or layout.
     """
-    drawn = drop_duplicates(extracted).withColumn("lot", F.xxhash64(F.lit(seed), *extracted.columns))
-    sales = label_sales(standardize_sales(drawn))
+    lot = F.xxhash64(F.lit(seed), *extracted.columns)
+    sales = label_sales(standardize_sales(drop_duplicates(extracted).withColumn("lot", lot)))
     strata = sales.groupBy(_STRATUM).agg(F.count("*").alias("stratum_rows"))
     # Spark keeps only each task's lowest lots per stratum before it shuffles for this window.
     place = F.row_number().over(Window.partitionBy(_STRATUM).orderBy("lot", *_SHOWN))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
+from tallyhouse.functions import with_computed
 from tallyhouse.functions.money import is_finite
 from tallyhouse.schemas import schema_of
 from tallyhouse.sources.intake import Intake, rejects_of
@@ -42,9 +43,10 @@ def screen_pages(pages: DataFrame, schema: StructType = API_RECORD) -> DataFrame
     """
     body, data = F.col("body"), F.col("_data")
     response = StructType([StructField("data", ArrayType(schema))])
-    readings = F.struct(
-        _is_one_json_value(body).alias("_is_json"),
-        F.from_json(body, response, _STRICT_JSON)["data"].alias("_data"),
+    parsed = with_computed(
+        pages.select("page_id", "body"),
+        _is_json=_is_one_json_value(body),
+        _data=F.from_json(body, response, _STRICT_JSON)["data"],
     )
     reason = (
         F.when(body.isNull() | (body == ""), "no_body")
@@ -53,9 +55,7 @@ def screen_pages(pages: DataFrame, schema: StructType = API_RECORD) -> DataFrame
     )
     is_bad = F.col("reason").isNotNull()
     return (
-        # Coming out of a generator, the parsing isn't repeated by filters that depend on it.
-        pages.select("page_id", "body", F.inline(F.array(readings)))
-        .withColumn("reason", reason)
+        parsed.withColumn("reason", reason)
         .select("*", F.posexplode_outer(F.when(~is_bad, data)).alias("_index", "_record"))
         .where(is_bad | F.col("_index").isNotNull())
         .select(

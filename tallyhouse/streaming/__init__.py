@@ -1 +1 @@
-"""Jobs that keep a stored table current while their input arrives, in any order and however late."""
+"""Jobs that keep a stored table current while input arrives, in any order and however late."""

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DecimalType, DoubleType, StringType, TimestampType
 
+from tallyhouse.functions import with_computed
 from tallyhouse.functions.money import from_cents, to_cents
 from tallyhouse.functions.parsing import parse_date
 from tallyhouse.functions.times import instant
@@ -39,12 +40,13 @@ def _conform_keeping_given(rows: DataFrame, spec: TableSpec) -> DataFrame:
     names = [field.name for field in fields]
     given, declared = rows.schema, spec.schema
     converted = {
-        f.name: _converted(f, given[f.name].dataType, declared[f.name].dataType) for f in fields
+        field.name: _converted(field, given[field.name].dataType, declared[field.name].dataType)
+        for field in fields
+        if field.max_length or given[field.name].dataType != declared[field.name].dataType
     }
-    misfits = [F.when(F.isnull(n) & F.col("given")[n].isNotNull(), n) for n in sorted(names)]
-    return rows.withColumns({**converted, "given": F.struct(names)}).withColumn(
-        "bad_columns", F.concat_ws(",", *misfits)
-    )
+    misfits = [F.when(F.isnull(n) & F.isnotnull(f"given.{n}"), n) for n in sorted(converted)]
+    conformed = with_computed(rows.withColumn("given", F.struct(names)), **converted)
+    return conformed.withColumn("bad_columns", F.concat_ws(",", *misfits))
 
 
 def conform_types(rows: DataFrame, spec: TableSpec) -> DataFrame:
@@ -153,15 +155,13 @@ def screen(rows: DataFrame, spec: TableSpec) -> DataFrame:
     reasons = [
         F.when(misfits != "", F.concat(F.lit("does_not_fit:"), misfits)),
         *[
-            F.when(F.col("given")[rule.column].isNull(), f"{rule.name}:{rule.column}")
+            F.when(F.isnull(f"given.{rule.column}"), f"{rule.name}:{rule.column}")
             for rule in not_null_rules(spec)
         ],
         *[F.when(rule.is_broken, f"{rule.name}:{rule.column}") for rule in check_rules(spec)],
     ]
     conformed = _conform_keeping_given(rows, spec)
-    # Coming out of a generator, the conversions aren't repeated by a filter on the reasons.
-    verdict = F.explode(F.array(F.concat_ws(" ", *reasons)))
-    return conformed.withColumn("reasons", verdict).drop("bad_columns")
+    return conformed.withColumn("reasons", F.concat_ws(" ", *reasons)).drop("bad_columns")
 
 
 def add_reason(screened: DataFrame, applies: Column, reason: str) -> DataFrame:

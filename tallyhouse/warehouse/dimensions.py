@@ -23,7 +23,7 @@ PRODUCT_ATTRIBUTES = ("product_name", "category", "supplier", "price_category")
 def build_date_dim(
     spark: SparkSession, first: date | None, last: date | None, holidays: DataFrame | None = None
 ) -> DataFrame:
-    """One row per day with its calendar parts, Monday being 1, and its weekend and holiday flags."""
+    """One row per day with its calendar parts, Monday being 1, and weekend and holiday flags."""
     day = F.col("date_key")
     days = days_between(spark, first, last, "date_key").withColumns(
         {
@@ -39,7 +39,7 @@ def build_date_dim(
     )
     if holidays is None:
         return days.withColumn("is_holiday", F.lit(False))
-    listed = holidays.select(F.col("holiday_date").alias("date_key"), F.lit(True).alias("is_holiday"))
+    listed = holidays.selectExpr("holiday_date AS date_key", "true AS is_holiday")
     return days.join(listed.distinct(), "date_key", "left").fillna({"is_holiday": False})
 
 
@@ -88,7 +88,8 @@ def seed_products(
     warehouse.set_aside(PRODUCT_DIM, time_label(run_time), rejects)
     table = warehouse.table(PRODUCT_DIM)
     offered = apply_column_defaults(accepted(screened), PRODUCT_DIM, run_time)
-    table.write(insert_if_absent(table.read(), offered, PRODUCT_DIM.key, ["entry_no"], only_if_empty))
+    seeded = insert_if_absent(table.read(), offered, PRODUCT_DIM.key, ["entry_no"], only_if_empty)
+    table.write(seeded)
 
 
 def price_history(extracted: DataFrame) -> DataFrame:

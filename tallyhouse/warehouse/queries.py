@@ -109,7 +109,8 @@ def assign_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number all sales consecutively and repeatably, continuing from the staged facts' keys."""
     order = ["extraction_timestamp", "product_id", "product_name", "price", "quantity"]
     start = highest_key(read_input(spark, data_dir, "fact_staging"), "sales_id") + 1
-    return assign_surrogate_keys(read_sales(spark, data_dir).select(order), "sales_id", order, start)
+    sales = read_sales(spark, data_dir).select(order)
+    return assign_surrogate_keys(sales, "sales_id", order, start)
 
 
 def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -91,7 +91,16 @@ SALES_FACT = TableSpec(
 
 PRODUCT_DIM = TableSpec(
     "product_dim",
-    (_PRODUCT_ID, _PRODUCT_NAME, _CATEGORY, _SUPPLIER, _PRICE_CATEGORY, _CREATED, _UPDATED, _ACTIVE),
+    (
+        _PRODUCT_ID,
+        _PRODUCT_NAME,
+        _CATEGORY,
+        _SUPPLIER,
+        _PRICE_CATEGORY,
+        _CREATED,
+        _UPDATED,
+        _ACTIVE,
+    ),
     key=("product_id",),
 )
 

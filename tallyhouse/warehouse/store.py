@@ -72,7 +72,7 @@ class Warehouse:
         """Merge one row per key into a dimension or summary; new values win.
 
         New keys get the table's defaults and a serial above all stored ones. Stored keys keep
-        theirs, and ``updated_timestamp`` moves only if a value changes, so a repeat changes nothing.
+        theirs, and ``updated_timestamp`` moves only if a value changes, so a repeat does nothing.
         ``kept`` may narrow the stored rows first. A failure leaves the stored version as it was.
         """
         table = self.table(spec)
