@@ -7,6 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.schemas import align
+
 
 def insert_if_absent(
     stored: DataFrame,
@@ -21,10 +23,10 @@ def insert_if_absent(
     """
     if only_if_empty and not stored.isEmpty():
         return stored
-    ranked = [*order_by, *(name for name in stored.columns if name not in order_by)]
+    ranked = [*order_by, *(name for name in offered.columns if name not in order_by)]
     first = offered.groupBy(*keys).agg(F.min(F.struct(ranked)).alias("_first"))
     absent = first.join(stored, list(keys), "left_anti").select("_first.*")
-    return stored.unionByName(absent.select(stored.columns))
+    return stored.unionByName(align(absent, stored.schema))
 
 
 def upsert(

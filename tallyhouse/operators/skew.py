@@ -42,8 +42,10 @@ class BusyKeys:
 
     def salt(self, rows: DataFrame) -> DataFrame:
         """Add ``_salt``, which deals a busy key's rows out to its slices and is 0 otherwise."""
-        # The input partition also parts rows that are exact copies, and a retried task keeps it.
-        salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.ifnull("_slices", F.lit(1)))
+        # Exact copies are parted by their task. Their position would do it more finely, but a
+        # retried task may meet its rows in another order and would then lose or double some.
+        lot = F.hash(*rows.columns).cast("bigint") + F.spark_partition_id()
+        salt = F.pmod(lot, F.ifnull("_slices", F.lit(1))).cast("int")
         return self._join(rows, "left").select(*rows.columns, salt.alias("_salt"))
 
     def repeat(self, rows: DataFrame) -> DataFrame:

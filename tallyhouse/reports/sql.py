@@ -163,3 +163,18 @@ SELECT product_id, group_id, count(*) OVER (PARTITION BY group_id) AS group_size
 FROM (SELECT product_id, min(origin) AS group_id FROM reached GROUP BY product_id)
 JOIN (SELECT product_id, sum(total_amount) AS revenue FROM sales GROUP BY ALL) USING (product_id)
 """
+
+# The exact counts that the two estimates are judged by.
+DISTINCT_PRODUCTS = """
+SELECT period_level, CAST(date_trunc(period_level, extraction_date) AS DATE) AS period_start,
+    source_system, count(*) AS row_count, count(DISTINCT product_id) AS products
+FROM (SELECT *, unnest(['day', 'week', 'month']) AS period_level FROM sales_extracted)
+WHERE product_id IS NOT NULL GROUP BY period_level, period_start, ROLLUP (source_system)
+"""
+
+PRODUCT_MONTHS = f"""
+SELECT *, CAST(sum(product_rows) OVER (PARTITION BY month_start) AS BIGINT) AS month_rows
+FROM (
+    SELECT {_MONTH} AS month_start, product_id, count(*) AS product_rows
+    FROM sales_extracted WHERE product_id IS NOT NULL GROUP BY ALL)
+"""

@@ -10,14 +10,14 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.schemas import align, empty_frame
 from tallyhouse.storage.catalog import register_table
 from tallyhouse.storage.files import HighWaterMark, exists
-from tallyhouse.storage.sinks import overwrite_partitions, write_parquet, write_partitioned
+from tallyhouse.storage.sinks import overwrite_partitions, write_parquet
 
 PartitionValue = date | int | str
 
@@ -58,9 +58,12 @@ class PartitionedTable:
         self.register()
 
     def replace_all(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table. They must not be read from it."""
-        write_partitioned(align(rows, self.schema), self.path, self.partition_by)
-        self.register()
+        """Make ``rows`` the whole table. The old rows stay readable until the write has ended."""
+        stored, written = self.partitions_of(self.read()), Observation()
+        partitions = F.collect_set(self.partition_by).alias("partitions")
+        self.replace_partitions(rows.observe(written, partitions) if stored else rows)
+        if stored:
+            self.clear_partitions(stored - set(written.get["partitions"]))
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` has rows for. A failed write changes nothing."""

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tallyhouse.plans.deployment import Deployment
 from tallyhouse.session import build_session
+from tallyhouse.sources.database import Database
 from tallyhouse.warehouse.store import Warehouse
 from tests.odd_rows import write_odd_snapshot
 from tests.rows import LARGE_DATA_SETTINGS, session_settings
@@ -73,6 +75,12 @@ def deployment(spark: SparkSession) -> Deployment:
     return Deployment.scratch(spark, environment="dev")
 
 
+@pytest.fixture
+def database() -> Database:
+    """An empty database inside the session's own JVM; it opens no port."""
+    return Database(f"jdbc:derby:memory:test_{uuid4().hex};create=true")
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path) -> Warehouse:
     """An empty warehouse."""

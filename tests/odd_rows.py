@@ -207,12 +207,13 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
         extraction_date=[*DATE_TEXTS, *["2024-12-31"] * 5],
     )
     stored = _draw(random, 4, **labels, product_name=NAMES[1:], is_active=[None, True, False])
+    listed = _draw(random, 24, product_id=[*PRODUCT_IDS, *range(100, 110)], **labels)
     return {
         "sales_extracted": history,
         "sales_transactions": [*current.values(), {"transaction_id": 2**62, "price": NAN}],
         "sales_csv_lines": _csv_lines(random),
         "sales_api_pages": _api_pages(random),
-        "product_lookup": _with_repeats(random, _draw(random, 9, product_id=PRODUCT_IDS, **labels)),
+        "product_lookup": _with_repeats(random, listed),
         "product_dim": _numbered(random, stored, "product_id"),
         "product_submissions": _numbered(
             random, _draw(random, 40, product_id=PRODUCT_IDS, **products), "entry_no"

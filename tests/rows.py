@@ -6,15 +6,20 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyhouse import schemas
 from tallyhouse.functions.times import utc
+from tallyhouse.operators.cleaning import standardize_sales
+from tallyhouse.operators.enrichment import enrich_products
+from tallyhouse.operators.rules import label_sales
 from tallyhouse.operators.skew import SLICE_SETTING
 from tallyhouse.snapshot import INPUT_SCHEMAS
 
@@ -42,6 +47,20 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def crash_at(owner: object, function: str, after_call: bool = False) -> Iterator[None]:
+    """Expect the block to crash on calling a function, or just after that has done its work."""
+    original = getattr(owner, function)
+
+    def crash(*args, **kwargs):
+        if after_call:
+            original(*args, **kwargs)
+        raise RuntimeError("simulated crash")
+
+    with patch.object(owner, function, crash), pytest.raises(Exception, match="simulated crash"):
+        yield
+
+
 def night(day: int, hour: int = 2) -> datetime:
     """The time of a run in January 2024."""
     return utc(2024, 1, day, hour)
@@ -113,6 +132,12 @@ def lookup(spark: SparkSession, *rows: Sequence) -> DataFrame:
     return frame(spark, "product_id long, category string, supplier string", *rows)
 
 
+def transformed(spark: SparkSession, *sales: dict, listed: Sequence[Sequence] = ()) -> DataFrame:
+    """Rows of ``sale`` as the load gets them, with their repeats kept."""
+    labelled = label_sales(standardize_sales(extracted(spark, *sales)))
+    return enrich_products(labelled, lookup(spark, *listed))
+
+
 def values(rows: DataFrame, *columns: str) -> list[tuple]:
     """Some or all columns as sorted tuples, nulls first. Times are in UTC."""
     table = (rows.select(*columns) if columns else rows).toArrow()
