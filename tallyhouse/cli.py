@@ -21,14 +21,16 @@ from tallyhouse.plans.extract import run_extract
 from tallyhouse.plans.load import LOAD_JOB, run_load
 from tallyhouse.plans.transform import TRANSFORM_JOB, run_transform
 from tallyhouse.plans.workflow import JOB_TYPES, run_nightly
-from tallyhouse.quality.checks import QualityError
+from tallyhouse.quality.checks import QualityError, enforce
 from tallyhouse.session import build_session
 from tallyhouse.sources import gather
 from tallyhouse.sources.database import Database
 from tallyhouse.storage.sinks import write_files
 from tallyhouse.streaming.csv_ingest import ingest_new_files
 from tallyhouse.warehouse.dimensions import seed_products
+from tallyhouse.warehouse.integrity import check_integrity
 from tallyhouse.warehouse.migration import add_reporting_columns
+from tallyhouse.warehouse.store import Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -94,6 +96,12 @@ def seed(spark: SparkSession, args: Namespace) -> None:
     seed_products(warehouse, submissions, args.run_time, args.only_if_empty)
 
 
+def check(spark: SparkSession, args: Namespace) -> object:
+    """Check the keys, references and summaries of a stored warehouse."""
+    results = enforce(check_integrity(Warehouse(spark, args.warehouse_root)))
+    return [result.asDict() for result in results]
+
+
 def migrate(spark: SparkSession, args: Namespace) -> object:
     """Add the reporting columns that a fact table lacks."""
     return {"added_columns": add_reporting_columns(spark, args.table)}
@@ -180,6 +188,7 @@ def build_parser() -> ArgumentParser:
     seeding.add_argument("submissions", help="Parquet table of submitted products")
     seeding.add_argument("--only-if-empty", action="store_true")
 
+    command(check).add_argument("warehouse_root", help="folder of the star schema")
     command(migrate).add_argument("table", help="catalog name of the fact table")
 
     ingesting = command(ingest)

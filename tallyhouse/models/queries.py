@@ -17,7 +17,7 @@ from tallyhouse.models import (
     segments,
     unusual_days,
 )
-from tallyhouse.snapshot import read_input, read_lookup, read_sales
+from tallyhouse.snapshot import read_amounts, read_input, read_lookup
 
 # By default the last two weeks before the nightly run are held out, to judge the predictions by.
 HOLD_OUT_FROM = utc(2024, 2, 19)
@@ -39,7 +39,7 @@ def forecast_category_revenue(
 ) -> DataFrame:
     """Two weeks of forecast daily revenue per category, beside what happened."""
     return forecast.forecast_category_revenue(
-        read_sales(spark, data_dir),
+        read_amounts(spark, data_dir),
         read_lookup(spark, data_dir),
         read_input(spark, data_dir, "holiday_calendar"),
         through=train_before.date() - timedelta(days=1),
@@ -54,7 +54,7 @@ def predict_product_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products in five segments by revenue, sales frequency and price level."""
-    return segments.segment_products(read_sales(spark, data_dir))
+    return segments.segment_products(read_amounts(spark, data_dir))
 
 
 def predict_run_duration(

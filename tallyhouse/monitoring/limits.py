@@ -1,4 +1,4 @@
-"""What each environment allows a job: how long it may run and how often it is retried."""
+"""What each environment allows a job: how long it may run, its retries and its workers."""
 
 from __future__ import annotations
 
@@ -15,6 +15,9 @@ DEFAULT_DURATION_LIMIT = 3600
 RETRY_LIMITS = {"dev": 1, "staging": 2, "prod": 3}
 DEV_TRANSFORM_RETRIES = 2
 
+# Workers of an extract or a load; a transform has twice as many. Others are sized like dev.
+WORKERS = {"dev": 2, "staging": 4, "prod": 10}
+
 
 def _by_environment(limits: Mapping[str, int], otherwise: int) -> Column:
     environment = F.col("environment")
@@ -32,3 +35,9 @@ def retry_limit() -> Column:
     is_dev_transform = (F.col("environment") == "dev") & (F.col("job_type") == "transform")
     usual = _by_environment(RETRY_LIMITS, 0)
     return F.when(is_dev_transform, DEV_TRANSFORM_RETRIES).otherwise(usual)
+
+
+def worker_count(workers: Mapping[str, int] = WORKERS) -> Column:
+    """The workers that a run occupies, by its ``environment`` and ``job_type``."""
+    usual = _by_environment(workers, min(workers.values()))
+    return F.when(F.col("job_type") == "transform", usual * 2).otherwise(usual)

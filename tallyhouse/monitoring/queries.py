@@ -60,6 +60,11 @@ def slow_runs(spark: SparkSession, data_dir: str, as_of: datetime = EXTRACT_TIME
     return runs.slow_runs(_job_log(spark, data_dir), as_of)
 
 
+def monthly_worker_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each job costs in cluster time per month, and what its failures waste of that."""
+    return runs.worker_hours(_job_log(spark, data_dir))
+
+
 def failure_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed runs grouped by the pattern of their error message."""
     return runs.failure_signatures(_job_log(spark, data_dir))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import times
 from tallyhouse.functions.money import divide_to_cents, whole_quotient
-from tallyhouse.monitoring.limits import DURATION_LIMITS, duration_limit
+from tallyhouse.monitoring.limits import DURATION_LIMITS, WORKERS, duration_limit, worker_count
 from tallyhouse.monitoring.logs import FAILED, SUCCESS
 
 # The columns that name a job: the same job runs apart in each environment.
@@ -84,6 +84,24 @@ def slow_runs(
     ).where("duration_seconds > threshold_seconds")
 
 
+def worker_hours(job_log: DataFrame, workers: Mapping[str, int] = WORKERS) -> DataFrame:
+    """The cluster time that each job used per month, and how much of it went into failed runs.
+
+    Open runs and runs that end no later than they start are left out.
+    """
+    hours = run_seconds() * worker_count(workers) / 3600
+    month = times.month_start(times.utc_date("start_timestamp"))
+    return (
+        job_log.where("end_timestamp > start_timestamp")
+        .groupBy(month.alias("month_start"), *JOB)
+        .agg(
+            F.count("*").alias("finished_runs"),
+            F.sum(hours).alias("worker_hours"),
+            F.sum(F.when(failed(), hours).otherwise(0)).alias("failed_worker_hours"),
+        )
+    )
+
+
 def error_signature(message: str = "error_message") -> Column:
     """A message's first line, with ``?`` for each quoted name and ``#`` for each number."""
     first_line = F.substring_index(F.coalesce(message, F.lit("")), "\n", 1)

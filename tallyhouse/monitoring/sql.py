@@ -54,6 +54,18 @@ SELECT log_id, job_name, environment, status,
 FROM etl_job_log WHERE duration_seconds > threshold_seconds
 """
 
+WORKER_HOURS = f"""
+WITH runs AS (
+    SELECT *, {seconds("start_timestamp", "end_timestamp")} / 3600
+        * CASE environment WHEN 'prod' THEN 10 WHEN 'staging' THEN 4 ELSE 2 END
+        * if(job_type = 'transform', 2, 1) AS used
+    FROM etl_job_log WHERE end_timestamp > start_timestamp)
+SELECT CAST(date_trunc('month', {_RUN_DAY}) AS DATE) AS month_start, job_name, environment,
+    count(*) AS finished_runs, sum(used) AS worker_hours,
+    sum(if(status = 'failed', used, 0)) AS failed_worker_hours
+FROM runs GROUP BY ALL
+"""
+
 FAILURE_SIGNATURES = """
 SELECT job_type, regexp_replace(regexp_replace(split_part(coalesce(error_message, ''), chr(10), 1),
         '''[^'']*''', '?', 'g'), '[0-9]+', '#', 'g') AS signature,

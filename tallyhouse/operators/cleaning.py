@@ -27,6 +27,19 @@ def drop_duplicates(rows: DataFrame, subset: Sequence[str] | None = None) -> Dat
     return rows.groupBy(*subset).agg(F.max(F.struct("*")).alias("kept")).select("kept.*")
 
 
+def fingerprint_text(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Replace the text columns, other than ``keep``, with 128 bits that stand for their whole text.
+
+    Text is most of a row's size, and many reports need it only to tell repeats apart. Numbers and
+    times stay as they are, so only rows that agree in all of those rely on the fingerprint.
+    """
+    texts = [name for name, data_type in rows.dtypes if data_type == "string" and name not in keep]
+    # The hash passes over a null, so each text comes with a mark of whether it is there.
+    parts = [part for name in texts for part in (F.isnull(name), name)]
+    halves = [F.xxhash64(F.lit(half), *parts).alias(f"_text_{half}") for half in (1, 2)]
+    return rows.select("*", *halves).drop(*texts)
+
+
 def fill_defaults(rows: DataFrame, defaults: Mapping[str, object] = SALES_DEFAULTS) -> DataFrame:
     """Replace null and NaN with each column's default. Empty text stays."""
     return rows.fillna(dict(defaults))
@@ -37,13 +50,12 @@ def normalize_text(rows: DataFrame, columns: Sequence[str] = ("product_name",))
     return rows.withColumns({name: F.trim(F.upper(name)) for name in columns})
 
 
-def _not_negative(name: str) -> Column:
-    return F.col(name).isNull() | (F.col(name) >= 0)
-
-
 def is_valid_sale() -> Column:
     """A row with a product and no negative number. Missing numbers pass, as they become zero."""
-    return F.col("product_id").isNotNull() & _not_negative("price") & _not_negative("quantity")
+    return F.expr(
+        "product_id IS NOT NULL"
+        " AND (price IS NULL OR price >= 0) AND (quantity IS NULL OR quantity >= 0)"
+    )
 
 
 def invalid_reasons() -> Column:
@@ -64,7 +76,9 @@ def filter_valid(rows: DataFrame) -> DataFrame:
 
 def standardize_sales(distinct_rows: DataFrame) -> DataFrame:
     """Clean rows that hold no repeats any more."""
-    return normalize_text(fill_defaults(filter_valid(distinct_rows)))
+    defaults = {name: v for name, v in SALES_DEFAULTS.items() if name in distinct_rows.columns}
+    filled = fill_defaults(filter_valid(distinct_rows), defaults)
+    return normalize_text(filled) if "product_name" in defaults else filled
 
 
 def clean_sales(extracted: DataFrame) -> DataFrame:
@@ -76,8 +90,8 @@ def clean_sales(extracted: DataFrame) -> DataFrame:
 
 
 def priced_sales(extracted: DataFrame) -> DataFrame:
-    """The sales that have a real price, with their values as extracted."""
-    return drop_duplicates(extracted.where(is_valid_sale() & has_real_price()))
+    """The sales that have a real price, with their numbers as extracted and without their text."""
+    return drop_duplicates(fingerprint_text(extracted.where(is_valid_sale() & has_real_price())))
 
 
 def count_copies(rows: DataFrame) -> DataFrame:
@@ -98,4 +112,4 @@ def cleaning_counts() -> list[Column]:
 
 def cleaning_audit(extracted: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """How many rows cleaning gets, drops as repeats, drops as invalid and keeps."""
-    return count_copies(extracted).groupBy(*by).agg(*cleaning_counts())
+    return count_copies(fingerprint_text(extracted, by)).groupBy(*by).agg(*cleaning_counts())

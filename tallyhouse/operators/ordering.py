@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import join_null_safe
-from tallyhouse.operators.skew import find_busy_keys
+from tallyhouse.operators.skew import find_busy_keys, scatter
 from tallyhouse.storage.scratch import stage
 
 Order = Sequence[Column | str]
@@ -47,8 +47,7 @@ def running_max(
 
 def spread_by_range(rows: DataFrame, order_by: Order) -> DataFrame:
     """Partition rows into even, consecutive ranges of an order. Tied rows may span several."""
-    tie_breaker = F.hash(*rows.columns, F.spark_partition_id())
-    untied = rows.withColumn("_tie", tie_breaker)
+    untied = rows.withColumn("_tie", scatter(rows))
     return untied.repartitionByRange(_task_count(rows), *order_by, "_tie").drop("_tie")
 
 

@@ -5,6 +5,7 @@ Joins and windows treat those few keys apart, and give all others Spark's plain,
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -25,6 +26,17 @@ def rows_per_slice(spark: SparkSession) -> int:
     return int(spark.conf.get(SLICE_SETTING, str(ROWS_PER_SLICE)))
 
 
+def scatter(rows: DataFrame) -> Column:
+    """An arbitrary number for each row, which is the same when a lost task is run again.
+
+    Otherwise a shuffle by it would lose some rows and double others. That rules out the row's
+    position, and also doubles, whose last digit may depend on the order in which they were summed.
+    Exact copies are told apart by their task.
+    """
+    exact = [name for name, kind in rows.dtypes if not re.search("double|float|map", kind)]
+    return F.hash(F.lit(0), *exact).cast("bigint") + F.spark_partition_id()
+
+
 @dataclass(frozen=True, eq=False)
 class BusyKeys:
     """The hashes of some keys, each with the number of slices that its rows should be cut into."""
@@ -42,10 +54,7 @@ class BusyKeys:
 
     def salt(self, rows: DataFrame) -> DataFrame:
         """Add ``_salt``, which deals a busy key's rows out to its slices and is 0 otherwise."""
-        # Exact copies are parted by their task. Their position would do it more finely, but a
-        # retried task may meet its rows in another order and would then lose or double some.
-        lot = F.hash(*rows.columns).cast("bigint") + F.spark_partition_id()
-        salt = F.pmod(lot, F.ifnull("_slices", F.lit(1))).cast("int")
+        salt = F.pmod(scatter(rows), F.ifnull("_slices", F.lit(1))).cast("int")
         return self._join(rows, "left").select(*rows.columns, salt.alias("_salt"))
 
     def repeat(self, rows: DataFrame) -> DataFrame:

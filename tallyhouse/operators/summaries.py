@@ -103,6 +103,18 @@ def daily_sales_summary(sales: DataFrame, lookup: DataFrame | None = None) -> Da
     return as_daily_summary(sales_totals(sales, DAILY_SUMMARY_KEYS, lookup))
 
 
+def add_daily_summaries(first: DataFrame, second: DataFrame) -> DataFrame:
+    """The daily summary of two sets of sales, from the summary of each."""
+    totals = first.unionByName(second).withColumnsRenamed(
+        {
+            "daily_revenue": "revenue",
+            "daily_transaction_count": "transaction_count",
+            "daily_max_transaction": "largest_amount",
+        }
+    )
+    return as_daily_summary(combine_totals(totals, DAILY_SUMMARY_KEYS))
+
+
 def product_sales_summary(sales: DataFrame, lookup: DataFrame | None = None) -> DataFrame:
     """Revenue, count and mean sale per product, name and category, unrounded.
 

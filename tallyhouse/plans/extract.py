@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -15,6 +16,8 @@ from tallyhouse.session import run_together
 from tallyhouse.sources.gather import Source, gather_sources
 from tallyhouse.storage.sinks import count_written
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class ExtractReport:
@@ -50,9 +53,11 @@ def run_extract(
         run.records_processed = count_written(batch, deployment.extracted.replace_partitions)
 
     readable = [source.name for source in sources if source.name not in gathered.skipped]
-    return ExtractReport(
+    report = ExtractReport(
         rows_read=dict.fromkeys(readable, 0) | dict(counts),
         skipped_sources=gathered.skipped,
         null_counts={r.check_name: r.actual_value for r in results if r.check_type == NULL_CHECK},
         rows_written=run.records_processed,
     )
+    logger.info("%s: %s", job_name, report)
+    return report

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from datetime import date, datetime
 
@@ -15,6 +16,8 @@ from tallyhouse.warehouse import facts, summaries
 from tallyhouse.warehouse.dimensions import PRODUCT_ATTRIBUTES, extend_date_dim
 from tallyhouse.warehouse.specs import PRODUCT_DIM, SALES_FACT
 
+logger = logging.getLogger(__name__)
+
 LOAD_JOB = "load-sales-data"
 
 
@@ -60,4 +63,5 @@ def run_load(
             lambda: summaries.upsert_product_summary(warehouse, products, run_time),
         )
         run.records_processed = delivery.counts.inserted_rows
+    logger.info("%s: %s", job_name, delivery.counts)
     return delivery.counts

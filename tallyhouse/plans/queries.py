@@ -8,8 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import summaries
-from tallyhouse.operators.enrichment import enrich_products
+from tallyhouse.operators import cleaning, enrichment, rules, summaries
 from tallyhouse.plans.deployment import EXTRACTED_TABLE, Deployment
 from tallyhouse.plans.handover import run_handover
 from tallyhouse.plans.load import run_load
@@ -21,13 +20,14 @@ from tallyhouse.snapshot import (
     EXTRACT_TIME,
     LOAD_TIME,
     input_path,
+    read_amounts,
     read_enriched,
     read_input,
     read_lookup,
     read_sales,
 )
 from tallyhouse.storage.catalog import create_table
-from tallyhouse.storage.scratch import new_folder
+from tallyhouse.storage.scratch import new_folder, stage
 from tallyhouse.storage.sinks import lay_out, lay_out_summary
 from tallyhouse.storage.tables import PartitionedTable
 
@@ -42,6 +42,21 @@ def deployment_over(spark: SparkSession, data_dir: str) -> Deployment:
     return deployment
 
 
+def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transform's cleaning on its own: no repeats, no missing values, no invalid rows."""
+    return cleaning.clean_sales(read_input(spark, data_dir, EXTRACTED_TABLE))
+
+
+def apply_sales_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned sales with their amounts, labels, running totals and calendar parts."""
+    return rules.apply_sales_rules(stage(clean_sales(spark, data_dir), "cleaned-sales"))
+
+
+def enrich_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned sales with each category and supplier that the lookup gives them."""
+    return enrichment.enrich_products(clean_sales(spark, data_dir), read_lookup(spark, data_dir))
+
+
 def transform_sales_data(
     spark: SparkSession, data_dir: str, as_of: datetime = EXTRACT_TIME
 ) -> DataFrame:
@@ -54,7 +69,7 @@ def transform_sales_data(
 def daily_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish only the daily summary, without storing the detail, and return it."""
     table = Deployment.scratch(spark).daily_summary
-    sales, lookup = read_sales(spark, data_dir), read_lookup(spark, data_dir)
+    sales, lookup = read_amounts(spark, data_dir), read_lookup(spark, data_dir)
     summary = summaries.daily_sales_summary(sales, lookup)
     table.replace_all(lay_out_summary(summary, table.partition_by))
     return table.read()
@@ -63,7 +78,7 @@ def daily_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish only the product summary, without storing the detail, and return it."""
     table = Deployment.scratch(spark).product_summary
-    sales, lookup = read_sales(spark, data_dir), read_lookup(spark, data_dir)
+    sales, lookup = read_amounts(spark, data_dir, "product_name"), read_lookup(spark, data_dir)
     table.write(summaries.product_sales_summary(sales, lookup))
     return table.read()
 
@@ -84,7 +99,8 @@ def restate_sales_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns how many sales and how much revenue moved, per date, old and new category.
     """
     day, daily = "extraction_date", Deployment.scratch(spark).daily_summary
-    sales = enrich_products(read_sales(spark, data_dir), read_input(spark, data_dir, "product_dim"))
+    dimension = read_input(spark, data_dir, "product_dim")
+    sales = enrichment.enrich_products(read_sales(spark, data_dir), dimension)
     stored = PartitionedTable(spark, new_folder(spark, "published-sales"), sales.schema, day)
     stored.replace_all(lay_out(sales, day))
     daily.replace_all(lay_out_summary(summaries.daily_sales_summary(stored.read()), day))

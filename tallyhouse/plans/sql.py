@@ -2,17 +2,24 @@
 
 from tallyhouse.sql import LOAD_TIME, STAGES, utc_day
 
-TRANSFORMED_SALES = f"""
-WITH {STAGES},
-totals AS (
-    SELECT DISTINCT product_id, extraction_timestamp,
-        sum(total_amount) OVER (PARTITION BY product_id ORDER BY extraction_timestamp) AS total,
-        {utc_day("extraction_timestamp")} AS stamped
-    FROM sales)
-SELECT enriched.* EXCLUDE (category, supplier), total AS running_total,
+_WITHOUT_RULES = "* EXCLUDE (total_amount, price_category, discount_tier)"
+
+CLEANED_SALES = f"WITH {STAGES} SELECT {_WITHOUT_RULES} FROM sales"
+
+ENRICHED_SALES = f"WITH {STAGES} SELECT {_WITHOUT_RULES} FROM enriched"
+
+RULED_SALES = f"""
+WITH {STAGES}
+SELECT * EXCLUDE (stamped),
+    sum(total_amount) OVER (PARTITION BY product_id ORDER BY extraction_timestamp) AS running_total,
     CAST(year(stamped) AS INT) AS extraction_year, CAST(month(stamped) AS INT) AS extraction_month,
-    CAST(day(stamped) AS INT) AS extraction_day, category, supplier
-FROM enriched JOIN totals USING (product_id, extraction_timestamp)
+    CAST(day(stamped) AS INT) AS extraction_day
+FROM (SELECT *, {utc_day("extraction_timestamp")} AS stamped FROM sales)
+"""
+
+TRANSFORMED_SALES = f"""
+SELECT ruled.*, coalesce(category, 'Unknown') AS category, coalesce(supplier, 'Unknown') AS supplier
+FROM ({RULED_SALES}) ruled LEFT JOIN product_lookup USING (product_id)
 """
 
 DAILY_SALES_SUMMARY = f"""

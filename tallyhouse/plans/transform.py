@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -22,6 +23,8 @@ from tallyhouse.storage.scratch import stage
 from tallyhouse.storage.sinks import count_written, lay_out, lay_out_summary
 from tallyhouse.storage.tables import VersionedTable
 
+logger = logging.getLogger(__name__)
+
 TRANSFORM_JOB = "transform-sales-data"
 
 _PROGRESS = schema_of(
@@ -96,7 +99,9 @@ def run_transform(
             lambda: deployment.product_summary.write(_product_summary(totals, lookup)),
         )
         progress.write(totals)
-    return TransformReport(**counts.asDict(), rows_written=run.records_processed)
+    report = TransformReport(**counts.asDict(), rows_written=run.records_processed)
+    logger.info("%s: %s", job_name, report)
+    return report
 
 
 def _read_extracted(deployment: Deployment) -> DataFrame:

@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators import cleaning
 from tallyhouse.operators.enrichment import enrich_products
-from tallyhouse.quality import gates, prices, profiles
-from tallyhouse.quality.reconciliation import reconcile
+from tallyhouse.quality import gates, prices, profiles, reconciliation
 from tallyhouse.schemas import SALES_RECORD
-from tallyhouse.snapshot import EXTRACT_TIME, read_input, read_lookup, read_sales
+from tallyhouse.snapshot import EXTRACT_TIME, read_amounts, read_input, read_lookup
 from tallyhouse.storage.scratch import new_folder, stage
 from tallyhouse.storage.sinks import write_parquet
 from tallyhouse.warehouse.constraints import accepted, rejected
@@ -53,7 +52,7 @@ def batch_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_lookup_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sold products whose lookup entry is missing, conflicting, repeated or incomplete."""
-    return profiles.lookup_gaps(read_sales(spark, data_dir), read_lookup(spark, data_dir))
+    return profiles.lookup_gaps(read_amounts(spark, data_dir), read_lookup(spark, data_dir))
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,8 +67,14 @@ def estimate_missing_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and revenue per day as extracted, cleaned, enriched and accepted by the warehouse."""
-    cleaned = stage(fact_columns(read_sales(spark, data_dir)), "cleaned-sales")
+    cleaned = stage(fact_columns(read_amounts(spark, data_dir, "product_name")), "cleaned-sales")
     transformed = enrich_products(cleaned, read_lookup(spark, data_dir))
     shaped = shape_facts(transformed)
     extracted = read_input(spark, data_dir, "sales_extracted")
-    return reconcile(extracted, cleaned, transformed, accepted(shaped), rejected(shaped))
+    stages = (extracted, cleaned, transformed, accepted(shaped), rejected(shaped))
+    return reconciliation.reconcile(*stages)
+
+
+def double_counted_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each batch's revenue comes from transactions that were extracted before."""
+    return reconciliation.double_counted_sales(read_amounts(spark, data_dir, "source_system"))

@@ -1,4 +1,4 @@
-"""Following each day's rows and revenue through the stages, to show that none went astray."""
+"""Following each day's rows and revenue through the stages, to show what is lost or doubled."""
 
 from __future__ import annotations
 
@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import REVENUE_TYPE
+from tallyhouse.operators.joins import join_lookup
 from tallyhouse.operators.lineage import union_sources
+from tallyhouse.storage.scratch import stage
 
 _MEASURES = {
     "extracted_rows": "bigint",
@@ -45,3 +47,29 @@ def reconcile(
     ]
     totals = {name: F.coalesce(F.sum(name), F.lit(0)).cast(to) for name, to in _MEASURES.items()}
     return _per_day(union_sources(stages), **totals)
+
+
+def double_counted_sales(sales: DataFrame) -> DataFrame:
+    """Per date and source: the sales of transactions that an earlier batch had already counted.
+
+    Cleaning keeps such sales, so the summaries overstate revenue by their amount. A sale without a
+    ``transaction_id`` can't be recognised and is taken as new.
+    """
+    transaction, stamp = ["source_system", "transaction_id"], F.col("extraction_timestamp")
+    repeated = (
+        sales.where(F.isnotnull("transaction_id"))
+        .groupBy(transaction)
+        .agg(F.min(stamp).alias("first_counted"), F.max(stamp).alias("last_counted"))
+        .where("first_counted < last_counted")
+    )
+    is_repeat = stamp > F.col("first_counted")
+    return (
+        join_lookup(sales, stage(repeated, "repeated-transactions"), transaction)
+        .groupBy("extraction_date", "source_system")
+        .agg(
+            F.count("*").alias("transaction_count"),
+            F.sum("total_amount").alias("revenue"),
+            F.count_if(is_repeat).alias("repeated_count"),
+            F.sum(F.when(is_repeat, F.col("total_amount")).otherwise(0)).alias("repeated_revenue"),
+        )
+    )

@@ -145,3 +145,15 @@ SELECT *, {_of_day("count(*)", "sales")} AS clean_rows,
     CAST({_of_day("sum(total_amount)", "facts")} AS DECIMAL(18, 2)) AS loaded_revenue
 FROM (SELECT extraction_date, count(*) AS extracted_rows FROM sales_extracted GROUP BY ALL) e
 """
+
+DOUBLE_COUNTED_SALES = f"""
+WITH {STAGES},
+marked AS (
+    SELECT *, transaction_id IS NOT NULL AND extraction_timestamp > min(extraction_timestamp) OVER (
+        PARTITION BY source_system, transaction_id) AS is_repeat
+    FROM sales)
+SELECT extraction_date, source_system, count(*) AS transaction_count, sum(total_amount) AS revenue,
+    count(*) FILTER (is_repeat) AS repeated_count,
+    sum(if(is_repeat, total_amount, 0)) AS repeated_revenue
+FROM marked GROUP BY ALL
+"""

@@ -7,57 +7,61 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.reports import composition, estimates, identity, periods, rankings, sampling
-from tallyhouse.snapshot import read_input, read_lookup, read_sales
+from tallyhouse.snapshot import read_amounts, read_input, read_lookup
 from tallyhouse.storage.scratch import new_folder
 from tallyhouse.storage.tables import VersionedTable
 
 
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred entries of the product summary with the highest revenue."""
-    return rankings.top_products(read_sales(spark, data_dir), read_lookup(spark, data_dir))
+    sales = read_amounts(spark, data_dir, "product_name")
+    return rankings.top_products(sales, read_lookup(spark, data_dir))
 
 
 def top_products_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's five best-selling products per month."""
-    sales = read_sales(spark, data_dir)
+    sales = read_amounts(spark, data_dir)
     return rankings.top_products_by_category(sales, read_lookup(spark, data_dir))
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """All products ranked by revenue and classed A, B or C, to show which carry the business."""
-    return rankings.product_abc_classes(read_sales(spark, data_dir))
+    return rankings.product_abc_classes(read_amounts(spark, data_dir))
 
 
 def sales_calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, units and products sold by month, quarter and year, per category and overall."""
-    return periods.sales_calendar_rollup(read_sales(spark, data_dir), read_lookup(spark, data_dir))
+    sales = read_amounts(spark, data_dir)
+    return periods.sales_calendar_rollup(sales, read_lookup(spark, data_dir))
 
 
 def supplier_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each supplier's monthly revenue, its share and its change from the month before."""
-    sales = read_sales(spark, data_dir)
+    sales = read_amounts(spark, data_dir)
     return periods.supplier_monthly_revenue(sales, read_lookup(spark, data_dir))
 
 
 def category_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """A gap-free daily revenue series per category, with moving and month-to-date figures."""
-    return periods.category_revenue_trend(read_sales(spark, data_dir), read_lookup(spark, data_dir))
+    sales = read_amounts(spark, data_dir)
+    return periods.category_revenue_trend(sales, read_lookup(spark, data_dir))
 
 
 def sales_by_day_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's daily revenue on holidays, weekends and workdays."""
-    sales, holidays = read_sales(spark, data_dir), read_input(spark, data_dir, "holiday_calendar")
+    sales, holidays = read_amounts(spark, data_dir), read_input(spark, data_dir, "holiday_calendar")
     return periods.sales_by_day_type(sales, read_lookup(spark, data_dir), holidays)
 
 
 def late_sales_by_sale_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue by day of sale instead of extraction, and how much each source delivered late."""
-    return periods.late_sales_by_sale_date(read_sales(spark, data_dir))
+    sales = read_amounts(spark, data_dir, "source_system", "date_created")
+    return periods.late_sales_by_sale_date(sales)
 
 
 def price_tier_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's sales by price category and discount tier."""
-    return composition.price_tier_mix(read_sales(spark, data_dir), read_lookup(spark, data_dir))
+    return composition.price_tier_mix(read_amounts(spark, data_dir), read_lookup(spark, data_dir))
 
 
 def revenue_change_bridge(
@@ -67,7 +71,7 @@ def revenue_change_bridge(
     new_month: date = date(2024, 2, 1),
 ) -> DataFrame:
     """Each category's change in revenue, by volume, price, new products and lost products."""
-    sales, lookup = read_sales(spark, data_dir), read_lookup(spark, data_dir)
+    sales, lookup = read_amounts(spark, data_dir), read_lookup(spark, data_dir)
     return composition.revenue_change_bridge(sales, lookup, old_month, new_month)
 
 
@@ -81,7 +85,7 @@ def approx_distinct_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and upper percentiles of sale amounts per category, to review the tier limits."""
-    return estimates.amount_quantiles(read_sales(spark, data_dir), read_lookup(spark, data_dir))
+    return estimates.amount_quantiles(read_amounts(spark, data_dir), read_lookup(spark, data_dir))
 
 
 def approx_frequent_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,4 +100,4 @@ def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of product ids that are the same goods, by their shared names."""
-    return identity.product_identity_groups(read_sales(spark, data_dir))
+    return identity.product_identity_groups(read_amounts(spark, data_dir, "product_name"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.cleaning import drop_duplicates, standardize_sales
+from tallyhouse.operators.cleaning import drop_duplicates, fingerprint_text, standardize_sales
 from tallyhouse.operators.rules import label_sales
 
 _STRATUM = ["extraction_date", "discount_tier"]
@@ -18,8 +18,9 @@ def audit_sample(extracted: DataFrame, size: int = 20, seed: int = 1) -> DataFra
     Each sale's lot is a hash of its raw values, so the same input and seed give the same sample in
     any order or layout.
     """
-    lot = F.xxhash64(F.lit(seed), *extracted.columns)
-    sales = label_sales(standardize_sales(drop_duplicates(extracted).withColumn("lot", lot)))
+    distinct_rows = drop_duplicates(fingerprint_text(extracted))
+    lot = F.xxhash64(F.lit(seed), *distinct_rows.columns)
+    sales = label_sales(standardize_sales(distinct_rows.withColumn("lot", lot)))
     strata = sales.groupBy(_STRATUM).agg(F.count("*").alias("stratum_rows"))
     # Spark keeps only each task's lowest lots per stratum before it shuffles for this window.
     place = F.row_number().over(Window.partitionBy(_STRATUM).orderBy("lot", *_SHOWN))

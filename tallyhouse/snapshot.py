@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import schemas
 from tallyhouse.functions.times import utc
-from tallyhouse.operators.cleaning import clean_sales
+from tallyhouse.operators.cleaning import clean_sales, fingerprint_text
 from tallyhouse.operators.enrichment import enrich_products
 from tallyhouse.operators.rules import add_total_amount, label_sales
 
@@ -48,6 +48,12 @@ def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return add_total_amount(clean_sales(read_input(spark, data_dir, "sales_extracted")))
 
 
+def read_amounts(spark: SparkSession, data_dir: str, *texts: str) -> DataFrame:
+    """The same sales with only the named text columns, which is much cheaper to compute."""
+    extracted = read_input(spark, data_dir, "sales_extracted")
+    return add_total_amount(clean_sales(fingerprint_text(extracted, texts)))
+
+
 def read_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product list that gives sales their category and supplier."""
     return read_input(spark, data_dir, "product_lookup")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from functools import partial
 from uuid import uuid4
@@ -12,6 +13,8 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.sizes import input_bytes
 
+logger = logging.getLogger(__name__)
+
 # Records may span lines, so a reader can't split an exported file; this keeps each one small.
 ROWS_PER_CSV_FILE = 1_000_000
 
@@ -58,7 +61,9 @@ def write_files(rows: DataFrame, path: str, file_format: str = "parquet") -> int
     write = _WRITERS.get(file_format.lower())
     if write is None:
         raise ValueError(f"Unsupported file format: {file_format}")
-    return count_written(rows, partial(write, path=path))
+    rows_written = count_written(rows, partial(write, path=path))
+    logger.info("Wrote %d rows to %s", rows_written, path)
+    return rows_written
 
 
 def count_written(rows: DataFrame, write: Callable[[DataFrame], None]) -> int:

@@ -6,7 +6,7 @@ Dimensions and summaries are written anew beside the current copy, which stays r
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from datetime import date
 
@@ -59,41 +59,37 @@ class PartitionedTable:
 
     def replace_all(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. The old rows stay readable until the write has ended."""
-        stored, written = self.partitions_of(self.read()), Observation()
-        partitions = F.collect_set(self.partition_by).alias("partitions")
-        self.replace_partitions(rows.observe(written, partitions) if stored else rows)
-        if stored:
-            self.clear_partitions(stored - set(written.get["partitions"]))
-
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` has rows for. A failed write changes nothing."""
-        overwrite_partitions(align(rows, self.schema), self.path, self.partition_by)
+        self.replace_partitions(rows, self.partitions_of(self.read()))
+
+    def replace_partitions(self, rows: DataFrame, stale: Collection[PartitionValue] = ()) -> None:
+        """Replace the partitions that ``rows`` has rows for, and empty the other ``stale`` ones.
+
+        A failed write changes nothing, and ``rows`` may be read from the table itself.
+        """
+        rows, written = align(rows, self.schema), Observation()
+        if stale:
+            rows = rows.observe(written, F.collect_set(self.partition_by).alias("partitions"))
+        overwrite_partitions(rows, self.path, self.partition_by)
+        if stale:
+            for value in set(stale) - set(written.get["partitions"]):
+                self._write_folder(value, empty_frame(self.spark, self.schema))
         self.register()
 
     def write_partition(self, value: PartitionValue, rows: DataFrame) -> None:
         """Make ``rows``, even if there are none, the whole content of one partition."""
-        write_parquet(align(rows, self.schema).drop(self.partition_by), self._folder(value))
+        self._write_folder(value, rows)
         self.register()
 
     def has_written(self, value: PartitionValue) -> bool:
         """Whether a ``write_partition`` of this value ran to its end."""
         return exists(self.spark, f"{self._folder(value)}/_SUCCESS")
 
-    def clear_partitions(self, values: Iterable[PartitionValue]) -> None:
-        """Leave some partitions without rows."""
-        for value in values:
-            self.write_partition(value, empty_frame(self.spark, self.schema))
-
     def discard(self, unwanted: Column) -> None:
         """Take out the rows that meet a condition, rewriting only the partitions that hold any."""
         affected = self.partitions_of(self.read().where(unwanted))
-        if not affected:
-            return
-        kept = self.read_partitions(affected).where(~F.coalesce(unwanted, F.lit(False)))
-        thinned = self.partitions_of(kept)
-        if thinned:
-            self.replace_partitions(kept)
-        self.clear_partitions(affected - thinned)
+        if affected:
+            kept = self.read_partitions(affected).where(~F.coalesce(unwanted, F.lit(False)))
+            self.replace_partitions(kept, affected)
 
     def partitions_of(self, rows: DataFrame) -> set[PartitionValue]:
         """The partitions to which some rows belong."""
@@ -104,6 +100,9 @@ class PartitionedTable:
         if self.name:
             register_table(self.spark, self.name, self.path, self.schema, self.partition_by)
 
+    def _write_folder(self, value: PartitionValue, rows: DataFrame) -> None:
+        write_parquet(align(rows, self.schema).drop(self.partition_by), self._folder(value))
+
     def _folder(self, value: PartitionValue) -> str:
         return f"{self.path}/{self.partition_by}={value}"
 

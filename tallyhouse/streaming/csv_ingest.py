@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.schemas import SALES_RECORD, schema_of
 from tallyhouse.session import run_together
 from tallyhouse.sources.csv_files import TEXT_OPTIONS, locate_lines, take_lines
 from tallyhouse.sources.intake import source_quarantine
+from tallyhouse.storage.files import HighWaterMark
 from tallyhouse.storage.tables import PartitionedTable
 from tallyhouse.streaming.deliveries import DeliveryJob, catch_up
 
@@ -15,38 +19,46 @@ from tallyhouse.streaming.deliveries import DeliveryJob, catch_up
 _NEVER_TOO_OLD = "36500d"
 
 
+@dataclass(frozen=True, eq=False)
 class CsvIngest(DeliveryJob):
     """Appends the records of new files, with their ``file_name`` and the ``run_no`` that took them.
 
-    Runs that find files are numbered from 1. Each writes a partition of its own, so a run that
-    failed midway replaces its own leftovers when it is started again.
+    Each delivery has a partition of its own, so one that failed midway replaces its leftovers.
     """
 
+    run_no: int
+
     @property
     def rejects(self) -> PartitionedTable:
-        """The bad lines, by the run that met them."""
+        """The bad lines, by delivery."""
         return source_quarantine(self.spark, f"{self.root}/rejects")
 
     def take(self, delivery: DataFrame, number: int) -> None:
         records, rejects = take_lines(delivery)
+        numbered = records.withColumn("run_no", F.lit(self.run_no))
         run_together(
             self.spark,
-            lambda: self._records.write_partition(number + 1, records),
-            lambda: self.rejects.write_partition(f"run-{number + 1}", rejects),
+            lambda: self._records.write_partition(number, numbered),
+            lambda: self.rejects.write_partition(number, rejects),
         )
 
     def read(self) -> DataFrame:
-        return self._records.read()
+        return self._records.read().drop("delivery")
 
     @property
     def _records(self) -> PartitionedTable:
-        layout = schema_of(SALES_RECORD, file_name="string", run_no="integer")
-        return PartitionedTable(self.spark, f"{self.root}/records", layout, "run_no")
+        layout = schema_of(SALES_RECORD, file_name="string", run_no="integer", delivery="long")
+        return PartitionedTable(self.spark, f"{self.root}/records", layout, "delivery")
 
 
 def ingest_new_files(spark: SparkSession, landing: str, root: str) -> CsvIngest:
-    """Run the ingest once on a landing folder. A file is known by its path, not by its content."""
+    """Run the ingest once on a landing folder. A file is known by its path, not by its content.
+
+    Runs are numbered from 1. One that fails passes its number on to the next attempt.
+    """
+    finished = HighWaterMark(spark, f"{root}/finished_runs")
+    job = CsvIngest(spark, root, run_no=finished.value() + 1)
     text = spark.readStream.option("maxFileAge", _NEVER_TOO_OLD).text(landing, **TEXT_OPTIONS)
-    job = CsvIngest(spark, root)
     catch_up(job.writer(locate_lines(text)))
+    finished.advance(job.run_no)
     return job

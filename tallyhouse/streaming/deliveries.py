@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from tallyhouse.schemas import SALES_EXTRACTED, align, schema_of
 from tallyhouse.storage.scratch import scratch_scope
-from tallyhouse.storage.tables import PartitionedTable
+from tallyhouse.storage.tables import PartitionedTable, VersionedTable
 
 
 def read_deliveries(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -54,6 +53,15 @@ class DeliveryJob(ABC):
         writer = stream.writeStream.outputMode("update").foreachBatch(take_in_scope)
         return writer.option("checkpointLocation", f"{self.root}/checkpoint")
 
+    def table(self, name: str, schema: StructType) -> VersionedTable:
+        """One of the job's own tables."""
+        return VersionedTable(self.spark, f"{self.root}/{name}", schema)
+
+
+def is_due(table: VersionedTable, number: int) -> bool:
+    """Whether a table that gets one version per delivery has yet to take this one."""
+    return table.version() <= number
+
 
 def first_arrivals(job: DeliveryJob, extracted: DataFrame, number: int) -> DataFrame:
     """The distinct rows of a delivery that no earlier delivery to this job held.
@@ -62,10 +70,9 @@ def first_arrivals(job: DeliveryJob, extracted: DataFrame, number: int) -> DataF
     for good. The rows are kept in a table instead. Equal rows share their extraction date, so a
     delivery is compared only with the stored rows of its own dates.
     """
-    layout = schema_of(SALES_EXTRACTED, delivery="long")
-    seen = PartitionedTable(job.spark, f"{job.root}/seen", layout, "delivery")
-    day, columns = "extraction_date", SALES_EXTRACTED.names
-    rows = align(extracted.withColumn("delivery", F.lit(number)), layout)
+    day, columns = "extraction_date", extracted.columns
+    rows = extracted.withColumn("delivery", F.lit(number).cast("bigint"))
+    seen = PartitionedTable(job.spark, f"{job.root}/seen", rows.schema, "delivery")
     if seen.exists():
         days = [row[day] for row in extracted.select(day).distinct().collect()]
         earlier = seen.read().where((F.col("delivery") < number) & F.col(day).isin(days))

@@ -4,26 +4,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.functions.times import period_number, seconds_between
 from tallyhouse.monitoring.check_results import outcome_counts
-from tallyhouse.monitoring.limits import retry_limit
-from tallyhouse.monitoring.runs import JOB, failed, succeeded
-from tallyhouse.operators.joins import join_lookup
+from tallyhouse.monitoring.incidents import gate_breaches, retry_bursts, status_board, telling_runs
 from tallyhouse.operators.merge import upsert
-from tallyhouse.operators.time_joins import interval_join
-from tallyhouse.quality.checks import FAIL
 from tallyhouse.schemas import empty_frame, schema_of
 from tallyhouse.storage.files import exists
-from tallyhouse.storage.scratch import stage
-from tallyhouse.storage.tables import VersionedTable
-from tallyhouse.streaming.deliveries import DeliveryJob
-
-# A failure that starts less than this many seconds after the last one continues its burst.
-BURST_GAP = 3600
+from tallyhouse.streaming.deliveries import DeliveryJob, is_due
 
 _RUNS = schema_of(
     job_name="string",
@@ -33,6 +23,16 @@ _RUNS = schema_of(
     status="string",
 )
 
+_BOARD = schema_of(
+    job_name="string",
+    environment="string",
+    last_log_id="long",
+    last_status="string",
+    last_run_time="timestamp",
+    last_successful_run="timestamp",
+    failures_since_success="long",
+)
+
 _BURSTS = schema_of(
     job_name="string",
     job_type="string",
@@ -40,6 +40,8 @@ _BURSTS = schema_of(
     burst_start="timestamp",
     last_start="timestamp",
     failed_runs="long",
+    max_retries="integer",
+    retries_exhausted="boolean",
 )
 
 _HOURS = schema_of(
@@ -65,94 +67,28 @@ _ALERTS = schema_of(
 
 
 class StatusBoardStream(DeliveryJob):
-    """A board of each job's last run, its last success and the failures since.
-
-    It stores just those runs. A job's last success only ever moves forward, so no late arrival
-    can make any other run matter again.
-    """
+    """A board of each job's last run, its last success and the failures since."""
 
     def take(self, delivery: DataFrame, number: int) -> None:
-        if self._runs.version() > number:
-            return
-        runs = self._runs.read().unionByName(delivery.select(_RUNS.names))
-        run = F.struct("start_timestamp", "log_id", "status")
-        latest = stage(
-            runs.groupBy(*JOB).agg(
-                F.max(F.when(succeeded(), run)).alias("success"),
-                F.max(F.when(~succeeded() & ~failed(), run)).alias("undecided"),
-            ),
-            "latest-runs",
-        )
-        failures = join_lookup(runs.where(failed()), latest, JOB)
-        since_success = failures.where(F.isnull("success") | (run > F.col("success")))
-        others = latest.select(*JOB, F.inline(F.array_compact(F.array("success", "undecided"))))
-        self._runs.write(since_success.select(_RUNS.names).unionByName(others))
+        runs = self.table("telling_runs", _RUNS)
+        if is_due(runs, number):
+            runs.write(telling_runs(runs.read().unionByName(delivery.select(_RUNS.names))))
+        self.table("board", _BOARD).write(status_board(runs.read()))
 
     def read(self) -> DataFrame:
-        last = F.max(F.struct("start_timestamp", "log_id", "status"))
-        return (
-            self._runs.read()
-            .groupBy(*JOB)
-            .agg(
-                last["log_id"].alias("last_log_id"),
-                last["status"].alias("last_status"),
-                last["start_timestamp"].alias("last_run_time"),
-                F.max(F.when(succeeded(), F.col("start_timestamp"))).alias("last_successful_run"),
-                F.count_if(failed()).alias("failures_since_success"),
-            )
-        )
-
-    @property
-    def _runs(self) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.root}/board", _RUNS)
-
-
-def merge_bursts(bursts: DataFrame, job_log: DataFrame, gap: int = BURST_GAP) -> DataFrame:
-    """Add the failures of some log entries to known bursts, joining those that they bridge.
-
-    Failures within one stretch of ``gap`` seconds always share a burst and are merged first, so
-    the length of the history, not the number of failures, bounds each job's window.
-    """
-    job = ["job_name", "job_type", "environment"]
-    pieces = (
-        job_log.where(failed())
-        .groupBy(*job, period_number("start_timestamp", gap))
-        .agg(
-            F.min("start_timestamp").alias("burst_start"),
-            F.max("start_timestamp").alias("last_start"),
-            F.count("*").alias("failed_runs"),
-        )
-    )
-    in_order = Window.partitionBy(job).orderBy("burst_start", "last_start")
-    reached = F.max("last_start").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        bursts.unionByName(pieces.select(bursts.columns))
-        .withColumn("opens", seconds_between(reached, "burst_start") >= gap)
-        .withColumn("burst_no", F.count_if("opens").over(in_order))
-        .groupBy(*job, "burst_no")
-        .agg(
-            F.min("burst_start").alias("burst_start"),
-            F.max("last_start").alias("last_start"),
-            F.sum("failed_runs").alias("failed_runs"),
-        )
-        .drop("burst_no")
-    )
+        return self.table("board", _BOARD).read()
 
 
 class RetryBurstStream(DeliveryJob):
-    """Bursts of failures per job, flagged where they used up the job's retries."""
+    """Bursts of failures per job. A late failure that joins two bursts replaces both."""
 
     def take(self, delivery: DataFrame, number: int) -> None:
-        if self._bursts.version() <= number:
-            self._bursts.write(merge_bursts(self._bursts.read(), delivery))
+        bursts = self.table("bursts", _BURSTS)
+        if is_due(bursts, number):
+            bursts.write(retry_bursts(delivery, known=bursts.read()))
 
     def read(self) -> DataFrame:
-        limited = self._bursts.read().withColumn("max_retries", retry_limit())
-        return limited.withColumn("retries_exhausted", F.expr("failed_runs > max_retries"))
-
-    @property
-    def _bursts(self) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.root}/bursts", _BURSTS)
+        return self.table("bursts", _BURSTS).read()
 
 
 class QualityWindowStream(DeliveryJob):
@@ -168,22 +104,10 @@ class QualityWindowStream(DeliveryJob):
 
     def take(self, delivery: DataFrame, number: int) -> None:
         key = ["window_start", "check_type", "environment"]
-        self._hours.write(upsert(self._hours.read(), delivery.select(_HOURS.names), key))
+        self.table("hours", _HOURS).write(upsert(self.read(), delivery.select(_HOURS.names), key))
 
     def read(self) -> DataFrame:
-        return self._hours.read()
-
-    @property
-    def _hours(self) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.root}/hours", _HOURS)
-
-
-def gate_breaches(job_log: DataFrame, quality_log: DataFrame) -> DataFrame:
-    """Each successful run with each check of its job that failed while it ran. Streams work too."""
-    span = ("start_timestamp", "end_timestamp")
-    runs = job_log.where(succeeded()).select(*JOB, "log_id", *span)
-    failures = quality_log.where((F.col("status") == FAIL) & F.col("check_timestamp").isNotNull())
-    return interval_join(runs, failures, JOB, *span, "check_timestamp").select(_ALERTS.names)
+        return self.table("hours", _HOURS).read()
 
 
 @dataclass(frozen=True)

@@ -8,32 +8,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import now, utc_date
-from tallyhouse.operators import summaries
-from tallyhouse.operators.cleaning import invalid_reasons, is_valid_sale, standardize_sales
+from tallyhouse.operators.cleaning import (
+    fingerprint_text,
+    invalid_reasons,
+    is_valid_sale,
+    standardize_sales,
+)
 from tallyhouse.operators.enrichment import enrich_products
 from tallyhouse.operators.ordering import running_sum
 from tallyhouse.operators.rules import add_total_amount, label_sales
+from tallyhouse.operators.summaries import add_daily_summaries, daily_sales_summary
 from tallyhouse.quality.checks import enforce
 from tallyhouse.quality.gates import quality_gate
-from tallyhouse.schemas import schema_of
+from tallyhouse.schemas import DAILY_SALES, schema_of
 from tallyhouse.session import run_together
 from tallyhouse.storage.files import HighWaterMark
 from tallyhouse.storage.scratch import stage
 from tallyhouse.storage.sinks import lay_out
-from tallyhouse.storage.tables import PartitionedTable, VersionedTable
-from tallyhouse.streaming.deliveries import DeliveryJob, first_arrivals
+from tallyhouse.storage.tables import PartitionedTable
+from tallyhouse.streaming.deliveries import DeliveryJob, first_arrivals, is_due
 from tallyhouse.warehouse.facts import load_sales_fact
 from tallyhouse.warehouse.specs import SALES_FACT
 from tallyhouse.warehouse.store import Warehouse
 
-_DAILY_TOTALS = schema_of(
-    extraction_date="date",
-    category="string",
-    revenue="double",
-    transaction_count="long",
-    largest_amount="double",
-)
-
 _RUNNING_TOTALS = schema_of(
     product_id="long",
     extraction_timestamp="timestamp",
@@ -44,27 +41,25 @@ _RUNNING_TOTALS = schema_of(
 )
 
 
+def _new_amounts(job: DeliveryJob, delivery: DataFrame, number: int) -> DataFrame:
+    new = first_arrivals(job, fingerprint_text(delivery), number)
+    return add_total_amount(standardize_sales(new))
+
+
 @dataclass(frozen=True, eq=False)
 class DailySummaryStream(DeliveryJob):
-    """Adds each delivery's new sales to the totals per date and category."""
+    """Adds each delivery's new sales to the stored summary per date and category."""
 
     lookup: DataFrame
 
     def take(self, delivery: DataFrame, number: int) -> None:
-        # Each delivery makes one version, so the version tells whether this one is counted.
-        if self._totals.version() > number:
-            return
-        keys = summaries.DAILY_SUMMARY_KEYS
-        sales = add_total_amount(standardize_sales(first_arrivals(self, delivery, number)))
-        added = summaries.sales_totals(sales, keys, self.lookup).select(_DAILY_TOTALS.names)
-        self._totals.write(summaries.combine_totals(added.unionByName(self._totals.read()), keys))
+        summary = self.table("summary", DAILY_SALES)
+        if is_due(summary, number):
+            added = daily_sales_summary(_new_amounts(self, delivery, number), self.lookup)
+            summary.write(add_daily_summaries(summary.read(), added))
 
     def read(self) -> DataFrame:
-        return summaries.as_daily_summary(self._totals.read())
-
-    @property
-    def _totals(self) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.root}/totals", _DAILY_TOTALS)
+        return self.table("summary", DAILY_SALES).read()
 
 
 class RunningTotalsStream(DeliveryJob):
@@ -75,7 +70,7 @@ class RunningTotalsStream(DeliveryJob):
     """
 
     def take(self, delivery: DataFrame, number: int) -> None:
-        sales = add_total_amount(standardize_sales(first_arrivals(self, delivery, number)))
+        sales = _new_amounts(self, delivery, number)
         week_start = F.trunc(utc_date("extraction_timestamp"), "week")
         first_week = sales.agg(F.min(week_start)).first()[0]
         if first_week is None:

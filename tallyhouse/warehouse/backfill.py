@@ -17,7 +17,7 @@ from tallyhouse.session import run_together
 from tallyhouse.storage.scratch import scratch_scope, stage
 from tallyhouse.warehouse import constraints
 from tallyhouse.warehouse.facts import mark_known_dates, ready_to_store
-from tallyhouse.warehouse.specs import SALES_FACT
+from tallyhouse.warehouse.specs import BACKFILLED_BY, SALES_FACT
 from tallyhouse.warehouse.store import Warehouse
 
 
@@ -96,7 +96,8 @@ def backfill_facts(
         if strict:
             check = Check("rejected_rows", BUSINESS_RULE, F.count_if(~constraints.is_accepted()))
             enforce(run_checks(screened, [check]))
-        facts = ready_to_store(constraints.accepted(screened), run_time)
+        sound = constraints.accepted(screened).withColumn("created_by", F.lit(BACKFILLED_BY))
+        facts = ready_to_store(sound, run_time)
         batch = f"backfill-{time_label(run_time)}"
         run_together(
             warehouse.spark,

@@ -10,7 +10,7 @@ from tallyhouse.operators.calendar import date_span
 from tallyhouse.operators.ordering import assign_surrogate_keys, highest_key
 from tallyhouse.operators.summaries import product_sales_summary
 from tallyhouse.plans.deployment import Deployment
-from tallyhouse.snapshot import LOAD_TIME, read_enriched, read_input, read_lookup, read_sales
+from tallyhouse.snapshot import LOAD_TIME, read_amounts, read_enriched, read_input, read_lookup
 from tallyhouse.storage.catalog import read_table, write_table
 from tallyhouse.warehouse import backfill, dimensions
 from tallyhouse.warehouse.constraints import apply_column_defaults, conform_types
@@ -38,7 +38,7 @@ def fact_constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def unique_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated values of the keys that the warehouse needs to be unique."""
     lookup = read_lookup(spark, data_dir)
-    summary = product_sales_summary(read_sales(spark, data_dir), lookup)
+    summary = product_sales_summary(read_amounts(spark, data_dir, "product_name"), lookup)
     return backfill.repeated_keys(
         {
             "fact_staging": (read_input(spark, data_dir, "fact_staging"), "sales_id"),
@@ -109,7 +109,7 @@ def assign_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number all sales consecutively and repeatably, continuing from the staged facts' keys."""
     order = ["extraction_timestamp", "product_id", "product_name", "price", "quantity"]
     start = highest_key(read_input(spark, data_dir, "fact_staging"), "sales_id") + 1
-    sales = read_sales(spark, data_dir).select(order)
+    sales = read_amounts(spark, data_dir, "product_name").select(order)
     return assign_surrogate_keys(sales, "sales_id", order, start)
 
 

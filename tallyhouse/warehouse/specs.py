@@ -15,7 +15,9 @@ from tallyhouse.schemas import schema_of
 # As a default, this stands for the time of the run that writes the row.
 RUN_TIME = object()
 
+# Who is named as the author of a row, and of a fact that another system handed over.
 CREATED_BY = "tallyhouse"
+BACKFILLED_BY = "backfill"
 
 
 @dataclass(frozen=True)

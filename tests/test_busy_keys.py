@@ -40,10 +40,11 @@ def test_salting_does_not_gather_the_copies_that_lie_in_different_tasks(spark):
     assert salted.groupBy("key", "_salt").count().agg(F.max("count")).first()[0] < 200
 
 
-def test_a_retried_task_gives_its_rows_the_same_salt_in_any_order(spark):
-    rows = spark.range(50, numPartitions=1).selectExpr("0 AS key", "id % 20 AS value")
+def test_a_retried_task_gives_the_same_salts_despite_its_order_and_its_rounding(spark):
+    rows = spark.range(50, numPartitions=1).selectExpr("0 AS key", "id % 20 AS no", "0.3D AS total")
+    retried = rows.sortWithinPartitions(F.desc("no")).withColumn("total", F.lit(0.1 + 0.2))
     busy = skew.find_busy_keys(rows, ["key"])
-    assert values(busy.salt(rows)) == values(busy.salt(rows.sortWithinPartitions(F.desc("value"))))
+    assert values(busy.salt(rows), "no", "_salt") == values(busy.salt(retried), "no", "_salt")
 
 
 def test_busy_keys_beyond_the_list_are_still_joined(spark, monkeypatch):

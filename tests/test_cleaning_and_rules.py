@@ -47,6 +47,14 @@ def test_a_sale_extracted_on_two_nights_counts_twice(spark):
     assert values(cleaning.clean_sales(rows), "price") == [(0,), (0,)]
 
 
+def test_a_fingerprint_tells_apart_all_that_the_text_does(spark):
+    texts = [None, "", "a", "A", "ab", "b", "x" * 5000, "x" * 5000 + "y"]
+    sales = [sale(name=name, date_created=day) for name in texts for day in texts]
+    narrow = cleaning.fingerprint_text(extracted(spark, *sales, *sales), keep=["source_system"])
+    assert [name for name, kind in narrow.dtypes if kind == "string"] == ["source_system"]
+    assert cleaning.clean_sales(narrow).count() == len(sales)
+
+
 def test_only_spaces_are_trimmed_and_an_empty_name_stays(spark):
     rows = extracted(spark, *[sale(name=name) for name in (" é ", "\ta ", "")])
     assert values(cleaning.clean_sales(rows), "product_name") == [("",), ("\tA ",), ("É",)]

@@ -39,6 +39,7 @@ def test_the_three_jobs_hand_over_through_storage(spark, run, place, database, s
     _, report = run("transform", *place, "--lookup", f"{small_dir}/product_lookup.parquet")
     assert report["kept_rows"] == 1
     assert run("load", *place) == (0, {"inserted_rows": 1, "skipped_rows": 0, "rejected_rows": 0})
+    assert run("check", place[4].partition("=")[2])[0] == 0
     submissions = f"{small_dir}/product_submissions.parquet"
     assert run("seed", *place, submissions, "--only-if-empty") == (0, None)
     assert values(spark.table(f"{place[1]}_dw.product_dim"), "product_name") == [("BOLT",)]

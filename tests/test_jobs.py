@@ -17,16 +17,23 @@ from tallyhouse.plans.restatement import restate_categories
 from tallyhouse.plans.transform import run_transform
 from tallyhouse.plans.workflow import run_nightly
 from tallyhouse.quality.checks import QualityError
-from tallyhouse.schemas import API_PAGES, SALES_RECORD
+from tallyhouse.schemas import API_PAGES, FACT_STAGING, SALES_RECORD
 from tallyhouse.sources.gather import api_source, csv_source, table_source
 from tallyhouse.storage.tables import VersionedTable
 from tallyhouse.warehouse import summaries
+from tallyhouse.warehouse.backfill import backfill_facts
+from tallyhouse.warehouse.dimensions import extend_date_dim
+from tallyhouse.warehouse.facts import reextracted_days
+from tallyhouse.warehouse.integrity import check_integrity
 from tallyhouse.warehouse.specs import DAILY_SUMMARY, DATE_DIM, PRODUCT_DIM, PRODUCT_SUMMARY
 from tests import rows
 from tests.comparison import assert_matches_sql, run_sql
 from tests.rows import crash_at, data_files, extracted, january, lookup, night, sale, values
 
 SQL = {
+    queries.clean_sales: sql.CLEANED_SALES,
+    queries.apply_sales_rules: sql.RULED_SALES,
+    queries.enrich_products: sql.ENRICHED_SALES,
     queries.transform_sales_data: sql.TRANSFORMED_SALES,
     queries.daily_sales_summary: sql.DAILY_SALES_SUMMARY,
     queries.product_sales_summary: sql.PRODUCT_SALES_SUMMARY,
@@ -157,6 +164,19 @@ def test_a_reextracted_day_replaces_its_facts_and_summaries(spark, deployment):
     assert warehouse.table(DATE_DIM).read().where("is_holiday").count() == 1
 
 
+def test_backfilled_facts_neither_cause_nor_suffer_a_replacement(spark, deployment):
+    warehouse = deployment.warehouse
+    handed_over = (7, 1, "BOLT", 99, 1, 99, night(1, 20), "2024-01-01")
+    extend_date_dim(warehouse, [january(1)], night(1))
+    backfill_facts(warehouse, rows.frame(spark, FACT_STAGING.toDDL(), handed_over), night(1))
+    sales = rows.transformed(spark, sale(), sale(day=2))
+    assert reextracted_days(warehouse, sales) == []
+    run_load(deployment, sales, night(2))
+    run_load(deployment, sales.limit(0), night(3), replace_days=[january(1), january(2)])
+    assert values(warehouse.sales_fact.read(), "sales_id") == [(7,)]
+    assert values(warehouse.table(DAILY_SUMMARY).read(), "daily_revenue") == [(99,)]
+
+
 def test_the_workflow_resumes_after_a_stop_and_after_a_crash(spark, deployment):
     def run(**options):
         sources = [source_of(sale(1), sale(1), sale(2, price=5))]
@@ -176,6 +196,26 @@ def test_the_workflow_resumes_after_a_stop_and_after_a_crash(spark, deployment):
     assert check_ids == list(range(1, 15))
 
 
+def test_the_integrity_check_passes_after_a_load_and_finds_facts_added_by_hand(spark, deployment):
+    def failures():
+        report = check_integrity(deployment.warehouse).where("status <> 'pass'")
+        return values(report, "table_name", "check_name")
+
+    run_load(deployment, rows.transformed(spark, sale(1), sale(2, day=2)), night(2))
+    assert failures() == []
+    table = deployment.warehouse.sales_fact
+    changes = {"product_id": F.lit(3), "extraction_date": F.lit("2031-01-01"), "price": F.lit(-1)}
+    table.append(table.read().where("product_id = 1").withColumns(changes))
+    assert failures() == [
+        ("daily_sales_summary", "differs_from_facts"),
+        ("product_sales_summary", "differs_from_facts"),
+        ("sales_fact", "broken_rules"),
+        ("sales_fact", "repeated_keys"),
+        ("sales_fact", "unknown_extraction_date"),
+        ("sales_fact", "unknown_product_id"),
+    ]
+
+
 def test_a_failed_job_stops_the_later_ones(spark, deployment):
     with pytest.raises(QualityError):
         run_nightly(deployment, [source_of()], lookup(spark), night(1))

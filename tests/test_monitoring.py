@@ -18,6 +18,7 @@ SQL = {
     queries.record_quality_results: sql.RECORDED_RESULTS,
     queries.run_performance_metrics: sql.PERFORMANCE_METRICS,
     queries.slow_runs: sql.SLOW_RUNS,
+    queries.monthly_worker_hours: sql.WORKER_HOURS,
     queries.failure_signatures: sql.FAILURE_SIGNATURES,
     queries.workflow_latency: sql.WORKFLOW_LATENCY,
     queries.job_outages: sql.JOB_OUTAGES,

@@ -21,6 +21,7 @@ SQL = {
     queries.price_outliers: sql.PRICE_OUTLIERS,
     queries.estimate_missing_prices: sql.HIDDEN_REVENUE,
     queries.reconcile_stages: sql.STAGE_RECONCILIATION,
+    queries.double_counted_sales: sql.DOUBLE_COUNTED_SALES,
 }
 
 FACTS = "price double, quantity int, total_amount double, extraction_timestamp timestamp"
