@@ -47,12 +47,18 @@ def product_tokens(extracted: DataFrame) -> DataFrame:
 
 
 def _token_weights(tokens: DataFrame, training: DataFrame, priors: DataFrame) -> DataFrame:
-    """How much a token raises a category's log odds above those of a category it never had."""
+    """How much a token raises a category's log odds above those of a category it never had.
+
+    Brands and adjectives occur in all categories and only add noise, so a token counts by its
+    ``purity``: the chance that two of its products share a category.
+    """
     pairs = join_lookup(tokens, training, ["product_id"], "inner").groupBy("token", "category")
     counts = stage(pairs.agg(F.count("*").alias("together")), "token-counts")
-    totals = counts.groupBy("token").agg(F.sum("together").alias("in_all"))
-    telling = counts.join(totals, "token").where(F.col("together") >= F.col("in_all") * MIN_SHARE)
-    weight = F.log1p(F.col("together") / (F.col("prior") * SMOOTHING))
+    together, in_all = F.col("together"), F.sum("together")
+    purity = (F.sum(together * (together - 1.0)) + 1) / (in_all * (in_all - 1.0) + 2)
+    totals = counts.groupBy("token").agg(in_all.alias("in_all"), purity.alias("purity"))
+    telling = counts.join(totals, "token").where(together >= F.col("in_all") * MIN_SHARE)
+    weight = F.col("purity") * F.log1p(together / (F.col("prior") * SMOOTHING))
     return join_lookup(telling, priors, ["category"]).select(
         "token", "category", "prior", weight.alias("weight")
     )

@@ -21,7 +21,7 @@ from tallyhouse.warehouse.dimensions import build_date_dim
 
 # How many past days shape the index, and how many of them set a category's level.
 INDEX_DAYS = 91
-LEVEL_DAYS = 28
+LEVEL_DAYS = 14
 
 # With fewer days of sales than this, every day gets the same index.
 _MIN_DAYS = 14

@@ -11,10 +11,12 @@ LOOKUP_LABELS = ("category", "supplier")
 UNKNOWN = "Unknown"
 
 
-def enrich_products(sales: DataFrame, lookup: DataFrame, on: str = "product_id") -> DataFrame:
+def enrich_products(
+    sales: DataFrame, lookup: DataFrame, on: str = "product_id", counted_in: DataFrame | None = None
+) -> DataFrame:
     """Pair each sale with every lookup row of its product, or keep it once if there is none.
 
-    A missing or null category or supplier is ``Unknown``.
+    A missing or null category or supplier is ``Unknown``. See ``join_lookup`` for ``counted_in``.
     """
-    paired = join_lookup(sales, lookup.select(on, *LOOKUP_LABELS), [on])
+    paired = join_lookup(sales, lookup.select(on, *LOOKUP_LABELS), [on], counted_in=counted_in)
     return paired.fillna(UNKNOWN, list(LOOKUP_LABELS)).select(*sales.columns, *LOOKUP_LABELS)

@@ -21,14 +21,20 @@ def join_null_safe(
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    counted_in: DataFrame | None = None,
 ) -> DataFrame:
     """Join many rows to a lookup of any size: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
 
     Spark broadcasts a lookup that it knows to be small. Otherwise the busy keys are counted first,
-    their rows are salted, and only their lookup rows are repeated for each salt.
+    their rows are salted, and only their lookup rows are repeated for each salt. If ``rows`` is
+    costly to compute, let the keys be ``counted_in`` the stored table that it comes from.
     """
-    busy = None if fits_broadcast(lookup) else find_busy_keys(rows, on)
+    counted = rows if counted_in is None else counted_in
+    busy = None if fits_broadcast(lookup) else find_busy_keys(counted, on)
     if busy is None:
         return rows.join(lookup, list(on), how)
     return busy.salt(rows).join(busy.repeat(lookup), [*on, "_salt"], how).drop("_salt")

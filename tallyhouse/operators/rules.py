@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.bands import PRICE_BOUNDS, TIER_BOUNDS, discount_tier, price_category
 from tallyhouse.functions.times import utc_date
 from tallyhouse.operators.joins import join_lookup
+from tallyhouse.operators.lineage import union_sources
 from tallyhouse.operators.ordering import running_sum
 from tallyhouse.operators.skew import find_busy_keys
 from tallyhouse.storage.scratch import stage
@@ -42,16 +43,17 @@ def add_date_parts(
     return sales.withColumns({f"{prefix}_{name}": part(day) for name, part in parts.items()})
 
 
-def add_running_total(
+def running_total_in_parts(
     sales: DataFrame,
     partition_by: str = "product_id",
     order_by: str = "extraction_timestamp",
     value: str = "total_amount",
-) -> DataFrame:
-    """Add ``running_total``: the product's amounts through the row's batch, ties included.
+) -> list[DataFrame]:
+    """The rows of ``add_running_total``: those of ordinary products, then those of any busy ones.
 
-    A window would give a busy product's whole history to one task. Such a product is summed per
-    batch first, and its rows then look their total up where they lie.
+    The first part is partitioned by product, so a join on it needs no further shuffle. A window
+    would give a busy product's whole history to one task. Such a product is summed per batch
+    first, and its rows then look their total up where they lie.
     """
     through_batch = (
         Window.partitionBy(partition_by)
@@ -61,7 +63,7 @@ def add_running_total(
     running_total = F.sum(value).over(through_batch)
     busy = find_busy_keys(sales, [partition_by])
     if busy is None:
-        return sales.withColumn("running_total", running_total)
+        return [sales.withColumn("running_total", running_total)]
 
     # As a struct, the key also matches where a part of it is null.
     batch = F.struct(partition_by, order_by).alias("_batch")
@@ -71,9 +73,19 @@ def add_running_total(
         busy.only(sales).select("*", batch), totals.select(batch, "running_total"), ["_batch"]
     )
     windowed = busy.without(sales).withColumn("running_total", running_total)
-    return windowed.unionByName(looked_up.drop("_batch"))
+    return [windowed, looked_up.drop("_batch")]
+
+
+def add_running_total(
+    sales: DataFrame,
+    partition_by: str = "product_id",
+    order_by: str = "extraction_timestamp",
+    value: str = "total_amount",
+) -> DataFrame:
+    """Add ``running_total``: the product's amounts through the row's batch, ties included."""
+    return union_sources(running_total_in_parts(sales, partition_by, order_by, value))
 
 
 def apply_sales_rules(sales: DataFrame) -> DataFrame:
-    """Apply every rule to cleaned sales."""
+    """Apply every rule to cleaned sales. They are read several times, so store them first."""
     return add_date_parts(add_running_total(label_sales(sales)))

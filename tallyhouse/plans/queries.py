@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import cleaning, enrichment, rules, summaries
+from tallyhouse.operators import cleaning, rules, summaries
 from tallyhouse.plans.deployment import EXTRACTED_TABLE, Deployment
 from tallyhouse.plans.handover import run_handover
 from tallyhouse.plans.load import run_load
@@ -19,6 +19,7 @@ from tallyhouse.schemas import SALES_EXTRACTED
 from tallyhouse.snapshot import (
     EXTRACT_TIME,
     LOAD_TIME,
+    enrich_by_lookup,
     input_path,
     read_amounts,
     read_enriched,
@@ -54,7 +55,7 @@ def apply_sales_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned sales with each category and supplier that the lookup gives them."""
-    return enrichment.enrich_products(clean_sales(spark, data_dir), read_lookup(spark, data_dir))
+    return enrich_by_lookup(clean_sales(spark, data_dir), data_dir)
 
 
 def transform_sales_data(
@@ -99,8 +100,7 @@ def restate_sales_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns how many sales and how much revenue moved, per date, old and new category.
     """
     day, daily = "extraction_date", Deployment.scratch(spark).daily_summary
-    dimension = read_input(spark, data_dir, "product_dim")
-    sales = enrichment.enrich_products(read_sales(spark, data_dir), dimension)
+    sales = enrich_by_lookup(read_sales(spark, data_dir), data_dir, "product_dim")
     stored = PartitionedTable(spark, new_folder(spark, "published-sales"), sales.schema, day)
     stored.replace_all(lay_out(sales, day))
     daily.replace_all(lay_out_summary(summaries.daily_sales_summary(stored.read()), day))

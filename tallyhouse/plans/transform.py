@@ -9,11 +9,11 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import summaries
+from tallyhouse.operators import rules, summaries
 from tallyhouse.operators.cleaning import cleaning_counts, count_copies, standardize_sales
 from tallyhouse.operators.enrichment import enrich_products
 from tallyhouse.operators.joins import join_lookup
-from tallyhouse.operators.rules import add_total_amount, apply_sales_rules
+from tallyhouse.operators.lineage import union_sources
 from tallyhouse.plans.deployment import EXTRACTED_TABLE, TRANSFORMED_TABLE, Deployment
 from tallyhouse.quality.gates import quality_gate
 from tallyhouse.schemas import schema_of
@@ -54,12 +54,16 @@ def transform_sales(
 
     ``earlier`` holds the ``revenue`` per product from which the running totals go on.
     """
-    ruled = apply_sales_rules(sales)
-    if earlier is not None:
-        opening = earlier.groupBy("product_id").agg(F.sum("revenue").alias("opening"))
-        carried = F.col("running_total") + F.ifnull("opening", F.lit(0))
-        ruled = join_lookup(ruled, opening, ["product_id"]).withColumn("running_total", carried)
-    return enrich_products(ruled.drop("opening"), lookup)
+
+    def finish(part: DataFrame) -> DataFrame:
+        if earlier is not None:
+            opening = earlier.groupBy("product_id").agg(F.sum("revenue").alias("opening"))
+            carried = F.col("running_total") + F.ifnull("opening", F.lit(0))
+            part = join_lookup(part, opening, ["product_id"]).withColumn("running_total", carried)
+        return enrich_products(rules.add_date_parts(part.drop("opening")), lookup)
+
+    parts = rules.running_total_in_parts(rules.label_sales(sales))
+    return union_sources([finish(part) for part in parts])
 
 
 def run_transform(
@@ -83,7 +87,7 @@ def run_transform(
         extracted = _read_extracted(deployment)
         batches = extracted if is_new is None else extracted.where(is_new)
         distinct_rows = stage(count_copies(batches), "distinct-rows")
-        sales = add_total_amount(standardize_sales(distinct_rows.drop("copies")))
+        sales = rules.add_total_amount(standardize_sales(distinct_rows.drop("copies")))
 
         # The later steps change no value that the gate looks at, so it can fail before them.
         _, counts, totals, detail = run_together(

@@ -77,4 +77,4 @@ def reconcile_stages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def double_counted_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each batch's revenue comes from transactions that were extracted before."""
-    return reconciliation.double_counted_sales(read_amounts(spark, data_dir, "source_system"))
+    return reconciliation.double_counted_sales(read_input(spark, data_dir, "sales_extracted"))

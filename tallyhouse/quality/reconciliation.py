@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import REVENUE_TYPE
+from tallyhouse.operators.cleaning import clean_sales, filter_valid, fingerprint_text
 from tallyhouse.operators.joins import join_lookup
 from tallyhouse.operators.lineage import union_sources
+from tallyhouse.operators.rules import add_total_amount
 from tallyhouse.storage.scratch import stage
 
 _MEASURES = {
@@ -49,7 +51,7 @@ def reconcile(
     return _per_day(union_sources(stages), **totals)
 
 
-def double_counted_sales(sales: DataFrame) -> DataFrame:
+def double_counted_sales(extracted: DataFrame) -> DataFrame:
     """Per date and source: the sales of transactions that an earlier batch had already counted.
 
     Cleaning keeps such sales, so the summaries overstate revenue by their amount. A sale without a
@@ -57,14 +59,16 @@ def double_counted_sales(sales: DataFrame) -> DataFrame:
     """
     transaction, stamp = ["source_system", "transaction_id"], F.col("extraction_timestamp")
     repeated = (
-        sales.where(F.isnotnull("transaction_id"))
+        filter_valid(extracted)
+        .where(F.isnotnull("transaction_id"))
         .groupBy(transaction)
         .agg(F.min(stamp).alias("first_counted"), F.max(stamp).alias("last_counted"))
         .where("first_counted < last_counted")
     )
     is_repeat = stamp > F.col("first_counted")
+    sales = add_total_amount(clean_sales(fingerprint_text(extracted, transaction)))
     return (
-        join_lookup(sales, stage(repeated, "repeated-transactions"), transaction)
+        join_lookup(sales, stage(repeated, "repeats"), transaction, counted_in=extracted)
         .groupBy("extraction_date", "source_system")
         .agg(
             F.count("*").alias("transaction_count"),

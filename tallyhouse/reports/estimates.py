@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import is_finite
 from tallyhouse.functions.times import month_start
 from tallyhouse.operators.calendar import per_period_and_overall
-from tallyhouse.operators.enrichment import enrich_products
 
 # 2 ** 14 registers: at most 16 KB per sketch, with a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -41,14 +40,11 @@ def distinct_products(sketches: DataFrame) -> DataFrame:
     )
 
 
-def amount_quantiles(
-    sales: DataFrame, lookup: DataFrame, percentiles: Sequence[int] = (50, 90, 99)
-) -> DataFrame:
+def amount_quantiles(enriched: DataFrame, percentiles: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Percentiles of the finite amounts per category. Each estimate is a real amount."""
     shares = [percentile / 100 for percentile in percentiles]
-    amounts = sales.where(is_finite("total_amount")).select("product_id", "total_amount")
     return (
-        enrich_products(amounts, lookup)
+        enriched.where(is_finite("total_amount"))
         .groupBy("category")
         .agg(
             F.count("*").alias("transaction_count"),

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.reports import composition, estimates, identity, periods, rankings, sampling
-from tallyhouse.snapshot import read_amounts, read_input, read_lookup
+from tallyhouse.snapshot import enrich_by_lookup, read_amounts, read_input, read_lookup
 from tallyhouse.storage.scratch import new_folder
 from tallyhouse.storage.tables import VersionedTable
 
@@ -85,7 +85,7 @@ def approx_distinct_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and upper percentiles of sale amounts per category, to review the tier limits."""
-    return estimates.amount_quantiles(read_amounts(spark, data_dir), read_lookup(spark, data_dir))
+    return estimates.amount_quantiles(enrich_by_lookup(read_amounts(spark, data_dir), data_dir))
 
 
 def approx_frequent_products(spark: SparkSession, data_dir: str) -> DataFrame:

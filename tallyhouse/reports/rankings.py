@@ -21,6 +21,7 @@ def top_products(sales: DataFrame, lookup: DataFrame, n: int = 100) -> DataFrame
     """The ``n`` entries of the product summary with the highest revenue; ties go by their keys."""
     order = [F.desc("revenue"), *PRODUCT_SUMMARY_KEYS]
     best = sales_totals(in_cents(sales), PRODUCT_SUMMARY_KEYS, lookup).orderBy(order).limit(n)
+    # The one window sees only those ``n`` rows.
     return best.select(
         F.row_number().over(Window.orderBy(order)).alias("revenue_rank"),
         *PRODUCT_SUMMARY_KEYS,

@@ -59,7 +59,13 @@ def read_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "product_lookup")
 
 
+def enrich_by_lookup(sales: DataFrame, data_dir: str, table: str = "product_lookup") -> DataFrame:
+    """Enrich a snapshot's sales from one of its tables, without cleaning them twice for that."""
+    spark = sales.sparkSession
+    extracted = read_input(spark, data_dir, "sales_extracted")
+    return enrich_products(sales, read_input(spark, data_dir, table), counted_in=extracted)
+
+
 def read_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales as the load needs them: cleaned, labelled and enriched."""
-    sales = label_sales(clean_sales(read_input(spark, data_dir, "sales_extracted")))
-    return enrich_products(sales, read_lookup(spark, data_dir))
+    return enrich_by_lookup(label_sales(read_sales(spark, data_dir)), data_dir)
