@@ -97,7 +97,7 @@ def seed(spark: SparkSession, args: Namespace) -> None:
 
 
 def check(spark: SparkSession, args: Namespace) -> object:
-    """Check the keys, references and summaries of a stored warehouse."""
+    """Check the keys, dimensions and summaries of a stored warehouse."""
     results = enforce(check_integrity(Warehouse(spark, args.warehouse_root)))
     return [result.asDict() for result in results]
 

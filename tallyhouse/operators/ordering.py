@@ -45,9 +45,11 @@ def running_max(
     return _accumulate(rows, keys, order_by, outputs, _MAX)
 
 
-def spread_by_range(rows: DataFrame, order_by: Order) -> DataFrame:
+def spread_by_range(
+    rows: DataFrame, order_by: Order, tie_breaker: Column | None = None
+) -> DataFrame:
     """Partition rows into even, consecutive ranges of an order. Tied rows may span several."""
-    untied = rows.withColumn("_tie", scatter(rows))
+    untied = rows.withColumn("_tie", scatter(rows) if tie_breaker is None else tie_breaker)
     return untied.repartitionByRange(_task_count(rows), *order_by, "_tie").drop("_tie")
 
 

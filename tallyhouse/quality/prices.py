@@ -15,27 +15,22 @@ from tallyhouse.operators.joins import join_lookup
 from tallyhouse.operators.medians import lower_median
 from tallyhouse.storage.scratch import stage
 
+_OUTLIER_COLUMNS = ["transaction_id", "product_id", "extraction_timestamp", "price"]
+
 
 def find_price_outliers(extracted: DataFrame, factor: float = 5, min_sales: int = 5) -> DataFrame:
     """Sales priced more than ``factor`` times above or below their product's median price."""
+    sales = stage(priced_sales(extracted).select(_OUTLIER_COLUMNS), "priced-sales")
     medians = (
-        lower_median(priced_sales(extracted), ["product_id"], "price")
+        lower_median(sales, ["product_id"], "price")
         .where(F.col("row_count") >= min_sales)
         .select("product_id", F.col("median").alias("median_price"))
     )
     price, median = F.col("price"), F.col("median_price")
     direction = F.when(price > median * factor, "high").when(price * factor < median, "low")
-    judged = join_lookup(extracted, stage(medians, "median-prices"), ["product_id"], "inner")
-    # The repeats are dropped a second time here, but from the few outliers only.
-    outliers = priced_sales(judged.where(direction.isNotNull()))
-    return outliers.select(
-        "transaction_id",
-        "product_id",
-        "extraction_timestamp",
-        "price",
-        "median_price",
-        direction.alias("direction"),
-    )
+    judged = join_lookup(sales, stage(medians, "median-prices"), ["product_id"], "inner")
+    outliers = judged.where(direction.isNotNull())
+    return outliers.select(*sales.columns, "median_price", direction.alias("direction"))
 
 
 def _unpriced_days(extracted: DataFrame) -> DataFrame:
@@ -62,13 +57,11 @@ def estimate_hidden_revenue(extracted: DataFrame) -> DataFrame:
     """What unpriced sales would have earned at the median of their product's last priced day."""
     wanted = stage(_unpriced_days(extracted), "unpriced-days")
     source_day = ["product_id", "price_date"]
+    dated = extracted.withColumnRenamed("extraction_date", "price_date")
     consulted = join_lookup(
-        extracted.withColumnRenamed("extraction_date", "price_date"),
-        wanted.select(source_day),
-        source_day,
-        "left_semi",
+        priced_sales(dated), wanted.select(source_day), source_day, "left_semi", counted_in=dated
     )
-    medians = lower_median(priced_sales(consulted), source_day, "price")
+    medians = lower_median(consulted, source_day, "price")
     return wanted.join(medians, source_day, "left").select(
         *wanted.columns,
         F.col("median").alias("estimated_price"),

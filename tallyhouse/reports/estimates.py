@@ -33,10 +33,12 @@ def product_sketches(extracted: DataFrame) -> DataFrame:
 
 def distinct_products(sketches: DataFrame) -> DataFrame:
     """From ``product_sketches``: different products per day, week and month, and source."""
-    levels = ["day", "week", "month"]
+    levels, combined = ["day", "week", "month"], F.hll_union_agg("products")
+    # Merged with itself, a sketch forgets the order of its rows, which would sway the estimate.
+    settled = F.hll_union(combined, combined)
     return per_period_and_overall(sketches, "extraction_date", levels, "source_system").agg(
         F.sum("row_count").alias("row_count"),
-        F.hll_sketch_estimate(F.hll_union_agg("products")).alias("approx_products"),
+        F.hll_sketch_estimate(settled).alias("approx_products"),
     )
 
 

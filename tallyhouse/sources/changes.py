@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import join_lookup
 from tallyhouse.operators.lineage import DATABASE_SOURCE
+from tallyhouse.sizes import fits_broadcast
 
 
 def changed_transactions(
@@ -17,17 +17,18 @@ def changed_transactions(
     ``current`` has one row per ``transaction_id``. Null equals null and NaN equals NaN.
     """
     key, stamp = "transaction_id", F.col("extraction_timestamp")
-    values = F.struct([name for name in current.columns if name != key])
     history = extracted.where(F.col("source_system") == source_system)
-    compared = join_lookup(
-        history.select(key, stamp, values.alias("earlier")),
-        current.select(key, values.alias("present")),
-        [key],
-        "inner",
+    if fits_broadcast(current.select(key)):
+        history = history.join(current.select(key), key, "left_semi")
+    # The current row enters without a time, and falls into the group of any equal earlier rows.
+    versions = (
+        history.unionByName(current, allowMissingColumns=True)
+        .groupBy(current.columns)
+        .agg(F.max(stamp).alias("last_seen"), F.bool_or(stamp.isNull()).alias("is_current"))
     )
-    seen = compared.groupBy(key).agg(
-        F.max(stamp).alias("last_extracted"),
-        F.max(F.when(F.col("earlier") == F.col("present"), stamp)).alias("last_equal"),
+    seen = versions.groupBy(key).agg(
+        F.max("last_seen").alias("last_extracted"),
+        F.max(F.when(F.col("is_current"), F.col("last_seen"))).alias("last_equal"),
     )
     is_new = F.isnull("last_extracted")
     change_type = F.when(is_new, "new").otherwise("changed")

@@ -17,13 +17,16 @@ def write_clustered(
     partition_by: str = "extraction_date",
     sort_by: str = "product_id",
     rows_per_file: int = ROWS_PER_FILE,
+    from_files: bool = False,
 ) -> None:
     """Replace a dataset with sorted files whose key ranges, per partition, meet only at the ends.
 
-    A busy date or product is shared among several tasks and files.
+    A busy date or product is shared among several tasks and files. Say ``from_files`` of rows that
+    come straight from Parquet: their place in their file then parts even exact copies evenly.
     """
     order = [partition_by, sort_by]
-    ordered = spread_by_range(rows, order).sortWithinPartitions(order)
+    place = F.hash("_metadata.file_path", "_metadata.row_index") if from_files else None
+    ordered = spread_by_range(rows, order, place).sortWithinPartitions(order)
     write_partitioned(ordered, path, partition_by, maxRecordsPerFile=rows_per_file)
 
 

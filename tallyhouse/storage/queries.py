@@ -13,5 +13,5 @@ def write_clustered_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the sales history ordered by product, and describe the files of each date."""
     extracted = read_input(spark, data_dir, "sales_extracted")
     path = new_folder(spark, "clustered-sales")
-    write_clustered(extracted, path)
+    write_clustered(extracted, path, from_files=True)
     return describe_clustering(spark.read.schema(extracted.schema).parquet(path))

@@ -49,8 +49,11 @@ def test_sketches_stay_small_and_combine_without_counting_twice(spark):
     )
     sketches = estimates.product_sketches(rows)
     assert sketches.agg(F.max(F.length("products"))).first()[0] < 17_000
-    month = estimates.distinct_products(sketches).where("period_level = 'month'").first()
+    periods = estimates.distinct_products(sketches).drop("row_count")
+    month = periods.where("period_level = 'month'").first()
     assert month.approx_products == pytest.approx(400_000, rel=0.05)
+    repeated = estimates.product_sketches(rows.union(rows).coalesce(1))
+    assert values(estimates.distinct_products(repeated).drop("row_count")) == values(periods)
 
 
 def test_each_quantile_is_a_real_amount_near_its_rank(spark, medium_dir):

@@ -15,7 +15,18 @@ from tallyhouse.storage import catalog, clustering, queries, scratch, sinks, sql
 from tallyhouse.storage.files import HighWaterMark
 from tallyhouse.storage.tables import PartitionedTable, VersionedTable
 from tests.comparison import assert_matches_sql, assert_same_rows
-from tests.rows import INFINITY, NAN, data_files, extracted, frame, january, night, sale, values
+from tests.rows import (
+    INFINITY,
+    NAN,
+    data_files,
+    extracted,
+    frame,
+    january,
+    night,
+    sale,
+    values,
+    write_rows,
+)
 
 
 def failing(rows):
@@ -138,6 +149,13 @@ def test_clustered_files_are_sorted_bounded_and_pruned_by_date(spark, tmp_path):
     assert all("=2024-01-02/" in path for (path,) in opened.collect())
 
 
+def test_copies_that_lie_together_in_one_file_are_written_by_several_tasks(spark, tmp_path):
+    source = write_rows(tmp_path / "copies.parquet", [sale()] * 4000, SALES_EXTRACTED)
+    clustering.write_clustered(spark.read.parquet(source), f"{tmp_path}/out", from_files=True)
+    sizes = [pq.read_metadata(path).num_rows for path in data_files(f"{tmp_path}/out")]
+    assert sum(sizes) == 4000 and max(sizes) < 1000
+
+
 def test_overlapping_files_are_counted(spark, tmp_path):
     for products in ([1, 5], [3, 9], [4], [5], [9, 12], [None]):
         extracted(spark, *map(sale, products)).write.parquet(str(tmp_path), mode="append")
