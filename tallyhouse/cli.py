@@ -18,7 +18,7 @@ from tallyhouse.functions.times import as_utc, now
 from tallyhouse.operators.lineage import EXTRACT_JOB
 from tallyhouse.plans.deployment import Deployment
 from tallyhouse.plans.extract import run_extract
-from tallyhouse.plans.load import LOAD_JOB, run_load
+from tallyhouse.plans.load import LOAD_JOB, run_load, sales_to_load
 from tallyhouse.plans.transform import TRANSFORM_JOB, run_transform
 from tallyhouse.plans.workflow import JOB_TYPES, run_nightly
 from tallyhouse.quality.checks import QualityError, enforce
@@ -27,6 +27,8 @@ from tallyhouse.sources import gather
 from tallyhouse.sources.database import Database
 from tallyhouse.storage.sinks import write_files
 from tallyhouse.streaming.csv_ingest import ingest_new_files
+from tallyhouse.streaming.deliveries import catch_up
+from tallyhouse.streaming.jobs import STREAM_JOBS, stream_writer
 from tallyhouse.warehouse.dimensions import seed_products
 from tallyhouse.warehouse.integrity import check_integrity
 from tallyhouse.warehouse.migration import add_reporting_columns
@@ -78,15 +80,17 @@ def transform(spark: SparkSession, args: Namespace) -> object:
 def load(spark: SparkSession, args: Namespace) -> object:
     """Load the transformed sales into the star schema."""
     deployment, holidays = _deployment(spark, args), _holidays(spark, args)
-    sales = spark.table(args.source_table) if args.source_table else deployment.transformed.read()
+    table = args.source_table
+    sales = spark.table(table) if table else sales_to_load(deployment, args.only_new)
     return run_load(deployment, sales, args.run_time, holidays, args.job_name, args.replace_day)
 
 
 def nightly(spark: SparkSession, args: Namespace) -> object:
     """Run extract, transform and load in turn. Give the same run time again to resume."""
     deployment, lookup = _deployment(spark, args), _lookup(spark, args)
-    options = {"holidays": _holidays(spark, args), "stop_after": args.stop_after}
-    return run_nightly(deployment, _sources(args), lookup, args.run_time, **options)
+    sources, holidays = _sources(args), _holidays(spark, args)
+    options = {"stop_after": args.stop_after, "only_new": args.only_new}
+    return run_nightly(deployment, sources, lookup, args.run_time, holidays, **options)
 
 
 def seed(spark: SparkSession, args: Namespace) -> None:
@@ -112,6 +116,15 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
     ingest_new_files(spark, args.landing, args.target)
 
 
+def stream(spark: SparkSession, args: Namespace) -> None:
+    """Keep a table current from Parquet files as they land."""
+    writer = stream_writer(spark, args.job, args.landing, args.target, args.lookup)
+    if args.follow:
+        writer.start().awaitTermination()
+    else:
+        catch_up(writer)
+
+
 def query(spark: SparkSession, args: Namespace) -> object:
     """Run a query on a snapshot of the input tables, and write or show its result."""
     result = args.query(spark, args.data_dir)
@@ -170,7 +183,6 @@ def build_parser() -> ArgumentParser:
 
     transforming = command(transform, deployment)
     transforming.add_argument("--job-name", default=TRANSFORM_JOB)
-    transforming.add_argument("--only-new", action="store_true", help="add only the new batches")
 
     loading = command(load, deployment)
     loading.add_argument("--job-name", default=LOAD_JOB)
@@ -181,6 +193,8 @@ def build_parser() -> ArgumentParser:
     workflow.add_argument("--stop-after", choices=JOB_TYPES, default="load")
     for job in (transforming, workflow):
         job.add_argument("--lookup", required=True, help="Parquet table of the product list")
+    for job in (transforming, loading, workflow):
+        job.add_argument("--only-new", action="store_true", help="pass over earlier days")
     for job in (loading, workflow):
         job.add_argument("--holidays", help="Parquet table of holidays")
 
@@ -195,6 +209,13 @@ def build_parser() -> ArgumentParser:
     ingesting.add_argument("landing", help="folder in which the CSV files land")
     ingesting.add_argument("target", help="folder for the records, the rejects and the progress")
 
+    streaming = command(stream)
+    streaming.add_argument("job", choices=STREAM_JOBS)
+    streaming.add_argument("landing", help="folder with one subfolder per input table")
+    streaming.add_argument("target", help="folder for the job's tables and progress")
+    streaming.add_argument("--lookup", help="Parquet table of the product list, for sales jobs")
+    streaming.add_argument("--follow", action="store_true", help="keep waiting for more files")
+
     querying = command(query)
     querying.add_argument("query", type=_snapshot_query, help="such as reports.top_products")
     querying.add_argument("data_dir", help="folder with one <table>.parquet per input table")

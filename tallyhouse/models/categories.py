@@ -17,9 +17,6 @@ from tallyhouse.storage.scratch import stage
 # A product whose id is divisible by this is held out, to measure the accuracy on.
 HOLD_OUT_EVERY = 5
 
-# A token's categories are smoothed as if this many more products, of the usual mix, had it.
-SMOOTHING = 2
-
 # A token speaks for a category only if that has this share of its products; the rest is noise.
 MIN_SHARE = 0.01
 
@@ -49,16 +46,16 @@ def product_tokens(extracted: DataFrame) -> DataFrame:
 def _token_weights(tokens: DataFrame, training: DataFrame, priors: DataFrame) -> DataFrame:
     """How much a token raises a category's log odds above those of a category it never had.
 
-    Brands and adjectives occur in all categories and only add noise, so a token counts by its
-    ``purity``: the chance that two of its products share a category.
+    Brands and adjectives occur in all categories and only add noise. So a token is smoothed toward
+    the usual mix by the odds that two of its products differ in category.
     """
     pairs = join_lookup(tokens, training, ["product_id"], "inner").groupBy("token", "category")
     counts = stage(pairs.agg(F.count("*").alias("together")), "token-counts")
     together, in_all = F.col("together"), F.sum("together")
-    purity = (F.sum(together * (together - 1.0)) + 1) / (in_all * (in_all - 1.0) + 2)
-    totals = counts.groupBy("token").agg(in_all.alias("in_all"), purity.alias("purity"))
+    smoothing = (in_all * (in_all - 1.0) + 2) / (F.sum(together * (together - 1.0)) + 1) - 1
+    totals = counts.groupBy("token").agg(in_all.alias("in_all"), smoothing.alias("smoothing"))
     telling = counts.join(totals, "token").where(together >= F.col("in_all") * MIN_SHARE)
-    weight = F.col("purity") * F.log1p(together / (F.col("prior") * SMOOTHING))
+    weight = F.log1p(together / (F.col("prior") * F.col("smoothing")))
     return join_lookup(telling, priors, ["category"]).select(
         "token", "category", "prior", weight.alias("weight")
     )

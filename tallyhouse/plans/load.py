@@ -9,18 +9,29 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.calendar import date_span
 from tallyhouse.plans.deployment import Deployment
 from tallyhouse.session import run_together
 from tallyhouse.storage.scratch import stage
 from tallyhouse.warehouse import facts, summaries
 from tallyhouse.warehouse.dimensions import PRODUCT_ATTRIBUTES, extend_date_dim
-from tallyhouse.warehouse.specs import PRODUCT_DIM, SALES_FACT
+from tallyhouse.warehouse.overlap import reextracted_days
+from tallyhouse.warehouse.specs import DAILY_SUMMARY, PRODUCT_DIM, SALES_FACT
 
 logger = logging.getLogger(__name__)
 
 LOAD_JOB = "load-sales-data"
 
 
+def sales_to_load(deployment: Deployment, only_new: bool = False) -> DataFrame:
+    """The transformed sales; with ``only_new``, those from the last date that a load finished."""
+    sales = deployment.transformed.read()
+    if not only_new:
+        return sales
+    _, last_day = date_span(deployment.warehouse.table(DAILY_SUMMARY).read())
+    return sales.where(F.col("extraction_date") >= last_day) if last_day else sales
+
+
 def run_load(
     deployment: Deployment,
     sales: DataFrame,
@@ -40,7 +51,7 @@ def run_load(
     spark, warehouse = deployment.spark, deployment.warehouse
     with deployment.job_run(job_name, "load") as run:
         if replace_days is None:
-            replace_days = facts.reextracted_days(warehouse, sales)
+            replace_days = reextracted_days(warehouse.sales_fact.read(), sales)
         delivery = facts.prepare_delivery(warehouse, sales, replace_days)
         all_facts = facts.facts_after(warehouse, delivery)
         delivered_days = all_facts.where(F.col("extraction_date").isin(delivery.days))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from tallyhouse.functions.times import now, time_label
 from tallyhouse.plans.deployment import Deployment
 from tallyhouse.plans.extract import run_extract
-from tallyhouse.plans.load import run_load
+from tallyhouse.plans.load import run_load, sales_to_load
 from tallyhouse.plans.transform import run_transform
 from tallyhouse.sources.gather import Source
 from tallyhouse.storage.files import HighWaterMark
@@ -26,17 +26,19 @@ def run_nightly(
     holidays: DataFrame | None = None,
     load_time: datetime | None = None,
     stop_after: str = "load",
+    only_new: bool = False,
 ) -> dict[str, object]:
     """Run the jobs of one night that haven't succeeded yet, and return their reports by type.
 
     A night is known by its ``run_time``. A job is marked as done only after its writes, and a
     failure stops the later ones, so calling again with the same time resumes where it ended.
+    With ``only_new``, the transform and the load pass over the days that they have seen before.
     """
     jobs = {
         "extract": lambda: run_extract(deployment, sources, run_time),
-        "transform": lambda: run_transform(deployment, lookup, run_time),
+        "transform": lambda: run_transform(deployment, lookup, run_time, only_new=only_new),
         "load": lambda: run_load(
-            deployment, deployment.transformed.read(), load_time or now(), holidays
+            deployment, sales_to_load(deployment, only_new), load_time or now(), holidays
         ),
     }
     folder = f"{deployment.processed_root}/nightly_progress/{time_label(run_time)}"

@@ -47,6 +47,11 @@ class Warehouse:
         """The highest ``sales_id`` handed out so far, even if its fact was replaced since."""
         return HighWaterMark(self.spark, f"{self.root}/progress/fact_keys")
 
+    @property
+    def stored_fact_keys(self) -> HighWaterMark:
+        """The highest ``sales_id`` of the loads that ran to their end."""
+        return HighWaterMark(self.spark, f"{self.root}/progress/stored_fact_keys")
+
     def table(self, spec: TableSpec) -> VersionedTable:
         """A dimension or a summary."""
         path, name = self._place(spec)

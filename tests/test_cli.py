@@ -8,7 +8,8 @@ from uuid import uuid4
 import pytest
 
 from tallyhouse import cli
-from tests.rows import CSV_HEADER, frame, values
+from tallyhouse.schemas import SALES_EXTRACTED
+from tests.rows import CSV_HEADER, frame, sale, values, write_rows
 
 
 @pytest.fixture
@@ -51,6 +52,15 @@ def test_a_failed_gate_gives_exit_code_one(run, place, tmp_path, small_dir):
     assert run("nightly", *place, *inputs) == (1, None)
 
 
+def test_a_stream_catches_up_with_its_landing_folder(spark, run, small_dir, tmp_path):
+    write_rows(tmp_path / "sales_extracted" / "1.parquet", [sale(), sale()], SALES_EXTRACTED)
+    command = ["stream", "facts", tmp_path, tmp_path / "warehouse"]
+    with pytest.raises(ValueError, match="needs a product lookup"):
+        run(*command)
+    assert run(*command, "--lookup", f"{small_dir}/product_lookup.parquet") == (0, None)
+    assert spark.read.parquet(f"{tmp_path}/warehouse/sales_fact").count() == 1
+
+
 def test_a_query_is_written_in_the_format_asked_for(run, small_dir, tmp_path):
     output = ["--output", tmp_path / "top", "--format", "csv"]
     assert run("query", "reports.top_products", small_dir, *output) == (0, {"rows_written": 100})

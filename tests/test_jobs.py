@@ -23,8 +23,8 @@ from tallyhouse.storage.tables import VersionedTable
 from tallyhouse.warehouse import summaries
 from tallyhouse.warehouse.backfill import backfill_facts
 from tallyhouse.warehouse.dimensions import extend_date_dim
-from tallyhouse.warehouse.facts import reextracted_days
 from tallyhouse.warehouse.integrity import check_integrity
+from tallyhouse.warehouse.overlap import reextracted_days
 from tallyhouse.warehouse.specs import DAILY_SUMMARY, DATE_DIM, PRODUCT_DIM, PRODUCT_SUMMARY
 from tests import rows
 from tests.comparison import assert_matches_sql, run_sql
@@ -170,7 +170,7 @@ def test_backfilled_facts_neither_cause_nor_suffer_a_replacement(spark, deployme
     extend_date_dim(warehouse, [january(1)], night(1))
     backfill_facts(warehouse, rows.frame(spark, FACT_STAGING.toDDL(), handed_over), night(1))
     sales = rows.transformed(spark, sale(), sale(day=2))
-    assert reextracted_days(warehouse, sales) == []
+    assert reextracted_days(warehouse.sales_fact.read(), sales) == []
     run_load(deployment, sales, night(2))
     run_load(deployment, sales.limit(0), night(3), replace_days=[january(1), january(2)])
     assert values(warehouse.sales_fact.read(), "sales_id") == [(7,)]
@@ -196,6 +196,16 @@ def test_the_workflow_resumes_after_a_stop_and_after_a_crash(spark, deployment):
     assert check_ids == list(range(1, 15))
 
 
+def test_a_night_with_only_new_batches_passes_over_the_history(spark, deployment):
+    deployment.extracted.append(extracted(spark, sale(day=1)))
+    for day in (2, 3):
+        sources = [source_of(sale())]
+        reports = run_nightly(deployment, sources, lookup(spark), night(day), only_new=True)
+    assert reports["transform"].input_rows == 1 and astuple(reports["load"]) == (1, 1, 0)
+    assert values(deployment.transformed.read(), "running_total") == [(10,), (20,), (30,)]
+    assert check_integrity(deployment.warehouse).where("status <> 'pass'").isEmpty()
+
+
 def test_the_integrity_check_passes_after_a_load_and_finds_facts_added_by_hand(spark, deployment):
     def failures():
         report = check_integrity(deployment.warehouse).where("status <> 'pass'")

@@ -12,10 +12,12 @@ from tallyhouse.quality.checks import QualityError
 from tallyhouse.schemas import FACT_STAGING
 from tallyhouse.sources.database import read_jdbc
 from tallyhouse.storage.catalog import append_to_table
+from tallyhouse.storage.tables import PartitionedTable
 from tallyhouse.warehouse import constraints, migration, publishing, queries, sql, summaries
 from tallyhouse.warehouse.backfill import backfill_facts
 from tallyhouse.warehouse.dimensions import build_product_dim, extend_date_dim, seed_products
-from tallyhouse.warehouse.facts import load_sales_fact, loadable_facts
+from tallyhouse.warehouse.facts import load_sales_fact, loadable_facts, shape_facts
+from tallyhouse.warehouse.overlap import without_loaded
 from tallyhouse.warehouse.specs import (
     DAILY_SUMMARY,
     DATE_DIM,
@@ -25,7 +27,19 @@ from tallyhouse.warehouse.specs import (
 )
 from tallyhouse.warehouse.transactions import TransactionTable
 from tests.comparison import assert_matches_sql
-from tests.rows import NAN, data_files, extracted, frame, january, night, sale, transformed, values
+from tests.rows import (
+    NAN,
+    crash_at,
+    data_files,
+    extracted,
+    frame,
+    january,
+    night,
+    plan_of,
+    sale,
+    transformed,
+    values,
+)
 
 SQL = {
     queries.conform_fact_types: sql.CONFORMED_FACTS,
@@ -88,6 +102,30 @@ def test_an_overlapping_delivery_adds_only_its_new_facts(spark, warehouse):
     assert reasons == [("does_not_fit:price",)] * 2
 
 
+def test_unchanged_days_are_skipped_without_a_join_and_changed_ones_exactly(spark, warehouse):
+    def remainder(*sales):
+        screened = shape_facts(transformed(spark, *sales))
+        return without_loaded(screened, warehouse.sales_fact.read()).rows
+
+    history = [sale(1), sale(2), sale(1, day=2), sale(2, day=2)]
+    load_sales_fact(warehouse, transformed(spark, *history), night(2))
+    assert remainder(*history).isEmpty() and "LeftAnti" not in plan_of(remainder(*history))
+    swapped, refiled = sale(3, day=2), sale(1, extraction_date=january(5))
+    assert values(remainder(*history[:3], swapped, refiled), "product_id") == [(3,)]
+
+
+def test_a_load_that_stored_half_of_its_equal_rows_is_made_whole(spark, warehouse, monkeypatch):
+    append, sales = PartitionedTable.append, transformed(spark, *[sale(day=2)] * 4)
+    load_sales_fact(warehouse, transformed(spark, sale()), night(1))
+    with monkeypatch.context() as patched:
+        patched.setattr(PartitionedTable, "append", lambda self, rows: append(self, rows.limit(2)))
+        with crash_at(PartitionedTable, "append", after_call=True):
+            load_sales_fact(warehouse, sales, night(2))
+    assert load_sales_fact(warehouse, sales, night(3)).inserted_rows == 4
+    loads = values(warehouse.sales_fact.read(), "load_timestamp")
+    assert loads == [(night(1),)] + [(night(3),)] * 4
+
+
 def test_a_backfill_quarantines_with_every_reason_and_later_keys_continue(spark, warehouse):
     day, far_off = "2024-01-01", "2031-01-01"
     rows = staged(spark, (50, 1, day), (50, 1, day), (2, 1, day), (2, 3, day), (3, -1, far_off))
