@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -37,6 +37,15 @@ def add_extraction_date(rows: DataFrame, run_time: datetime) -> DataFrame:
     return rows.withColumn("extraction_date", F.lit(as_utc(run_time).date()))
 
 
+def days_with_replaced_batches(stored: DataFrame, current: DataFrame) -> list[date]:
+    """The dates of ``current`` for which ``stored`` holds a batch that ``current`` hasn't."""
+    day = "extraction_date"
+    batch = [day, "extraction_timestamp"]
+    old, new = (rows.select(batch).distinct() for rows in (stored, current))
+    replaced = old.join(new, batch, "left_anti").join(new, day, "left_semi")
+    return sorted(row[day] for row in replaced.select(day).distinct().collect())
+
+
 def union_sources(frames: Sequence[DataFrame], by_name: bool = True) -> DataFrame:
     """All rows of all frames, repeats kept.
 

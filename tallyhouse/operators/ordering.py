@@ -9,6 +9,8 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -116,21 +118,24 @@ def assign_surrogate_keys(
 ) -> DataFrame:
     """Number the rows from ``start``, in order and without gaps, with a single shuffle."""
     ordered = spread_by_range(rows, order_by).sortWithinPartitions(*order_by)
-    placed = stage(
-        ordered.withColumns(
-            {"_slice": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
-        ),
-        "numbering",
+    return number_rows(ordered, column, start)
+
+
+def number_rows(rows: DataFrame, column: str, start: int = 1) -> DataFrame:
+    """Stage the rows and number them from ``start`` as they lie, without gaps or a shuffle."""
+    place = {"_task": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
+    placed = stage(rows.withColumns(place), "numbered")
+    # One row per task, which bounds both this table and its broadcast.
+    tasks = (
+        placed.groupBy("_task")
+        .agg(F.count("*").alias("rows"), F.max("_position").alias("last"))
+        .toArrow()
+        .sort_by("_task")
     )
-    # One row per slice, so both the single window and the broadcast are bounded.
-    rows_before = F.sum("rows").over(Window.orderBy("_slice")) - F.col("rows")
-    shifts = (
-        placed.groupBy("_slice")
-        .agg(F.count("*").alias("rows"), F.min("_position").alias("first"))
-        .select("_slice", (rows_before - F.col("first")).alias("_shift"))
-    )
-    key = F.col("_position") + F.col("_shift") + start
-    return placed.join(F.broadcast(shifts), "_slice").select(key.alias(column), *rows.columns)
+    shift = pc.subtract(pc.cumulative_sum(tasks["rows"], start=start - 1), tasks["last"])
+    shifts = rows.sparkSession.createDataFrame(pa.table({"_task": tasks["_task"], "_shift": shift}))
+    key = F.col("_position") + F.col("_shift")
+    return placed.join(F.broadcast(shifts), "_task").select(key.alias(column), *rows.columns)
 
 
 def fresh_key(above: int) -> Column:

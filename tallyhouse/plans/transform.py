@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from tallyhouse.operators import rules, summaries
 from tallyhouse.operators.cleaning import cleaning_counts, count_copies, standardize_sales
 from tallyhouse.operators.enrichment import enrich_products
 from tallyhouse.operators.joins import join_lookup
-from tallyhouse.operators.lineage import union_sources
+from tallyhouse.operators.lineage import days_with_replaced_batches, union_sources
 from tallyhouse.plans.deployment import EXTRACTED_TABLE, TRANSFORMED_TABLE, Deployment
 from tallyhouse.quality.gates import quality_gate
 from tallyhouse.schemas import schema_of
@@ -47,6 +48,13 @@ class TransformReport:
     rows_written: int
 
 
+class _Increment(NamedTuple):
+    """The condition for rows that no finished run has seen, and the dates that have such rows."""
+
+    is_new: Column
+    days: set[date]
+
+
 def transform_sales(
     sales: DataFrame, lookup: DataFrame, earlier: DataFrame | None = None
 ) -> DataFrame:
@@ -76,17 +84,16 @@ def run_transform(
     """Clean, label and enrich the extracted sales, and publish them with both summaries.
 
     Nothing is published unless the quality gate passes. By default all three tables are replaced.
-    With ``only_new``, just the batches stamped after the last run's are read and added; run in
-    full after a day was extracted again or the lookup has changed.
+    With ``only_new``, just the batches stamped after the last run's are read and added, unless one
+    of them replaces an earlier batch. Run in full after the lookup has changed.
     """
     spark = deployment.spark
-    progress = VersionedTable(spark, f"{deployment.processed_root}/transform_progress", _PROGRESS)
     with deployment.job_run(job_name, "transform") as run:
-        is_new = _after_progress(progress.read()) if only_new else None
-        earlier = None if is_new is None else progress.read()
-        extracted = _read_extracted(deployment)
-        batches = extracted if is_new is None else extracted.where(is_new)
-        distinct_rows = stage(count_copies(batches), "distinct-rows")
+        extracted, earlier = _read_extracted(deployment), None
+        increment = _find_increment(deployment, extracted) if only_new else None
+        if increment:
+            extracted, earlier = extracted.where(increment.is_new), _progress(deployment).read()
+        distinct_rows = stage(count_copies(extracted), "distinct-rows")
         sales = rules.add_total_amount(standardize_sales(distinct_rows.drop("copies")))
 
         # The later steps change no value that the gate looks at, so it can fail before them.
@@ -99,10 +106,10 @@ def run_transform(
         )
         run.records_processed, _ = run_together(
             spark,
-            lambda: _publish_by_date(deployment, detail, is_new),
+            lambda: _publish_by_date(deployment, detail, increment),
             lambda: deployment.product_summary.write(_product_summary(totals, lookup)),
         )
-        progress.write(totals)
+        _progress(deployment).write(totals)
     report = TransformReport(**counts.asDict(), rows_written=run.records_processed)
     logger.info("%s: %s", job_name, report)
     return report
@@ -116,12 +123,25 @@ def _read_extracted(deployment: Deployment) -> DataFrame:
     return read_table(spark, deployment.database, EXTRACTED_TABLE)
 
 
-def _after_progress(progress: DataFrame) -> Column | None:
-    """The condition for rows that no finished run has seen, or None if there was no such run."""
-    reached = progress.agg(F.max(F.unix_micros("last_extracted"))).first()[0]
+def _progress(deployment: Deployment) -> VersionedTable:
+    """The product totals of the last finished run. One write moves both totals and progress."""
+    path = f"{deployment.processed_root}/transform_progress"
+    return VersionedTable(deployment.spark, path, _PROGRESS)
+
+
+def _find_increment(deployment: Deployment, extracted: DataFrame) -> _Increment | None:
+    """None if the run has to be a full one."""
+    reached = _progress(deployment).read().agg(F.max(F.unix_micros("last_extracted"))).first()[0]
     if reached is None:
         return None
-    return F.col("extraction_timestamp") > F.timestamp_micros(F.lit(reached))
+    is_new = F.col("extraction_timestamp") > F.timestamp_micros(F.lit(reached))
+    days = deployment.extracted.partitions_of(extracted.where(is_new))
+    current = extracted.where(F.col("extraction_date").isin(days))
+    replaced = days_with_replaced_batches(deployment.transformed.read_partitions(days), current)
+    if replaced:
+        logger.warning("%s was extracted again, so all days are transformed anew", replaced[0])
+        return None
+    return _Increment(is_new, days)
 
 
 def _product_totals(sales: DataFrame, earlier: DataFrame | None) -> DataFrame:
@@ -145,19 +165,20 @@ def _product_summary(totals: DataFrame, lookup: DataFrame) -> DataFrame:
     return summaries.as_product_summary(labelled)
 
 
-def _publish_by_date(deployment: Deployment, detail: DataFrame, is_new: Column | None) -> int:
+def _publish_by_date(
+    deployment: Deployment, detail: DataFrame, increment: _Increment | None
+) -> int:
     """Store the detail, summarise its dates from what was stored, and return its row count."""
     table, daily = deployment.transformed, deployment.daily_summary
     arranged = lay_out(detail, "extraction_date")
-    if is_new is None:
-        rows_written = count_written(arranged, table.replace_all)
-        daily.replace_all(_summarize_days(table.read()))
-    else:
+    if increment:
         # A run that failed after its write has left rows that the progress doesn't cover.
-        table.discard(is_new)
+        table.discard(increment.is_new)
         rows_written = count_written(arranged, table.append)
-        days = table.partitions_of(table.read().where(is_new))
-        daily.replace_partitions(_summarize_days(table.read_partitions(days)))
+        daily.replace_partitions(_summarize_days(table.read_partitions(increment.days)))
+    else:
+        rows_written = count_written(arranged, table.replace_all)
+        daily.replace_all(_summarize_days(table.read()))
     return rows_written
 
 

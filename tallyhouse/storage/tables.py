@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.schemas import align, empty_frame
+from tallyhouse.schemas import align, empty_frame, quoted
 from tallyhouse.storage.catalog import register_table
 from tallyhouse.storage.files import HighWaterMark, exists
 from tallyhouse.storage.sinks import overwrite_partitions, write_parquet
@@ -44,13 +44,11 @@ class PartitionedTable:
 
     def read(self) -> DataFrame:
         """The rows stored now."""
-        if not self.exists():
-            return empty_frame(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.path).select(self.schema.names)
+        return self._read_folders([self.path])
 
     def read_partitions(self, values: Iterable[PartitionValue]) -> DataFrame:
-        """The rows of some partitions; the other partitions' files aren't opened."""
-        return self.read().where(F.col(self.partition_by).isin(list(values)))
+        """The rows of some partitions; the other partitions' files aren't even listed."""
+        return self._read_folders(map(self._folder, values))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows beside the stored files."""
@@ -100,6 +98,13 @@ class PartitionedTable:
         if self.name:
             register_table(self.spark, self.name, self.path, self.schema, self.partition_by)
 
+    def _read_folders(self, folders: Iterable[str]) -> DataFrame:
+        present = [folder for folder in folders if exists(self.spark, folder)]
+        if not present:
+            return empty_frame(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*present).selectExpr(*map(quoted, self.schema.names))
+
     def _write_folder(self, value: PartitionValue, rows: DataFrame) -> None:
         write_parquet(align(rows, self.schema).drop(self.partition_by), self._folder(value))
 

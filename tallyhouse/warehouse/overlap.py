@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import join_lookup
+from tallyhouse.operators.lineage import days_with_replaced_batches
 from tallyhouse.warehouse.constraints import is_accepted
 from tallyhouse.warehouse.specs import BACKFILLED_BY, HASHED_COLUMNS
 
@@ -35,13 +36,8 @@ def is_superseded(replace_days: Collection[date]) -> Column:
 
 
 def reextracted_days(facts: DataFrame, sales: DataFrame) -> list[date]:
-    """The dates of ``sales`` for which the facts hold a batch that ``sales`` no longer has."""
-    day = "extraction_date"
-    batch = [day, "extraction_timestamp"]
-    stored = facts.where(was_extracted()).select(batch).distinct()
-    current = sales.select(batch).distinct()
-    superseded = stored.join(current, batch, "left_anti").join(current, day, "left_semi")
-    return sorted(row[day] for row in superseded.select(day).distinct().collect())
+    """The dates of ``sales`` whose stored facts come from an earlier extraction."""
+    return days_with_replaced_batches(facts.where(was_extracted()), sales)
 
 
 def without_loaded(

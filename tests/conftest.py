@@ -28,6 +28,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
+        # One test makes stages fail on purpose, and more often than a cluster would put up with.
+        "spark.stage.maxConsecutiveAttempts": "100",
     }
     session = build_session("tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

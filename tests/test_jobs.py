@@ -140,6 +140,15 @@ def test_new_batches_add_up_to_a_full_transform_even_after_a_crash(spark, deploy
     assert earlier_files.items() <= data_files(deployment.transformed.path).items()
 
 
+def test_a_reextracted_day_makes_an_incremental_transform_start_over(spark, deployment):
+    deployment.extracted.append(extracted(spark, sale(), sale(day=2)))
+    run_transform(deployment, lookup(spark), night(2), only_new=True)
+    again = sale(price=7, day=2, extraction_timestamp=night(2, 9))
+    deployment.extracted.replace_partitions(extracted(spark, again))
+    run_transform(deployment, lookup(spark), night(2, 9), only_new=True)
+    assert values(deployment.transformed.read(), "running_total") == [(10,), (17,)]
+
+
 def test_a_reextracted_day_replaces_its_facts_and_summaries(spark, deployment):
     warehouse, listed = deployment.warehouse, [(1, "A", "x"), (2, "B", "x")]
     first = rows.transformed(spark, sale(1), sale(1, day=2), sale(2, day=2), listed=listed)
