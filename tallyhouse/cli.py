@@ -171,13 +171,19 @@ def build_parser() -> ArgumentParser:
     """The parser of all commands. The chosen one is left in ``run``."""
     parser = ArgumentParser(prog="tallyhouse", description="Nightly sales processing on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
-    deployment, sources = _deployment_options(), _source_options()
 
     def command(run: Callable, *parents: ArgumentParser) -> ArgumentParser:
         added = commands.add_parser(run.__name__, help=run.__doc__, parents=parents)
         added.set_defaults(run=run)
         return added
 
+    _add_nightly_commands(command)
+    _add_other_commands(command)
+    return parser
+
+
+def _add_nightly_commands(command: Callable[..., ArgumentParser]) -> None:
+    deployment, sources = _deployment_options(), _source_options()
     extracting = command(extract, deployment, sources)
     extracting.add_argument("--job-name", default=EXTRACT_JOB)
 
@@ -198,7 +204,9 @@ def build_parser() -> ArgumentParser:
     for job in (loading, workflow):
         job.add_argument("--holidays", help="Parquet table of holidays")
 
-    seeding = command(seed, deployment)
+
+def _add_other_commands(command: Callable[..., ArgumentParser]) -> None:
+    seeding = command(seed, _deployment_options())
     seeding.add_argument("submissions", help="Parquet table of submitted products")
     seeding.add_argument("--only-if-empty", action="store_true")
 
@@ -221,7 +229,6 @@ def build_parser() -> ArgumentParser:
     querying.add_argument("data_dir", help="folder with one <table>.parquet per input table")
     querying.add_argument("--output", help="folder to replace with the result")
     querying.add_argument("--format", default="parquet", help="parquet or csv")
-    return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> int:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.schemas import quoted
+
 
 def as_column(value: Column | str) -> Column:
     """Accept a column or its name, as Spark's own functions do."""
@@ -19,7 +21,8 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     """
     if not columns:
         return rows
-    values = F.struct([value.alias(f"_new_{name}") for name, value in columns.items()])
-    generated = rows.select("*", F.inline_outer(F.array(values)))
-    renamed = generated.withColumns({name: F.col(f"_new_{name}") for name in columns})
-    return renamed.drop(*[f"_new_{name}" for name in columns])
+    fresh = {name: f"_new_{name}" for name in columns}
+    values = F.inline_outer(F.array(F.struct(*columns.values()))).alias(*fresh.values())
+    names = dict.fromkeys([*rows.columns, *columns])
+    picks = [f"{quoted(fresh.get(name, name))} AS {quoted(name)}" for name in names]
+    return rows.select("*", values).selectExpr(*picks)

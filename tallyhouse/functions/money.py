@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import as_column
+from tallyhouse.schemas import quoted
 
 AMOUNT_DIGITS = 12
 AMOUNT_TYPE = f"decimal({AMOUNT_DIGITS},2)"
@@ -20,17 +21,16 @@ def is_finite(number: Column | str) -> Column:
     return F.abs(number) < float("inf")
 
 
-def to_cents(amount: Column | str, digits: int = AMOUNT_DIGITS) -> Column:
+def to_cents(amount: str, digits: int = AMOUNT_DIGITS) -> Column:
     """A double as a whole number of cents, or null if that takes more than ``digits`` digits.
 
     Halves of its shortest decimal form go away from zero, so 1.005 gives 101. Comparing with the
     double nearest to the half cent decides that without turning the number into text.
     """
-    amount = as_column(amount)
-    size = F.abs(amount)
-    below = F.floor(size * 100)
-    cents = below + (size >= (below + 0.5) / 100).cast("bigint")
-    return F.when(size < (10**digits - 0.5) / 100, cents * F.signum(amount).cast("bigint"))
+    size, sign = f"abs({quoted(amount)})", f"bigint(sign({quoted(amount)}))"
+    below = f"floor({size} * 100)"
+    cents = f"{below} + int({size} >= ({below} + 0.5D) / 100)"
+    return F.expr(f"IF({size} < (1E{digits} - 0.5D) / 100, {sign} * ({cents}), NULL)")
 
 
 def from_cents(cents: Column | str, digits: int = REVENUE_DIGITS) -> Column:

@@ -19,7 +19,7 @@ from tallyhouse.models import (
 )
 from tallyhouse.snapshot import read_amounts, read_input, read_lookup
 
-# By default the last two weeks before the nightly run are held out, to judge the predictions by.
+# By default the last two weeks before the nightly run are held out, to score the predictions on.
 HOLD_OUT_FROM = utc(2024, 2, 19)
 
 

@@ -84,7 +84,7 @@ def standardize_sales(distinct_rows: DataFrame) -> DataFrame:
 def clean_sales(extracted: DataFrame) -> DataFrame:
     """The sales among extracted rows.
 
-    Repeats are judged on the raw values, so rows that only become equal here all stay.
+    Repeats are found on the raw values, so rows that only become equal here all stay.
     """
     return standardize_sales(drop_duplicates(extracted))
 

@@ -101,7 +101,7 @@ def measure(rows: DataFrame, checks: Sequence[Check], by: Sequence[str] = ()) ->
     return rows.groupBy(*by).agg(*[check.count.alias(check.name) for check in checks])
 
 
-def judge(
+def to_report(
     measured: DataFrame,
     checks: Sequence[Check],
     by: Sequence[str] = (),
@@ -133,7 +133,7 @@ def run_checks(
     rows: DataFrame, checks: Sequence[Check], stop_at_failure: bool = False
 ) -> DataFrame:
     """The report of some checks on all rows."""
-    return judge(measure(rows, checks), checks, stop_at_failure=stop_at_failure)
+    return to_report(measure(rows, checks), checks, stop_at_failure=stop_at_failure)
 
 
 def enforce(report: DataFrame) -> list[Row]:

@@ -38,7 +38,7 @@ def validate_each_day(
     suite = _extract_checks(extracted.columns, required)
     calendar = days_between(extracted.sparkSession, *date_span(extracted), day)
     measured = calendar.join(checks.measure(extracted, suite, [day]), day, "left")
-    return checks.judge(measured, suite, [day], stop_at_failure=True)
+    return checks.to_report(measured, suite, [day], stop_at_failure=True)
 
 
 def quality_gate(sales: DataFrame, as_of: datetime) -> DataFrame:

@@ -164,7 +164,7 @@ FROM (SELECT product_id, min(origin) AS group_id FROM reached GROUP BY product_i
 JOIN (SELECT product_id, sum(total_amount) AS revenue FROM sales GROUP BY ALL) USING (product_id)
 """
 
-# The exact counts that the two estimates are judged by.
+# The exact counts that the two estimates are compared with.
 DISTINCT_PRODUCTS = """
 SELECT period_level, CAST(date_trunc(period_level, extraction_date) AS DATE) AS period_start,
     source_system, count(*) AS row_count, count(DISTINCT product_id) AS products

@@ -22,7 +22,7 @@ from tallyhouse.warehouse.store import Warehouse
 
 
 def broken_rules(staged: DataFrame) -> DataFrame:
-    """Per ``sales_id``, column and rule: how many rows break it, judged on the values as given."""
+    """Per ``sales_id``, column and rule: how many rows break it, going by the values as given."""
     spec = SALES_FACT.only(staged.columns)
     rules = [*constraints.not_null_rules(spec), *constraints.check_rules(spec)]
     return (

@@ -45,7 +45,7 @@ def small_dir() -> str:
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    """A sample snapshot with enough rows to judge a model by."""
+    """A sample snapshot with enough rows to score a model on."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
