@@ -49,7 +49,8 @@ def _sources(args: Namespace) -> list[gather.Source]:
     sources = []
     if args.jdbc_url:
         login = {"user": args.jdbc_user, "password": os.environ.get(PASSWORD_VARIABLE)}
-        database = Database(args.jdbc_url, {key: value for key, value in login.items() if value})
+        properties = dict(setting.split("=", 1) for setting in args.jdbc_property)
+        database = Database(args.jdbc_url, properties | {k: v for k, v in login.items() if v})
         sources.append(gather.database_source(database, args.jdbc_table))
     if args.csv:
         sources.append(gather.csv_source(args.csv))
@@ -161,6 +162,7 @@ def _source_options() -> ArgumentParser:
     options = ArgumentParser(add_help=False)
     options.add_argument("--jdbc-url", help=f"source database; password in {PASSWORD_VARIABLE}")
     options.add_argument("--jdbc-user")
+    options.add_argument("--jdbc-property", action="append", default=[], metavar="NAME=VALUE")
     options.add_argument("--jdbc-table", default="sales_transactions")
     options.add_argument("--csv", help="folder or glob of the stores' CSV files")
     options.add_argument("--api-pages", help="Parquet table of landed API responses")

@@ -1,7 +1,8 @@
 """Proposing quality checks and thresholds from how the data and the logged checks behaved.
 
 Every measure is followed day by day. Its threshold is a Tukey fence, three interquartile ranges
-beyond the quartile, which the bad days in the history can't drag along.
+beyond the quartile, which the bad days in the history can't drag along. Where that would trip on
+more than one day in twenty, as with rare faults in small batches, it is widened until it doesn't.
 """
 
 from __future__ import annotations
@@ -102,13 +103,14 @@ def suggest_quality_rules(
     # A rule has one value per day, so the calendar bounds each list.
     rules = daily.groupBy(*_RULE).agg(
         F.collect_list("value").alias("values"),
-        F.percentile("value", [0.25, 0.5, 0.75]).alias("quartiles"),
+        F.percentile("value", [0.05, 0.25, 0.5, 0.75, 0.95]).alias("quantiles"),
     )
-    low, usual, high = (F.col("quartiles")[index] for index in range(3))
+    lowest, low, usual, high, highest = (F.col("quantiles")[index] for index in range(5))
     is_floor = F.col("comparison") == AT_LEAST
     # A floor is fenced by ratios, since a difference would often put it below zero.
-    floor = F.when(low > 0, low * F.pow(low / high, 3)).otherwise(low)
-    threshold = F.round(F.when(is_floor, floor).otherwise(high + 3 * (high - low)), 6)
+    floor = F.least(F.when(low > 0, low * F.pow(low / high, 3)), lowest)
+    ceiling = F.greatest(high + 3 * (high - low), highest)
+    threshold = F.round(F.when(is_floor, floor).otherwise(ceiling), 6)
 
     def trips(value: Column) -> Column:
         return F.when(is_floor, value < F.col("threshold")).otherwise(value > F.col("threshold"))
@@ -117,9 +119,9 @@ def suggest_quality_rules(
     is_sure = F.col("days_tripped") <= F.col("days_observed") * _HARD_RULE_SHARE
     return (
         rules.where((F.size("values") >= min_days) & ~is_unsupplied)
-        .withColumns({"threshold": threshold, "usual_value": usual})
+        .withColumns({"threshold": threshold, "usual_value": F.round(usual, 6)})
         .withColumn("days_observed", F.size("values"))
         .withColumn("days_tripped", F.size(F.filter("values", trips)))
         .withColumn("on_breach", F.when(is_sure, FAIL).otherwise(WARNING))
-        .drop("values", "quartiles")
+        .drop("values", "quantiles")
     )
