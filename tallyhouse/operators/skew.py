@@ -20,6 +20,9 @@ ROWS_PER_SLICE = 100_000
 # ten-thousandth of the rows.
 MAX_BUSY_KEYS = 10_000
 
+# Counting this many rows of each slice tells a key's size to within about a tenth.
+_PROBES_PER_SLICE = 200
+
 
 def rows_per_slice(spark: SparkSession) -> int:
     """How many rows of one key a single task may be given."""
@@ -67,13 +70,20 @@ class BusyKeys:
 
 
 def find_busy_keys(rows: DataFrame, keys: Sequence[str]) -> BusyKeys | None:
-    """Count the rows per key, reading only the key columns. None means that no key is busy."""
+    """Estimate the rows per key, reading only the key columns. None means that no key is busy.
+
+    An exact count would shuffle nearly a row per row, as most keys are rare. The estimate only
+    decides which plan a key gets; every row is still worked, and no result depends on it.
+    """
     spark = rows.sparkSession
+    slice_rows = rows_per_slice(spark)
+    probes = min(_PROBES_PER_SLICE, slice_rows)
     typed = [F.col(name).try_cast(rows.schema[name].dataType) for name in keys]
     key_hash = F.xxhash64(F.lit(0), *typed)
     busiest = (
-        rows.groupBy(key_hash.alias("_key"))
-        .agg(F.ceil(F.count("*") / rows_per_slice(spark)).cast("int").alias("_slices"))
+        rows.sample(probes / slice_rows, seed=0)
+        .groupBy(key_hash.alias("_key"))
+        .agg(F.ceil(F.count("*") / probes).cast("int").alias("_slices"))
         .where("_slices > 1")
         .orderBy(F.desc("_slices"), "_key")
         .limit(MAX_BUSY_KEYS)

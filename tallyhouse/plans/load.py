@@ -63,7 +63,9 @@ def run_load(
         _, products, days = run_together(
             spark,
             check_against_dates,
-            lambda: stage(summaries.summarize_products(all_facts), "products"),
+            lambda: summaries.carry_product_totals(
+                warehouse, all_facts, delivery.last_key, afresh=bool(replace_days)
+            ),
             lambda: stage(summaries.summarize_days(delivered_days), "days"),
         )
         warehouse.upsert(PRODUCT_DIM, products.select("product_id", *PRODUCT_ATTRIBUTES), run_time)

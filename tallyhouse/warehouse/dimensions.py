@@ -58,18 +58,18 @@ def extend_date_dim(
     warehouse.upsert(DATE_DIM, years.drop("is_holiday") if holidays is None else years, run_time)
 
 
-def describing_fact() -> Column:
-    """An aggregate over a product's facts: the one whose attributes describe the product.
+def description() -> Column:
+    """A fact's attributes, ordered so that a product's greatest is the one that describes it.
 
     A real name beats a placeholder, then the latest wins, then the greatest attributes.
     """
     has_name = ~F.col("product_name").isin(*PLACEHOLDER_NAMES)
-    return F.max(F.struct(has_name.alias("has_name"), "extraction_timestamp", *PRODUCT_ATTRIBUTES))
+    return F.struct(has_name.alias("has_name"), "extraction_timestamp", *PRODUCT_ATTRIBUTES)
 
 
 def build_product_dim(facts: DataFrame) -> DataFrame:
     """One row per sold product, with its name, category, supplier and price category."""
-    picked = facts.groupBy("product_id").agg(describing_fact().alias("fact"))
+    picked = facts.groupBy("product_id").agg(F.max(description()).alias("fact"))
     return picked.select("product_id", *[f"fact.{name}" for name in PRODUCT_ATTRIBUTES])
 
 

@@ -20,7 +20,7 @@ from tallyhouse.quality.checks import QualityError
 from tallyhouse.schemas import API_PAGES, FACT_STAGING, SALES_RECORD
 from tallyhouse.sources.gather import api_source, csv_source, table_source
 from tallyhouse.storage.tables import VersionedTable
-from tallyhouse.warehouse import summaries
+from tallyhouse.warehouse import facts, summaries
 from tallyhouse.warehouse.backfill import backfill_facts
 from tallyhouse.warehouse.dimensions import extend_date_dim
 from tallyhouse.warehouse.integrity import check_integrity
@@ -57,11 +57,11 @@ def test_query_matches_its_sql(spark, data_dir, query):
 def test_loaded_facts_match_their_sql_and_have_sound_keys_and_hashes(spark, data_dir):
     chosen = ["sales_id", "record_hash", "created_by"]
     loaded = queries.load_sales_data(spark, data_dir)
-    facts = assert_matches_sql(loaded, sql.LOADED_FACTS, data_dir, chosen).to_pandas()
-    assert facts.sales_id.is_unique and facts.sales_id.min() > 0
+    stored = assert_matches_sql(loaded, sql.LOADED_FACTS, data_dir, chosen).to_pandas()
+    assert stored.sales_id.is_unique and stored.sales_id.min() > 0
     hashed = ["product_id", "product_name", "price", "quantity", "extraction_timestamp"]
-    hashes = facts.groupby(hashed).record_hash.nunique()
-    assert hashes.max() == 1 and facts.record_hash.nunique() == len(hashes)
+    hashes = stored.groupby(hashed).record_hash.nunique()
+    assert hashes.max() == 1 and stored.record_hash.nunique() == len(hashes)
 
 
 def test_the_job_log_continues_with_a_success_and_a_failure(spark, small_dir):
@@ -205,6 +205,14 @@ def test_the_workflow_resumes_after_a_stop_and_after_a_crash(spark, deployment):
     assert check_ids == list(range(1, 15))
 
 
+def test_totals_of_a_load_that_never_published_do_not_reach_the_summary(spark, deployment):
+    with crash_at(facts, "publish_delivery"):
+        run_load(deployment, rows.transformed(spark, sale(price=99)), night(1))
+    run_load(deployment, rows.transformed(spark, sale(price=7)), night(2))
+    products = deployment.warehouse.table(PRODUCT_SUMMARY).read()
+    assert values(products, "product_total_revenue") == [(7,)]
+
+
 def test_a_night_with_only_new_batches_passes_over_the_history(spark, deployment):
     deployment.extracted.append(extracted(spark, sale(day=1)))
     for day in (2, 3):

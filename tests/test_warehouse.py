@@ -203,6 +203,20 @@ def test_the_product_summary_has_one_row_for_a_renamed_product(spark, warehouse)
     assert stored == [("SCREW", Decimal("0.02"), night(2))]
 
 
+def test_product_totals_are_carried_forward_unless_older_facts_came_or_went(spark, warehouse):
+    def revenue(last_key, **prices):
+        rows = [sale(price=price, quantity=1, name=name) for name, price in prices.items()]
+        keyed = facts(spark, *rows).withColumn("sales_id", F.ascii("product_name") - 64)
+        totals = summaries.carry_product_totals(warehouse, keyed, last_key)
+        return values(totals, "product_name", "product_total_revenue")
+
+    assert revenue(2, b=10) == [("B", 10)]
+    # The changed price of the older fact shows that it isn't read again.
+    assert revenue(3, b=999, c=5) == [("C", 15)]
+    assert revenue(3, a=1, b=10, c=5) == [("C", 16)]
+    assert revenue(4, a=1, b=10, d=100) == [("D", 111)]
+
+
 @pytest.mark.parametrize("order", [(0, 1, 0), (1, 0, 1)])
 def test_the_latest_transaction_wins_in_any_order(spark, tmp_path, order):
     deliveries = [
