@@ -28,8 +28,8 @@ def find_price_outliers(extracted: DataFrame, factor: float = 5, min_sales: int
     )
     price, median = F.col("price"), F.col("median_price")
     direction = F.when(price > median * factor, "high").when(price * factor < median, "low")
-    judged = join_lookup(sales, stage(medians, "median-prices"), ["product_id"], "inner")
-    outliers = judged.where(direction.isNotNull())
+    compared = join_lookup(sales, stage(medians, "median-prices"), ["product_id"], "inner")
+    outliers = compared.where(direction.isNotNull())
     return outliers.select(*sales.columns, "median_price", direction.alias("direction"))
 
 
