@@ -22,7 +22,7 @@ SESSION_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    # Recording where each expression was written triples the time it takes to build a plan.
+    # Recording where each expression was written makes plans much slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
