@@ -1,56 +1,44 @@
 """Connected components by randomised contraction.
 
-The method is that of Bögeholz, Brand and Todor, "In-database connected component analysis" (2020).
+The method is that of Bögeholz, Brand and Todor, "In-database connected component analysis" (2020),
+with leaders chosen two steps away, so that a star of any size collapses in one pass.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import join_lookup
-from tallyhouse.operators.skew import rows_per_slice
 from tallyhouse.storage.scratch import stage
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For undirected edges ``(a, b)`` of whole numbers: each linked ``node`` and its ``component``.
+    """For undirected edges ``(a, b)``: each linked ``node`` and a node that names its ``component``.
 
-    Every pass merges each node into one of its neighbours, chosen by a fresh hash. That shrinks a
-    component by a constant share whatever its shape, so even a long chain takes only a logarithmic
-    number of passes. Each pass is stored in the shared folder, which also cuts its lineage. Once
-    no more than a slice of edges is left, one task finishes them.
+    Every pass merges each node into one nearby, chosen by a fresh hash, until no edge is left. That
+    shrinks a component by a constant share whatever its shape, so even a long chain takes only a
+    logarithmic number of passes. Each pass is stored in the shared folder, which cuts its lineage.
     """
     edges, passes = stage(_simple(edges), "edges"), []
-    while edges.count() > rows_per_slice(edges.sparkSession):
+    while not edges.isEmpty():
         leaders = stage(_choose_leaders(edges, seed=len(passes)), "leaders")
         passes.append(leaders)
-        edges = stage(_simple(_follow(_follow(edges, "a", leaders), "b", leaders)), "edges")
+        edges = stage(_simple(relabel(relabel(edges, "a", leaders), "b", leaders, edges)), "edges")
 
-    labels = _label_remainder(edges)
+    labels = passes.pop() if passes else edges.toDF("node", "component")
     for leaders in reversed(passes):
-        labels = _follow(leaders, "leader", stage(labels, "labels"))
-    return labels.select("node", F.col("leader").alias("component"))
+        labels = stage(relabel(leaders, "component", labels), "labels")
+    return labels.select("node", "component")
 
 
-def _label_remainder(edges: DataFrame) -> DataFrame:
-    # Nested, so that it travels with the task and the executors don't need this package.
-    def label(pairs: pa.Table) -> pa.Table:
-        ends = np.stack([pairs["a"].to_numpy(), pairs["b"].to_numpy()])
-        nodes = np.unique(ends)
-        a, b = np.searchsorted(nodes, ends)
-        leader = np.arange(len(nodes))
-        while (leader[a] != leader[b]).any():
-            lower, higher = np.sort([leader[a], leader[b]], axis=0)
-            np.minimum.at(leader, higher, lower)
-            while (leader != leader[leader]).any():
-                leader = leader[leader]
-        return pa.table({"node": nodes, "leader": nodes[leader]})
-
-    whole_numbers = edges.selectExpr("bigint(a) AS a", "bigint(b) AS b")
-    return whole_numbers.groupBy().applyInArrow(label, "node bigint, leader bigint")
+def relabel(
+    rows: DataFrame, column: str, labels: DataFrame, counted_in: DataFrame | None = None
+) -> DataFrame:
+    """Replace each ``node`` of ``labels`` in a column with its ``component``."""
+    moves = labels.select(F.col("node").alias(column), F.col("component").alias("_moved"))
+    moved = join_lookup(rows, moves, [column], counted_in=counted_in)
+    return moved.withColumn(column, F.coalesce("_moved", column)).drop("_moved")
 
 
 def _simple(edges: DataFrame) -> DataFrame:
@@ -60,20 +48,17 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one with the lowest hash among itself and its neighbours."""
-    a, b = (
-        F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node"))
-        for end in ("a", "b")
-    )
-    return (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(a, b).alias("offer"))
-        .groupBy("node")
-        .agg(F.min("offer")["node"].alias("leader"))
-    )
+    """Each node asks its lowest neighbour, by hash, for the lowest node that this one can see."""
 
+    def ranked(column: str):
+        return F.struct(F.xxhash64(F.lit(seed), column).alias("hash"), F.col(column).alias("id"))
 
-def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    """Replace the nodes in a column with their leaders, where they have one."""
-    moves = leaders.select(F.col("node").alias(column), F.col("leader").alias("_moved"))
-    moved = join_lookup(rows, moves, [column])
-    return moved.withColumn(column, F.coalesce("_moved", column)).drop("_moved")
+    both_ways = edges.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "other"))
+    nearest = stage(
+        both_ways.groupBy("node")
+        .agg(F.min(ranked("other")).alias("lowest"))
+        .select("node", "lowest.id", F.least("lowest", ranked("node"))["id"].alias("component")),
+        "neighbours",
+    )
+    answers = nearest.select(F.col("node").alias("id"), "component")
+    return join_lookup(nearest.select("node", "id"), answers, ["id"], "inner").drop("id")
