@@ -137,7 +137,8 @@ def fit_quality_model(
     features = FourierFeatures.draw(spreads, n_features, bandwidth)
 
     gram, moments = _normal_equations(rows, features)
-    inverse = np.linalg.inv(gram + ridge * np.eye(len(gram)))
+    # By eigenvalues: OpenBLAS's threaded LU can deadlock in a process that has forked the JVM.
+    inverse = np.linalg.pinv(gram + ridge * np.eye(len(gram)), hermitian=True)
     weights = inverse @ moments
     steps = _left_out_scores(rows, features, weights, inverse)
     return QualityModel(features, weights, *isotonic_curve(steps))
