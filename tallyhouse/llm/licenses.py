@@ -156,7 +156,7 @@ RULES = (
     *_commons("cc_by_nd", "restricted"),
     *_commons("cc_by_sa", "copyleft"),
     *_commons("cc_by", "permissive"),
-    Rule("unlicense public_domain", "Unlicense", "public_domain"),
+    Rule("public_domain unlicense", "Unlicense", "public_domain"),
     Rule("(?:public_domain )?cc0", "CC0-1.0", "public_domain"),
     Rule("public_domain", "Public-Domain", "public_domain"),
     Rule("reserved", "All-Rights-Reserved", "reserved"),
