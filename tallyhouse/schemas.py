@@ -128,6 +128,19 @@ QUALITY_LOG = schema_of(
     environment="string",
 )
 
+PERFORMANCE_METRICS = schema_of(
+    metric_id="long",
+    log_id="long",
+    job_name="string",
+    environment="string",
+    execution_date="date",
+    duration_seconds="long",
+    records_per_second="decimal(10,2)",
+    cpu_usage_percent="decimal(5,2)",
+    memory_usage_mb="integer",
+    created_timestamp="timestamp",
+)
+
 HOLIDAYS = schema_of(holiday_date="date", holiday_name="string")
 
 
@@ -136,12 +149,19 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def widened(schema: StructType, rows: DataFrame) -> StructType:
+    """``schema``, followed by those columns of ``rows`` that it lacks."""
+    known = {name.lower() for name in schema.names}
+    added = [field for field in rows.schema.toNullable() if field.name.lower() not in known]
+    return StructType([*schema, *(StructField(field.name, field.dataType) for field in added)])
+
+
 def align(rows: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the columns of ``schema``, in its order and types; absent ones are null."""
-    present = set(rows.columns)
+    present = {name.lower() for name in rows.columns}
 
     def column(field: StructField) -> str:
-        value = quoted(field.name) if field.name in present else "NULL"
+        value = quoted(field.name) if field.name.lower() in present else "NULL"
         return f"CAST({value} AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
 
     return rows.selectExpr(*map(column, schema))

@@ -2,25 +2,10 @@
 
 from __future__ import annotations
 
-from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 
 
-def _plan(rows: DataFrame) -> JavaObject:
-    return rows._jdf.queryExecution()
-
-
-def _bytes(plan: JavaObject) -> int:
-    return int(str(plan.stats().sizeInBytes()))
-
-
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the estimate of the result is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return _bytes(_plan(rows).optimizedPlan()) <= limit
-
-
-def input_bytes(rows: DataFrame) -> int:
-    """The size of all that the frame reads. A source of unknown size counts as huge."""
-    sources = _plan(rows).analyzed().collectLeaves()
-    return sum(_bytes(sources.apply(index)) for index in range(sources.size()))
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

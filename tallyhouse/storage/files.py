@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
+import json
+import random
+import time
+from contextlib import closing
 from dataclasses import dataclass
+from typing import Any
+from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -26,6 +32,30 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's entries; none if it doesn't exist."""
+    file_system, location = locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return [status.getPath().getName() for status in file_system.listStatus(location)]
+
+
+def write_json(spark: SparkSession, path: str, value: object) -> None:
+    """Replace a small file."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.create(location, True)) as stream:
+        stream.write(json.dumps(value).encode())
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    """What ``write_json`` has stored, or None if there is no such file."""
+    file_system, location = locate(spark, path)
+    if not file_system.exists(location):
+        return None
+    with closing(file_system.open(location)) as stream:
+        return json.loads(bytes(stream.readAllBytes()))
+
+
 @dataclass(frozen=True)
 class HighWaterMark:
     """A durable number that starts at 0 and only grows.
@@ -38,10 +68,7 @@ class HighWaterMark:
 
     def value(self) -> int:
         """The highest number recorded so far."""
-        file_system, location = locate(self.spark, self.folder)
-        if not file_system.exists(location):
-            return 0
-        names = (status.getPath().getName() for status in file_system.listStatus(location))
+        names = names_in(self.spark, self.folder)
         return max((int(name) for name in names if name.isdigit()), default=0)
 
     def advance(self, value: int) -> bool:
@@ -51,3 +78,61 @@ class HighWaterMark:
         file_system, location = locate(self.spark, f"{self.folder}/{value}")
         file_system.create(location, False).close()
         return True
+
+
+@dataclass(frozen=True)
+class Note:
+    """A small durable JSON value. A new one counts only once it is fully written."""
+
+    spark: SparkSession
+    folder: str
+
+    def read(self) -> Any:
+        """The value last written, or None."""
+        return read_json(self.spark, self._file(HighWaterMark(self.spark, self.folder).value()))
+
+    def write(self, value: object) -> None:
+        """Replace the value."""
+        versions = HighWaterMark(self.spark, self.folder)
+        version = versions.value() + 1
+        write_json(self.spark, self._file(version), value)
+        versions.advance(version)
+
+    def _file(self, version: int) -> str:
+        return f"{self.folder}/copy-{version % 2}.json"
+
+
+@dataclass(frozen=True)
+class IdClaims:
+    """Hands out ranges of ids to writers that may run at the same time, on any machines.
+
+    A writer announces its range as the name of an empty file, and keeps it only if it then sees no
+    other that overlaps. Of two rivals at least one sees the other and moves on. That needs no lock
+    and no atomic create, which object stores lack; ids have gaps only after such a clash.
+    """
+
+    spark: SparkSession
+    folder: str
+
+    def highest(self) -> int | None:
+        """The highest id that was ever announced."""
+        return max((last for _, last in self._ranges()), default=None)
+
+    def announce(self, first: int, last: int) -> None:
+        """Mark the ids from ``first`` to ``last`` as taken."""
+        file_system, location = locate(self.spark, f"{self.folder}/{first}_{last}_{uuid4().hex}")
+        file_system.create(location, False).close()
+
+    def claim(self, count: int, above: int) -> int:
+        """The first of ``count`` consecutive ids that no one else gets, all beyond ``above``."""
+        while count:
+            first, last = above + 1, above + count
+            self.announce(first, last)
+            if sum(low <= last and first <= high for low, high in self._ranges()) == 1:
+                break
+            time.sleep(random.random() / 4)
+            above = self.highest()
+        return above + 1
+
+    def _ranges(self) -> list[tuple[int, ...]]:
+        return [tuple(map(int, name.split("_")[:2])) for name in names_in(self.spark, self.folder)]

@@ -6,17 +6,19 @@ Dimensions and summaries are written anew beside the current copy, which stays r
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.schemas import align, empty_frame, quoted
+from tallyhouse.schemas import align, empty_frame, quoted, widened
 from tallyhouse.storage.catalog import register_table
-from tallyhouse.storage.files import HighWaterMark, exists
+from tallyhouse.storage.files import HighWaterMark, Note, exists, read_json, write_json
 from tallyhouse.storage.sinks import overwrite_partitions, write_parquet
 
 PartitionValue = date | int | str
@@ -24,12 +26,35 @@ PartitionValue = date | int | str
 # Readers that began on a version can finish while the next two are written.
 KEPT_VERSIONS = 3
 
+# What Spark writes in a folder's name for a null partition value.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def revisions_of(files: Iterable[str]) -> dict[str, str]:
+    """For each partition that has any of these data files, a digest of their names.
+
+    Spark never uses a file's name twice, so the digest changes whenever the partition is written.
+    """
+    names = defaultdict(list)
+    for path in sorted(files):
+        *_, folder, name = path.split("/")
+        names[folder.partition("=")[2]].append(name)
+    return {value: sha256("/".join(own).encode()).hexdigest() for value, own in names.items()}
+
+
+def changed_days(earlier: Mapping[str, str], current: Mapping[str, str]) -> set[date | None]:
+    """The dates that were added, written again or removed between two sets of revisions."""
+    changed = {value for value, _ in earlier.items() ^ current.items()}
+    return {None if value == _NULL_PARTITION else date.fromisoformat(value) for value in changed}
+
 
 @dataclass(frozen=True)
 class PartitionedTable:
     """A dataset partitioned by one column, and shown in the catalog if it has a ``name``.
 
-    Rows are written as they are distributed; arrange them with ``sinks.lay_out`` first.
+    Rows are written as they are distributed; arrange them with ``sinks.lay_out`` first. Columns
+    beyond ``schema`` are dropped, unless the table ``widens``: then it gains them for good, and
+    earlier rows, whose files stay as they are, read null there.
     """
 
     spark: SparkSession
@@ -37,6 +62,21 @@ class PartitionedTable:
     schema: StructType
     partition_by: str
     name: str | None = None
+    widens: bool = False
+
+    def stored_schema(self) -> StructType:
+        """The declared columns, followed by those that the table has gained."""
+        stored = self._layout.read() if self.widens else None
+        return StructType.fromJson(stored) if stored else self.schema
+
+    def revisions(self) -> dict[str, str]:
+        """The ``revisions_of`` all partitions, by their value as text. No file is opened."""
+        return revisions_of(self.read().inputFiles())
+
+    def files_with(self, condition: Column, values: Collection[PartitionValue]) -> list[str]:
+        """Those data files of some partitions that hold a row which meets a condition."""
+        rows = self.read_partitions(values).where(condition)
+        return [path for (path,) in rows.select(F.input_file_name()).distinct().collect()]
 
     def exists(self) -> bool:
         """Whether anything was ever written."""
@@ -52,7 +92,7 @@ class PartitionedTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows beside the stored files."""
-        align(rows, self.schema).write.parquet(self.path, "append", self.partition_by)
+        self._fit(rows).write.parquet(self.path, "append", self.partition_by)
         self.register()
 
     def replace_all(self, rows: DataFrame) -> None:
@@ -64,7 +104,7 @@ class PartitionedTable:
 
         A failed write changes nothing, and ``rows`` may be read from the table itself.
         """
-        rows, written = align(rows, self.schema), Observation()
+        rows, written = self._fit(rows), Observation()
         if stale:
             rows = rows.observe(written, F.collect_set(self.partition_by).alias("partitions"))
         overwrite_partitions(rows, self.path, self.partition_by)
@@ -96,20 +136,45 @@ class PartitionedTable:
     def register(self) -> None:
         """Show the stored partitions in the catalog, as every write does."""
         if self.name:
-            register_table(self.spark, self.name, self.path, self.schema, self.partition_by)
+            schema = self.stored_schema()
+            register_table(self.spark, self.name, self.path, schema, self.partition_by)
+
+    @property
+    def _layout(self) -> Note:
+        return Note(self.spark, f"{self.path}/_layout")
+
+    def _fit(self, rows: DataFrame) -> DataFrame:
+        """The rows in the table's columns, after it has gained any that it should."""
+        schema = self.stored_schema()
+        if self.widens:
+            _refuse_lossy_types(rows, schema[len(self.schema) :])
+            if (wider := widened(schema, rows)) != schema:
+                self._layout.write((schema := wider).jsonValue())
+        return align(rows, schema)
 
     def _read_folders(self, folders: Iterable[str]) -> DataFrame:
         present = [folder for folder in folders if exists(self.spark, folder)]
+        schema = self.stored_schema()
         if not present:
-            return empty_frame(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*present).selectExpr(*map(quoted, self.schema.names))
+            return empty_frame(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*present).selectExpr(*map(quoted, schema.names))
 
     def _write_folder(self, value: PartitionValue, rows: DataFrame) -> None:
-        write_parquet(align(rows, self.schema).drop(self.partition_by), self._folder(value))
+        write_parquet(self._fit(rows).drop(self.partition_by), self._folder(value))
 
     def _folder(self, value: PartitionValue) -> str:
-        return f"{self.path}/{self.partition_by}={value}"
+        return f"{self.path}/{self.partition_by}={_NULL_PARTITION if value is None else value}"
+
+
+def _refuse_lossy_types(rows: DataFrame, gained: StructType) -> None:
+    """A gained column keeps its first type, and Spark would cut 1.5 to fit a whole number."""
+    if gained.names:
+        stored = empty_frame(rows.sparkSession, gained)
+        common = stored.unionByName(rows, allowMissingColumns=True)
+        for (name, own), (_, needed) in zip(stored.dtypes, common.dtypes):
+            if own not in (needed, "string"):
+                raise ValueError(f"Column {name} is stored as {own} and can't take {needed}")
 
 
 @dataclass(frozen=True)
@@ -132,10 +197,16 @@ class VersionedTable:
             return empty_frame(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(self._folder(version))
 
-    def write(self, rows: DataFrame) -> None:
+    def note(self) -> dict | None:
+        """What was written along with the latest version."""
+        return read_json(self.spark, f"{self._folder(self.version())}/_note.json")
+
+    def write(self, rows: DataFrame, note: dict | None = None) -> None:
         """Store ``rows`` as the next version. They may be derived from the latest one."""
         version = self.version() + 1
         write_parquet(align(rows, self.schema), self._folder(version))
+        if note is not None:
+            write_json(self.spark, f"{self._folder(version)}/_note.json", note)
         self._versions().advance(version)
         if self.name:
             register_table(self.spark, self.name, self._folder(version), self.schema)
