@@ -6,7 +6,7 @@ number of categories has to fit on one machine.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.cleaning import has_real_price, normalize_text
@@ -17,9 +17,6 @@ from tallyhouse.storage.scratch import stage
 # A product whose id is divisible by this is held out, to measure the accuracy on.
 HOLD_OUT_EVERY = 5
 
-# A token speaks for a category only if that has this share of its products; the rest is noise.
-MIN_SHARE = 0.01
-
 
 def known_categories(lookup: DataFrame) -> DataFrame:
     """The products to which the lookup gives exactly one real category."""
@@ -53,10 +50,9 @@ def _token_weights(tokens: DataFrame, training: DataFrame, priors: DataFrame) ->
     counts = stage(pairs.agg(F.count("*").alias("together")), "token-counts")
     together, in_all = F.col("together"), F.sum("together")
     smoothing = (in_all * (in_all - 1.0) + 2) / (F.sum(together * (together - 1.0)) + 1) - 1
-    totals = counts.groupBy("token").agg(in_all.alias("in_all"), smoothing.alias("smoothing"))
-    telling = counts.join(totals, "token").where(together >= F.col("in_all") * MIN_SHARE)
+    totals = counts.groupBy("token").agg(smoothing.alias("smoothing"))
     weight = F.log1p(together / (F.col("prior") * F.col("smoothing")))
-    return join_lookup(telling, priors, ["category"]).select(
+    return join_lookup(counts.join(totals, "token"), priors, ["category"]).select(
         "token", "category", "prior", weight.alias("weight")
     )
 
@@ -68,11 +64,14 @@ def _best_categories(tokens: DataFrame, weights: DataFrame) -> DataFrame:
         .groupBy("product_id", "category", "prior")
         .agg(F.round(F.log("prior") + F.sum("weight"), 9).alias("score"))
     )
-    # Capped so that it can't overflow. Categories without any token keep their prior as odds.
-    odds = F.exp(F.least("score", F.lit(600)))
-    return scored.groupBy("product_id").agg(
+    # Odds count relative to the best, so they can't overflow. A product has one row per category.
+    ranked = scored.withColumn("top", F.max("score").over(Window.partitionBy("product_id")))
+    odds = F.sum(F.exp(F.col("score") - F.col("top")))
+    # Categories without any token keep their prior as odds.
+    others = F.abs(1 - F.sum("prior")) * F.exp(-F.max("top"))
+    return ranked.groupBy("product_id").agg(
         F.max(F.struct("score", "category"))["category"].alias("predicted_category"),
-        (F.max(odds) / (F.sum(odds) + F.abs(1 - F.sum("prior")))).alias("confidence"),
+        (1 / (odds + others)).alias("confidence"),
     )
 
 

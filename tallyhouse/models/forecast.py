@@ -1,8 +1,9 @@
 """Forecasting daily revenue per category.
 
 A day's revenue is taken as the category's level times an index of the day, which all categories
-share and which holds the weekday, holidays and the trend. Both are fitted by absolute errors, so a
-missed batch or a slipped decimal point doesn't bend the forecast.
+share and which holds the weekday, holidays and the trend. Both are fitted to the whole history,
+with more weight on recent days, and by absolute errors, so a missed batch or a slipped decimal
+point doesn't bend the forecast.
 """
 
 from __future__ import annotations
@@ -11,109 +12,131 @@ from datetime import date, timedelta
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import is_finite
+from tallyhouse.operators.calendar import days_between
+from tallyhouse.operators.ordering import running_sum
 from tallyhouse.operators.summaries import sales_totals
 from tallyhouse.storage.scratch import stage
-from tallyhouse.warehouse.dimensions import build_date_dim
+from tallyhouse.warehouse.dimensions import describe_days
 
-# How many past days shape the index, and how many of them set a category's level.
-INDEX_DAYS = 91
-LEVEL_DAYS = 14
+# How firmly each effect is drawn toward none. With little history the index is about flat.
+_SHRINKAGE = 0.5
 
-# With fewer days of sales than this, every day gets the same index.
-_MIN_DAYS = 14
 
-# No day's index lies further from the usual than a factor of 20.
-_MAX_LOG_INDEX = 3
-
-
-def _least_absolute_fit(design: np.ndarray, target: np.ndarray) -> np.ndarray:
-    """Coefficients with the least absolute error, by iteratively reweighted least squares."""
-    weights = np.ones(len(target))
+def _least_absolute_fit(design: np.ndarray, target: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Shrunk coefficients with the least weighted absolute error, by reweighted least squares."""
+    prior, none = np.sqrt(_SHRINKAGE) * np.eye(design.shape[1]), np.zeros(design.shape[1])
+    errors = np.ones(len(target))
     for _ in range(50):
-        coefficients = np.linalg.lstsq(design * weights[:, None], target * weights, rcond=None)[0]
-        weights = np.maximum(np.abs(target - design @ coefficients), 0.01) ** -0.5
+        scales = np.sqrt(weights / errors)
+        system = np.vstack([design * scales[:, None], prior]), np.append(target * scales, none)
+        coefficients = np.linalg.lstsq(*system, rcond=None)[0]
+        errors = np.maximum(np.abs(target - design @ coefficients), 0.01)
     return coefficients
 
 
-def day_index(daily: DataFrame, holidays: DataFrame, through: date, horizon: int) -> list[float]:
-    """The index of each of the last ``INDEX_DAYS`` days and of the ``horizon`` days after them.
+def day_index(
+    daily: DataFrame, holidays: DataFrame, through: date, horizon: int, half_life: float
+) -> DataFrame:
+    """The ``index`` of each ``day``, counted from ``through``, that had sales or is to be forecast.
 
     Weekdays and holidays are read from the number of sales, which is steadier than revenue; the
-    size of a sale only adds its own trend.
+    size of a sale only adds its own trend. One row per date bounds this table.
     """
-    span = (through - timedelta(INDEX_DAYS - 1), through + timedelta(horizon))
     totals = (
-        daily.where(F.col("extraction_date").between(span[0], through))
+        daily.where("day <= 0")
         .groupBy(F.col("extraction_date").alias("date_key"))
         .agg(F.sum("revenue").alias("revenue"), F.sum("transaction_count").alias("sales"))
     )
-    calendar = build_date_dim(daily.sparkSession, *span, holidays)
-    days = calendar.join(totals, "date_key", "left").fillna(0).toArrow().sort_by("date_key")
-    return np.exp(np.clip(_log_index(days), -_MAX_LOG_INDEX, _MAX_LOG_INDEX)).tolist()
+    span = (through + timedelta(1), through + timedelta(horizon))
+    ahead = days_between(daily.sparkSession, *span, "date_key")
+    calendar = describe_days(totals.unionByName(ahead, allowMissingColumns=True), holidays)
+    numbered = calendar.withColumn("day", F.date_diff("date_key", F.lit(through)))
+    days = numbered.fillna(0).toArrow().sort_by("day")
+    indexes = pa.table({"day": days["day"], "index": np.exp(_log_index(days, half_life))})
+    return daily.sparkSession.createDataFrame(indexes)
 
 
-def _log_index(days: pa.Table) -> np.ndarray:
+def _log_index(days: pa.Table, half_life: float) -> np.ndarray:
     sales, revenue = days["sales"].to_numpy(), days["revenue"].to_numpy()
     seen = (revenue > 0) & np.isfinite(revenue)
-    if seen.sum() < _MIN_DAYS:
-        return np.zeros(len(days))
-    trend = np.column_stack([np.ones(len(days)), np.linspace(-1, 1, len(days))])
+    # As a trend, recency itself levels off in the far past, so a stray old date can't tilt it.
+    recency = 2 ** (days["day"].to_numpy() / half_life)
+    trend = np.column_stack([np.ones(len(days)), 4 * (recency - 1)])
     weekdays = np.eye(7)[days["day_of_week"].to_numpy() - 1]
     calendar = np.column_stack([trend, weekdays, days["is_holiday"].to_numpy()])
 
     def fitted(design: np.ndarray, values: np.ndarray) -> np.ndarray:
-        logs = np.log(values)
-        return design @ _least_absolute_fit(design[seen], logs - np.median(logs))
+        logs = np.log(values / np.median(values)) if len(values) else values
+        return design @ _least_absolute_fit(design[seen], logs, recency[seen])
 
     return fitted(calendar, sales[seen]) + fitted(trend, revenue[seen] / sales[seen])
 
 
-def _median(values: Column) -> Column:
-    ordered, size = F.sort_array(values), F.size(values)
-    return (ordered[F.shiftright(size - 1, 1)] + ordered[F.shiftright(size, 1)]) / 2
+def _levels(daily: DataFrame, indexes: DataFrame, half_life: float) -> DataFrame:
+    """Per category: the weighted median of its days with sales, times the share of such days.
+
+    The share counts the days since the category's first on which anything was sold at all.
+    """
+    past = indexes.where("day <= 0")
+    last_day = past.agg(F.max("day")).first()[0]
+    weighted = past.withColumn("weight", F.pow(2, (F.col("day") - F.lit(last_day)) / half_life))
+    trading = running_sum(weighted, [], [F.desc("day")], weight_since="weight")
+
+    # One row per category and date: the calendar bounds these windows.
+    value, category = F.col("revenue") / F.col("index"), Window.partitionBy("category")
+    is_upper = 2 * F.sum("weight").over(category.orderBy(value)) >= F.sum("weight").over(category)
+    share = F.try_divide(F.sum("weight"), F.max("weight_since"))
+    return (
+        daily.join(F.broadcast(trading), "day")
+        .withColumn("upper", F.when(is_upper, value))
+        .groupBy("category")
+        .agg((F.min("upper") * share).alias("level"))
+    )
 
 
 def forecast_category_revenue(
-    sales: DataFrame, lookup: DataFrame, holidays: DataFrame, through: date, horizon: int = 14
+    sales: DataFrame,
+    lookup: DataFrame,
+    holidays: DataFrame,
+    through: date,
+    horizon: int = 14,
+    index_half_life: float = 180,
+    level_half_life: float = 10,
 ) -> DataFrame:
     """Forecast ``horizon`` days from the sales ``through`` a date, for each category sold by then.
 
-    Beside it stand what really happened and, as a baseline, the same weekday of the last week.
+    A day's weight halves every ``index_half_life`` days for the index, and every
+    ``level_half_life`` days for the levels. Beside the forecast stand what really happened and, as
+    a baseline, the same weekday of the last week.
     """
     known = is_finite("total_amount") & (F.col("extraction_date") <= through + timedelta(horizon))
     totals = sales_totals(sales.where(known), ["category", "extraction_date"], lookup)
-    daily = stage(totals.drop("units", "largest_amount"), "daily-revenue")
-    indexes = F.lit(np.array(day_index(daily, holidays, through, horizon)))
-
-    # Days are counted from ``through``. A category's recent and coming days fit in one small map.
-    offset = F.date_diff("extraction_date", F.lit(through))
-    entries = F.collect_list(F.when(offset > -LEVEL_DAYS, F.struct(offset, "revenue")))
-    series = daily.groupBy("category").agg(
-        F.map_from_entries(entries).alias("series"), F.min(offset).alias("first_day")
-    )
+    numbered = totals.withColumn("day", F.date_diff("extraction_date", F.lit(through)))
+    daily = stage(numbered.drop("units", "largest_amount"), "daily-revenue")
+    indexes = day_index(daily, holidays, through, horizon, index_half_life)
+    coming = [row["index"] for row in indexes.where("day > 0").orderBy("day").collect()]
+
+    # A category's last week and coming days fit in one small map.
+    entries = F.collect_list(F.when(F.col("day") > -7, F.struct("day", "revenue")))
+    series = daily.groupBy("category").agg(F.map_from_entries(entries).alias("series"))
 
     def revenue_on(day: Column) -> Column:
         return F.ifnull(F.try_element_at("series", day), F.lit(0))
 
-    def index_of(day: Column) -> Column:
-        return indexes[day + INDEX_DAYS - 1]
-
-    recent = F.sequence(F.lit(1 - LEVEL_DAYS), F.lit(0))
-    level = _median(F.transform(recent, lambda day: revenue_on(day) / index_of(day)))
-    ahead = F.col("ahead")
+    step = F.col("step")
     return (
-        series.where("first_day <= 0")
-        .withColumn("level", level)
-        .withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+        _levels(daily, indexes, level_half_life)
+        .join(series, "category")
+        .select("*", F.posexplode(F.lit(coming)).alias("step", "index"))
         .select(
             "category",
-            F.date_add(F.lit(through), ahead).alias("forecast_date"),
-            revenue_on(ahead).alias("actual_revenue"),
-            revenue_on((ahead - 1) % 7 - 6).alias("baseline_revenue"),
-            F.round(F.col("level") * index_of(ahead), 2).alias("forecast_revenue"),
+            F.date_add(F.lit(through), step + 1).alias("forecast_date"),
+            revenue_on(step + 1).alias("actual_revenue"),
+            revenue_on(step % 7 - 6).alias("baseline_revenue"),
+            F.round(F.col("level") * F.col("index"), 2).alias("forecast_revenue"),
         )
     )

@@ -1,6 +1,7 @@
 """Days on which a product's volume, price or missing values depart from its own pattern.
 
-Each signal is scored in about standard deviations, so the three can be ranked together.
+Each signal is scored in about standard deviations, so all can be ranked together. A product is
+judged on every day from its first row to its last, and once more if it then disappears.
 """
 
 from __future__ import annotations
@@ -8,16 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.calendar import fill_calendar
 from tallyhouse.operators.cleaning import has_real_price
-from tallyhouse.operators.ordering import assign_surrogate_keys
+from tallyhouse.operators.ordering import assign_surrogate_keys, running_sum
 from tallyhouse.storage.scratch import stage
 
 _DAY = "extraction_date"
 
-# A product with this many rows on an average day is also missed on days without any.
-_STEADY_ROWS = 2
-
 # A price is compared with those of this many days of sale before and after it.
 _NEIGHBOURS = 3
 
@@ -39,34 +36,50 @@ def _product_days(extracted: DataFrame) -> DataFrame:
 
 
 def _with_expectations(observed: DataFrame) -> DataFrame:
-    """Add what is usual for the product, and the empty days of products that sell steadily.
+    """Add what is usual for the product, its empty days, and the day after its last as ``is_gone``.
 
-    Rows are expected in proportion to the whole day's, so a short batch accuses no product.
+    Rows are expected in proportion to the whole day's, so a short batch accuses no product. Only
+    days on which anything was extracted count.
     """
-    days = observed.groupBy(_DAY).agg(F.sum("row_count").alias("day_rows"))
-    first, last, day_count, all_rows = days.agg(
-        F.min(_DAY), F.max(_DAY), F.count("*"), F.sum("day_rows")
-    ).first()
-    # One row per product and date: the calendar bounds these windows and the broadcast.
+    totals = stage(observed.groupBy(_DAY).agg(F.sum("row_count").alias("day_rows")), "day-rows")
+    days = stage(running_sum(totals, [], [_DAY], day_no=F.lit(1), rows_so_far="day_rows"), "days")
+    all_rows = days.agg(F.sum("day_rows")).first()[0] or 0
+
+    # One row per product and date: the calendar bounds these windows and the broadcasts.
     product = Window.partitionBy("product_id")
-    is_steady = F.sum("row_count").over(product) >= _STEADY_ROWS * day_count
-    marked = observed.withColumn("is_steady", is_steady)
-    filled = fill_calendar(marked.where("is_steady"), ["product_id"], _DAY, first, last)
-    series = marked.where("NOT is_steady").unionByName(filled)
-
-    product_rows = F.sum("row_count").over(product)
-    incomplete_share = F.sum("incomplete_rows").over(product) / product_rows
-    around = product.orderBy(_DAY).rowsBetween(-_NEIGHBOURS, _NEIGHBOURS)
+    in_order = product.orderBy("day_no")
+    around = in_order.rowsBetween(-_NEIGHBOURS, _NEIGHBOURS)
     nearby = F.sort_array(F.collect_list("log_price").over(around))
+    rows_before = F.min(F.col("rows_so_far") - F.col("day_rows")).over(product)
+    until = F.ifnull(F.lead("day_no").over(in_order) - 1, F.col("day_no") + 1)
+    seen = F.struct(
+        "row_count",
+        "incomplete_rows",
+        "log_price",
+        F.get(nearby, F.shiftright(F.size(nearby), 1)).alias("usual_log_price"),
+    )
+    patterns = observed.join(F.broadcast(days), _DAY).select(
+        "product_id",
+        seen.alias("seen"),
+        F.sequence("day_no", until).alias("covered"),
+        F.max("day_no").over(product).alias("last_day_no"),
+        F.sum("row_count").over(product).alias("product_rows"),
+        F.sum("incomplete_rows").over(product).alias("product_incomplete"),
+        (F.max("rows_so_far").over(product) - rows_before).alias("span_rows"),
+        (all_rows - F.max("rows_so_far").over(product)).alias("later_rows"),
+    )
+    # Each day with rows brings the empty days after it, which therefore are never shuffled.
     return (
-        series.fillna(0, ["row_count", "incomplete_rows"])
-        .join(F.broadcast(days), _DAY)
-        .withColumns(
-            {
-                "expected_rows": product_rows * (F.col("day_rows") / all_rows),
-                "expected_incomplete": F.col("row_count") * incomplete_share,
-                "usual_log_price": F.get(nearby, F.shiftright(F.size(nearby), 1)),
-            }
+        patterns.select("*", F.posexplode("covered").alias("days_since", "day_no"))
+        .withColumn("seen", F.when(F.col("days_since") == 0, F.col("seen")))
+        .select("*", "seen.*")
+        .fillna(0, ["row_count", "incomplete_rows"])
+        .join(F.broadcast(days), "day_no")
+        .selectExpr(
+            "*",
+            "day_no > last_day_no AS is_gone",
+            "product_rows * (day_rows / span_rows) AS expected_rows",
+            "row_count * (product_incomplete / product_rows) AS expected_incomplete",
         )
     )
 
@@ -76,11 +89,20 @@ def _count_score(observed: str, expected: str) -> Column:
     return 2 * (F.sqrt(F.col(observed) + 0.375) - F.sqrt(F.col(expected) + 0.375))
 
 
+def _disappearance_score() -> Column:
+    """How unlikely it is that a product still on sale had none of its rows after its last day."""
+    surprise = 2 * (F.col("product_rows") - 1) * F.log1p(F.col("later_rows") / F.col("span_rows"))
+    # The normal deviate whose tail has that probability, in the usual approximation.
+    return F.sqrt(F.greatest(surprise - F.log1p(2 * F.pi() * surprise), F.lit(0)))
+
+
 def score_unusual_product_days(extracted: DataFrame, min_score: float = 3) -> DataFrame:
     """The product days whose strongest ``signal`` scores at least ``min_score``, ranked from 1."""
     price_shift = F.ifnull(F.col("log_price") - F.col("usual_log_price"), F.lit(0))
+    is_gone = F.col("is_gone")
     scores = {
-        "volume": _count_score("row_count", "expected_rows"),
+        "volume": F.when(is_gone, 0).otherwise(_count_score("row_count", "expected_rows")),
+        "disappearance": F.when(is_gone, _disappearance_score()).otherwise(0),
         "price": price_shift / _PRICE_NOISE,
         "missing": F.greatest(_count_score("incomplete_rows", "expected_incomplete"), F.lit(0)),
     }

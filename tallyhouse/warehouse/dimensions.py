@@ -24,8 +24,13 @@ def build_date_dim(
     spark: SparkSession, first: date | None, last: date | None, holidays: DataFrame | None = None
 ) -> DataFrame:
     """One row per day with its calendar parts, Monday being 1, and weekend and holiday flags."""
+    return describe_days(days_between(spark, first, last, "date_key"), holidays)
+
+
+def describe_days(days: DataFrame, holidays: DataFrame | None = None) -> DataFrame:
+    """Add the date dimension's columns for each row's ``date_key``."""
     day = F.col("date_key")
-    days = days_between(spark, first, last, "date_key").withColumns(
+    days = days.withColumns(
         {
             "year": F.year(day),
             "month": F.month(day),

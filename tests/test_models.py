@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 from random import Random
 
 import numpy as np
@@ -13,11 +13,22 @@ from tallyhouse.models import categories, forecast, job_runs, queries, segments,
 from tallyhouse.models.price_bands import fit_price_bands
 from tallyhouse.models.rule_suggestions import suggest_quality_rules
 from tallyhouse.models.unusual_days import score_unusual_product_days
+from tallyhouse.operators.rules import add_total_amount
 from tallyhouse.schemas import JOB_LOG, QUALITY_LOG, literal_frame
 from tallyhouse.snapshot import read_input, read_lookup, read_sales
 from tallyhouse.sql import STAGES
 from tests.comparison import assert_matches_sql, run_sql
-from tests.rows import extracted, january, logged_check, logged_run, lookup, night, sale, values
+from tests.rows import (
+    extracted,
+    frame,
+    january,
+    logged_check,
+    logged_run,
+    lookup,
+    night,
+    sale,
+    values,
+)
 
 # Each query's SQL, and the columns that it predicts.
 SQL = {
@@ -170,3 +181,36 @@ def test_suggested_rules_trip_on_the_planted_days_only(spark):
     assert tripped == {"min_rows": 1, "price_null_share": 1, "repeated_keys": 1}
     assert "transaction_id" not in {rule.column_name for rule in rules}
     assert all((rule.on_breach == "fail") == (rule.days_tripped == 0) for rule in rules)
+
+
+def test_an_old_holiday_moves_the_forecast_and_a_sparse_category_gets_one(spark):
+    through = date(2024, 1, 31)
+    holidays = [through - timedelta(200), through + timedelta(3)]
+    days = [through - timedelta(back) for back in range(250)]
+    rows = [sale(extraction_date=day) for day in days for _ in range(2 if day in holidays else 8)]
+    rows += [sale(2, price=1, extraction_date=day) for day in days[4::9]]
+    listed = lookup(spark, (1, "Steady", ""), (2, "Sparse", ""))
+    sales, calendar = add_total_amount(extracted(spark, *rows)), zip(holidays)
+    predicted = forecast.forecast_category_revenue(
+        sales, listed, frame(spark, "holiday_date date", *calendar), through
+    )
+    revenue = {row[:2]: row.forecast_revenue for row in predicted.collect()}
+    assert revenue["Steady", holidays[1] + timedelta(7)] == pytest.approx(80, rel=0.05)
+    assert revenue["Steady", holidays[1]] < 40 and min(revenue.values()) > 0
+
+
+def test_a_product_is_judged_from_its_launch_and_its_disappearance_is_reported_once(spark):
+    on_sale = {0: range(12, 22), 1: range(1, 9), **dict.fromkeys(range(2, 20), range(1, 22))}
+    rows = [sale(product, day=day) for product, days in on_sale.items() for day in days] * 12
+    unusual = score_unusual_product_days(extracted(spark, *rows, sale(99, day=3)))
+    assert values(unusual, "product_id", "extraction_date", "signal") == [
+        (1, january(9), "disappearance")
+    ]
+
+
+def test_a_very_long_name_gets_a_true_confidence(spark):
+    words = [f"w{number}" for number in range(2500)]
+    names = {1: words[:1500], 2: words[1500:], 3: words}
+    rows = extracted(spark, *[sale(product, " ".join(name)) for product, name in names.items()])
+    predicted = categories.predict_product_category(rows, lookup(spark, (1, "A", ""), (2, "B", "")))
+    assert values(predicted, "product_id", "predicted_category", "confidence")[2] == (3, "A", 1)
