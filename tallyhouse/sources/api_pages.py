@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
 
 from tallyhouse.functions import with_computed
 from tallyhouse.functions.money import is_finite
@@ -20,6 +20,9 @@ API_RECORD = schema_of(
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# All up to the next number of a JSON text, strings included, and then that number.
+_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)([0-9-][0-9.eE+-]*+)'
+
 
 def _is_one_json_value(body: Column) -> Column:
     """Spark ignores what follows a JSON value, so the body must be followed by a known one."""
@@ -29,9 +32,26 @@ def _is_one_json_value(body: Column) -> Column:
     return F.coalesce(after_first == F.array(seal), F.lit(False))
 
 
+def _with_numbers_as_written(body: Column, schema: StructType) -> Column:
+    """The records once more, if a text member isn't a string; Spark would turn 1.50 into 1.5 there.
+
+    Each number is first made a string, between two seals that the body can't hold itself.
+    """
+    texts = StructType([field for field in schema if isinstance(field.dataType, StringType)])
+    seal = F.md5(body)
+    marked = F.concat(F.lit('$1"'), seal, F.lit("$2 "), seal, F.lit('"'))
+    response = StructType([StructField("data", ArrayType(texts))])
+    records = F.from_json(F.regexp_replace(body, _NEXT_NUMBER, marked), response, _STRICT_JSON)
+    is_needed = body.rlike(rf'"(?:{"|".join(texts.names)})"\s*+:\s*+[^"n]')
+    return F.when(is_needed, F.struct(seal.alias("seal"), records["data"].alias("data")))
+
+
 def _member(field: StructField) -> Column:
     """A record's member. A number beyond the range of a double reads as infinite; it is null."""
-    value = F.col("_record")[field.name]
+    value = F.col("_record.plain")[field.name]
+    if isinstance(field.dataType, StringType):
+        sealed = F.concat(F.lit('"?'), "_seal", F.lit(r"(\S+) "), "_seal", F.lit('"?'))
+        return F.ifnull(F.regexp_replace(F.col("_record.written")[field.name], sealed, "$1"), value)
     return F.when(is_finite(value), value) if isinstance(field.dataType, DoubleType) else value
 
 
@@ -47,7 +67,10 @@ def screen_pages(pages: DataFrame, schema: StructType = API_RECORD) -> DataFrame
         pages.select("page_id", "body"),
         _is_json=_is_one_json_value(body),
         _data=F.from_json(body, response, _STRICT_JSON)["data"],
+        _written=_with_numbers_as_written(body, schema),
     )
+    written = F.coalesce("_written.data", F.array())
+    records = F.arrays_zip(data.alias("plain"), written.alias("written"))
     reason = (
         F.when(body.isNull() | (body == ""), "no_body")
         .when(~F.col("_is_json"), "not_json")
@@ -55,8 +78,8 @@ def screen_pages(pages: DataFrame, schema: StructType = API_RECORD) -> DataFrame
     )
     is_bad = F.col("reason").isNotNull()
     return (
-        parsed.withColumn("reason", reason)
-        .select("*", F.posexplode_outer(F.when(~is_bad, data)).alias("_index", "_record"))
+        parsed.withColumns({"reason": reason, "_seal": F.col("_written.seal")})
+        .select("*", F.posexplode_outer(F.when(~is_bad, records)).alias("_index", "_record"))
         .where(is_bad | F.col("_index").isNotNull())
         .select(
             "page_id",

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.lineage import DATABASE_SOURCE
-from tallyhouse.sizes import fits_broadcast
 
 
 def changed_transactions(
@@ -17,9 +16,9 @@ def changed_transactions(
     ``current`` has one row per ``transaction_id``. Null equals null and NaN equals NaN.
     """
     key, stamp = "transaction_id", F.col("extraction_timestamp")
-    history = extracted.where(F.col("source_system") == source_system)
-    if fits_broadcast(current.select(key)):
-        history = history.join(current.select(key), key, "left_semi")
+    # The range of the source's ids reaches the scan, so files of older transactions are skipped.
+    in_range = F.col(key).between(*map(F.lit, current.agg(F.min(key), F.max(key)).first()))
+    history = extracted.where((F.col("source_system") == source_system) & in_range)
     # The current row enters without a time, and falls into the group of any equal earlier rows.
     versions = (
         history.unionByName(current, allowMissingColumns=True)

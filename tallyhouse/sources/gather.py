@@ -16,6 +16,7 @@ from tallyhouse.operators.lineage import DATABASE_SOURCE, EXTRACT_JOB, add_linea
 from tallyhouse.schemas import API_PAGES, empty_frame
 from tallyhouse.session import run_together
 from tallyhouse.sources.api_pages import API_SOURCE, read_api_records
+from tallyhouse.sources.columns import passing_name
 from tallyhouse.sources.csv_files import CSV_SOURCE, read_sales_csv
 from tallyhouse.sources.database import Database, read_jdbc
 from tallyhouse.sources.intake import REJECTS, Intake
@@ -54,7 +55,9 @@ def table_source(read: Callable[[SparkSession], DataFrame], name: str = DATABASE
     """An optional source whose rows are typed already, such as a database's exported table."""
 
     def copy(spark: SparkSession) -> Intake:
-        return Intake(stage(read(spark), "source-table"), empty_frame(spark, REJECTS))
+        rows = read(spark)
+        renamed = rows.toDF(*map(passing_name, rows.columns))
+        return Intake(stage(renamed, "source-table"), empty_frame(spark, REJECTS))
 
     return Source(name, copy, optional=True)
 
@@ -110,7 +113,10 @@ def _attempt(spark: SparkSession, source: Source) -> Intake | str:
 def gather_sources(
     spark: SparkSession, sources: Sequence[Source], run_time: datetime, job_name: str = EXTRACT_JOB
 ) -> Gathered:
-    """Read the sources side by side, stamp their rows and combine them by column name."""
+    """Read the sources side by side, stamp their rows and combine them by column name.
+
+    Every column of every source is kept, and is null in the rows of the sources that lack it.
+    """
     outcomes = run_together(spark, *[partial(_attempt, spark, source) for source in sources])
     records, rejects, skipped = [], [], {}
     for source, outcome in zip(sources, outcomes):

@@ -48,7 +48,7 @@ class CsvIngest(DeliveryJob):
     @property
     def _records(self) -> PartitionedTable:
         layout = schema_of(SALES_RECORD, file_name="string", run_no="integer", delivery="long")
-        return PartitionedTable(self.spark, f"{self.root}/records", layout, "delivery")
+        return PartitionedTable(self.spark, f"{self.root}/records", layout, "delivery", widens=True)
 
 
 def ingest_new_files(spark: SparkSession, landing: str, root: str) -> CsvIngest:

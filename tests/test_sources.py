@@ -139,3 +139,26 @@ def test_the_api_is_required_and_so_is_some_source(spark, tmp_path):
         gather.gather_sources(spark, [gather.api_source(p) for p in (pages, absent)], night(1))
     with pytest.raises(gather.NoSourceError):
         gather.gather_sources(spark, [gather.csv_source(absent)], night(1))
+
+
+def test_each_file_binds_by_its_own_header_in_all_its_splits(spark, tmp_path):
+    swapped = '\ufeffProduct_ID,transaction_id,"product_name", quantity ,price,date_created'
+    (tmp_path / "swapped.csv").write_text(swapped + "\n7,1,bolt,2,9.5,x" * 200)
+    (tmp_path / "narrow.csv").write_text("price,Till No.,product_id,product_name\n1,a,8,nut\n1,a,8")
+    (tmp_path / "unnamed.csv").write_text("a,b,c,d,e,f\n3,9,pin,4,5,y")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        records, rejects = csv_files.read_sales_csv(spark, str(tmp_path))
+    assert values(records.drop("file_name")) == [
+        (None, 8, "nut", 1, None, None, "a"),
+        *[(1, 7, "bolt", 9.5, 2, "x", None)] * 200,
+        (3, 9, "pin", 4, 5, "y", None),
+    ]
+    assert values(rejects, "file_name", "source_position") == [("narrow.csv", 3)]
+
+
+def test_a_name_that_is_no_json_string_keeps_its_numbers_as_written(spark):
+    written = ["1.50", "1e2", "12345678901234567890.123", "1e999", '{"a":[-0.0,"2 \\" 3.10"]}']
+    records = ", ".join(f'{{"price": 1.50, "product_name": {name}}}' for name in written)
+    pages = frame(spark, "page_id long, body string", (1, f'{{"data": [{records}]}}'))
+    read = values(read_api_records(pages).records, "record_no", "product_name", "price")
+    assert read == [(no, name, 1.5) for no, name in enumerate(written, start=1)]
