@@ -14,7 +14,7 @@ from tallyhouse.storage.scratch import stage
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For undirected edges ``(a, b)``: each linked ``node`` and a node that names its ``component``.
+    """For undirected edges ``(a, b)``: each linked ``node`` and a label for its ``component``.
 
     Every pass merges each node into one nearby, chosen by a fresh hash, until no edge is left. That
     shrinks a component by a constant share whatever its shape, so even a long chain takes only a

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +11,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.times import period_number, seconds_between
 from tallyhouse.operators.ordering import running_max
 
-# Bucket widths in seconds, from 17 minutes to more than any two timestamps can lie apart.
-_BUCKET_SECONDS = tuple(2**power for power in (10, 14, 18, 24, 45))
+# Bucket widths in seconds, from 17 minutes to more than any two timestamps can lie apart, and into
+# how many parts a key's events in such a bucket are split.
+_BUCKET_PARTS = {2**10: 1, 2**14: 1, 2**18: 8, 2**24: 64, 2**45: 256}
 
 
 def asof_join(
@@ -45,19 +47,24 @@ def interval_join(
     """Pair each interval with the events of its key from ``start`` to ``end``, both included.
 
     An interval is filed under the one or two time buckets of the narrowest width that holds it,
-    and each event looks into its own bucket of every width. So only neighbours in time meet, and
-    an interval of absurd length is copied no more often than a short one. Both may be streams.
+    and each event looks into its own bucket of every width. So only neighbours in time meet. Wide
+    buckets are salted, so that a busy key's events spread over many tasks; only the rare long
+    intervals are copied to all their parts. Both sides may be streams.
     """
     length = seconds_between(start, end)
-    width = F.coalesce(*[F.when(length <= seconds, seconds) for seconds in _BUCKET_SECONDS])
+    width = F.coalesce(*[F.when(length <= seconds, seconds) for seconds in _BUCKET_PARTS])
+    parts = F.create_map(*map(F.lit, chain(*_BUCKET_PARTS.items())))[F.col("_width")]
     buckets = F.array(period_number(start, F.col("_width")), period_number(end, F.col("_width")))
     filed = (
         intervals.where(F.col(start) <= F.col(end))
         .withColumn("_width", width)
         .withColumn("_bucket", F.explode(F.array_distinct(buckets)))
+        .withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
     )
-    looking = events.withColumn("_width", F.explode(F.lit(list(_BUCKET_SECONDS)))).withColumn(
-        "_bucket", period_number(time, F.col("_width"))
+    salt = F.pmod(F.hash(*events.columns), parts)
+    looking = events.withColumn("_width", F.explode(F.lit(list(_BUCKET_PARTS)))).withColumns(
+        {"_bucket": period_number(time, F.col("_width")), "_salt": salt}
     )
-    near = filed.join(looking, [*on, "_width", "_bucket"])
-    return near.where(F.col(time).between(F.col(start), F.col(end))).drop("_width", "_bucket")
+    place = ["_width", "_bucket", "_salt"]
+    near = filed.join(looking, [*on, *place])
+    return near.where(F.col(time).between(F.col(start), F.col(end))).drop(*place)

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from tallyhouse.storage.scratch import scratch_scope
+from tallyhouse.storage.scratch import scratch_scope, stage
+from tallyhouse.storage.sinks import lay_out
 from tallyhouse.storage.tables import PartitionedTable, VersionedTable
 
 
@@ -67,17 +68,21 @@ def first_arrivals(job: DeliveryJob, extracted: DataFrame, number: int) -> DataF
     """The distinct rows of a delivery that no earlier delivery to this job held.
 
     No row is ever too late, so Spark's own deduplication would keep every row in executor state
-    for good. The rows are kept in a table instead. Equal rows share their extraction date, so a
-    delivery is compared only with the stored rows of its own dates.
+    for good. The rows are kept in a table by date instead. Equal rows share their date and time, so
+    a delivery lists only its own dates' files and reads only the rows within its own times.
     """
     day, columns = "extraction_date", extracted.columns
     rows = extracted.withColumn("delivery", F.lit(number).cast("bigint"))
-    seen = PartitionedTable(job.spark, f"{job.root}/seen", rows.schema, "delivery")
+    seen = PartitionedTable(job.spark, f"{job.root}/seen", rows.schema, day)
     if seen.exists():
-        days = [row[day] for row in extracted.select(day).distinct().collect()]
-        earlier = seen.read().where((F.col("delivery") < number) & F.col(day).isin(days))
-        rows = rows.unionByName(earlier)
+        micros = F.unix_micros("extraction_timestamp")
+        spans = extracted.groupBy(day).agg(F.min(micros), F.max(micros)).collect()
+        ends = [end for _, *span in spans for end in span if end is not None] or [0]
+        in_time = micros.isNull() | micros.between(min(ends), max(ends))
+        stored = seen.read_partitions(span[day] for span in spans)
+        # Rows that a failed attempt at this delivery has stored don't count, and do no harm later.
+        rows = rows.unionByName(stored.where(in_time & (F.col("delivery") < number)))
     arrivals = rows.groupBy(columns).agg(F.min("delivery").alias("delivery"))
-    new = arrivals.where(F.col("delivery") == number)
-    seen.write_partition(number, new.sortWithinPartitions(day))
-    return seen.read_partitions([number]).select(columns)
+    new = stage(arrivals.where(F.col("delivery") == number), "first-arrivals")
+    seen.append(lay_out(new, day))
+    return new.select(columns)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import now, utc_date
@@ -15,6 +15,9 @@ from tallyhouse.operators.cleaning import (
     standardize_sales,
 )
 from tallyhouse.operators.enrichment import enrich_products
+from tallyhouse.operators.joins import join_lookup
+from tallyhouse.operators.lineage import union_sources
+from tallyhouse.operators.merge import upsert
 from tallyhouse.operators.ordering import running_sum
 from tallyhouse.operators.rules import add_total_amount, label_sales
 from tallyhouse.operators.summaries import add_daily_summaries, daily_sales_summary
@@ -25,7 +28,7 @@ from tallyhouse.session import run_together
 from tallyhouse.storage.files import HighWaterMark
 from tallyhouse.storage.scratch import stage
 from tallyhouse.storage.sinks import lay_out
-from tallyhouse.storage.tables import PartitionedTable
+from tallyhouse.storage.tables import PartitionedTable, VersionedTable
 from tallyhouse.streaming.deliveries import DeliveryJob, first_arrivals, is_due
 from tallyhouse.warehouse.facts import load_sales_fact
 from tallyhouse.warehouse.specs import SALES_FACT
@@ -40,6 +43,8 @@ _RUNNING_TOTALS = schema_of(
     week_start="date",
 )
 
+_CLOSING_TOTALS = schema_of(product_id="long", running_total="double")
+
 
 def _new_amounts(job: DeliveryJob, delivery: DataFrame, number: int) -> DataFrame:
     new = first_arrivals(job, fingerprint_text(delivery), number)
@@ -65,37 +70,65 @@ class DailySummaryStream(DeliveryJob):
 class RunningTotalsStream(DeliveryJob):
     """Keeps each product's revenue per batch and through each batch.
 
-    The table is partitioned by week. A delivery rewrites the weeks from its earliest sale on, so a
-    late row corrects the later totals and a punctual one leaves the history alone.
+    The table is partitioned by week. Each week of a product also has a row without a time, which
+    holds the total that it opened with, and another table holds each product's closing total. So a
+    delivery reads no week before its earliest sale, recomputes each of its products only from that
+    product's earliest sale on, and rewrites only the weeks in which a total changes.
     """
 
     def take(self, delivery: DataFrame, number: int) -> None:
         sales = _new_amounts(self, delivery, number)
-        week_start = F.trunc(utc_date("extraction_timestamp"), "week")
-        first_week = sales.agg(F.min(week_start)).first()[0]
+        since = F.min(_week_start()).alias("since")
+        touched = stage(sales.groupBy("product_id").agg(since), "touched-products")
+        first_week = touched.agg(F.min("since")).first()[0]
         if first_week is None:
             return
-        stored, is_affected = self._totals.read(), F.col("week_start") >= first_week
-        batches = stage(_add_to_batches(stored.where(is_affected), sales, number), "batches")
-        # The earlier weeks enter as one row per product, which its null time puts first.
-        opening = stored.where(~is_affected).groupBy("product_id")
-        timeline = batches.unionByName(
-            opening.agg(F.max("running_total").alias("batch_revenue")), allowMissingColumns=True
-        )
-        totals = running_sum(
-            timeline, ["product_id"], ["extraction_timestamp"], running_total="batch_revenue"
-        )
-        dated = totals.dropna(subset="extraction_timestamp").withColumn("week_start", week_start)
-        self._totals.replace_partitions(lay_out(dated, "week_start", ["product_id"]))
+        recent = self._totals.read().where(F.col("week_start") >= first_week)
+        recent = join_lookup(recent, touched, ["product_id"])
+        is_redone = F.expr("since IS NOT NULL AND week_start >= since")
+        totals = stage(self._recompute(recent.where(is_redone), sales, touched, number), "totals")
+
+        weeks = self._totals.partitions_of(totals)
+        kept = recent.where(~is_redone & F.col("week_start").isin(weeks))
+        rewritten = lay_out(union_sources([kept, totals]), "week_start", ["product_id"])
+        self._totals.replace_partitions(rewritten)
+        closing = totals.groupBy("product_id").agg(F.max("running_total").alias("running_total"))
+        self._closing.write(upsert(self._closing.read(), closing, ["product_id"]))
 
     def read(self) -> DataFrame:
-        return self._totals.read().drop("last_delivery", "week_start")
+        batches = self._totals.read().dropna(subset="extraction_timestamp")
+        return batches.drop("last_delivery", "week_start")
+
+    def _recompute(
+        self, stored: DataFrame, sales: DataFrame, touched: DataFrame, number: int
+    ) -> DataFrame:
+        """The rows of the ``stored`` weeks of the ``touched`` products, with ``sales`` added."""
+        stored = stage(stored.select(_RUNNING_TOTALS.names), "redone-weeks")
+        batches = _add_to_batches(stored.dropna(subset="extraction_timestamp"), sales, number)
+        batches = stage(batches.withColumn("week_start", _week_start()), "batches")
+        weeks = batches.select("product_id", "week_start", F.lit(0.0).alias("batch_revenue"))
+        # Totals never fall, so the lowest one known is the one that the redone weeks start from.
+        closing = self._closing.read().join(touched, "product_id", "left_semi")
+        known = union_sources([stored, closing]).groupBy("product_id")
+        opening = known.agg(F.min("running_total").alias("batch_revenue"))
+        timeline = stage(union_sources([opening, weeks.distinct(), batches]), "timeline")
+        order = ["week_start", "extraction_timestamp"]
+        totals = running_sum(timeline, ["product_id"], order, running_total="batch_revenue")
+        return totals.dropna(subset="week_start")
+
+    @property
+    def _closing(self) -> VersionedTable:
+        return self.table("closing", _CLOSING_TOTALS)
 
     @property
     def _totals(self) -> PartitionedTable:
         return PartitionedTable(self.spark, f"{self.root}/totals", _RUNNING_TOTALS, "week_start")
 
 
+def _week_start() -> Column:
+    return F.trunc(utc_date("extraction_timestamp"), "week")
+
+
 def _add_to_batches(stored: DataFrame, sales: DataFrame, number: int) -> DataFrame:
     """Add a delivery's sales to the stored batches, except where a failed attempt did already."""
     batch = ["product_id", "extraction_timestamp"]

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.schemas import SALES_EXTRACTED, SALES_RECORD, align, schema_of
 from tallyhouse.session import run_together
+from tallyhouse.storage.scratch import scratch_scope, stage
 from tallyhouse.storage.sinks import lay_out
 from tallyhouse.storage.tables import PartitionedTable
 
@@ -29,7 +32,7 @@ _STORED = schema_of(
     source_system="string",
     extraction_timestamp="timestamp",
     first_extracted="timestamp",
-    id_block="integer",
+    first_id="long",
 )
 
 
@@ -46,15 +49,14 @@ def latest_versions(versions: DataFrame) -> DataFrame:
 class TransactionTable:
     """A stored table with one row per source and transaction.
 
-    Runs of ``2 ** block_bits`` ids take turns in a fixed number of partitions. Sources count
-    upward, so a delivery rewrites only the few partitions of its recent ids; choose a run about as
-    long as a day's ids. Both settings must stay the same for the life of a table.
+    It is partitioned into ranges of ids, each named by its first id. A delivery rewrites only the
+    ranges that it touches, and splits any that has outgrown ``rows_per_range``. Sources count
+    upward, so those are the few ranges of their recent ids.
     """
 
     spark: SparkSession
     root: str
-    block_bits: int = 16
-    partitions: int = 256
+    rows_per_range: int = 5_000_000
 
     def read(self) -> DataFrame:
         """The stored transactions, with their values as extracted."""
@@ -70,25 +72,52 @@ class TransactionTable:
     def merge(self, extracted: DataFrame, batch: str) -> None:
         """Merge a delivery. Neither the order of deliveries nor repeating one matters."""
         has_id = F.col("transaction_id").isNotNull()
-        run_together(
-            self.spark,
-            lambda: self.unidentified.write_partition(batch, extracted.where(~has_id)),
-            lambda: self._upsert(extracted.where(has_id)),
-        )
+        with scratch_scope(self.spark):
+            run_together(
+                self.spark,
+                lambda: self.unidentified.write_partition(batch, extracted.where(~has_id)),
+                lambda: self._upsert(extracted.where(has_id)),
+            )
 
     def _upsert(self, identified: DataFrame) -> None:
         delivered = align(
             identified.withColumn("first_extracted", F.col("extraction_timestamp")), _STORED
         )
-        touched = self._table.partitions_of(identified.withColumn("id_block", self._id_block()))
-        latest = latest_versions(self._table.read_partitions(touched).unionByName(delivered))
-        placed = latest.withColumn("id_block", self._id_block())
-        self._table.replace_partitions(lay_out(placed, "id_block", ["transaction_id"]))
-
-    def _id_block(self) -> Column:
-        run = F.shiftright("transaction_id", self.block_bits)
-        return F.pmod(run, F.lit(self.partitions)).cast("int")
+        starts = {int(start) for start in self._table.revisions()}
+        lowest = delivered.agg(F.min("transaction_id")).first()[0]
+        if lowest is None:
+            return
+        starts.add(min({lowest, *starts}))
+        touched = self._table.partitions_of(_placed(delivered, starts))
+        merged = self._table.read_partitions(touched).unionByName(delivered)
+        latest = stage(latest_versions(merged), "transactions")
+        starts |= self._splits(_placed(latest, starts))
+        arranged = lay_out(_placed(latest, starts), "first_id", ["transaction_id"])
+        self._table.replace_partitions(arranged, stale=touched)
+
+    def _splits(self, placed: DataFrame) -> set[int]:
+        """The ids at which to cut the overgrown ranges, so that the parts are about half full."""
+        sizes = placed.groupBy("first_id").count()
+        overgrown = dict(sizes.where(F.col("count") > self.rows_per_range).collect())
+        parts = 2 * sum(overgrown.values()) // self.rows_per_range
+        if not parts:
+            return set()
+        shares = [part / parts for part in range(1, parts)]
+        cuts = F.percentile_approx("transaction_id", shares, 100 * parts)
+        return set(placed.where(F.col("first_id").isin(list(overgrown))).agg(cuts).first()[0])
 
     @property
     def _table(self) -> PartitionedTable:
-        return PartitionedTable(self.spark, f"{self.root}/latest", _STORED, "id_block")
+        return PartitionedTable(self.spark, f"{self.root}/latest", _STORED, "first_id")
+
+
+def _placed(rows: DataFrame, starts: Collection[int]) -> DataFrame:
+    """Set ``first_id`` to the greatest start that isn't above the row's id, by bisection."""
+    ordered = F.lit(np.array(sorted(starts), np.int64))
+    steps = F.lit([1 << power for power in reversed(range(len(starts).bit_length()))])
+
+    def advance(place: Column, step: Column) -> Column:
+        fits = F.get(ordered, place + step) <= F.col("transaction_id")
+        return F.when(fits, place + step).otherwise(place)
+
+    return rows.withColumn("first_id", F.get(ordered, F.aggregate(steps, F.lit(0), advance)))

@@ -16,7 +16,7 @@ from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import join_lookup
 from tallyhouse.operators.medians import lower_median
 from tallyhouse.operators.time_joins import asof_join, interval_join
-from tests.rows import frame, night, session_settings, values
+from tests.rows import frame, night, plan_of, session_settings, values
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -87,16 +87,16 @@ def test_the_median_is_exact_among_close_and_equal_values(spark):
     assert values(lower_median(rows, ["key"], "v")) == expected
 
 
-@pytest.mark.parametrize("edges_per_task", ["60", "100000"])
-def test_components_of_a_long_chain_a_star_and_a_ring(spark, edges_per_task):
+def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     chain = Random(5).sample(range(-100, 100), 200)
     star, ring = list(range(1000, 1100)), [2**60, 2**60 + 1, 2**60 + 2]
     edges = [*zip(chain, chain[1:]), *[(star[50], end) for end in star]]
     edges += zip(ring, ring[1:] + ring[:1])
-    with session_settings(spark, {skew.SLICE_SETTING: edges_per_task}):
-        labels = values(connected_components(frame(spark, "a long, b long", *edges)))
+    with session_settings(spark, {skew.SLICE_SETTING: "60"}):
+        labelled = connected_components(frame(spark, "a long, b long", *edges))
+    assert "Arrow" not in plan_of(labelled)
     found = defaultdict(list)
-    for node, component in labels:
+    for node, component in values(labelled):
         found[component].append(node)
     assert sorted(found.values()) == [sorted(chain), star, ring]
 
@@ -132,3 +132,13 @@ def test_the_interval_join_finds_each_pair_once_whatever_the_length(spark):
     joined = interval_join(left, right, ["key"], "start", "end", "time")
     expected = [(a, b) for a, k, s, e in spans for b, key, t in events if k == key and s <= t <= e]
     assert values(joined, "span", "event") == expected
+
+
+def test_a_year_long_interval_meets_a_busy_keys_events_once_and_in_many_tasks(spark):
+    span = (night(1), night(1).replace(year=2025))
+    year = frame(spark, "key int, start timestamp, end timestamp", (1, *span))
+    events = spark.range(800).selectExpr("1 AS key", "timestamp_seconds(1704164400 + id) AS time")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = interval_join(year, events, ["key"], "start", "end", "time")
+        tasks = values(joined.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(count for (count,) in tasks) == 800 and max(tasks) < (200,)

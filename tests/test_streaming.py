@@ -146,3 +146,16 @@ def test_each_file_is_ingested_once_across_runs_and_a_crash(spark, tmp_path):
     taken = values(job.read(), "file_name", "run_no")
     assert taken == [("a.csv", 1)] * 2 + [("old copy.csv", 2)] * 2
     assert values(job.rejects.read(), "source_position") == [(4,), (4,)]
+
+
+def test_a_small_late_delivery_touches_only_its_own_date_and_the_weeks_it_changes(spark, tmp_path):
+    job = sales.RunningTotalsStream(spark, str(tmp_path))
+    deliver(job, SALES_EXTRACTED, [sale(1, day=1), sale(2, day=15), sale(1, day=22)])
+    weeks = [f"{tmp_path}/totals/week_start=2024-01-{day}" for day in ("01", "15")]
+    before = list(map(rows.data_files, weeks))
+    # Damaged on purpose, so that opening the rows seen on other dates would fail.
+    for path in rows.data_files(f"{tmp_path}/seen"):
+        Path(path).write_bytes(b"x")
+    deliver(job, SALES_EXTRACTED, [sale(1, price=5, day=8)])
+    assert values(job.read(), "product_id", "running_total") == [(1, 10), (1, 15), (1, 25), (2, 10)]
+    assert list(map(rows.data_files, weeks)) == before
