@@ -1,6 +1,7 @@
-"""The stored job log and quality log, and running a job under both.
+"""The stored job log, quality log and performance metrics, and running a job under them.
 
-Every run and every append has a partition of its own, so earlier entries are never rewritten.
+Every run and every append claims its ids and has a partition of its own. So earlier entries are
+never rewritten, and jobs that share the logs may overlap.
 """
 
 from __future__ import annotations
@@ -15,15 +16,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.times import now, utc_time
+from tallyhouse.monitoring.runs import FAILED, RUNNING, SUCCESS, run_performance_metrics
 from tallyhouse.operators.ordering import assign_surrogate_keys, highest_key
 from tallyhouse.quality.checks import enforce_results
-from tallyhouse.schemas import JOB_LOG, QUALITY_LOG, literal_frame, schema_of
+from tallyhouse.schemas import JOB_LOG, PERFORMANCE_METRICS, QUALITY_LOG, literal_frame, schema_of
+from tallyhouse.session import run_together
+from tallyhouse.storage.catalog import create_database, register_table, table_name
+from tallyhouse.storage.files import IdClaims
 from tallyhouse.storage.tables import PartitionedTable
 from tallyhouse.warehouse.specs import CREATED_BY
 
-# States of a run, as the job log spells them.
-RUNNING, SUCCESS, FAILED = "running", "success", "failed"
-
 # When the nightly run is due, counted from midnight UTC.
 NIGHTLY_START = timedelta(hours=2)
 
@@ -42,22 +44,43 @@ class Log:
         return entries.drop("batch")
 
     def last_id(self) -> int:
-        """The highest id in use, or 0."""
-        return highest_key(self.read(), self.schema.names[0]) if self._table.exists() else 0
+        """The highest id that is used or claimed, or 0. Only a log without claims is scanned."""
+        claimed = self._claims.highest()
+        if claimed is None and self._table.exists():
+            return highest_key(self.read(), self.schema.names[0])
+        return claimed or 0
+
+    def claim_ids(self, count: int) -> int:
+        """The first of the next ``count`` ids, which no other writer will get."""
+        return self._claims.claim(count, above=self.last_id())
 
     def put(self, entries: DataFrame, batch: str) -> None:
-        """Store entries that have their ids, in place of the batch's earlier ones."""
+        """Take over entries that got their ids elsewhere; later ids go on above them."""
+        self.replace(entries, batch)
+        highest = highest_key(self.read(), self.schema.names[0])
+        self._claims.announce(highest, highest)
+
+    def replace(self, entries: DataFrame, batch: str) -> None:
+        """Store entries whose ids are claimed, in place of the batch's earlier ones."""
         self._table.replace_partitions(entries.withColumn("batch", F.lit(batch)))
 
-    def append(self, entries: DataFrame, batch: str, number: str) -> None:
-        """Store entries under the next ids, by their column ``number``, which counts from 1.
+    def append(self, entries: DataFrame, batch: str, number: str, count: int) -> None:
+        """Store ``count`` entries under the next ids, by their ``number`` counted from 1.
 
         A batch that is stored already is left as it is, so a retry doubles nothing.
         """
         if not self._table.has_written(batch):
-            ids = F.col(number).cast("bigint") + self.last_id()
+            ids = F.col(number).cast("bigint") + (self.claim_ids(count) - 1)
             self._table.write_partition(batch, entries.withColumn(self.schema.names[0], ids))
 
+    def register(self, name: str) -> None:
+        """Show the entries stored by now as a catalog table."""
+        register_table(self.spark, name, self.path, self._table.schema, "batch")
+
+    @property
+    def _claims(self) -> IdClaims:
+        return IdClaims(self.spark, f"{self.path}/_ids")
+
     @property
     def _table(self) -> PartitionedTable:
         layout = schema_of(self.schema, batch="string")
@@ -74,18 +97,18 @@ class JobRun:
     quality_log: Log
     records_processed: int = 0
 
-    def enforce(self, report: DataFrame, table_name: str) -> list[Row]:
+    def enforce(self, report: DataFrame, table: str) -> list[Row]:
         """Run a report on a table, keep its results in the quality log, and raise on a failure."""
         results = report.collect()
         checks = literal_frame(report.sparkSession, [r.asDict() for r in results], report.schema)
-        entries = _labelled(checks, self.job_name, table_name, self.environment)
+        entries = _labelled(checks, self.job_name, table, self.environment)
         stamped = entries.withColumn("check_timestamp", F.lit(now()))
-        self.quality_log.append(stamped, f"run-{self.log_id}-{table_name}", "check_no")
+        self.quality_log.append(stamped, f"run-{self.log_id}-{table}", "check_no", len(results))
         return enforce_results(results)
 
 
-def _labelled(report: DataFrame, job_name: str, table_name: str, environment: str) -> DataFrame:
-    labels = {"job_name": job_name, "table_name": table_name, "environment": environment}
+def _labelled(report: DataFrame, job_name: str, table: str, environment: str) -> DataFrame:
+    labels = {"job_name": job_name, "table_name": table, "environment": environment}
     return report.withColumns({name: F.lit(label) for name, label in labels.items()})
 
 
@@ -94,19 +117,20 @@ def record_daily_results(
     report: DataFrame,
     batch: str,
     job_name: str,
-    table_name: str,
+    table: str,
     environment: str,
     time_of_day: timedelta = NIGHTLY_START,
 ) -> None:
     """Append a report on past days in order of date and check, stamped as their nightly runs."""
     numbered = assign_surrogate_keys(report, "entry_no", ["extraction_date", "check_no"])
     stamped = numbered.withColumn("check_timestamp", utc_time("extraction_date", time_of_day))
-    quality_log.append(_labelled(stamped, job_name, table_name, environment), batch, "entry_no")
+    entries = _labelled(stamped, job_name, table, environment)
+    quality_log.append(entries, batch, "entry_no", numbered.count())
 
 
 @dataclass(frozen=True)
 class RunLogs:
-    """Both logs, under one folder."""
+    """The logs, under one folder."""
 
     spark: SparkSession
     root: str
@@ -121,29 +145,48 @@ class RunLogs:
         """One entry per result of a check."""
         return Log(self.spark, f"{self.root}/data_quality_log", QUALITY_LOG)
 
+    @property
+    def metrics(self) -> Log:
+        """The duration and throughput of each finished run."""
+        return Log(self.spark, f"{self.root}/etl_performance_metrics", PERFORMANCE_METRICS)
+
+    def register(self, database: str) -> None:
+        """Show the entries stored by now in a catalog database, under their folders' names."""
+        create_database(self.spark, database, self.root)
+        for log in (self.jobs, self.quality, self.metrics):
+            log.register(table_name(database, log.path.rpartition("/")[2]))
+
     @contextmanager
     def record_job_run(self, job_name: str, job_type: str, environment: str) -> Iterator[JobRun]:
         """Log the block as running, and close that entry when it ends. An error is raised on."""
-        run = JobRun(self.jobs.last_id() + 1, job_name, environment, self.quality)
+        run = JobRun(self.jobs.claim_ids(1), job_name, environment, self.quality)
         opening = {
             "log_id": run.log_id,
             "job_name": job_name,
             "job_type": job_type,
             "start_timestamp": now(),
+            "status": RUNNING,
             "records_processed": 0,
             "environment": environment,
             "created_by": CREATED_BY,
         }
-
-        def store(status: str, **outcome: object) -> None:
-            end = None if status == RUNNING else max(now(), opening["start_timestamp"])
-            entry = {**opening, **outcome, "status": status, "end_timestamp": end}
-            self.jobs.put(literal_frame(self.spark, [entry], JOB_LOG), f"run-{run.log_id}")
-
-        store(RUNNING)
+        batch = f"run-{run.log_id}"
+
+        def close(**outcome: object) -> None:
+            end = max(now(), opening["start_timestamp"])
+            entry = literal_frame(self.spark, [opening | outcome | {"end_timestamp": end}], JOB_LOG)
+            stamps = {"entry_no": F.lit(1), "created_timestamp": F.lit(end)}
+            measured = run_performance_metrics(entry).withColumns(stamps)
+            run_together(
+                self.spark,
+                lambda: self.jobs.replace(entry, batch),
+                lambda: self.metrics.append(measured, batch, "entry_no", 1),
+            )
+
+        self.jobs.replace(literal_frame(self.spark, [opening], JOB_LOG), batch)
         try:
             yield run
         except BaseException as error:
-            store(FAILED, error_message=f"{type(error).__name__}: {error}")
+            close(status=FAILED, error_message=f"{type(error).__name__}: {error}")
             raise
-        store(SUCCESS, records_processed=run.records_processed)
+        close(status=SUCCESS, records_processed=run.records_processed)

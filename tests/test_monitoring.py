@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from threading import Barrier
+
 import pytest
 
+from tallyhouse.functions.times import now
 from tallyhouse.monitoring import queries, sql, views
 from tallyhouse.monitoring.check_results import quality_regressions
 from tallyhouse.monitoring.logs import RunLogs, record_daily_results
-from tallyhouse.quality.gates import validate_each_day
+from tallyhouse.quality.gates import validate_each_day, validate_extract
 from tallyhouse.schemas import JOB_LOG, QUALITY_LOG, literal_frame
+from tallyhouse.session import run_together
 from tests.comparison import assert_matches_sql
 from tests.rows import data_files, extracted, logged_check, logged_run, night, sale, values
 
@@ -94,3 +98,21 @@ def test_a_drop_of_exactly_a_fifth_is_a_regression(spark):
     ]
     found = quality_regressions(literal_frame(spark, checks, QUALITY_LOG), night(8))
     assert values(found, "check_name", "recent_pass_rate") == [("exact", 0.4)]
+
+
+def test_runs_that_start_together_keep_their_own_entries_and_ids(spark, logs, deployment):
+    start = Barrier(4)
+
+    def job():
+        start.wait()
+        with logs.record_job_run("load-sales-data", "load", "dev") as run:
+            start.wait()
+            run.enforce(validate_extract(extracted(spark, sale())), "sales_extracted")
+
+    run_together(spark, *[job] * 4)
+    report = views.health_report(logs, deployment.database, now())
+    assert values(report, "view_name", "total_count")[0] == ("jobs", 4)
+    sizes = {"etl_job_log": 4, "data_quality_log": 16, "etl_performance_metrics": 4}
+    for table, entries in sizes.items():
+        ids = [row[0] for row in spark.table(f"{deployment.database}.{table}").collect()]
+        assert len(ids) == len(set(ids)) == entries
