@@ -12,27 +12,32 @@ from dataclasses import asdict
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse import schemas
 from tallyhouse.functions.times import as_utc, now
+from tallyhouse.monitoring.views import health_report
 from tallyhouse.operators.lineage import EXTRACT_JOB
 from tallyhouse.plans.deployment import Deployment
 from tallyhouse.plans.extract import run_extract
-from tallyhouse.plans.load import LOAD_JOB, run_load, sales_to_load
+from tallyhouse.plans.load import LOAD_JOB, load_transformed, run_load
 from tallyhouse.plans.transform import TRANSFORM_JOB, run_transform
 from tallyhouse.plans.workflow import JOB_TYPES, run_nightly
 from tallyhouse.quality.checks import QualityError, enforce
 from tallyhouse.session import build_session
 from tallyhouse.sources import gather
 from tallyhouse.sources.database import Database
+from tallyhouse.storage.scratch import scratch_scope
 from tallyhouse.storage.sinks import write_files
 from tallyhouse.streaming.csv_ingest import ingest_new_files
 from tallyhouse.streaming.deliveries import catch_up
 from tallyhouse.streaming.jobs import STREAM_JOBS, stream_writer
 from tallyhouse.warehouse.dimensions import seed_products
-from tallyhouse.warehouse.integrity import check_integrity
+from tallyhouse.warehouse.faults import find_faults
+from tallyhouse.warehouse.integrity import check_star
 from tallyhouse.warehouse.migration import add_reporting_columns
-from tallyhouse.warehouse.store import Warehouse
+from tallyhouse.warehouse.repair import repair_warehouse
+from tallyhouse.warehouse.star import MissingTableError, read_star
 
 logger = logging.getLogger(__name__)
 
@@ -42,7 +47,7 @@ PASSWORD_VARIABLE = "TALLYHOUSE_JDBC_PASSWORD"
 
 def _deployment(spark: SparkSession, args: Namespace) -> Deployment:
     roots = (args.data_root, args.processed_root, args.warehouse_root)
-    return Deployment(spark, args.database, *roots, args.environment)
+    return Deployment(spark, args.database, *roots, args.environment, args.logs_root)
 
 
 def _sources(args: Namespace) -> list[gather.Source]:
@@ -80,10 +85,11 @@ def transform(spark: SparkSession, args: Namespace) -> object:
 
 def load(spark: SparkSession, args: Namespace) -> object:
     """Load the transformed sales into the star schema."""
-    deployment, holidays = _deployment(spark, args), _holidays(spark, args)
-    table = args.source_table
-    sales = spark.table(table) if table else sales_to_load(deployment, args.only_new)
-    return run_load(deployment, sales, args.run_time, holidays, args.job_name, args.replace_day)
+    deployment = _deployment(spark, args)
+    options = (args.run_time, _holidays(spark, args), args.job_name, args.replace_day)
+    if args.source_table:
+        return run_load(deployment, spark.table(args.source_table), *options)
+    return load_transformed(deployment, *options, args.only_new)
 
 
 def nightly(spark: SparkSession, args: Namespace) -> object:
@@ -103,10 +109,26 @@ def seed(spark: SparkSession, args: Namespace) -> None:
 
 def check(spark: SparkSession, args: Namespace) -> object:
     """Check the keys, dimensions and summaries of a stored warehouse."""
-    results = enforce(check_integrity(Warehouse(spark, args.warehouse_root)))
+    star = read_star(spark, args.warehouse_root)
+    if args.faults:
+        write_files(find_faults(star), args.faults)
+    results = enforce(check_star(star))
     return [result.asDict() for result in results]
 
 
+def repair(spark: SparkSession, args: Namespace) -> object:
+    """Write a sound copy of a damaged warehouse, and count the keys that changed per table."""
+    changes = repair_warehouse(spark, args.warehouse_root, args.target, args.run_time)
+    return dict(changes.groupBy("table_name").count().collect())
+
+
+def health(spark: SparkSession, args: Namespace) -> None:
+    """Show both health views over a deployment's own logs in full, a line of JSON per row."""
+    report = health_report(_deployment(spark, args).logs, args.database, args.run_time)
+    for (line,) in report.select(F.to_json(F.struct("*"))).toLocalIterator():
+        print(line)
+
+
 def migrate(spark: SparkSession, args: Namespace) -> object:
     """Add the reporting columns that a fact table lacks."""
     return {"added_columns": add_reporting_columns(spark, args.table)}
@@ -128,10 +150,11 @@ def stream(spark: SparkSession, args: Namespace) -> None:
 
 def query(spark: SparkSession, args: Namespace) -> object:
     """Run a query on a snapshot of the input tables, and write or show its result."""
-    result = args.query(spark, args.data_dir)
-    if args.output:
-        return {"rows_written": write_files(result, args.output, args.format)}
-    result.show()
+    with scratch_scope(spark):
+        result = args.query(spark, args.data_dir)
+        if args.output:
+            return {"rows_written": write_files(result, args.output, args.format)}
+        result.show()
     return None
 
 
@@ -153,6 +176,7 @@ def _deployment_options() -> ArgumentParser:
     options.add_argument("--data-root", required=True, help="folder of the extracted sales")
     options.add_argument("--processed-root", required=True, help="folder of the transformed sales")
     options.add_argument("--warehouse-root", required=True, help="folder of the star and the logs")
+    options.add_argument("--logs-root", help="folder of logs that several deployments share")
     options.add_argument("--environment", required=True, help="such as dev, staging or prod")
     options.add_argument("--run-time", type=_moment, default=now(), help="ISO time, by default now")
     return options
@@ -195,7 +219,7 @@ def _add_nightly_commands(command: Callable[..., ArgumentParser]) -> None:
     loading = command(load, deployment)
     loading.add_argument("--job-name", default=LOAD_JOB)
     loading.add_argument("--source-table", help="by default the deployment's transformed sales")
-    loading.add_argument("--replace-day", type=date.fromisoformat, action="append")
+    loading.add_argument("--replace-day", type=date.fromisoformat, action="append", default=[])
 
     workflow = command(nightly, deployment, sources)
     workflow.add_argument("--stop-after", choices=JOB_TYPES, default="load")
@@ -212,7 +236,13 @@ def _add_other_commands(command: Callable[..., ArgumentParser]) -> None:
     seeding.add_argument("submissions", help="Parquet table of submitted products")
     seeding.add_argument("--only-if-empty", action="store_true")
 
-    command(check).add_argument("warehouse_root", help="folder of the star schema")
+    command(health, _deployment_options())
+    checking, repairing = command(check), command(repair)
+    for each in (checking, repairing):
+        each.add_argument("warehouse_root", help="folder of the star schema, or of its export")
+    checking.add_argument("--faults", help="folder to replace with a list of the offending keys")
+    repairing.add_argument("target", help="folder for the repaired star schema")
+    repairing.add_argument("--run-time", type=_moment, default=now(), help="ISO time")
     command(migrate).add_argument("table", help="catalog name of the fact table")
 
     ingesting = command(ingest)
@@ -234,13 +264,13 @@ def _add_other_commands(command: Callable[..., ArgumentParser]) -> None:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit code is 1 if a quality gate failed or no source could be read."""
+    """Run one command. The exit code is 1 if a check failed or the input could not be read."""
     args = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
     try:
         report = args.run(build_session(f"tallyhouse-{args.run.__name__}"), args)
-    except (QualityError, gather.NoSourceError) as error:
+    except (QualityError, gather.NoSourceError, MissingTableError) as error:
         logger.error("%s", error)
         return 1
     if report is not None:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from uuid import uuid4
 
@@ -27,7 +27,8 @@ TRANSFORMED_TABLE = "sales_transformed"
 class Deployment:
     """The catalog database, the three storage locations and the name of an environment.
 
-    The warehouse's tables are shown in a second database, whose name ends in ``_dw``.
+    The warehouse's tables are shown in a second database, whose name ends in ``_dw``. The logs
+    lie beside the warehouse, unless several deployments share them in a ``logs_root``.
     """
 
     spark: SparkSession
@@ -36,6 +37,7 @@ class Deployment:
     processed_root: str
     warehouse_root: str
     environment: str
+    logs_root: str | None = None
 
     @classmethod
     def under(cls, spark: SparkSession, root: str, database: str, environment: str) -> Deployment:
@@ -51,9 +53,9 @@ class Deployment:
 
     @cached_property
     def extracted(self) -> PartitionedTable:
-        """Every extracted batch, uncleaned."""
+        """Every extracted batch, uncleaned, with all columns that any source ever had."""
         path = f"{self.data_root}/{EXTRACTED_TABLE}"
-        return self._by_date(EXTRACTED_TABLE, path, schemas.SALES_EXTRACTED)
+        return replace(self._by_date(EXTRACTED_TABLE, path, schemas.SALES_EXTRACTED), widens=True)
 
     @cached_property
     def source_rejects(self) -> PartitionedTable:
@@ -64,7 +66,8 @@ class Deployment:
     def transformed(self) -> PartitionedTable:
         """The cleaned, labelled and enriched sales."""
         path = f"{self.processed_root}/{TRANSFORMED_TABLE}"
-        return self._by_date(TRANSFORMED_TABLE, path, schemas.SALES_TRANSFORMED)
+        table = self._by_date(TRANSFORMED_TABLE, path, schemas.SALES_TRANSFORMED)
+        return replace(table, widens=True)
 
     @cached_property
     def daily_summary(self) -> PartitionedTable:
@@ -86,8 +89,8 @@ class Deployment:
 
     @cached_property
     def logs(self) -> RunLogs:
-        """The job log and the quality log."""
-        return RunLogs(self.spark, self.warehouse_root)
+        """The job log, the quality log and the performance metrics."""
+        return RunLogs(self.spark, self.logs_root or self.warehouse_root)
 
     @contextmanager
     def job_run(self, job_name: str, job_type: str) -> Iterator[JobRun]:

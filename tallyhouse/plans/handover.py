@@ -10,6 +10,7 @@ from tallyhouse.plans.deployment import Deployment
 from tallyhouse.plans.load import LOAD_JOB
 from tallyhouse.quality.gates import quality_gate
 from tallyhouse.storage.sinks import write_files
+from tallyhouse.warehouse.specs import SALES_FACT
 
 HANDOVER_TABLE = "handed_over_facts"
 
@@ -19,6 +20,6 @@ def run_handover(
 ) -> int:
     """Publish the facts as they are if they pass the quality gate, and return their number."""
     with deployment.job_run(job_name, "load") as run:
-        run.enforce(quality_gate(staged, as_of), HANDOVER_TABLE)
+        run.enforce(quality_gate(staged, as_of), SALES_FACT.name)
         run.records_processed = write_files(staged, f"{deployment.processed_root}/{HANDOVER_TABLE}")
     return run.records_processed

@@ -5,31 +5,48 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tallyhouse.operators.calendar import date_span
 from tallyhouse.plans.deployment import Deployment
 from tallyhouse.session import run_together
+from tallyhouse.storage.files import Note
 from tallyhouse.storage.scratch import stage
+from tallyhouse.storage.tables import changed_days
 from tallyhouse.warehouse import facts, summaries
 from tallyhouse.warehouse.dimensions import PRODUCT_ATTRIBUTES, extend_date_dim
-from tallyhouse.warehouse.overlap import reextracted_days
-from tallyhouse.warehouse.specs import DAILY_SUMMARY, PRODUCT_DIM, SALES_FACT
+from tallyhouse.warehouse.overlap import against_whole_days
+from tallyhouse.warehouse.specs import PRODUCT_DIM, SALES_FACT
 
 logger = logging.getLogger(__name__)
 
 LOAD_JOB = "load-sales-data"
 
 
-def sales_to_load(deployment: Deployment, only_new: bool = False) -> DataFrame:
-    """The transformed sales; with ``only_new``, those from the last date that a load finished."""
-    sales = deployment.transformed.read()
-    if not only_new:
-        return sales
-    _, last_day = date_span(deployment.warehouse.table(DAILY_SUMMARY).read())
-    return sales.where(F.col("extraction_date") >= last_day) if last_day else sales
+def load_transformed(
+    deployment: Deployment,
+    run_time: datetime,
+    holidays: DataFrame | None = None,
+    job_name: str = LOAD_JOB,
+    replace_days: Sequence[date] = (),
+    only_new: bool = False,
+) -> facts.LoadCounts:
+    """``run_load`` on the deployment's own transformed sales.
+
+    With ``only_new``, just the dates that were written since the last finished load are read, be
+    they new, backfilled or corrected. A date that was written again without rows loses its facts.
+    """
+    table = deployment.transformed
+    loaded = Note(deployment.spark, f"{deployment.warehouse_root}/progress/loaded_dates")
+    revisions = table.revisions()
+    written = changed_days(loaded.read() or {}, revisions) & changed_days({}, revisions)
+    news = table.read_partitions(written)
+    emptied = written - table.partitions_of(news)
+    sales = news if only_new else table.read()
+    counts = run_load(deployment, sales, run_time, holidays, job_name, [*replace_days, *emptied])
+    loaded.write(revisions)
+    return counts
 
 
 def run_load(
@@ -38,42 +55,51 @@ def run_load(
     run_time: datetime,
     holidays: DataFrame | None = None,
     job_name: str = LOAD_JOB,
-    replace_days: Sequence[date] | None = None,
+    replace_days: Sequence[date] = (),
 ) -> facts.LoadCounts:
     """Load a table of transformed sales: the dimensions, then the facts, then both summaries.
 
-    Rows loaded before are skipped, and rows that don't fit are quarantined. The earlier facts of
-    ``replace_days`` are removed; by default those are the days that ``sales`` shows to have been
-    extracted again, so it must be complete for each of its dates.
+    Rows loaded before are skipped, and rows that don't fit are quarantined. ``sales`` must be
+    complete for each of its dates: where it lacks a stored fact, the day was extracted again and
+    loses its earlier facts. So do the ``replace_days``.
 
-    Dimensions and summaries follow from the facts alone, so running again mends a failed load.
+    Facts and summaries are all checked before any is published. Dimensions and summaries follow
+    from the facts alone, so running again mends a load that crashed.
     """
     spark, warehouse = deployment.spark, deployment.warehouse
+    table = warehouse.sales_fact
     with deployment.job_run(job_name, "load") as run:
-        if replace_days is None:
-            replace_days = reextracted_days(warehouse.sales_fact.read(), sales)
-        delivery = facts.prepare_delivery(warehouse, sales, replace_days)
-        all_facts = facts.facts_after(warehouse, delivery)
-        delivered_days = all_facts.where(F.col("extraction_date").isin(delivery.days))
+        compare = partial(against_whole_days, table=table, replace_days=replace_days)
+        delivery = facts.prepare_delivery(warehouse, sales, compare)
 
-        def check_against_dates() -> None:
+        def check_facts() -> None:
             extend_date_dim(warehouse, delivery.days, run_time, holidays)
             run.enforce(facts.delivery_report(warehouse, delivery), SALES_FACT.name)
 
-        _, products, days = run_together(
-            spark,
-            check_against_dates,
-            lambda: summaries.carry_product_totals(
-                warehouse, all_facts, delivery.last_key, afresh=bool(replace_days)
-            ),
-            lambda: stage(summaries.summarize_days(delivered_days), "days"),
-        )
+        def sum_products() -> DataFrame:
+            all_facts = facts.facts_after(table.read(), delivery)
+            afresh = bool(delivery.replace_days)
+            return summaries.carry_product_totals(
+                warehouse, all_facts, delivery.last_key, afresh, added=delivery.facts
+            )
+
+        def sum_days() -> DataFrame:
+            delivered = facts.facts_after(table.read_partitions(delivery.days), delivery)
+            return stage(summaries.summarize_days(delivered), "days")
+
+        def check_summaries() -> list[DataFrame]:
+            both = run_together(spark, sum_days, sum_products)
+            run.enforce(summaries.summary_report(*both), "sales_summaries")
+            return both
+
+        _, (days, products) = run_together(spark, check_facts, check_summaries)
         warehouse.upsert(PRODUCT_DIM, products.select("product_id", *PRODUCT_ATTRIBUTES), run_time)
         facts.publish_delivery(warehouse, delivery, run_time)
         run_together(
             spark,
             lambda: summaries.upsert_daily_summary(warehouse, days, run_time, delivery.days),
             lambda: summaries.upsert_product_summary(warehouse, products, run_time),
+            lambda: summaries.confirm_product_totals(warehouse),
         )
         run.records_processed = delivery.counts.inserted_rows
     logger.info("%s: %s", job_name, delivery.counts)

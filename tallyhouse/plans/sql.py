@@ -1,6 +1,6 @@
 """What the transform and the load return, in plain DuckDB SQL for the tests."""
 
-from tallyhouse.sql import LOAD_TIME, STAGES, utc_day
+from tallyhouse.sql import LOAD_TIME, STAGES, stages, utc_day
 
 _WITHOUT_RULES = "* EXCLUDE (total_amount, price_category, discount_tier)"
 
@@ -8,8 +8,7 @@ CLEANED_SALES = f"WITH {STAGES} SELECT {_WITHOUT_RULES} FROM sales"
 
 ENRICHED_SALES = f"WITH {STAGES} SELECT {_WITHOUT_RULES} FROM enriched"
 
-RULED_SALES = f"""
-WITH {STAGES}
+_RULED = f"""
 SELECT * EXCLUDE (stamped),
     sum(total_amount) OVER (PARTITION BY product_id ORDER BY extraction_timestamp) AS running_total,
     CAST(year(stamped) AS INT) AS extraction_year, CAST(month(stamped) AS INT) AS extraction_month,
@@ -17,11 +16,20 @@ SELECT * EXCLUDE (stamped),
 FROM (SELECT *, {utc_day("extraction_timestamp")} AS stamped FROM sales)
 """
 
-TRANSFORMED_SALES = f"""
+RULED_SALES = f"WITH {STAGES} {_RULED}"
+
+
+def transformed(extracted: str) -> str:
+    """A query for what the transform makes of a table of extracted rows."""
+    return f"""
+WITH {stages(extracted)}
 SELECT ruled.*, coalesce(category, 'Unknown') AS category, coalesce(supplier, 'Unknown') AS supplier
-FROM ({RULED_SALES}) ruled LEFT JOIN product_lookup USING (product_id)
+FROM ({_RULED}) ruled LEFT JOIN product_lookup USING (product_id)
 """
 
+
+TRANSFORMED_SALES = transformed("sales_extracted")
+
 DAILY_SALES_SUMMARY = f"""
 WITH {STAGES}
 SELECT extraction_date, category, sum(total_amount) AS daily_revenue,

@@ -5,16 +5,16 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 from datetime import date, datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import rules, summaries
-from tallyhouse.operators.cleaning import cleaning_counts, count_copies, standardize_sales
+from tallyhouse.operators import cleaning, rules, summaries
 from tallyhouse.operators.enrichment import enrich_products
 from tallyhouse.operators.joins import join_lookup
-from tallyhouse.operators.lineage import days_with_replaced_batches, union_sources
+from tallyhouse.operators.lineage import union_sources
 from tallyhouse.plans.deployment import EXTRACTED_TABLE, TRANSFORMED_TABLE, Deployment
 from tallyhouse.quality.gates import quality_gate
 from tallyhouse.schemas import schema_of
@@ -22,7 +22,7 @@ from tallyhouse.session import run_together
 from tallyhouse.storage.catalog import read_table
 from tallyhouse.storage.scratch import stage
 from tallyhouse.storage.sinks import count_written, lay_out, lay_out_summary
-from tallyhouse.storage.tables import VersionedTable
+from tallyhouse.storage.tables import PartitionedTable, VersionedTable, changed_days, revisions_of
 
 logger = logging.getLogger(__name__)
 
@@ -49,10 +49,11 @@ class TransformReport:
 
 
 class _Increment(NamedTuple):
-    """The condition for rows that no finished run has seen, and the dates that have such rows."""
+    """The rows to transform, the dates that change, and the product totals of all other rows."""
 
-    is_new: Column
+    is_due: Column
     days: set[date]
+    earlier: DataFrame
 
 
 def transform_sales(
@@ -84,23 +85,26 @@ def run_transform(
     """Clean, label and enrich the extracted sales, and publish them with both summaries.
 
     Nothing is published unless the quality gate passes. By default all three tables are replaced.
-    With ``only_new``, just the batches stamped after the last run's are read and added, unless one
-    of them replaces an earlier batch. Run in full after the lookup has changed.
+    ``only_new`` gives the same tables from the batches that arrived since the last run. If one was
+    backfilled or corrected, the later ones are redone too, as their running totals change; earlier
+    dates stay untouched. Run in full after the lookup has changed.
     """
     spark = deployment.spark
     with deployment.job_run(job_name, "transform") as run:
+        revisions = deployment.extracted.revisions()
         extracted, earlier = _read_extracted(deployment), None
-        increment = _find_increment(deployment, extracted) if only_new else None
+        increment = _find_increment(deployment, revisions) if only_new else None
         if increment:
-            extracted, earlier = extracted.where(increment.is_new), _progress(deployment).read()
-        distinct_rows = stage(count_copies(extracted), "distinct-rows")
-        sales = rules.add_total_amount(standardize_sales(distinct_rows.drop("copies")))
+            due = increment.is_due & F.col("extraction_date").isin(increment.days)
+            extracted, earlier = extracted.where(due), increment.earlier
+        distinct_rows = stage(cleaning.count_copies(extracted), "distinct-rows")
+        sales = rules.add_total_amount(cleaning.standardize_sales(distinct_rows.drop("copies")))
 
         # The later steps change no value that the gate looks at, so it can fail before them.
         _, counts, totals, detail = run_together(
             spark,
             lambda: run.enforce(quality_gate(sales, as_of), TRANSFORMED_TABLE),
-            distinct_rows.agg(*cleaning_counts()).first,
+            distinct_rows.agg(*cleaning.cleaning_counts()).first,
             lambda: stage(_product_totals(sales, earlier), "product-totals"),
             lambda: transform_sales(sales, lookup, earlier),
         )
@@ -109,7 +113,7 @@ def run_transform(
             lambda: _publish_by_date(deployment, detail, increment),
             lambda: deployment.product_summary.write(_product_summary(totals, lookup)),
         )
-        _progress(deployment).write(totals)
+        _progress(deployment).write(totals, note=revisions)
     report = TransformReport(**counts.asDict(), rows_written=run.records_processed)
     logger.info("%s: %s", job_name, report)
     return report
@@ -124,24 +128,37 @@ def _read_extracted(deployment: Deployment) -> DataFrame:
 
 
 def _progress(deployment: Deployment) -> VersionedTable:
-    """The product totals of the last finished run. One write moves both totals and progress."""
+    """The last finished run's product totals, noted with the revisions of the dates it read."""
     path = f"{deployment.processed_root}/transform_progress"
     return VersionedTable(deployment.spark, path, _PROGRESS)
 
 
-def _find_increment(deployment: Deployment, extracted: DataFrame) -> _Increment | None:
-    """None if the run has to be a full one."""
-    reached = _progress(deployment).read().agg(F.max(F.unix_micros("last_extracted"))).first()[0]
-    if reached is None:
+def _find_increment(deployment: Deployment, revisions: dict[str, str]) -> _Increment | None:
+    """Compare the stored dates with those that the last run read. None calls for a full run."""
+    table, progress = deployment.extracted, _progress(deployment)
+    seen, stamp = progress.note(), F.col("extraction_timestamp")
+    reached = progress.read().agg(F.max(F.unix_micros("last_extracted"))).first()[0]
+    if not seen or reached is None:
         return None
-    is_new = F.col("extraction_timestamp") > F.timestamp_micros(F.lit(reached))
-    days = deployment.extracted.partitions_of(extracted.where(is_new))
-    current = extracted.where(F.col("extraction_date").isin(days))
-    replaced = days_with_replaced_batches(deployment.transformed.read_partitions(days), current)
-    if replaced:
-        logger.warning("%s was extracted again, so all days are transformed anew", replaced[0])
-        return None
-    return _Increment(is_new, days)
+
+    def due_after(micros: int) -> Column:
+        return stamp.isNull() | (stamp > F.timestamp_micros(F.lit(micros)))
+
+    # A date has merely grown if the files with its earlier rows are still those that were read.
+    changed = changed_days(seen, revisions)
+    earlier_files = table.files_with(~due_after(reached), changed)
+    revised = changed & changed_days(seen, revisions_of(earlier_files))
+    if not revised:
+        return _Increment(due_after(reached), changed, progress.read())
+
+    versions = [each.read_partitions(revised) for each in (table, deployment.transformed)]
+    before = F.least(F.min(F.unix_micros(stamp)) - 1, F.lit(reached))
+    is_due = due_after(union_sources(versions).agg(before).first()[0])
+    days = changed | table.partitions_of(table.read().where(is_due))
+    logger.warning("Earlier batches have changed, so %d dates are transformed anew", len(days))
+    untouched = cleaning.fingerprint_text(table.read().where(~is_due), ["product_name"])
+    totals = _product_totals(rules.add_total_amount(cleaning.clean_sales(untouched)), None)
+    return _Increment(is_due, days, stage(totals, "earlier-totals"))
 
 
 def _product_totals(sales: DataFrame, earlier: DataFrame | None) -> DataFrame:
@@ -172,15 +189,24 @@ def _publish_by_date(
     table, daily = deployment.transformed, deployment.daily_summary
     arranged = lay_out(detail, "extraction_date")
     if increment:
-        # A run that failed after its write has left rows that the progress doesn't cover.
-        table.discard(increment.is_new)
-        rows_written = count_written(arranged, table.append)
-        daily.replace_partitions(_summarize_days(table.read_partitions(increment.days)))
+        days = increment.days
+        rows_written = count_written(arranged, partial(_store_increment, table, increment))
+        daily.replace_partitions(_summarize_days(table.read_partitions(days)), stale=days)
     else:
         rows_written = count_written(arranged, table.replace_all)
         daily.replace_all(_summarize_days(table.read()))
     return rows_written
 
 
+def _store_increment(table: PartitionedTable, increment: _Increment, rows: DataFrame) -> None:
+    """Store the rows in place of any that an earlier or failed run has made of their batches."""
+    stored = table.read_partitions(increment.days)
+    if stored.where(increment.is_due).isEmpty():
+        table.append(rows)
+    else:
+        kept = stored.where(~increment.is_due)
+        table.replace_partitions(union_sources([kept, rows]), stale=increment.days)
+
+
 def _summarize_days(detail: DataFrame) -> DataFrame:
     return lay_out_summary(summaries.daily_sales_summary(detail), "extraction_date")

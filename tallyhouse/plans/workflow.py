@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from tallyhouse.functions.times import now, time_label
 from tallyhouse.plans.deployment import Deployment
 from tallyhouse.plans.extract import run_extract
-from tallyhouse.plans.load import run_load, sales_to_load
+from tallyhouse.plans.load import load_transformed
 from tallyhouse.plans.transform import run_transform
 from tallyhouse.sources.gather import Source
 from tallyhouse.storage.files import HighWaterMark
@@ -37,8 +37,8 @@ def run_nightly(
     jobs = {
         "extract": lambda: run_extract(deployment, sources, run_time),
         "transform": lambda: run_transform(deployment, lookup, run_time, only_new=only_new),
-        "load": lambda: run_load(
-            deployment, sales_to_load(deployment, only_new), load_time or now(), holidays
+        "load": lambda: load_transformed(
+            deployment, load_time or now(), holidays, only_new=only_new
         ),
     }
     folder = f"{deployment.processed_root}/nightly_progress/{time_label(run_time)}"

@@ -13,6 +13,7 @@ from tallyhouse.functions.times import utc
 from tallyhouse.operators.cleaning import clean_sales, fingerprint_text
 from tallyhouse.operators.enrichment import enrich_products
 from tallyhouse.operators.rules import add_total_amount, label_sales
+from tallyhouse.warehouse.specs import EXPORT_NAMES
 
 # Default times of the nightly run that follows a snapshot; every query also takes its own.
 EXTRACT_TIME = utc(2024, 3, 4, 2)
@@ -30,6 +31,7 @@ INPUT_SCHEMAS = {
     "etl_job_log": schemas.JOB_LOG,
     "data_quality_log": schemas.QUALITY_LOG,
     "holiday_calendar": schemas.HOLIDAYS,
+    **{name: spec.schema for spec, name in EXPORT_NAMES.items()},
 }
 
 

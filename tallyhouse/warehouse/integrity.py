@@ -16,6 +16,7 @@ from tallyhouse.warehouse.specs import (
     SALES_FACT,
     TableSpec,
 )
+from tallyhouse.warehouse.star import Star, read_star
 from tallyhouse.warehouse.store import Warehouse
 from tallyhouse.warehouse.summaries import summarize_days, summarize_products
 
@@ -43,14 +44,17 @@ def _differing_keys(spec: TableSpec, stored: DataFrame, recomputed: DataFrame) -
 
 
 def check_integrity(warehouse: Warehouse) -> DataFrame:
-    """One row per table and check, in the layout of the quality gates.
+    """``check_star`` of a warehouse as it is stored now."""
+    return check_star(read_star(warehouse.spark, warehouse.root))
+
+
+def check_star(star: Star) -> DataFrame:
+    """One row per table and check, in the layout of the quality gates; ``faults`` lists the keys.
 
     Every table must have rows and keep its own rules, the dimensions must hold every date and
     product of the facts, and both summaries must equal what the facts add up to.
     """
-    facts = warehouse.sales_fact.read()
-    keyed = (DATE_DIM, PRODUCT_DIM, DAILY_SUMMARY, PRODUCT_SUMMARY)
-    stored = {SALES_FACT: facts, **{spec: warehouse.table(spec).read() for spec in keyed}}
+    stored, facts = star.rows, star.rows[SALES_FACT]
     reports = [_own_rules(spec, rows) for spec, rows in stored.items()]
 
     dates = stored[DATE_DIM].withColumnRenamed("date_key", "extraction_date")

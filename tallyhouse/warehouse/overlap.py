@@ -13,16 +13,18 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import join_lookup
-from tallyhouse.operators.lineage import days_with_replaced_batches
+from tallyhouse.operators.lineage import union_sources
+from tallyhouse.storage.tables import PartitionedTable
 from tallyhouse.warehouse.constraints import is_accepted
 from tallyhouse.warehouse.specs import BACKFILLED_BY, HASHED_COLUMNS
 
 
 class Remainder(NamedTuple):
-    """What is left of a delivery, and how many rows it had for each date."""
+    """What is left of a delivery, how many rows it had for each date, and the dates it replaces."""
 
     rows: DataFrame
     offered: dict[date | None, int]
+    replace_days: set[date]
 
 
 def was_extracted() -> Column:
@@ -35,32 +37,57 @@ def is_superseded(replace_days: Collection[date]) -> Column:
     return F.col("extraction_date").isin(list(replace_days)) & was_extracted()
 
 
-def reextracted_days(facts: DataFrame, sales: DataFrame) -> list[date]:
-    """The dates of ``sales`` whose stored facts come from an earlier extraction."""
-    return days_with_replaced_batches(facts.where(was_extracted()), sales)
+def without_loaded(screened: DataFrame, facts: DataFrame) -> Remainder:
+    """Drop the sound rows that equal a stored fact. Such a delivery replaces nothing."""
+    offered, stored = _outline(screened), _comparable(facts)
+    changed = _changed(offered, _outline(_within(stored, offered)))
+    known = _within(stored, changed).drop("extraction_date")
+    return _remainder(screened, offered, {day.extraction_date for day in changed}, known, set())
 
 
-def without_loaded(
-    screened: DataFrame, facts: DataFrame, replace_days: Collection[date] = ()
+def against_whole_days(
+    screened: DataFrame, table: PartitionedTable, replace_days: Collection[date] = ()
 ) -> Remainder:
-    """Drop the sound rows that equal a stored fact, other than a fact of ``replace_days``.
+    """The same for a delivery that is complete for each of its dates; only those are read.
 
-    A nightly delivery repeats almost the whole history. Days whose count and checksum equal those
-    of their stored facts are dropped without a join, so only new and changed days are shuffled.
+    If such a date has a stored fact that the delivery no longer has, or not as often, it was
+    extracted again, whatever its timestamps say. It is replaced, as are the ``replace_days``.
     """
-    offered = _outline(screened)
-    # With empty reasons, a stored fact matches sound rows only.
-    stored = facts.where(was_extracted() & ~is_superseded(replace_days)).select(
-        *HASHED_COLUMNS, "extraction_date", F.lit("").alias("reasons")
-    )
-    contents = {day.extraction_date: day.content for day in _outline(_within(stored, offered))}
-    changed = [day for day in offered if day.content != contents.get(day.extraction_date)]
-
-    is_changed = F.col("extraction_date").isin([day.extraction_date for day in changed])
-    known = _within(stored, changed).drop("extraction_date").distinct()
-    undecided = screened.where(is_changed | ~is_accepted())
-    rows = join_lookup(undecided, known, known.columns, "left_anti")
-    return Remainder(rows, {day.extraction_date: day.rows for day in offered})
+    day, offered = F.col("extraction_date"), _outline(screened)
+    stored = _comparable(table.read_partitions(row.extraction_date for row in offered))
+    outlined = _outline(stored)
+    changed = {row.extraction_date for row in _changed(offered, outlined)}
+    suspects = changed & {row.extraction_date for row in outlined} - set(replace_days)
+    replaced = set(replace_days)
+    if suspects:
+        sides = [stored.withColumn("old", F.lit(True)), screened.withColumn("old", F.lit(False))]
+        both = union_sources(sides).where(is_accepted() & day.isin(suspects))
+        old, new = F.count_if("old").alias("old"), F.count_if(~F.col("old")).alias("new")
+        copies = both.groupBy(day, *HASHED_COLUMNS).agg(old, new)
+        replaced |= table.partitions_of(copies.where("old > 0 AND old <> new"))
+    known = stored.where(day.isin(suspects - replaced))
+    return _remainder(screened, offered, changed | replaced, known, replaced)
+
+
+def _comparable(facts: DataFrame) -> DataFrame:
+    """With empty reasons, a stored fact matches sound rows only."""
+    reasons = F.lit("").alias("reasons")
+    return facts.where(was_extracted()).select(*HASHED_COLUMNS, "extraction_date", reasons)
+
+
+def _changed(offered: list[Row], stored: list[Row]) -> list[Row]:
+    """The offered days whose count and checksum differ from those of their stored facts."""
+    contents = {day.extraction_date: day.content for day in stored}
+    return [day for day in offered if day.content != contents.get(day.extraction_date)]
+
+
+def _remainder(
+    screened: DataFrame, offered: list[Row], days: set[date], known: DataFrame, replaced: set[date]
+) -> Remainder:
+    """A delivery may repeat the whole history, so only its changed ``days`` enter the join."""
+    undecided = screened.where(F.col("extraction_date").isin(days) | ~is_accepted())
+    rows = join_lookup(undecided, known.distinct(), known.columns, "left_anti")
+    return Remainder(rows, {day.extraction_date: day.rows for day in offered}, replaced)
 
 
 def _outline(screened: DataFrame) -> list[Row]:

@@ -12,10 +12,13 @@ from tallyhouse.operators.summaries import product_sales_summary
 from tallyhouse.plans.deployment import Deployment
 from tallyhouse.snapshot import LOAD_TIME, read_amounts, read_enriched, read_input, read_lookup
 from tallyhouse.storage.catalog import read_table, write_table
-from tallyhouse.warehouse import backfill, dimensions
+from tallyhouse.storage.scratch import new_folder
+from tallyhouse.warehouse import backfill, dimensions, repair
 from tallyhouse.warehouse.constraints import apply_column_defaults, conform_types
 from tallyhouse.warehouse.facts import loadable_facts
+from tallyhouse.warehouse.faults import find_faults
 from tallyhouse.warehouse.specs import DATE_DIM, PRODUCT_DIM, SALES_FACT
+from tallyhouse.warehouse.star import read_star
 
 # The days that the date dimension holds when another system's facts are examined or loaded.
 BACKFILL_SPAN = (date(2023, 1, 1), date(2024, 12, 31))
@@ -120,3 +123,15 @@ def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     history = dimensions.price_history(read_input(spark, data_dir, "sales_extracted"))
     write_table(history, warehouse.database, table, f"{warehouse.root}/{table}")
     return read_table(spark, warehouse.database, table)
+
+
+def warehouse_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys at which the snapshot's stored warehouse is damaged."""
+    return find_faults(read_star(spark, data_dir))
+
+
+def repair_warehouse(
+    spark: SparkSession, data_dir: str, run_time: datetime = LOAD_TIME
+) -> DataFrame:
+    """Repair a copy of the snapshot's stored warehouse, and return what changed."""
+    return repair.repair_warehouse(spark, data_dir, new_folder(spark, "warehouse"), run_time)

@@ -160,3 +160,12 @@ PRODUCT_SUMMARY = TableSpec(
     key=("product_id",),
     serial="summary_id",
 )
+
+# The names of the five tables in an export of the warehouse.
+EXPORT_NAMES = {
+    SALES_FACT: "stored_sales_fact",
+    PRODUCT_DIM: "stored_product_dim",
+    DATE_DIM: "stored_date_dim",
+    DAILY_SUMMARY: "stored_daily_summary",
+    PRODUCT_SUMMARY: "stored_product_summary",
+}

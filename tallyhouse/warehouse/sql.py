@@ -1,7 +1,7 @@
 """What the warehouse jobs return, in plain DuckDB SQL for the tests."""
 
 from tallyhouse.plans.sql import PRODUCT_SALES_SUMMARY
-from tallyhouse.sql import LOAD_TIME, PRICE_CATEGORY, STAGES, cents, exact_date
+from tallyhouse.sql import LOAD_TIME, PRICE_CATEGORY, STAGES, cents, exact_date, quotient
 
 _KNOWN_DAYS = "BETWEEN DATE '2023-01-01' AND DATE '2024-12-31'"
 
@@ -136,3 +136,93 @@ SELECT product_id, CAST(row_number() OVER in_order AS INT) AS version_no, price,
     lead(valid_from) OVER in_order IS NULL AS is_current
 FROM changes WINDOW in_order AS (PARTITION BY product_id ORDER BY valid_from)
 """
+
+
+def _summaries_beside(facts: str) -> str:
+    """Both stored summaries in one layout, and what a table of facts makes them ``due`` to be."""
+    mean = quotient("sum(amount)", "count(*)")
+    return f"""
+summed AS (
+    SELECT *, coalesce(total_amount, 0) AS amount, coalesce(category, 'Unknown') AS label
+    FROM {facts}),
+due(table_name, key_id, key_date, key_category, revenue, facts, mean, largest) AS (
+    SELECT 'stored_daily_summary', NULL, extraction_date, label, sum(amount), count(*), {mean},
+        max(amount)
+    FROM summed GROUP BY extraction_date, label
+    UNION ALL
+    SELECT 'stored_product_summary', product_id, NULL, NULL, sum(amount), count(*), {mean}, 0
+    FROM summed GROUP BY product_id),
+stored(table_name, key_id, key_date, key_category, revenue, facts, mean, largest) AS (
+    SELECT 'stored_daily_summary', NULL, extraction_date, category, daily_revenue,
+        daily_transaction_count, daily_avg_transaction, daily_max_transaction
+    FROM stored_daily_summary
+    UNION ALL
+    SELECT 'stored_product_summary', product_id, NULL, NULL, product_total_revenue,
+        product_transaction_count, product_avg_transaction, 0
+    FROM stored_product_summary),
+compared AS (
+    SELECT table_name, key_id, key_date, key_category,
+        count(*) FILTER (side = 'stored') AS row_count,
+        count(*) FILTER (side = 'wrong') AS wrong_rows, max(facts) FILTER (side = 'due') AS facts,
+        max(revenue) FILTER (side = 'due') AS revenue
+    FROM (SELECT *, 'stored' AS side FROM stored UNION ALL SELECT *, 'due' FROM due
+        UNION ALL SELECT *, 'wrong' FROM (FROM stored EXCEPT FROM due))
+    GROUP BY ALL)"""
+
+
+_FIRST_COLUMNS = """
+first_columns(table_name, key_id, key_date) AS (
+    SELECT 'stored_sales_fact', sales_id, NULL FROM stored_sales_fact
+    UNION ALL SELECT 'stored_product_dim', product_id, NULL FROM stored_product_dim
+    UNION ALL SELECT 'stored_date_dim', NULL, date_key FROM stored_date_dim
+    UNION ALL SELECT 'stored_daily_summary', summary_id, NULL FROM stored_daily_summary
+    UNION ALL SELECT 'stored_product_summary', summary_id, NULL FROM stored_product_summary)"""
+
+WAREHOUSE_FAULTS = f"""
+WITH {_summaries_beside("stored_sales_fact")}, {_FIRST_COLUMNS}
+SELECT table_name,
+    CASE WHEN row_count = 0 THEN 'missing_row' WHEN facts IS NULL THEN 'extra_row'
+        ELSE 'wrong_values' END AS check_name,
+    key_id, key_date, key_category, row_count, coalesce(facts, 0) AS fact_count,
+    CAST(coalesce(revenue, 0) AS DECIMAL(28, 2)) AS fact_revenue
+FROM compared WHERE row_count = 0 OR wrong_rows > 0
+UNION ALL
+SELECT table_name, 'unique_key', key_id, key_date, key_category, row_count, NULL, NULL
+FROM compared WHERE row_count > 1
+UNION ALL
+SELECT table_name, 'primary_key', key_id, key_date, NULL, count(*), NULL, NULL
+FROM first_columns GROUP BY ALL HAVING count(*) > 1 OR (key_id IS NULL AND key_date IS NULL)
+UNION ALL
+SELECT 'stored_sales_fact', 'orphan_date', NULL, extraction_date, NULL, count(*), NULL, NULL
+FROM stored_sales_fact ANTI JOIN stored_date_dim ON extraction_date = date_key
+WHERE extraction_date IS NOT NULL GROUP BY extraction_date
+UNION ALL
+SELECT 'stored_sales_fact', 'orphan_product', product_id, NULL, NULL, count(*), NULL, NULL
+FROM stored_sales_fact ANTI JOIN stored_product_dim USING (product_id)
+WHERE product_id IS NOT NULL GROUP BY product_id
+"""
+
+WAREHOUSE_REPAIRS = f"""
+WITH remaining AS (
+    FROM (SELECT DISTINCT * FROM stored_sales_fact)
+    WHERE COLUMNS('^(sales_id|product_.*|extraction_.*|record_hash)$') IS NOT NULL
+        AND price >= 0 AND quantity >= 0 AND total_amount >= 0
+    QUALIFY count(*) OVER (PARTITION BY sales_id) = 1),
+{_summaries_beside("remaining")}, {_FIRST_COLUMNS},
+kept(table_name, key_id, key_date) AS (
+    SELECT 'stored_sales_fact', sales_id, NULL FROM remaining
+    UNION SELECT 'stored_product_dim', product_id, NULL FROM remaining
+    UNION SELECT 'stored_date_dim', NULL, extraction_date FROM remaining
+    UNION FROM first_columns
+    WHERE table_name LIKE '%dim' AND (key_id IS NOT NULL OR key_date IS NOT NULL))
+SELECT table_name, key_id, key_date, key_category, row_count AS rows_before,
+    CAST(facts IS NOT NULL AS BIGINT) AS rows_after, CAST(revenue AS DECIMAL(15, 2)) AS revenue,
+    facts AS transaction_count
+FROM compared WHERE row_count <> 1 OR wrong_rows > 0
+UNION ALL
+SELECT table_name, key_id, key_date, NULL, count(*) FILTER (is_old) AS rows_before,
+    count(*) FILTER (NOT is_old) AS rows_after, NULL, NULL
+FROM (SELECT *, true AS is_old FROM first_columns WHERE table_name NOT LIKE '%summary'
+    UNION ALL SELECT *, false FROM kept)
+GROUP BY ALL HAVING rows_before <> rows_after
+"""

@@ -14,7 +14,7 @@ from tallyhouse.operators.merge import upsert
 from tallyhouse.operators.ordering import fresh_key, highest_key
 from tallyhouse.schemas import schema_of
 from tallyhouse.storage.catalog import create_database, table_name
-from tallyhouse.storage.files import HighWaterMark
+from tallyhouse.storage.files import HighWaterMark, Note
 from tallyhouse.storage.tables import PartitionedTable, VersionedTable
 from tallyhouse.warehouse.constraints import column_defaults, require_valid
 from tallyhouse.warehouse.specs import SALES_FACT, TableSpec
@@ -52,6 +52,11 @@ class Warehouse:
         """The highest ``sales_id`` of the loads that ran to their end."""
         return HighWaterMark(self.spark, f"{self.root}/progress/stored_fact_keys")
 
+    @property
+    def published_facts(self) -> Note:
+        """The revisions of the fact table's dates as the last load left them."""
+        return Note(self.spark, f"{self.root}/progress/published_facts")
+
     def table(self, spec: TableSpec) -> VersionedTable:
         """A dimension or a summary."""
         path, name = self._place(spec)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import astuple
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from tallyhouse.plans import queries, sql
 from tallyhouse.plans.deployment import Deployment
 from tallyhouse.plans.extract import run_extract
 from tallyhouse.plans.handover import run_handover
-from tallyhouse.plans.load import run_load
+from tallyhouse.plans.load import load_transformed, run_load
 from tallyhouse.plans.restatement import restate_categories
 from tallyhouse.plans.transform import run_transform
 from tallyhouse.plans.workflow import run_nightly
@@ -24,7 +25,7 @@ from tallyhouse.warehouse import facts, summaries
 from tallyhouse.warehouse.backfill import backfill_facts
 from tallyhouse.warehouse.dimensions import extend_date_dim
 from tallyhouse.warehouse.integrity import check_integrity
-from tallyhouse.warehouse.overlap import reextracted_days
+from tallyhouse.warehouse.overlap import against_whole_days
 from tallyhouse.warehouse.specs import DAILY_SUMMARY, DATE_DIM, PRODUCT_DIM, PRODUCT_SUMMARY
 from tests import rows
 from tests.comparison import assert_matches_sql, run_sql
@@ -140,7 +141,7 @@ def test_new_batches_add_up_to_a_full_transform_even_after_a_crash(spark, deploy
     assert earlier_files.items() <= data_files(deployment.transformed.path).items()
 
 
-def test_a_reextracted_day_makes_an_incremental_transform_start_over(spark, deployment):
+def test_an_incremental_transform_redoes_a_reextracted_day(spark, deployment):
     deployment.extracted.append(extracted(spark, sale(), sale(day=2)))
     run_transform(deployment, lookup(spark), night(2), only_new=True)
     again = sale(price=7, day=2, extraction_timestamp=night(2, 9))
@@ -179,7 +180,7 @@ def test_backfilled_facts_neither_cause_nor_suffer_a_replacement(spark, deployme
     extend_date_dim(warehouse, [january(1)], night(1))
     backfill_facts(warehouse, rows.frame(spark, FACT_STAGING.toDDL(), handed_over), night(1))
     sales = rows.transformed(spark, sale(), sale(day=2))
-    assert reextracted_days(warehouse.sales_fact.read(), sales) == []
+    assert not against_whole_days(facts.shape_facts(sales), warehouse.sales_fact).replace_days
     run_load(deployment, sales, night(2))
     run_load(deployment, sales.limit(0), night(3), replace_days=[january(1), january(2)])
     assert values(warehouse.sales_fact.read(), "sales_id") == [(7,)]
@@ -202,7 +203,7 @@ def test_the_workflow_resumes_after_a_stop_and_after_a_crash(spark, deployment):
     attempts = [("extract", "success"), ("transform", "success"), ("load", "failed")]
     assert logged(deployment) == [*attempts, ("load", "success")]
     check_ids = [key for (key,) in values(deployment.logs.quality.read(), "quality_id")]
-    assert check_ids == list(range(1, 15))
+    assert check_ids == list(range(1, 19))
 
 
 def test_totals_of_a_load_that_never_published_do_not_reach_the_summary(spark, deployment):
@@ -218,7 +219,7 @@ def test_a_night_with_only_new_batches_passes_over_the_history(spark, deployment
     for day in (2, 3):
         sources = [source_of(sale())]
         reports = run_nightly(deployment, sources, lookup(spark), night(day), only_new=True)
-    assert reports["transform"].input_rows == 1 and astuple(reports["load"]) == (1, 1, 0)
+    assert reports["transform"].input_rows == 1 and astuple(reports["load"]) == (1, 0, 0)
     assert values(deployment.transformed.read(), "running_total") == [(10,), (20,), (30,)]
     assert check_integrity(deployment.warehouse).where("status <> 'pass'").isEmpty()
 
@@ -266,3 +267,73 @@ def test_restating_rewrites_only_the_days_on_which_sales_move(spark, deployment)
     assert values(daily.read()) == values(daily_sales_summary(detail.read()))
     assert first_day.items() <= data_files(detail.path).items()
     assert restate_categories(detail, daily, listed).isEmpty()
+
+
+def star_of(deployment):
+    warehouse, ids = deployment.warehouse, ("sales_id", "summary_id")
+    times = ("load_timestamp", "created_timestamp", "updated_timestamp")
+    tables = [deployment.transformed, deployment.daily_summary, deployment.product_summary]
+    tables += [warehouse.sales_fact, *map(warehouse.table, (DAILY_SUMMARY, PRODUCT_SUMMARY))]
+    return [values(table.read().drop(*ids, *times)) for table in tables]
+
+
+def test_only_new_equals_a_full_run_after_a_backfill_and_corrections(spark, deployment):
+    def catch_up(place):
+        run_transform(place, lookup(spark), night(6), only_new=True)
+        load_transformed(place, night(6), only_new=True)
+
+    deployment.extracted.append(extracted(spark, *[sale(price=100, day=n) for n in (1, 3, 4, 5)]))
+    catch_up(deployment)
+    tables = (deployment.transformed, deployment.warehouse.sales_fact)
+    first_day = [data_files(f"{table.path}/extraction_date=2024-01-01") for table in tables]
+
+    # A missed night, a correction under the same run time, and a night left with no valid row.
+    changes = [sale(2, day=2), sale(price=10, day=3), sale(None, day=5)]
+    deployment.extracted.replace_partitions(extracted(spark, *changes))
+    catch_up(deployment)
+    fresh = Deployment.scratch(spark)
+    fresh.extracted.append(deployment.extracted.read())
+    catch_up(fresh)
+    assert star_of(deployment) == star_of(fresh)
+    assert values(deployment.transformed.read(), "running_total") == [(10,), (100,), (110,), (210,)]
+    assert all(old.items() <= data_files(t.path).items() for old, t in zip(first_day, tables))
+
+
+def test_a_load_reads_no_other_days_facts_and_an_overflow_publishes_nothing(spark, deployment):
+    warehouse = deployment.warehouse
+    run_load(deployment, rows.transformed(spark, sale()), night(1))
+    # Damaged on purpose, so that opening the first day's facts would fail.
+    for path in data_files(warehouse.sales_fact.path):
+        Path(path).write_bytes(b"x" * Path(path).stat().st_size)
+    run_load(deployment, rows.transformed(spark, sale(day=2)), night(2))
+    assert values(warehouse.table(PRODUCT_SUMMARY).read(), "product_total_revenue") == [(20,)]
+
+    keyed = map(warehouse.table, (PRODUCT_DIM, DAILY_SUMMARY, PRODUCT_SUMMARY))
+    tables = [warehouse.sales_fact, *keyed]
+    before = [data_files(table.path) for table in tables]
+    huge = [sale(2, price=99_999_999, quantity=100, day=3)] * 1001
+    with pytest.raises(QualityError, match="fits_daily_sales_summary"):
+        run_load(deployment, rows.transformed(spark, *huge), night(3))
+    assert [data_files(table.path) for table in tables] == before
+
+
+def test_new_source_columns_reach_the_published_sales(spark, deployment, tmp_path):
+    run_extract(deployment, [source_of(sale(9))], night(1))
+    first_day = data_files(deployment.extracted.path)
+    columns = "product_id long, product_name string, `Order No` long, category string"
+    table = rows.frame(spark, columns, (1, "bolt", 5, "own"), (1, "bolt", 6, "own"))
+    (tmp_path / "a.csv").write_text("till,price,product_name,product_id\nfront,2.5,nut,2\n")
+    run_extract(deployment, [table_source(lambda _: table), csv_source(str(tmp_path))], night(2))
+    run_transform(deployment, lookup(spark), night(2))
+
+    shown = ("product_id", "price", "order_no", "source_category", "till")
+    assert values(spark.table(deployment.transformed.name), *shown) == [
+        (1, 0, 5, "own", None),
+        (1, 0, 6, "own", None),
+        (2, 2.5, None, None, "front"),
+        (9, 10, None, None, None),
+    ]
+    assert first_day.items() <= data_files(deployment.extracted.path).items()
+    fractions = table_source(lambda _: table.withColumn("Order No", F.lit(1.5)))
+    with pytest.raises(ValueError, match="order_no is stored as bigint"):
+        run_extract(deployment, [fractions], night(3))
