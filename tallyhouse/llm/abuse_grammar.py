@@ -1,7 +1,8 @@
 """A grammar of abusive clauses: five weighted finite-state transducers, composed into one.
 
-Each transducer reads a word class, writes one for the next, and gives the step a weight. The weights
-of a step multiply. A clause scores the sum over its insults and threats, times the weight of its end.
+Each transducer reads a word class, writes one for the next, and gives the step a weight. The
+weights of a step multiply. A clause scores the sum over its insults and threats, times the weight
+of its end.
 """
 
 from __future__ import annotations
@@ -119,13 +120,13 @@ class Machine:
         states, arcs = [start], []
         for state in states:
             arcs.append([step(state, word) for word in WORD_CLASSES])
-            states += [new for new in dict.fromkeys(arc[0] for arc in arcs[-1]) if new not in states]
+            states += dict.fromkeys(arc[0] for arc in arcs[-1] if arc[0] not in states)
         self.moves = [[states.index(arc[0]) for arc in row] for row in arcs]
         self.written = np.array([[arc[1] for arc in row] for row in arcs])
         self.weights = np.array([[arc[2] for arc in row] for row in arcs])
 
-    def score_clauses(self, words: np.ndarray, strengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where each clause ends, and its score. ``BREAK`` resets the machine and must come last."""
+    def score_clauses(self, words: np.ndarray, strengths: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Where each clause ends, and its score. The last word must be a ``BREAK``."""
         moves = self.moves
         path = accumulate(words.tolist(), lambda state, word: moves[state][word], initial=0)
         states = np.fromiter(path, int, len(words))

@@ -32,7 +32,7 @@ class LanguageModel:
     transitions: np.ndarray
 
     def features(self, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a word's number and a feature: n-grams, affixes, itself and its lexicon entry."""
+        """Pairs of a word's number and a feature: n-grams, affixes, itself, its lexicon entry."""
         spelled = f"<{'><'.join(vocabulary.to_numpy(zero_copy_only=False))}>"
         letters = np.frombuffer(spelled.encode("utf-32-le"), "<u4").astype(np.uint64)
         lengths = pc.utf8_length(vocabulary).to_numpy() + 2

@@ -94,7 +94,7 @@ def find_leaks(
 def flag_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: Containment = Containment()
 ) -> DataFrame:
-    """Per input row: ``doc_id``, ``contaminated``, sorted ``item_ids`` and their top ``containment``.
+    """Per input row: ``doc_id``, ``contaminated``, ``item_ids`` and their top ``containment``.
 
     A clean row has no items and containment 0, as have all rows if the benchmark is empty. Each row
     is judged by its own text, even if its id is null or repeated. Other columns are ignored.

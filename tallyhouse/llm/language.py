@@ -50,8 +50,9 @@ def fit_language_model(
     languages = tuple(sorted(row.label for row in chosen.where("rank = 0").take(MAX_LANGUAGES + 1)))
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
-    sample = labelled.join(F.broadcast(chosen), ["doc_id", "label"]).groupBy("label", "rank", "taken")
-    sample = stage(sample.agg(F.min("text").alias("text")), "language-sample")
+    sample = labelled.join(F.broadcast(chosen), ["doc_id", "label"])
+    sample = sample.groupBy("label", "rank", "taken").agg(F.min("text").alias("text"))
+    sample = stage(sample, "language-sample")
 
     size = len(languages)
     lexicon = _lexicon(sample, lexicon_words)
@@ -99,8 +100,8 @@ def _identify(chunk: pa.RecordBatch, model: LanguageModel) -> dict:
     expected = np.stack([fold(np.add, one.astype(float), words.offsets) for one in posterior.T])
     names = pa.array([*model.languages, UNDETERMINED])
     runs = run_offsets(texts, labels)
-    firsts, origins = runs[:-1], words.offsets[texts[runs[:-1]]]
-    spans = {"lang": names.take(labels[firsts]), "start": firsts - origins, "end": runs[1:] - origins}
+    firsts, ends, origins = runs[:-1], runs[1:], words.offsets[texts[runs[:-1]]]
+    spans = {"lang": names.take(labels[firsts]), "start": firsts - origins, "end": ends - origins}
     return {
         "doc_id": chunk["doc_id"],
         "lang_pred": names.take(np.where(words.counts, expected.argmax(axis=0), len(names) - 1)),

@@ -39,7 +39,8 @@ _GRANT = (
     r"(?:\bunder|governed by|covered by|subject to|^license|license identifier) "
     r"(?:the terms (?:and conditions )?of )?(?:(?:\S+ ){1,6}(?:or|and) )??(?:the |an? )?"
 )
-_VERSION = r"(?: license)?(?: as published by the free software foundation)?(?: either)?(?: (\d\S*))?"
+_PUBLISHER = "as published by the free software foundation"
+_VERSION = rf"(?: license)?(?: {_PUBLISHER})?(?: either)?(?: (\d\S*))?"
 _COMMONS = r"(?:\bcc|creative commons) (?:by|attribution)"
 _NC, _SA, _ND = " (?:nc|non ?commercial)", " (?:sa|share ?alike)", r" (?:nd|no ?deriv\w*)"
 _NO_MORE_TERMS = rf"\b(?!(?:{_NC}|{_SA}|{_ND})\b)"
@@ -60,7 +61,7 @@ SENTENCES = {
     "isc": rf"{_GRANT}isc(?: license| copyright|$)",
     "bsd": rf"{_GRANT}(?=(?:\d clause )?bsd\b)(?:bsd ?)?(?:(\d) clause)?",
     "mit_permission": r"permission is hereby granted free of charge to any person obtaining a copy",
-    "mit_notice": r"above copyright notice and this permission notice (?:\w+ ){0,4}shall be included",
+    "mit_notice": r"copyright notice and this permission notice (?:\w+ ){0,4}shall be included",
     "isc_permission": r"permission to use copy modify and (?:or )?distribute this software for any",
     "bsd_permission": r"redistribution and use in source and binary forms with or without",
     "bsd_source": r"redistributions of source code must retain",
@@ -101,7 +102,7 @@ _FINDINGS = "array<struct<rank: int, license: string, category: string>>"
 
 
 class Rule(NamedTuple):
-    """A pattern of identifiers, and the licence that it states; without one it only uses them up."""
+    """A pattern of identifiers, and the licence that it states, if any."""
 
     sequence: str
     license: str | None
@@ -118,7 +119,7 @@ def _versions(identifier: str, name: str, category: str, *versions: str) -> list
 
 
 def _gnu(identifier: str, *versions: str) -> list[Rule]:
-    """As ``_versions``; here the version may stand in the next sentence, and may allow later ones."""
+    """As ``_versions``; the version may stand in the next sentence, and may allow later ones."""
     stated = f"{identifier}(?: version)?"
     *numbered, other = _versions(stated, identifier.upper(), "copyleft", *versions)
     later = [Rule(f"{ids} or_later", f"{name}-or-later", kind) for ids, name, kind in numbered]

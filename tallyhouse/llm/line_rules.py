@@ -55,7 +55,7 @@ class LineRules:
     max_noise_percent: int = 10
     # It is navigation if it has two or more separators and its entries average at most this length.
     max_menu_entry_chars: int = 30
-    # It is boilerplate if it repeats an earlier line, or has a known phrase and at most this length.
+    # It is boilerplate if it repeats a line, or has a known phrase and at most this length.
     max_notice_chars: int = 200
     boilerplate_phrases: tuple[str, ...] = BOILERPLATE_PHRASES
     # A text is rejected if the removed lines held more than this much of its characters.
@@ -144,7 +144,7 @@ def _repeat_words(words: Column, width: int) -> Column:
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
     def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda one, i: F.struct(one.alias("window"), i.alias("start")))
+        placed = F.transform(windows, lambda w, i: F.struct(w.alias("window"), i.alias("start")))
         repeats = let(let(F.sort_array(placed), repeated_starts), covered)
         return F.when(F.size(F.array_distinct(windows)) < F.size(windows), repeats).otherwise(0)
 

@@ -1,8 +1,9 @@
 """Packing documents into training sequences without cutting those that fit one.
 
-Pieces of equal length are interchangeable. So Spark counts the pieces per length, a plan is made for
-those counts, and Spark deals the pieces out to the plan's slots by rank. The plan's size depends on
-the sequence length and not on the corpus, and it is one solution for all pieces, not one per shard.
+Pieces of equal length are interchangeable. So Spark counts the pieces per length, a plan is made
+for those counts, and Spark deals the pieces out to the plan's slots by rank. The plan's size
+depends on the sequence length and not on the corpus, and it is one solution for all pieces, not one
+per shard.
 
 The plan starts with the reduction of Martello and Toth, "Lower bounds and reduction procedures for
 the bin packing problem" (1990), and packs what that leaves by best fit, longest first.
@@ -138,7 +139,7 @@ def best_fit(counts: Mapping[int, int], capacity: int) -> list[Pattern]:
             place = bisect_left(by_room, (length,))
             fits = place < len(by_room)
             room, pattern = by_room.pop(place) if fits else (capacity, Pattern(left, ()))
-            # A sequence stays the fullest while it has room, so it takes all the copies that it can.
+            # A sequence stays the fullest while it has room, so it takes all the copies it can.
             copies = min(room // length, left)
             filled = min(pattern.sequences, left // copies)
             left -= filled * copies

@@ -1,8 +1,8 @@
 """A quality score from document statistics: kernel ridge regression, then isotonic calibration.
 
-Random Fourier features (Rahimi and Recht, 2007) stand in for a Gaussian kernel, so the fit is linear
-in the labelled rows. Each partition sums its own normal equations, Spark adds those up, and only
-that one small matrix is solved. All labelled rows are used, and no text is shuffled.
+Random Fourier features (Rahimi and Recht, 2007) stand in for a Gaussian kernel, so the fit is
+linear in the labelled rows. Each partition sums its own normal equations, Spark adds those up, and
+only that one small matrix is solved. All labelled rows are used, and no text is shuffled.
 """
 
 from __future__ import annotations

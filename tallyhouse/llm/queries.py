@@ -1,4 +1,4 @@
-"""The corpus operators on a snapshot with ``documents``, ``labels``, ``benchmark`` and ``pages``."""
+"""The operators on a snapshot with ``documents``, ``labels``, ``benchmark`` and ``pages``."""
 
 from __future__ import annotations
 
@@ -48,7 +48,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a model that hasn't seen the quarter that is ``held_out``."""
     docs, held_out = read_corpus(spark, data_dir), _in_fold(2, of=4)
     identified = identify_languages(docs, fit_language_model(docs.where(~held_out)))
-    return identified.select("doc_id", held_out, "lang_pred", "score", F.size("spans").alias("n_spans"))
+    n_spans = F.size("spans").alias("n_spans")
+    return identified.select("doc_id", held_out, "lang_pred", "score", n_spans)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +65,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sequence_layout(docs: DataFrame) -> DataFrame:
-    """Where each piece of each document lies in the packed sequences, with a checksum of its ids."""
+    """Where each piece of a document lies in the packed sequences, with a checksum of its ids."""
     pieces = tokenize_pieces(docs, tokenizer_file(TOKENIZER), SEQUENCE_TOKENS, END_OF_DOCUMENT)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 

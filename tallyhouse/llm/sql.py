@@ -34,7 +34,8 @@ windows AS (
     FROM judged
 )
 SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
-       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), ''))
+           AS kept_sha256
 FROM documents LEFT JOIN covered USING (doc_id)
 GROUP BY doc_id
 """
@@ -45,12 +46,14 @@ WITH split AS (
            [line FOR line IN string_split(coalesce(text, ''), chr(10))
                  IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
     FROM documents
-), placed AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split),
+),
+placed AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split),
 windows AS (
     SELECT *, if(count(*) OVER ahead = 8, string_agg(word, ' ') OVER ahead, NULL) AS passage
     FROM placed
     WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING)
-), judged AS (SELECT *, count(passage) OVER (PARTITION BY doc_id, passage) > 1 AS twice FROM windows),
+),
+judged AS (SELECT *, count(passage) OVER (PARTITION BY doc_id, passage) > 1 AS twice FROM windows),
 covered AS (
     SELECT *, bool_or(twice) OVER (PARTITION BY doc_id ORDER BY place ROWS 7 PRECEDING) AS repeated
     FROM judged
@@ -69,7 +72,8 @@ WITH RECURSIVE lowered AS (SELECT doc_id, translate(text, {_A_TO_Z}) AS text FRO
 split AS (SELECT doc_id, {_WORDS} AS words FROM lowered),
 shingles AS (
     SELECT DISTINCT doc_id, unnest([
-        array_to_string(words[i:i + 3], ' ') FOR i IN generate_series(1, greatest(len(words) - 3, 1))
+        array_to_string(words[i:i + 3], ' ')
+        FOR i IN generate_series(1, greatest(len(words) - 3, 1))
     ]) AS shingle
     FROM split WHERE len(words) > 0
 ), sizes AS (

@@ -33,8 +33,10 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def tokenize_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int, end_id: int) -> DataFrame:
-    """Each document's ids, followed by ``end_id``, in pieces of ``max_tokens``; the last is shorter.
+def tokenize_pieces(
+    docs: DataFrame, tokenizer_path: str, max_tokens: int, end_id: int
+) -> DataFrame:
+    """Each document's ids, followed by ``end_id``, cut after every ``max_tokens``.
 
     Returns ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and ``ids``, as little-endian
     unsigned 32-bit numbers. ``tokenizer_path`` is a file of the ``tokenizers`` library, which only

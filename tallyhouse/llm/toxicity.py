@@ -67,9 +67,9 @@ def fit_toxicity_model(
 def score_toxicity(docs: DataFrame, model: ToxicityModel = ToxicityModel()) -> DataFrame:
     """Per input row: ``doc_id``, ``score`` from 0 to 1, and the matched ``clauses`` in order.
 
-    Each clause has its normalised ``text`` and its ``weight``. The whole text is read. Texts without
-    a match, null and empty ones included, share the lowest score. Only the text counts: ids may be
-    null or repeated, and other columns are ignored.
+    Each clause has its normalised ``text`` and its ``weight``. The whole text is read. Texts
+    without a match, null and empty ones included, share the lowest score. Only the text counts: ids
+    may be null or repeated, and other columns are ignored.
     """
     logit = sum(term * weight for term, weight in zip(_evidence(), model.coefficients))
     score = F.round(1 / (1 + F.exp(-logit)), 6).alias("score")

@@ -2,8 +2,8 @@
 
 Written backwards, as in ``com.example.www.``, a host starts with the key of each domain above it.
 All keys with one prefix form an interval, and such intervals are nested or apart. One sorted sweep
-over their ends finds the stack of rules that are open at each end. Sorted in among those ends, a URL
-has the stack of the last end before it.
+over their ends finds the stack of rules that are open at each end. Sorted in among those ends, a
+URL has the stack of the last end before it.
 
 URLs are merged in twice: by host, for the stack of domains that have rules, and then by path within
 each of those. So neither the rules nor the URLs of a host are ever paired up or gathered in one
@@ -50,7 +50,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     return (
         fitting.groupBy(urls.columns)
         .agg(F.max(F.struct(F.length(rule), verdict, rule)).alias("best"))
-        .select(*urls.columns, "best.rule", F.ifnull("best.verdict", F.lit(default)).alias("verdict"))
+        .select(*urls.columns, "best.rule", "best.verdict")
+        .fillna({"verdict": default})
     )
 
 
@@ -68,7 +69,7 @@ def _path_key(host_key: Column, path: Column) -> Column:
 
 
 def _prefixes(rules: DataFrame) -> DataFrame:
-    """One ``prefix`` for each host with rules, and one with ``rule`` and ``verdict`` for each rule."""
+    """A ``prefix`` for each host with rules, and one with ``rule`` and ``verdict`` per rule."""
     host, path = _lower(F.col("host")), F.ifnull("path", F.lit(""))
     distinct = (
         rules.where(F.col("host").rlike("^[^/]+$") & F.col("verdict").isin("allow", "block"))
@@ -104,7 +105,7 @@ def _sweep(prefixes: DataFrame) -> DataFrame:
 def _merge(rows: DataFrame, key: Column, ends: DataFrame) -> DataFrame:
     """Add the ``stack`` of the intervals that hold each row's key, outermost first."""
     probes = rows.withColumns({"key": key.cast("binary"), "is_probe": F.lit(True)})
-    marks = ends.select("key", F.lit(False).alias("is_probe"), F.struct("key", "stack").alias("end"))
+    marks = ends.selectExpr("key", "false AS is_probe", "struct(key, stack) AS mark")
     together = probes.unionByName(marks, allowMissingColumns=True)
-    swept = running_max(together, [], ["key", "is_probe"], last_end="end")
+    swept = running_max(together, [], ["key", "is_probe"], last_end="mark")
     return swept.where("is_probe").select(*rows.columns, "last_end.stack")
