@@ -33,10 +33,10 @@ def group_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
     """Per input row: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
     ``component_id`` is the smallest id that a chain of links reaches, and that document is kept.
-    Words are the runs between ASCII white space, with A-Z lower-cased. A text shorter than a shingle
-    is one shingle, and a long one counts whole. A null or blank text has none and stays alone.
-    Rows that share an id are one document, linked through any of its texts. A row without an id is
-    linked to nothing and kept, with a null ``component_id``. Other columns are ignored.
+    Words are the runs between ASCII white space, with A-Z lower-cased. A text shorter than a
+    shingle is one shingle, and a long one counts whole. A null or blank text has none and stays
+    alone. Rows that share an id are one document, linked through any of its texts. A row without an
+    id is linked to nothing and kept, with a null ``component_id``. Other columns are ignored.
     """
     texts = texts_of(docs)
     sketches = stage(map_texts(texts, minhash.sketch, SKETCH_COLUMNS), "sketches")
@@ -78,7 +78,12 @@ def _link(nodes: DataFrame, known: DataFrame, texts: DataFrame, minhash: MinHash
     pivots = FIRST_PIVOTS
     links = _verified_links(members, pivots, sets, minhash)
     labels = merges = connected_components(links.unionByName(known))
-    while not (members := _still_open(members, pivots, merges, sets, minhash)).isEmpty():
+    while not (members := _after_pass(members, pivots, merges)).isEmpty():
+        # Few nodes outlast a pass, so the later ones shuffle only those nodes' sets.
+        left = members.select("doc_id", "component").distinct()
+        sets = stage_and_release(sets.drop("component").join(left, "doc_id"), "shingle-sets")
+        hopeful = stage_and_release(_sharing_enough(sets, minhash), "hopeful-nodes")
+        members = _open_buckets(members.join(hopeful, "doc_id", "left_semi"))
         pivots *= PIVOT_GROWTH
         merges = connected_components(_verified_links(members, pivots, sets, minhash))
         if not merges.isEmpty():
@@ -122,24 +127,18 @@ def _is_pivot(pivots: int) -> Column:
     return uniform("doc_id", F.lit(pivots)) * F.col("size") < pivots
 
 
-def _still_open(
-    members: DataFrame, pivots: int, merges: DataFrame, sets: DataFrame, minhash: MinHash
-) -> DataFrame:
+def _after_pass(members: DataFrame, pivots: int, merges: DataFrame) -> DataFrame:
     """What is left to compare after a pass with these pivots has led to these merges."""
-    members = _open_buckets(relabel(members.where(~_is_pivot(pivots)), "component", merges))
-    if members.isEmpty():
-        return members
-    hopeful = stage_and_release(_sharing_enough(members, sets, minhash), "hopeful-nodes")
-    return _open_buckets(members.join(hopeful, "doc_id", "left_semi"))
+    return _open_buckets(relabel(members.where(~_is_pivot(pivots)), "component", merges))
 
 
-def _sharing_enough(members: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
+def _sharing_enough(sets: DataFrame, minhash: MinHash) -> DataFrame:
     """The nodes that have enough shingles in common with all other components taken together.
 
     No other node can gain a link. That empties, at linear cost, the large buckets of documents that
     share a passage and little else.
     """
-    shingles = sets.join(members.select("doc_id", "component").distinct(), "doc_id").select(
+    shingles = sets.select(
         "doc_id", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle")
     )
     shared = (
@@ -200,6 +199,7 @@ def _verified_links(
 ) -> DataFrame:
     """The pairs of components ``(a, b)`` that one pass links, confirmed on the full sets."""
     pairs = stage_and_release(_plausible_pairs(members, pivots, minhash), "plausible-pairs")
+    sets = sets.select("doc_id", "shingles")
     return stage_and_release(
         pairs.join(sets.toDF("a_id", "a_set"), "a_id")
         .join(sets.toDF("b_id", "b_set"), "b_id")
