@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.ragged import fold, list_column, matrix_column, offsets_of, ranges
+from tallyhouse.llm.ragged import fold, list_column, matrix_column, offsets_of, owners, ranges
 from tallyhouse.llm.words import (
     distinct_per_text,
     odd_multipliers,
@@ -27,7 +27,8 @@ from tallyhouse.llm.words import (
 )
 
 SKETCH_COLUMNS = (
-    "doc_id long, n_shingles long, digest binary, bands array<long>, signature array<long>"
+    "doc_id long, n_shingles long, digest binary, bands array<long>, signature array<long>, "
+    "parities array<long>"
 )
 
 # One batch of a signature is a long: two bits for each of 32 hashes.
@@ -35,6 +36,9 @@ BATCH_HASHES = 32
 _CHANCE_AGREEMENT = 1 / 4
 _LOW_BITS = 0x5555555555555555
 
+# Shingles fall into this many times 64 classes, and a sketch has the parity of each class's size.
+_PARITY_LONGS = 8
+
 
 @dataclass(frozen=True)
 class MinHash:
@@ -74,7 +78,7 @@ class MinHash:
         return {"doc_id": chunk["doc_id"], "shingles": list_column(hashes.view(np.int64), offsets)}
 
     def sketch(self, chunk: pa.RecordBatch) -> dict:
-        """Each document's set size, 128-bit digest of the set, band keys and signature."""
+        """Each set's size, 128-bit digest, band keys, signature and parities."""
         hashes, offsets = self._sets(chunk["text"])
         narrow, permuted = hashes.astype(np.uint32), np.empty(len(hashes), np.uint32)
         multipliers = odd_multipliers(self.batches * BATCH_HASHES)
@@ -86,12 +90,16 @@ class MinHash:
         bands = mixed[:, : self.bands * self.band_rows].reshape(len(chunk), self.bands, -1)
         shifts = 2 * np.arange(BATCH_HASHES, dtype=np.uint64)
         fields = (mixed & 3).reshape(len(chunk), self.batches, -1) << shifts
+        parities = np.zeros((len(chunk), _PARITY_LONGS), np.uint64)
+        places = owners(offsets), (hashes >> 6).view(np.int64) % _PARITY_LONGS
+        np.bitwise_xor.at(parities, places, 1 << (hashes & 63))
         return {
             "doc_id": chunk["doc_id"],
             "n_shingles": np.diff(offsets),
             "digest": [xxhash.xxh3_128_digest(own) for own in np.split(hashes, offsets[1:-1])],
             "bands": matrix_column(bands.sum(axis=2).view(np.int64)),
             "signature": matrix_column(fields.sum(axis=2).view(np.int64)),
+            "parities": matrix_column(parities.view(np.int64)),
         }
 
     def most_disagreements(self) -> list[int]:
@@ -113,7 +121,7 @@ class MinHash:
         return limits
 
     def plausible(self, left: Column, right: Column) -> Column:
-        """Whether two signatures survive every batch. The first failed batch ends the comparison."""
+        """Whether two signatures survive every batch; the first failure ends the comparison."""
         survives, differing = F.lit(True), F.lit(0)
         for batch, limit in enumerate(self.most_disagreements()):
             bits = left[batch].bitwiseXOR(right[batch])
@@ -122,6 +130,19 @@ class MinHash:
             survives &= differing <= limit
         return survives
 
+    def within_reach(self, left: Column, right: Column) -> Column:
+        """False only if two sketches prove that their sets aren't similar enough.
+
+        Wherever the parities differ, the sets do, by a shingle at least (Sandes, Teodoro and Melo,
+        "Bitmap filter", 2020).
+        """
+        differing = sum(
+            F.bit_count(left["parities"][place].bitwiseXOR(right["parities"][place]))
+            for place in range(_PARITY_LONGS)
+        )
+        sizes = left["n_shingles"] + right["n_shingles"]
+        return self.reached(sizes - differing, sizes + differing)
+
     def reached(self, part: Column, whole: Column) -> Column:
         """Whether ``part / whole`` is at least the threshold, without rounding."""
         ratio = Fraction(self.threshold).limit_denominator(10**6)

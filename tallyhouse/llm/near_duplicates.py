@@ -1,7 +1,8 @@
 """Groups of near-duplicate documents: MinHash bands, a Bayesian test, then the full sets.
 
 Documents with equal sets become one node. Nodes that share a band are candidates; their signatures
-are compared batch by batch inside the join, and the pairs that survive are verified on full sets.
+are compared batch by batch inside the join. Survivors are verified exactly: first by a bound on how
+far their sets differ, which spares fetching the sets of near misses, and then on the full sets.
 
 A bucket is never expanded into all its pairs. In each pass a few of its nodes, the pivots, meet the
 nodes that are not yet in their component, and then leave. A bucket closes when one component is
@@ -26,7 +27,7 @@ PIVOT_GROWTH = 32
 # A bucket is compared in tiles of about this many nodes by this many pivots, each its own join key.
 TILE_NODES = 256
 
-_MEMBER = ("bucket", "doc_id", "component", "signature")
+_MEMBER = ("bucket", "doc_id", "component", "sketch")
 
 
 def group_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
@@ -94,6 +95,7 @@ def _link(nodes: DataFrame, known: DataFrame, texts: DataFrame, minhash: MinHash
 
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
     """The members of the buckets with several nodes, each node still a component of its own."""
+    sketch = F.struct("signature", "parities", "n_shingles").alias("sketch")
     banded = nodes.select("doc_id", F.explode("bands").alias("bucket"))
     shared = (
         banded.groupBy("bucket")
@@ -102,7 +104,7 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
     )
     return (
         banded.join(stage_and_release(shared, "shared-bands"), "bucket")
-        .join(nodes.select("doc_id", "signature"), "doc_id")
+        .join(nodes.select("doc_id", sketch), "doc_id")
         .withColumns({"component": F.col("doc_id"), "main_size": F.lit(1)})
     )
 
@@ -156,7 +158,7 @@ def _sharing_enough(sets: DataFrame, minhash: MinHash) -> DataFrame:
 
 
 def _plausible_pairs(members: DataFrame, pivots: int, minhash: MinHash) -> DataFrame:
-    """The pairs of a pivot and a node of another component that the signatures don't rule out."""
+    """The pairs of a pivot and a node of another component that the sketches don't rule out."""
     size, main_size = F.col("size"), F.col("main_size")
     in_main = F.col("component") == F.col("main")
     # A bucket has two sides: its main component, which meets only outside pivots, and the rest.
@@ -172,7 +174,7 @@ def _plausible_pairs(members: DataFrame, pivots: int, minhash: MinHash) -> DataF
         F.pmod(F.xxhash64("doc_id"), rows).alias("row"),
         F.explode(F.sequence(F.lit(0), columns - 1)).alias("column"),
         node.alias("node"),
-        "signature",
+        F.col("sketch").alias("own"),
     )
     sides = F.when(in_main, F.lit([False])).otherwise(F.lit([False, True]))
     chosen = members.where(_is_pivot(pivots)).withColumn("main_side", F.explode(sides))
@@ -182,12 +184,13 @@ def _plausible_pairs(members: DataFrame, pivots: int, minhash: MinHash) -> DataF
         F.explode(F.sequence(F.lit(0), rows - 1)).alias("row"),
         F.pmod(F.xxhash64("doc_id"), columns).alias("column"),
         node.alias("pivot"),
-        F.col("signature").alias("pivot_signature"),
+        F.col("sketch").alias("other"),
     )
     return (
         nodes.join(offered, ["bucket", "main_side", "row", "column"])
         .where("node.component != pivot.component")
-        .where(minhash.plausible(F.col("signature"), F.col("pivot_signature")))
+        .where(minhash.plausible(F.col("own.signature"), F.col("other.signature")))
+        .where(minhash.within_reach(F.col("own"), F.col("other")))
         .select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b"))
         .selectExpr("a.doc_id AS a_id", "b.doc_id AS b_id", "a.component AS a", "b.component AS b")
         .distinct()
