@@ -85,6 +85,8 @@ def _link(nodes: DataFrame, known: DataFrame, texts: DataFrame, minhash: MinHash
         sets = stage_and_release(sets.drop("component").join(left, "doc_id"), "shingle-sets")
         hopeful = stage_and_release(_sharing_enough(sets, minhash), "hopeful-nodes")
         members = _open_buckets(members.join(hopeful, "doc_id", "left_semi"))
+        if members.isEmpty():
+            break
         pivots *= PIVOT_GROWTH
         merges = connected_components(_verified_links(members, pivots, sets, minhash))
         if not merges.isEmpty():
