@@ -18,7 +18,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.frames import map_texts, quoted, stage_and_release, texts_of, valid_text
@@ -31,7 +31,7 @@ from tallyhouse.llm.ragged import (
     ranges,
     run_offsets,
 )
-from tallyhouse.llm.words import Words, rolling_hashes, scramble, split_words
+from tallyhouse.llm.words import Words, distinct_per_text, rolling_hashes, scramble, split_words
 
 WINDOW_WORDS = 50
 
@@ -42,6 +42,7 @@ BUCKET_TEXT_BYTES = 8 << 20
 # many chunks hold takes no more memory than any other.
 _PILE_BYTES = 32 << 20
 
+_PARCELS = "bucket int, lost boolean, hashes array<long>, doc_ids array<long>"
 _ADDED = ("n_words", "n_removed", "removed")
 
 
@@ -76,19 +77,17 @@ def _lost_windows(docs: DataFrame, width: int) -> DataFrame:
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     buckets = tasks * math.ceil(text_bytes / BUCKET_TEXT_BYTES / tasks)
-    dealt = map_texts(
-        texts,
-        partial(_deal, width=width, buckets=buckets),
-        "bucket int, lost boolean, hashes array<long>, doc_ids array<long>",
-    )
-    return stage_and_release(
-        dealt.repartitionById(tasks, "bucket")
-        .groupBy("bucket")
-        .applyInArrow(_count_bucket, "doc_id long, hashes array<long>")
-        .groupBy("doc_id")
-        .agg(F.flatten(F.collect_list("hashes")).alias("lost")),
-        "lost-windows",
-    )
+    dealt = map_texts(texts, partial(_deal, width=width, buckets=buckets), _PARCELS)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _count_bucket(batches, buckets)
+
+    def by_bucket(parcels: DataFrame) -> GroupedData:
+        return parcels.repartitionById(tasks, "bucket").groupBy("bucket")
+
+    lost = by_bucket(dealt).applyInArrow(count, _PARCELS)
+    listed = by_bucket(lost).applyInArrow(_list_by_document, "doc_id long, lost array<long>")
+    return stage_and_release(listed, "lost-windows")
 
 
 def _first_holders(hashes: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -101,12 +100,27 @@ def _first_holders(hashes: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray,
     return once, holders
 
 
-def _deal(chunk: pa.RecordBatch, width: int, buckets: int) -> dict:
-    """Send each distinct window of a chunk to its bucket once, under its lowest id.
+def _parcels(routes: np.ndarray, lost: bool, hashes: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
+    """One row for each bucket that any of these windows goes to."""
+    order = np.argsort(routes.astype(np.min_scalar_type(routes.max(initial=0))), kind="stable")
+    runs = run_offsets(routes[order])
+    return pa.record_batch(
+        {
+            "bucket": routes[order[runs[:-1]]].astype(np.int32),
+            "lost": np.full(len(runs) - 1, lost),
+            "hashes": list_column(hashes[order], runs),
+            "doc_ids": list_column(ids[order], runs),
+        }
+    )
 
-    Windows that lose within the chunk are settled. They travel by document, so that a passage in
-    a large share of all documents doesn't crowd its buckets.
-    """
+
+def _lost_parcels(hashes: np.ndarray, doc_ids: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Lost windows travel by document, so a very common passage doesn't crowd any bucket."""
+    return _parcels(scramble(doc_ids.view(np.uint64)) % buckets, True, hashes, doc_ids)
+
+
+def _deal(chunk: pa.RecordBatch, width: int, buckets: int) -> dict:
+    """Settle what loses within the chunk, and send each distinct window on under its lowest id."""
     words = split_words(chunk["text"])
     values, (starts, offsets) = words.hashes(), words.windows(width)
     hashes = rolling_hashes(values, starts, starts + width).view(np.int64)
@@ -114,19 +128,9 @@ def _deal(chunk: pa.RecordBatch, width: int, buckets: int) -> dict:
     doc_ids = np.repeat(chunk["doc_id"].to_numpy(), np.diff(offsets))
     once, holders = _first_holders(hashes, doc_ids)
     lost = doc_ids > holders
-
-    # The lowest bit of a parcel's number tells the settled windows from the open ones.
-    spread = scramble(doc_ids[lost].view(np.uint64)) % buckets
-    parcels = np.concatenate([2 * routes[once], 2 * spread + 1])
-    order = np.argsort(parcels.astype(np.min_scalar_type(2 * buckets)), kind="stable")
-    runs = run_offsets(parcels[order])
-    numbers = parcels[order[runs[:-1]]]
-    return {
-        "bucket": numbers // 2,
-        "lost": numbers % 2 == 1,
-        "hashes": list_column(np.concatenate([hashes[once], hashes[lost]])[order], runs),
-        "doc_ids": list_column(np.concatenate([holders[once], doc_ids[lost]])[order], runs),
-    }
+    undecided = _parcels(routes[once], False, hashes[once], holders[once])
+    parcels = pa.concat_batches([undecided, _lost_parcels(hashes[lost], doc_ids[lost], buckets)])
+    return dict(zip(parcels.column_names, parcels.columns))
 
 
 def _piles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,8 +144,8 @@ def _piles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches(pile)
 
 
-def _count_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The lost windows of one bucket, listed by document."""
+def _count_bucket(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    """The windows of one bucket that a document with a lower id also has."""
     hashes = doc_ids = np.zeros(0, np.int64)
     for pile in _piles(batches):
         arrived, offsets = flat_lists(pile["hashes"])
@@ -153,12 +157,24 @@ def _count_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
         lost = np.flatnonzero(settled | (doc_ids > holders))
         lost = lost[np.argsort(doc_ids[lost])]
-        runs = run_offsets(doc_ids[lost])
-        losers = {"doc_id": doc_ids[lost[runs[:-1]]], "hashes": list_column(hashes[lost], runs)}
-        yield pa.RecordBatch.from_pydict(losers)
+        yield _lost_parcels(hashes[lost], doc_ids[lost], buckets)
         hashes, doc_ids = hashes[once], holders[once]
 
 
+def _list_by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each document of a bucket, with its lost windows as a sorted set."""
+    hashes = doc_ids = firsts = np.zeros(0, np.int64)
+    for pile in _piles(batches):
+        hashes = np.concatenate([hashes, pile["hashes"].flatten()])
+        doc_ids = np.concatenate([doc_ids, pile["doc_ids"].flatten()])
+        order = np.argsort(doc_ids)
+        runs = run_offsets(doc_ids[order])
+        firsts = doc_ids[order[runs[:-1]]]
+        hashes, offsets = distinct_per_text(hashes[order], runs)
+        doc_ids = firsts[owners(offsets)]
+    yield pa.record_batch({"doc_id": firsts, "lost": list_column(hashes, run_offsets(doc_ids))})
+
+
 def _intervals(words: Words, lost: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The first word and the end of each maximal run of words that lost windows cover."""
     starts, offsets = words.windows(width)
@@ -167,7 +183,7 @@ def _intervals(words: Words, lost: pa.Array, width: int) -> tuple[np.ndarray, np
     is_lost = np.zeros(len(hashes), bool)
     for text in np.flatnonzero(np.diff(places)):
         own = slice(offsets[text], offsets[text + 1])
-        known = np.sort(listed[places[text] : places[text + 1]])
+        known = listed[places[text] : places[text + 1]]
         is_lost[own] = known.take(np.searchsorted(known, hashes[own]), mode="clip") == hashes[own]
     starts, texts = starts[is_lost], owners(offsets)[is_lost]
     runs = run_offsets(texts, np.cumsum(np.diff(starts, prepend=0) > width))
