@@ -16,7 +16,7 @@ from tallyhouse.storage.scratch import stage
 from tallyhouse.storage.tables import changed_days
 from tallyhouse.warehouse import facts, summaries
 from tallyhouse.warehouse.dimensions import PRODUCT_ATTRIBUTES, extend_date_dim
-from tallyhouse.warehouse.overlap import against_whole_days
+from tallyhouse.warehouse.overlap import against_whole_days, is_superseded
 from tallyhouse.warehouse.specs import PRODUCT_DIM, SALES_FACT
 
 logger = logging.getLogger(__name__)
@@ -84,8 +84,8 @@ def run_load(
             )
 
         def sum_days() -> DataFrame:
-            delivered = facts.facts_after(table.read_partitions(delivery.days), delivery)
-            return stage(summaries.summarize_days(delivered), "days")
+            kept = table.read_partitions(delivery.days).where(~is_superseded(delivery.replace_days))
+            return stage(summaries.summarize_days(kept, delivery.totals), "days")
 
         def check_summaries() -> list[DataFrame]:
             both = run_together(spark, sum_days, sum_products)
@@ -94,13 +94,13 @@ def run_load(
 
         _, (days, products) = run_together(spark, check_facts, check_summaries)
         warehouse.upsert(PRODUCT_DIM, products.select("product_id", *PRODUCT_ATTRIBUTES), run_time)
-        facts.publish_delivery(warehouse, delivery, run_time)
         run_together(
             spark,
+            lambda: facts.publish_delivery(warehouse, delivery, run_time),
             lambda: summaries.upsert_daily_summary(warehouse, days, run_time, delivery.days),
             lambda: summaries.upsert_product_summary(warehouse, products, run_time),
-            lambda: summaries.confirm_product_totals(warehouse),
         )
+        summaries.confirm_product_totals(warehouse)
         run.records_processed = delivery.counts.inserted_rows
     logger.info("%s: %s", job_name, delivery.counts)
     return delivery.counts

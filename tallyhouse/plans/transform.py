@@ -3,20 +3,23 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tallyhouse.monitoring.logs import JobRun
 from tallyhouse.operators import cleaning, rules, summaries
 from tallyhouse.operators.enrichment import enrich_products
 from tallyhouse.operators.joins import join_lookup
 from tallyhouse.operators.lineage import union_sources
 from tallyhouse.plans.deployment import EXTRACTED_TABLE, TRANSFORMED_TABLE, Deployment
-from tallyhouse.quality.gates import quality_gate
+from tallyhouse.quality.checks import Check, to_report
+from tallyhouse.quality.gates import gate_checks
 from tallyhouse.schemas import schema_of
 from tallyhouse.session import run_together
 from tallyhouse.storage.catalog import read_table
@@ -97,15 +100,15 @@ def run_transform(
         if increment:
             due = increment.is_due & F.col("extraction_date").isin(increment.days)
             extracted, earlier = extracted.where(due), increment.earlier
-        distinct_rows = stage(cleaning.count_copies(extracted), "distinct-rows")
+        counts = Observation()
+        counted = cleaning.count_copies(extracted).observe(counts, *cleaning.cleaning_counts())
+        distinct_rows = stage(counted, "distinct-rows")
         sales = rules.add_total_amount(cleaning.standardize_sales(distinct_rows.drop("copies")))
 
         # The later steps change no value that the gate looks at, so it can fail before them.
-        _, counts, totals, detail = run_together(
+        totals, detail = run_together(
             spark,
-            lambda: run.enforce(quality_gate(sales, as_of), TRANSFORMED_TABLE),
-            distinct_rows.agg(*cleaning.cleaning_counts()).first,
-            lambda: stage(_product_totals(sales, earlier), "product-totals"),
+            lambda: _gated_totals(run, sales, earlier, as_of),
             lambda: transform_sales(sales, lookup, earlier),
         )
         run.records_processed, _ = run_together(
@@ -114,7 +117,7 @@ def run_transform(
             lambda: deployment.product_summary.write(_product_summary(totals, lookup)),
         )
         _progress(deployment).write(totals, note=revisions)
-    report = TransformReport(**counts.asDict(), rows_written=run.records_processed)
+    report = TransformReport(**counts.get, rows_written=run.records_processed)
     logger.info("%s: %s", job_name, report)
     return report
 
@@ -161,20 +164,33 @@ def _find_increment(deployment: Deployment, revisions: dict[str, str]) -> _Incre
     return _Increment(is_due, days, stage(totals, "earlier-totals"))
 
 
-def _product_totals(sales: DataFrame, earlier: DataFrame | None) -> DataFrame:
+def _gated_totals(
+    run: JobRun, sales: DataFrame, earlier: DataFrame | None, as_of: datetime
+) -> DataFrame:
+    """The product totals, if the sales pass the quality gate. One scan serves both."""
+    suite = gate_checks(as_of)
+    totals = stage(_product_totals(sales, earlier, suite), "product-totals")
+    measured = totals.agg(*[F.sum(check.name).alias(check.name) for check in suite])
+    run.enforce(to_report(measured, suite), TRANSFORMED_TABLE)
+    return totals.select(_PROGRESS.names)
+
+
+def _product_totals(
+    sales: DataFrame, earlier: DataFrame | None, checks: Sequence[Check] = ()
+) -> DataFrame:
     """All-time totals per product and name, taken before the lookup can repeat a sale."""
-    parts = sales.select(
-        "product_id", "product_name", "total_amount", F.lit(1), "extraction_timestamp"
-    ).toDF(*_PROGRESS.names)
-    return (
-        (parts if earlier is None else parts.unionByName(earlier))
-        .groupBy("product_id", "product_name")
-        .agg(
-            F.sum("revenue").alias("revenue"),
-            F.sum("transaction_count").alias("transaction_count"),
-            F.max("last_extracted").alias("last_extracted"),
-        )
+    key = ["product_id", "product_name"]
+    totals = sales.groupBy(key).agg(
+        F.sum("total_amount").alias("revenue"),
+        F.count("*").alias("transaction_count"),
+        F.max("extraction_timestamp").alias("last_extracted"),
+        *[check.count.alias(check.name) for check in checks],
     )
+    if earlier is None:
+        return totals
+    folds = dict.fromkeys(totals.drop(*key).columns, F.sum) | {"last_extracted": F.max}
+    both = union_sources([totals, earlier])
+    return both.groupBy(key).agg(*[fold(name).alias(name) for name, fold in folds.items()])
 
 
 def _product_summary(totals: DataFrame, lookup: DataFrame) -> DataFrame:

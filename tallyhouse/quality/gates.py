@@ -41,15 +41,19 @@ def validate_each_day(
     return checks.to_report(measured, suite, [day], stop_at_failure=True)
 
 
-def quality_gate(sales: DataFrame, as_of: datetime) -> DataFrame:
-    """The report on transformed sales. All four checks run; stale rows only warn."""
-    suite = [
+def gate_checks(as_of: datetime) -> list[Check]:
+    """The checks on transformed sales. Each counts rows, so its counts add up across groups."""
+    return [
         checks.check_non_negative(),
         checks.check_amount_consistency(),
         checks.check_timestamp_present(),
         checks.check_freshness(as_of),
     ]
-    return checks.run_checks(sales, suite)
+
+
+def quality_gate(sales: DataFrame, as_of: datetime) -> DataFrame:
+    """The report on transformed sales. All four checks run; stale rows only warn."""
+    return checks.run_checks(sales, gate_checks(as_of))
 
 
 def publish_behind_gate(
