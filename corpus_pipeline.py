@@ -19,7 +19,7 @@ from tallyhouse.llm.line_rules import apply_line_rules
 from tallyhouse.llm.near_duplicates import drop_near_duplicates
 from tallyhouse.llm.queries import read_corpus, sequence_layout
 from tallyhouse.llm.repeated_passages import remove_repeated_passages
-from tallyhouse.storage.scratch import stage
+from tallyhouse.storage.scratch import new_folder, scratch_scope
 
 
 def clean_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,10 +65,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to a snapshot's documents, storing each result in the shared folder."""
+    """Apply all stages to a snapshot's documents.
+
+    Each result is stored in the shared folder, and the stage's own working tables then go.
+    """
     docs = read_corpus(spark, sf_dir)
     for name, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir), name)
+        folder = new_folder(spark, name)
+        with scratch_scope(spark):
+            result = apply(spark, docs, sf_dir)
+            result.write.parquet(folder)
+        docs = spark.read.schema(result.schema).parquet(folder)
     return docs
 
 
