@@ -73,7 +73,8 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS)
 
 def _lost_windows(docs: DataFrame, width: int) -> DataFrame:
     """For each document that loses any, the hashes of the windows that an earlier one has."""
-    texts = texts_of(docs).dropna()
+    # Where a window goes depends on its chunk, so a retried task must form the same chunks.
+    texts = texts_of(docs).dropna().sortWithinPartitions("doc_id", "text")
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     buckets = tasks * math.ceil(text_bytes / BUCKET_TEXT_BYTES / tasks)

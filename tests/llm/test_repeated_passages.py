@@ -10,6 +10,7 @@ from tallyhouse.llm import frames, queries, repeated_passages, sql
 from tallyhouse.llm.repeated_passages import remove_repeated_passages
 from tests.llm.texts import CLASHING, ODD_TEXTS, assert_matches_sql, corpus, prose, words_of
 from tests.rows import session_settings, values
+from tests.test_lost_executors import losing_shuffle_files
 
 
 def brute_force(rows, width):
@@ -62,6 +63,8 @@ def test_no_documents_give_no_rows(spark):
     assert remove_repeated_passages(corpus(spark, [])).isEmpty()
 
 
-def test_the_query_matches_its_sql(spark, small_dir):
-    removals = queries.repeated_passage_removals(spark, small_dir)
-    assert_matches_sql(removals, sql.REPEATED_PASSAGE_REMOVALS, small_dir)
+def test_the_query_matches_its_sql_although_shuffle_files_get_lost(spark, small_dir):
+    with losing_shuffle_files(spark) as interrupted:
+        removals = queries.repeated_passage_removals(spark, small_dir)
+        assert_matches_sql(removals, sql.REPEATED_PASSAGE_REMOVALS, small_dir)
+    assert interrupted
