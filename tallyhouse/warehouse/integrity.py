@@ -8,17 +8,10 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.lineage import union_sources
 from tallyhouse.quality import checks
 from tallyhouse.warehouse import constraints
-from tallyhouse.warehouse.specs import (
-    DAILY_SUMMARY,
-    DATE_DIM,
-    PRODUCT_DIM,
-    PRODUCT_SUMMARY,
-    SALES_FACT,
-    TableSpec,
-)
+from tallyhouse.warehouse.faults import MEASURES, true_summary
+from tallyhouse.warehouse.specs import DATE_DIM, PRODUCT_DIM, SALES_FACT, TableSpec
 from tallyhouse.warehouse.star import Star, read_star
 from tallyhouse.warehouse.store import Warehouse
-from tallyhouse.warehouse.summaries import summarize_days, summarize_products
 
 
 def _report(spec: TableSpec, rows: DataFrame, *suite: checks.Check) -> DataFrame:
@@ -61,7 +54,7 @@ def check_star(star: Star) -> DataFrame:
     for column, parent in (("extraction_date", dates), ("product_id", stored[PRODUCT_DIM])):
         orphans = constraints.foreign_key_violations(facts, parent, [column])
         reports.append(_expect_none(SALES_FACT, f"unknown_{column}", orphans))
-    for spec, summarize in ((DAILY_SUMMARY, summarize_days), (PRODUCT_SUMMARY, summarize_products)):
-        differing = _differing_keys(spec, stored[spec], summarize(facts))
+    for spec in MEASURES:
+        differing = _differing_keys(spec, stored[spec], true_summary(facts, spec))
         reports.append(_expect_none(spec, "differs_from_facts", differing))
     return union_sources(reports)

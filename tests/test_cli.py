@@ -66,3 +66,21 @@ def test_a_query_is_written_in_the_format_asked_for(run, small_dir, tmp_path):
     assert run("query", "reports.top_products", small_dir, *output) == (0, {"rows_written": 100})
     with pytest.raises(SystemExit):
         run("query", "reports.absent", small_dir)
+
+
+def test_health_shows_a_failed_run_and_its_check(run, place, tmp_path, capsys):
+    (tmp_path / "empty.csv").write_text(CSV_HEADER)
+    shared = [*place, f"--logs-root={tmp_path}/logs"]
+    assert run("extract", *shared, "--csv", tmp_path / "empty.csv")[0] == 1
+    assert cli.main(["health", *shared]) == 0
+    shown = map(json.loads, capsys.readouterr().out.splitlines())
+    failures = {row["subject"]: row["failed_count"] for row in shown}
+    assert failures == {"extract-sales-data": 1, "sales_extracted": 1}
+
+
+def test_a_damaged_warehouse_fails_the_check_until_it_is_repaired(spark, run, small_dir, tmp_path):
+    assert run("check", tmp_path)[0] == 1
+    assert run("check", small_dir, "--faults", tmp_path / "faults")[0] == 1
+    assert not spark.read.parquet(f"{tmp_path}/faults").isEmpty()
+    assert run("repair", small_dir, tmp_path / "sound")[1]["stored_sales_fact"] > 0
+    assert run("check", tmp_path / "sound")[0] == 0
