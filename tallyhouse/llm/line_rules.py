@@ -5,6 +5,7 @@ All of it is one projection of built-in functions, so no text is shuffled or lea
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.frames import let
 
-WORD = r"[^\x20\x09-\x0D]+"
+# In Spark's patterns, only the six ASCII characters count as white space.
+WORD = r"\S+"
 SYMBOL = r"[#*$%&|<>]"
 
 # What ends a sentence, and the runs of marks that prose doesn't have.
@@ -127,8 +129,34 @@ def _clean_lines(lines: Column, rules: LineRules) -> Column:
     return F.transform(F.array_distinct(numbered), lambda line: F.substring_index(line, "\n", 1))
 
 
+def _with_twins(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries that share their key with another. They must sort by that key first."""
+
+    def select(ordered: Column) -> Column:
+        def has_twin(entry: Column, i: Column) -> Column:
+            before, after = (key(F.get(ordered, i + step)) for step in (-1, 1))
+            return (key(entry) == before) | (key(entry) == after)
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(entries), select)
+
+
 def _repeat_words(words: Column, width: int) -> Column:
-    """How many words lie in a window that the text has more than once."""
+    """How many words lie in a window that the text has more than once.
+
+    Sorting numbers is cheap, so each window first becomes a hash of every third word with its start
+    in the low bits. Only those that share a hash are spelled out and compared exactly.
+    """
+
+    def hashed(start: Column) -> Column:
+        some_words = [F.get(words, start + step) for step in range(0, width, 3)]
+        return F.shiftleft(F.xxhash64(*some_words), 32).bitwiseOR(start.cast("long"))
+
+    def spelled(entry: Column) -> Column:
+        start = entry.bitwiseAND(2**32 - 1).cast("int")
+        window = F.concat_ws(" ", F.slice(words, start + 1, width))
+        return F.struct(window.alias("window"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         def fresh(start: Column, i: Column) -> Column:
@@ -136,21 +164,10 @@ def _repeat_words(words: Column, width: int) -> Column:
 
         return F.aggregate(F.transform(starts, fresh), F.lit(0), lambda total, more: total + more)
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(entry: Column, i: Column) -> Column:
-            before, after = (F.get(ordered, i + step)["window"] for step in (-1, 1))
-            return (entry["window"] == before) | (entry["window"] == after)
-
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
-
-    def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda w, i: F.struct(w.alias("window"), i.alias("start")))
-        repeats = let(let(F.sort_array(placed), repeated_starts), covered)
-        return F.when(F.size(F.array_distinct(windows)) < F.size(windows), repeats).otherwise(0)
-
-    starts = F.sequence(F.lit(1), F.size(words) - width + 1)
-    windows = F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, width)))
-    return F.when(F.size(words) > width, let(windows, count)).otherwise(0)
+    windows = F.transform(F.sequence(F.lit(0), F.size(words) - width), hashed)
+    suspects = _with_twins(windows, lambda entry: F.shiftright(entry, 32))
+    repeated = _with_twins(F.transform(suspects, spelled), lambda entry: entry["window"])
+    return F.when(F.size(words) > width, let(F.sort_array(repeated["start"]), covered)).otherwise(0)
 
 
 def _measure(parts: Column, rules: LineRules) -> Column:
