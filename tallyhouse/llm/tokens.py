@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import os
+import struct
+from collections.abc import Callable
 from functools import cached_property, partial
 from itertools import chain, islice
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -19,10 +23,11 @@ from tallyhouse.llm.words import WHITE_SPACE, split_words
 # How many words' ids a task remembers, at about 170 bytes each.
 REMEMBERED_WORDS = 600_000
 
-# New words are encoded many to a text, with a rare control character between them as a marker.
+# Words that aren't plain are encoded many to a text, with a rare control character between them.
 _WORDS_PER_TEXT = 256
 _MARKER = "\x01"
 
+_PLAIN_WORD = "^[A-Za-z]+[.,]?$"
 _PROBE_WORDS = ("It's", "3.14,", "Straße", "(x)", "́e", "日本語", "...", "'ll", _MARKER, "end")
 
 
@@ -85,8 +90,12 @@ class _Encoder:
         vocabulary = words.vocabulary.to_numpy(zero_copy_only=False)
         packed = np.array(list(map(self.known.get, vocabulary)), object)
         new = np.flatnonzero(np.equal(packed, None))
-        groups = np.split(vocabulary[new], range(_WORDS_PER_TEXT, len(new), _WORDS_PER_TEXT))
-        packed[new] = np.array(list(chain.from_iterable(map(self._encode_words, groups))), object)
+        is_plain = pc.match_substring_regex(words.vocabulary.take(new), _PLAIN_WORD)
+        is_plain = is_plain.to_numpy(zero_copy_only=False) & self._only_lowers_plain_words
+        plain, others = new[is_plain], new[~is_plain]
+        packed[plain] = np.fromiter(map(self._encode_plain, vocabulary[plain]), object)
+        groups = np.split(vocabulary[others], range(_WORDS_PER_TEXT, len(others), _WORDS_PER_TEXT))
+        packed[others] = np.fromiter(chain.from_iterable(map(self._encode_words, groups)), object)
         room = REMEMBERED_WORDS - len(self.known)
         self.known.update(islice(zip(vocabulary[new], packed[new]), room))
 
@@ -115,6 +124,28 @@ class _Encoder:
         alike = all(np.array_equal(self._ids(probe), apart) for probe in probes)
         return alike and len(self._marker_ids) == 1
 
+    @cached_property
+    def _only_lowers_plain_words(self) -> bool:
+        """Whether plain words may skip the normaliser and the splitter, which take most time."""
+        probes = [word + end for word in ("a", "It", "the", ascii_letters) for end in self._endings]
+        return all(self._encode_plain(probe) == self._ids(probe).tobytes() for probe in probes)
+
+    @cached_property
+    def _endings(self) -> dict[str, bytes]:
+        return {ending: self._ids(ending).tobytes() for ending in ("", ".", ",")}
+
+    @cached_property
+    def _tokenize_word(self) -> Callable[[str], list]:
+        return self._tokenizer.model.tokenize
+
+    def _encode_plain(self, word: str) -> bytes:
+        letters = word.rstrip(".,").lower()
+        known = self.known.get(letters)
+        if known is None:
+            ids = [token.id for token in self._tokenize_word(letters)]
+            known = struct.pack(f"<{len(ids)}I", *ids)
+        return known + self._endings[word[len(letters) :]]
+
     def _ids(self, text: str) -> np.ndarray:
         (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return np.array(encoding.ids, "<u4")
