@@ -22,6 +22,14 @@ def ranges(starts: np.ndarray, lengths: np.ndarray, step: int = 1) -> np.ndarray
     return np.repeat(starts - step * offsets[:-1], lengths) + np.arange(0, step * offsets[-1], step)
 
 
+def take_lists(
+    values: np.ndarray, offsets: np.ndarray, chosen: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The values and offsets of the lists with the ``chosen`` numbers, which may repeat."""
+    lengths = np.diff(offsets)[chosen]
+    return values[ranges(offsets[chosen], lengths)], offsets_of(lengths)
+
+
 def run_offsets(*keys: np.ndarray) -> np.ndarray:
     """The offsets of the runs within which none of the keys changes."""
     changes = np.ones(len(keys[0]) + 1, bool)

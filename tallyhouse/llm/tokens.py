@@ -13,21 +13,26 @@ from string import ascii_letters
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from tallyhouse.llm.frames import map_texts, texts_of
-from tallyhouse.llm.ragged import offsets_of, owners, ranges
+from tallyhouse.llm.ragged import offsets_of, owners, ranges, take_lists
 from tallyhouse.llm.words import WHITE_SPACE, split_words
 
-# How many words' ids a task remembers, at about 170 bytes each.
+# How many words' ids a Python worker remembers, at about 170 bytes each.
 REMEMBERED_WORDS = 600_000
 
 # Words that aren't plain are encoded many to a text, with a rare control character between them.
 _WORDS_PER_TEXT = 256
 _MARKER = "\x01"
 
-_PLAIN_WORD = "^[A-Za-z]+[.,]?$"
+# A plain word has only the letters of Latin-1, and perhaps one of these marks at its end.
+_LETTERS = ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_ENDINGS = ".,;:!?"
+_PLAIN_WORD = f"^[{_LETTERS}]+[{_ENDINGS}]?$"
+
 _PROBE_WORDS = ("It's", "3.14,", "Straße", "(x)", "́e", "日本語", "...", "'ll", _MARKER, "end")
 
 
@@ -50,16 +55,22 @@ def tokenize_pieces(
     """
     if max_tokens < 1:
         raise ValueError("A piece needs room for at least one token")
-    encoder = _Encoder(Path(tokenizer_path).read_text(encoding="utf-8"))
+    definition = Path(tokenizer_path).read_text(encoding="utf-8")
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
     return map_texts(
         texts_of(docs),
-        partial(_pieces, encoder=encoder, max_tokens=max_tokens, end_id=end_id),
+        partial(_pieces, shared=shared, max_tokens=max_tokens, end_id=end_id),
         "doc_id long, piece int, start long, length long, ids binary",
     )
 
 
-def _pieces(chunk: pa.RecordBatch, encoder: _Encoder, max_tokens: int, end_id: int) -> dict:
-    ids, offsets = encoder.encode(chunk["text"])
+def _worker_encoder(shared: Broadcast) -> _Encoder:
+    """A worker keeps its copy of a broadcast between tasks, and with it the words it has met."""
+    return shared.value.setdefault("encoder", _Encoder(shared.value["definition"]))
+
+
+def _pieces(chunk: pa.RecordBatch, shared: Broadcast, max_tokens: int, end_id: int) -> dict:
+    ids, offsets = _worker_encoder(shared).encode(chunk["text"])
     ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
     counts = -(-np.diff(offsets) // max_tokens)
     rows = owners(offsets_of(counts))
@@ -76,7 +87,7 @@ def _pieces(chunk: pa.RecordBatch, encoder: _Encoder, max_tokens: int, end_id: i
 
 
 class _Encoder:
-    """A task's tokenizer. If it drops white space, each distinct word is encoded only once."""
+    """A worker's tokenizer. If it drops white space, each distinct word is encoded only once."""
 
     def __init__(self, definition: str) -> None:
         self.definition = definition
@@ -87,21 +98,34 @@ class _Encoder:
         if not self._works_by_word:
             return _unpack([self._ids(text or "").tobytes() for text in texts.to_pylist()])
         words = split_words(texts)
-        vocabulary = words.vocabulary.to_numpy(zero_copy_only=False)
-        packed = np.array(list(map(self.known.get, vocabulary)), object)
+        plain = self._is_plain(words.vocabulary)
+        letters = pc.utf8_lower(pc.ascii_rtrim(words.vocabulary, _ENDINGS))
+        stems = pc.if_else(plain, letters, words.vocabulary)
+        endings = pc.if_else(plain, pc.utf8_ltrim(words.vocabulary, _LETTERS), "")
+        parts = pa.concat_arrays([stems, endings]).dictionary_encode()
+
+        ids, offsets = _unpack(self._look_up(parts.dictionary))
+        ids, offsets = take_lists(ids, offsets, parts.indices.to_numpy().reshape(2, -1).T.ravel())
+        ids, offsets = take_lists(ids, offsets[::2], words.codes)
+        return ids, offsets[words.offsets]
+
+    def _is_plain(self, words: pa.Array) -> np.ndarray:
+        matches = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        return matches & self._only_lowers_plain_words
+
+    def _look_up(self, parts: pa.Array) -> np.ndarray:
+        """The packed ids of distinct stems and endings. New ones are encoded and remembered."""
+        spelled = parts.to_numpy(zero_copy_only=False)
+        packed = np.fromiter(map(self.known.get, spelled), object, len(spelled))
         new = np.flatnonzero(np.equal(packed, None))
-        is_plain = pc.match_substring_regex(words.vocabulary.take(new), _PLAIN_WORD)
-        is_plain = is_plain.to_numpy(zero_copy_only=False) & self._only_lowers_plain_words
+        is_plain = self._is_plain(parts.take(new))
         plain, others = new[is_plain], new[~is_plain]
-        packed[plain] = np.fromiter(map(self._encode_plain, vocabulary[plain]), object)
-        groups = np.split(vocabulary[others], range(_WORDS_PER_TEXT, len(others), _WORDS_PER_TEXT))
+        packed[plain] = np.fromiter(map(self._encode_letters, spelled[plain]), object)
+        groups = np.split(spelled[others], range(_WORDS_PER_TEXT, len(others), _WORDS_PER_TEXT))
         packed[others] = np.fromiter(chain.from_iterable(map(self._encode_words, groups)), object)
         room = REMEMBERED_WORDS - len(self.known)
-        self.known.update(islice(zip(vocabulary[new], packed[new]), room))
-
-        ids, offsets = _unpack(packed)
-        lengths = np.diff(offsets)[words.codes]
-        return ids[ranges(offsets[words.codes], lengths)], offsets_of(lengths)[words.offsets]
+        self.known.update(islice(zip(spelled[new], packed[new]), room))
+        return packed
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -127,24 +151,32 @@ class _Encoder:
     @cached_property
     def _only_lowers_plain_words(self) -> bool:
         """Whether plain words may skip the normaliser and the splitter, which take most time."""
-        probes = [word + end for word in ("a", "It", "the", ascii_letters) for end in self._endings]
-        return all(self._encode_plain(probe) == self._ids(probe).tobytes() for probe in probes)
+        return all(
+            self._encode_letters(word.lower()) + self._ids(end).tobytes()
+            == self._ids(word + end).tobytes()
+            for word in ("a", "It", "the", "Été", _LETTERS)
+            for end in ("", *_ENDINGS)
+        )
 
     @cached_property
-    def _endings(self) -> dict[str, bytes]:
-        return {ending: self._ids(ending).tobytes() for ending in ("", ".", ",")}
+    def _spellings(self) -> dict[int, str]:
+        """Each letter as the splitter hands it to the model, which may be as one sign per byte."""
+        splitter = self._tokenizer.pre_tokenizer
+        if splitter is None:
+            return {}
+        return {
+            ord(letter): "".join(part for part, _ in splitter.pre_tokenize_str(letter))
+            for letter in _LETTERS
+        }
 
     @cached_property
     def _tokenize_word(self) -> Callable[[str], list]:
         return self._tokenizer.model.tokenize
 
-    def _encode_plain(self, word: str) -> bytes:
-        letters = word.rstrip(".,").lower()
-        known = self.known.get(letters)
-        if known is None:
-            ids = [token.id for token in self._tokenize_word(letters)]
-            known = struct.pack(f"<{len(ids)}I", *ids)
-        return known + self._endings[word[len(letters) :]]
+    def _encode_letters(self, letters: str) -> bytes:
+        spelled = letters if letters.isascii() else letters.translate(self._spellings)
+        ids = [token.id for token in self._tokenize_word(spelled)]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def _ids(self, text: str) -> np.ndarray:
         (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
