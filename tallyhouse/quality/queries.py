@@ -13,7 +13,6 @@ from tallyhouse.schemas import SALES_RECORD
 from tallyhouse.snapshot import EXTRACT_TIME, read_amounts, read_input, read_lookup
 from tallyhouse.storage.scratch import new_folder, stage
 from tallyhouse.storage.sinks import write_parquet
-from tallyhouse.warehouse.constraints import accepted, rejected
 from tallyhouse.warehouse.facts import fact_columns, shape_facts
 
 
@@ -68,11 +67,9 @@ def estimate_missing_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and revenue per day as extracted, cleaned, enriched and accepted by the warehouse."""
     cleaned = stage(fact_columns(read_amounts(spark, data_dir, "product_name")), "cleaned-sales")
-    transformed = enrich_products(cleaned, read_lookup(spark, data_dir))
-    shaped = shape_facts(transformed)
+    screened = shape_facts(enrich_products(cleaned, read_lookup(spark, data_dir)))
     extracted = read_input(spark, data_dir, "sales_extracted")
-    stages = (extracted, cleaned, transformed, accepted(shaped), rejected(shaped))
-    return reconciliation.reconcile(*stages)
+    return reconciliation.reconcile(extracted, cleaned, screened)
 
 
 def double_counted_sales(spark: SparkSession, data_dir: str) -> DataFrame:

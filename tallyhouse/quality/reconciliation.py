@@ -11,6 +11,7 @@ from tallyhouse.operators.joins import join_lookup
 from tallyhouse.operators.lineage import union_sources
 from tallyhouse.operators.rules import add_total_amount
 from tallyhouse.storage.scratch import stage
+from tallyhouse.warehouse.constraints import is_accepted
 
 _MEASURES = {
     "extracted_rows": "bigint",
@@ -28,24 +29,24 @@ def _per_day(rows: DataFrame, **measures: Column) -> DataFrame:
     return rows.groupBy("extraction_date").agg(*[m.alias(name) for name, m in measures.items()])
 
 
-def reconcile(
-    extracted: DataFrame,
-    cleaned: DataFrame,
-    transformed: DataFrame,
-    facts: DataFrame,
-    rejects: DataFrame,
-) -> DataFrame:
+def reconcile(extracted: DataFrame, cleaned: DataFrame, screened: DataFrame) -> DataFrame:
     """Rows and revenue of every stage, side by side per extraction date.
 
-    Each stage is counted from its own rows, so the stored tables of a real run can be given.
+    ``screened`` holds the transformed sales as ``shape_facts`` has judged them. Each of its rows
+    has its amount before and after rounding, so one pass counts the transform and the load.
     """
-    rows, revenue = F.count("*"), F.sum("total_amount")
+    rows, amount = F.count("*"), F.col("total_amount")
     stages = [
         _per_day(extracted, extracted_rows=rows),
-        _per_day(cleaned, clean_rows=rows, clean_revenue=revenue),
-        _per_day(transformed, transformed_rows=rows, transformed_revenue=revenue),
-        _per_day(facts, loaded_rows=rows, loaded_revenue=revenue),
-        _per_day(rejects, rejected_rows=rows),
+        _per_day(cleaned, clean_rows=rows, clean_revenue=F.sum(amount)),
+        _per_day(
+            screened,
+            transformed_rows=rows,
+            transformed_revenue=F.sum("given.total_amount"),
+            loaded_rows=F.count_if(is_accepted()),
+            loaded_revenue=F.sum(F.when(is_accepted(), amount)),
+            rejected_rows=F.count_if(~is_accepted()),
+        ),
     ]
     totals = {name: F.coalesce(F.sum(name), F.lit(0)).cast(to) for name, to in _MEASURES.items()}
     return _per_day(union_sources(stages), **totals)
