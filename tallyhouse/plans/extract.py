@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
+
 from tallyhouse.functions.times import as_utc
 from tallyhouse.operators.lineage import EXTRACT_JOB, add_extraction_date
 from tallyhouse.plans.deployment import EXTRACTED_TABLE, Deployment
@@ -43,18 +46,19 @@ def run_extract(
     spark, day = deployment.spark, as_utc(run_time).date()
     with deployment.job_run(job_name, "extract") as run:
         gathered = gather_sources(spark, sources, run_time, job_name)
-        results, counts, _ = run_together(
+        results, _ = run_together(
             spark,
             lambda: run.enforce(validate_extract(gathered.records), EXTRACTED_TABLE),
-            gathered.records.groupBy("source_system").count().collect,
             lambda: deployment.source_rejects.write_partition(day, gathered.rejects),
         )
-        batch = add_extraction_date(gathered.records, run_time)
+        readable = dict.fromkeys(s.name for s in sources if s.name not in gathered.skipped)
+        counts = [F.count_if(F.col("source_system") == name).alias(name) for name in readable]
+        per_source = Observation()
+        batch = add_extraction_date(gathered.records, run_time).observe(per_source, *counts)
         run.records_processed = count_written(batch, deployment.extracted.replace_partitions)
 
-    readable = [source.name for source in sources if source.name not in gathered.skipped]
     report = ExtractReport(
-        rows_read=dict.fromkeys(readable, 0) | dict(counts),
+        rows_read=per_source.get,
         skipped_sources=gathered.skipped,
         null_counts={r.check_name: r.actual_value for r in results if r.check_type == NULL_CHECK},
         rows_written=run.records_processed,
