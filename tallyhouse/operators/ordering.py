@@ -21,6 +21,12 @@ from tallyhouse.storage.scratch import stage
 Order = Sequence[Column | str]
 Outputs = Mapping[str, Column | str]
 
+# The column in which ``place_rows`` names the task that wrote a row.
+TASK = "_task"
+
+# The bits of an increasing id that count the rows of one task.
+_POSITION_MASK = 2**33 - 1
+
 
 class _Fold(NamedTuple):
     """An aggregate, and how two of its results make one. Null stands for no rows."""
@@ -123,19 +129,28 @@ def assign_surrogate_keys(
 
 def number_rows(rows: DataFrame, column: str, start: int = 1) -> DataFrame:
     """Stage the rows and number them from ``start`` as they lie, without gaps or a shuffle."""
-    place = {"_task": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
-    placed = stage(rows.withColumns(place), "numbered")
+    placed = place_rows(rows)
+    return number_placed(placed, placed.groupBy(TASK).count(), column, start)
+
+
+def place_rows(rows: DataFrame) -> DataFrame:
+    """Stage the rows with the ``TASK`` that wrote each one and its position there."""
+    position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
+    return stage(rows.withColumns({TASK: F.spark_partition_id(), "_position": position}), "placed")
+
+
+def number_placed(placed: DataFrame, counts: DataFrame, column: str, start: int = 1) -> DataFrame:
+    """Number the rows of ``place_rows``, given each ``TASK`` with its ``count`` of rows.
+
+    A caller that aggregates the rows anyway can take the counts from that, and spare a scan.
+    """
     # One row per task, which bounds both this table and its broadcast.
-    tasks = (
-        placed.groupBy("_task")
-        .agg(F.count("*").alias("rows"), F.max("_position").alias("last"))
-        .toArrow()
-        .sort_by("_task")
-    )
-    shift = pc.subtract(pc.cumulative_sum(tasks["rows"], start=start - 1), tasks["last"])
-    shifts = rows.sparkSession.createDataFrame(pa.table({"_task": tasks["_task"], "_shift": shift}))
-    key = F.col("_position") + F.col("_shift")
-    return placed.join(F.broadcast(shifts), "_task").select(key.alias(column), *rows.columns)
+    tasks = counts.toArrow().sort_by(TASK)
+    firsts = pc.subtract(pc.cumulative_sum(tasks["count"], start=start), tasks["count"])
+    shifts = placed.sparkSession.createDataFrame(pa.table({TASK: tasks[TASK], "_first": firsts}))
+    key = F.col("_first") + F.col("_position")
+    own_columns = placed.drop(TASK, "_position").columns
+    return placed.join(F.broadcast(shifts), TASK).select(key.alias(column), *own_columns)
 
 
 def fresh_key(above: int) -> Column:

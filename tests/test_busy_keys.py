@@ -142,3 +142,10 @@ def test_a_year_long_interval_meets_a_busy_keys_events_once_and_in_many_tasks(sp
         joined = interval_join(year, events, ["key"], "start", "end", "time")
         tasks = values(joined.groupBy(F.spark_partition_id()).count(), "count")
     assert sum(count for (count,) in tasks) == 800 and max(tasks) < (200,)
+
+
+def test_rows_are_numbered_without_gaps_across_empty_and_uneven_tasks(spark):
+    rows = spark.range(0, 80, numPartitions=8).where("id < 3 OR id BETWEEN 35 AND 61")
+    numbered = ordering.number_rows(rows, "key", start=100)
+    assert numbered.columns == ["key", "id"]
+    assert values(numbered) == list(enumerate([0, 1, 2, *range(35, 62)], start=100))
