@@ -145,13 +145,17 @@ def _with_twins(entries: Column, key: Callable[[Column], Column]) -> Column:
 def _repeat_words(words: Column, width: int) -> Column:
     """How many words lie in a window that the text has more than once.
 
-    Sorting numbers is cheap, so each window first becomes a hash of every third word with its start
-    in the low bits. Only those that share a hash are spelled out and compared exactly.
+    Each window first becomes a hash of some of its words. In most texts these all differ, which
+    settles it. Otherwise they are sorted, with their starts in the low bits, and only the windows
+    that share a hash are spelled out and compared exactly.
     """
 
     def hashed(start: Column) -> Column:
-        some_words = [F.get(words, start + step) for step in range(0, width, 3)]
-        return F.shiftleft(F.xxhash64(*some_words), 32).bitwiseOR(start.cast("long"))
+        steps = sorted({*range(0, width, 3), width - 1})
+        return F.xxhash64(*[F.get(words, start + step) for step in steps])
+
+    def placed(value: Column, start: Column) -> Column:
+        return F.shiftleft(value, 32).bitwiseOR(start.cast("long"))
 
     def spelled(entry: Column) -> Column:
         start = entry.bitwiseAND(2**32 - 1).cast("int")
@@ -164,10 +168,14 @@ def _repeat_words(words: Column, width: int) -> Column:
 
         return F.aggregate(F.transform(starts, fresh), F.lit(0), lambda total, more: total + more)
 
+    def count(hashes: Column) -> Column:
+        suspects = _with_twins(F.transform(hashes, placed), lambda entry: F.shiftright(entry, 32))
+        repeated = _with_twins(F.transform(suspects, spelled), lambda entry: entry["window"])
+        all_differ = F.size(F.array_distinct(hashes)) == F.size(hashes)
+        return F.when(all_differ, 0).otherwise(let(F.sort_array(repeated["start"]), covered))
+
     windows = F.transform(F.sequence(F.lit(0), F.size(words) - width), hashed)
-    suspects = _with_twins(windows, lambda entry: F.shiftright(entry, 32))
-    repeated = _with_twins(F.transform(suspects, spelled), lambda entry: entry["window"])
-    return F.when(F.size(words) > width, let(F.sort_array(repeated["start"]), covered)).otherwise(0)
+    return F.when(F.size(words) > width, let(windows, count)).otherwise(0)
 
 
 def _measure(parts: Column, rules: LineRules) -> Column:
