@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from tallyhouse import schemas
 from tallyhouse.monitoring.logs import JobRun, RunLogs
 from tallyhouse.sources.intake import source_quarantine
+from tallyhouse.storage.bulk import bulk_settings
 from tallyhouse.storage.catalog import create_database, table_name
 from tallyhouse.storage.scratch import new_folder, scratch_scope
 from tallyhouse.storage.tables import PartitionedTable, VersionedTable
@@ -96,7 +97,7 @@ class Deployment:
     def job_run(self, job_name: str, job_type: str) -> Iterator[JobRun]:
         """Run a block under the job log, and remove its intermediate tables afterwards."""
         with self.logs.record_job_run(job_name, job_type, self.environment) as run:
-            with scratch_scope(self.spark):
+            with scratch_scope(self.spark), bulk_settings(self.spark):
                 yield run
 
     def _by_date(self, table: str, path: str, schema: StructType) -> PartitionedTable:

@@ -9,7 +9,7 @@ from datetime import date, datetime
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.monitoring.logs import JobRun
@@ -17,14 +17,16 @@ from tallyhouse.operators import cleaning, rules, summaries
 from tallyhouse.operators.enrichment import enrich_products
 from tallyhouse.operators.joins import join_lookup
 from tallyhouse.operators.lineage import union_sources
+from tallyhouse.operators.shares import Share, share_out_by
 from tallyhouse.plans.deployment import EXTRACTED_TABLE, TRANSFORMED_TABLE, Deployment
 from tallyhouse.quality.checks import Check, to_report
 from tallyhouse.quality.gates import gate_checks
 from tallyhouse.schemas import schema_of
 from tallyhouse.session import run_together
+from tallyhouse.storage.bulk import lay_out_bulk
 from tallyhouse.storage.catalog import read_table
 from tallyhouse.storage.scratch import stage
-from tallyhouse.storage.sinks import count_written, lay_out, lay_out_summary
+from tallyhouse.storage.sinks import count_written, lay_out_summary
 from tallyhouse.storage.tables import PartitionedTable, VersionedTable, changed_days, revisions_of
 
 logger = logging.getLogger(__name__)
@@ -100,28 +102,45 @@ def run_transform(
         if increment:
             due = increment.is_due & F.col("extraction_date").isin(increment.days)
             extracted, earlier = extracted.where(due), increment.earlier
-        counts = Observation()
-        counted = cleaning.count_copies(extracted).observe(counts, *cleaning.cleaning_counts())
-        distinct_rows = stage(counted, "distinct-rows")
-        sales = rules.add_total_amount(cleaning.standardize_sales(distinct_rows.drop("copies")))
+        shares = _distinct_by_product(extracted)
+        distinct_rows = union_sources([share.rows for share in shares])
+        sales = _sales_among(distinct_rows)
+
+        def detail_of(share: Share) -> DataFrame:
+            return transform_sales(_sales_among(share.rows), *map(share.narrow, (lookup, earlier)))
 
         # The later steps change no value that the gate looks at, so it can fail before them.
-        totals, detail = run_together(
+        totals, detail, counts = run_together(
             spark,
             lambda: _gated_totals(run, sales, earlier, as_of),
-            lambda: transform_sales(sales, lookup, earlier),
+            lambda: union_sources([detail_of(share) for share in shares]),
+            lambda: distinct_rows.agg(*cleaning.cleaning_counts()).first(),
         )
         run.records_processed, _ = run_together(
             spark,
-            lambda: _publish_by_date(deployment, detail, increment),
+            lambda: _publish_by_date(deployment, detail, sales, increment),
             lambda: deployment.product_summary.write(_product_summary(totals, lookup)),
         )
         _progress(deployment).write(totals, note=revisions)
-    report = TransformReport(**counts.get, rows_written=run.records_processed)
+    report = TransformReport(**counts.asDict(), rows_written=run.records_processed)
     logger.info("%s: %s", job_name, report)
     return report
 
 
+def _distinct_by_product(extracted: DataFrame) -> list[Share]:
+    """Stage ``count_copies``. Its one shuffle also serves the running totals and the lookup."""
+
+    def store(share: Share) -> Share:
+        return share.staged(cleaning.count_copies(share.rows, share.is_dealt_out), "distinct-rows")
+
+    shares = share_out_by(extracted, "product_id")
+    return run_together(extracted.sparkSession, *[partial(store, share) for share in shares])
+
+
+def _sales_among(distinct_rows: DataFrame) -> DataFrame:
+    return rules.add_total_amount(cleaning.standardize_sales(distinct_rows.drop("copies")))
+
+
 def _read_extracted(deployment: Deployment) -> DataFrame:
     """A catalog without a metastore forgets its tables with the session, so it may need telling."""
     spark, table = deployment.spark, deployment.extracted
@@ -199,11 +218,11 @@ def _product_summary(totals: DataFrame, lookup: DataFrame) -> DataFrame:
 
 
 def _publish_by_date(
-    deployment: Deployment, detail: DataFrame, increment: _Increment | None
+    deployment: Deployment, detail: DataFrame, sales: DataFrame, increment: _Increment | None
 ) -> int:
     """Store the detail, summarise its dates from what was stored, and return its row count."""
     table, daily = deployment.transformed, deployment.daily_summary
-    arranged = lay_out(detail, "extraction_date")
+    arranged = lay_out_bulk(detail, "extraction_date", counted_in=sales)
     if increment:
         days = increment.days
         rows_written = count_written(arranged, partial(_store_increment, table, increment))

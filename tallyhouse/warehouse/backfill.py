@@ -14,6 +14,7 @@ from tallyhouse.operators.joins import join_lookup
 from tallyhouse.operators.lineage import union_sources
 from tallyhouse.quality.checks import BUSINESS_RULE, Check, enforce, run_checks
 from tallyhouse.session import run_together
+from tallyhouse.storage.bulk import bulk_settings
 from tallyhouse.storage.scratch import scratch_scope, stage
 from tallyhouse.warehouse import constraints
 from tallyhouse.warehouse.facts import mark_known_dates, ready_to_store
@@ -91,7 +92,7 @@ def backfill_facts(
     Rows that share a ``sales_id`` are all rejected, since none can be told to be the right one.
     With ``strict``, any rejected row raises ``QualityError`` and nothing is written.
     """
-    with scratch_scope(warehouse.spark):
+    with scratch_scope(warehouse.spark), bulk_settings(warehouse.spark):
         screened = _screen_backfill(warehouse, staged)
         if strict:
             check = Check("rejected_rows", BUSINESS_RULE, F.count_if(~constraints.is_accepted()))
