@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from tallyhouse.storage.scratch import scratch_scope, stage
-from tallyhouse.storage.sinks import lay_out
+from tallyhouse.operators.lineage import union_sources
+from tallyhouse.operators.shares import Share, deal_out, share_out_by
+from tallyhouse.storage.bulk import bulk_settings, lay_out_bulk
+from tallyhouse.storage.scratch import scratch_scope
 from tallyhouse.storage.tables import PartitionedTable, VersionedTable
 
 
@@ -48,8 +50,10 @@ class DeliveryJob(ABC):
         """The job on a stream. Give it to ``catch_up``, or ``start`` it to run continuously."""
 
         def take_in_scope(delivery: DataFrame, number: int) -> None:
-            with scratch_scope(self.spark):
-                self.take(delivery, number)
+            # A delivery belongs to the stream's own copy of the session.
+            with bulk_settings(self.spark), bulk_settings(delivery.sparkSession):
+                with scratch_scope(self.spark):
+                    self.take(delivery, number)
 
         writer = stream.writeStream.outputMode("update").foreachBatch(take_in_scope)
         return writer.option("checkpointLocation", f"{self.root}/checkpoint")
@@ -64,8 +68,8 @@ def is_due(table: VersionedTable, number: int) -> bool:
     return table.version() <= number
 
 
-def first_arrivals(job: DeliveryJob, extracted: DataFrame, number: int) -> DataFrame:
-    """The distinct rows of a delivery that no earlier delivery to this job held.
+def first_arrivals(job: DeliveryJob, extracted: DataFrame, number: int) -> list[Share]:
+    """The distinct rows of a delivery that no earlier delivery to this job held, by product.
 
     No row is ever too late, so Spark's own deduplication would keep every row in executor state
     for good. The rows are kept in a table by date instead. Equal rows share their date and time, so
@@ -82,7 +86,10 @@ def first_arrivals(job: DeliveryJob, extracted: DataFrame, number: int) -> DataF
         stored = seen.read_partitions(span[day] for span in spans)
         # Rows that a failed attempt at this delivery has stored don't count, and do no harm later.
         rows = rows.unionByName(stored.where(in_time & (F.col("delivery") < number)))
-    arrivals = rows.groupBy(columns).agg(F.min("delivery").alias("delivery"))
-    new = stage(arrivals.where(F.col("delivery") == number), "first-arrivals")
-    seen.append(lay_out(new, day))
-    return new.select(columns)
+    new, first = [], F.min("delivery").alias("delivery")
+    for share in share_out_by(rows, "product_id"):
+        parts = [share.rows] if share.is_dealt_out else deal_out(share.rows, columns)
+        arrivals = union_sources([part.groupBy(columns).agg(first) for part in parts])
+        new.append(share.staged(arrivals.where(F.col("delivery") == number), "first-arrivals"))
+    seen.append(lay_out_bulk(union_sources([share.rows for share in new]), day))
+    return [replace(share, rows=share.rows.select(columns)) for share in new]

@@ -47,8 +47,8 @@ _CLOSING_TOTALS = schema_of(product_id="long", running_total="double")
 
 
 def _new_amounts(job: DeliveryJob, delivery: DataFrame, number: int) -> DataFrame:
-    new = first_arrivals(job, fingerprint_text(delivery), number)
-    return add_total_amount(standardize_sales(new))
+    shares = first_arrivals(job, fingerprint_text(delivery), number)
+    return add_total_amount(standardize_sales(union_sources([share.rows for share in shares])))
 
 
 @dataclass(frozen=True, eq=False)
@@ -160,17 +160,19 @@ class FactStream(DeliveryJob):
         if not is_first_attempt:
             self.warehouse.sales_fact.discard(F.col("created_by") == label)
 
-        new = first_arrivals(self, delivery, number)
-        sales = label_sales(standardize_sales(new))
+        shares = first_arrivals(self, delivery, number)
+        new = union_sources([share.rows for share in shares])
+        sales = {share: label_sales(standardize_sales(share.rows)) for share in shares}
         invalid = new.where(~is_valid_sale()).withColumns(
             {"given": F.struct(new.columns), "reasons": invalid_reasons()}
         )
         run_together(
             self.spark,
-            lambda: enforce(quality_gate(sales, run_time)),
+            lambda: enforce(quality_gate(union_sources(list(sales.values())), run_time)),
             lambda: self.warehouse.set_aside(SALES_FACT, f"{label}-invalid", invalid),
         )
-        enriched = enrich_products(sales, self.lookup).withColumn("created_by", F.lit(label))
+        parts = [enrich_products(own, share.narrow(self.lookup)) for share, own in sales.items()]
+        enriched = union_sources(parts).withColumn("created_by", F.lit(label))
         load_sales_fact(self.warehouse, enriched, run_time, batch=label, skip_loaded=False)
 
     def read(self) -> DataFrame:
