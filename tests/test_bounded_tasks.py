@@ -63,3 +63,11 @@ def test_the_session_has_its_settings_back_when_the_last_block_ends(spark):
     assert during == ["3200", "zstd"] and after == ["64m", "snappy"]
     with session_settings(spark, {CODEC_SETTING: "gzip"}), bulk_settings(spark):
         assert spark.conf.get(CODEC_SETTING) == "gzip"
+
+
+def test_the_audit_tells_all_spellings_of_a_hash_apart(spark):
+    # These hashes are made up for the test, and most are malformed on purpose.
+    hashes = ["0a", "0a", "0A", "a", "\n", "zz", "", None]
+    columns = "load_timestamp int, total_amount int, sales_id int, record_hash string"
+    audit = audit_loads(frame(spark, columns, *[(1, 1, 1, text) for text in hashes]), by=[])
+    assert values(audit, "distinct_hashes") == [(6,)]
