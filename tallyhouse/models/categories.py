@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.cleaning import has_real_price, normalize_text
 from tallyhouse.operators.enrichment import UNKNOWN
 from tallyhouse.operators.joins import join_lookup
+from tallyhouse.sizes import tasks_for
 from tallyhouse.storage.scratch import stage
 
 # A product whose id is divisible by this is held out, to measure the accuracy on.
@@ -58,9 +59,17 @@ def _token_weights(tokens: DataFrame, training: DataFrame, priors: DataFrame) ->
 
 
 def _best_categories(tokens: DataFrame, weights: DataFrame) -> DataFrame:
-    """Each product's likeliest category among those that its tokens speak for."""
+    """Each product's likeliest category among those that its tokens speak for.
+
+    The join multiplies a token's rows by its categories, which Spark doesn't foresee when it sizes
+    tasks. So its rows are counted first, and dealt out by product before any are held in memory.
+    """
+    spark, uses = tokens.sparkSession, tokens.groupBy("token").count()
+    pairs = uses.join(weights, "token").agg(F.sum("count")).first()[0] or 0
+    tasks = max(tasks_for(spark, pairs), spark.sparkContext.defaultParallelism)
     scored = (
         join_lookup(tokens, weights, ["token"], "inner")
+        .repartition(tasks, "product_id")
         .groupBy("product_id", "category", "prior")
         .agg(F.round(F.log("prior") + F.sum("weight"), 9).alias("score"))
     )
