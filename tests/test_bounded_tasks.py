@@ -71,3 +71,24 @@ def test_the_audit_tells_all_spellings_of_a_hash_apart(spark):
     columns = "load_timestamp int, total_amount int, sales_id int, record_hash string"
     audit = audit_loads(frame(spark, columns, *[(1, 1, 1, text) for text in hashes]), by=[])
     assert values(audit, "distinct_hashes") == [(6,)]
+
+
+@pytest.mark.parametrize("count", [1000, 4000])
+def test_tasks_that_drop_repeats_do_not_grow_with_the_table(spark, count):
+    rows = spark.range(count, numPartitions=2).selectExpr("id", "id / 2 AS price")
+    kept = cleaning.drop_duplicates(rows)
+    above, below = plan_of(kept).split("Exchange")
+    assert "Aggregate" in above and "Aggregate" not in below
+    sizes = task_sizes(kept)
+    assert sum(sizes) == count and max(sizes) < 150
+
+
+def test_a_row_repeated_very_often_is_merged_where_it_lies(spark):
+    rows = spark.range(1500, numPartitions=10).selectExpr("if(id % 3 = 0, null, id) AS `a.b`")
+    assert max(size for part in deal_out(rows) for size in task_sizes(part)) < 150
+    assert values(cleaning.drop_duplicates(rows)) == values(rows.distinct())
+
+
+def test_zeros_of_either_sign_and_nans_are_repeats_among_many_rows(spark):
+    records = [(no, price) for no in range(30) for price in (0.0, -0.0, NAN, NAN, None)]
+    assert cleaning.drop_duplicates(frame(spark, "no int, price double", *records)).count() == 90
