@@ -25,6 +25,7 @@ from tallyhouse.snapshot import (
     read_enriched,
     read_input,
     read_lookup,
+    read_paired,
     read_sales,
 )
 from tallyhouse.storage.catalog import create_table
@@ -55,7 +56,7 @@ def apply_sales_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned sales with each category and supplier that the lookup gives them."""
-    return enrich_by_lookup(clean_sales(spark, data_dir), data_dir)
+    return read_paired(spark, data_dir)
 
 
 def transform_sales_data(
