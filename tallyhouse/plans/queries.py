@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import cleaning, rules, summaries
+from tallyhouse.operators.lineage import union_sources
 from tallyhouse.plans.deployment import EXTRACTED_TABLE, Deployment
 from tallyhouse.plans.handover import run_handover
 from tallyhouse.plans.load import run_load
@@ -26,10 +27,11 @@ from tallyhouse.snapshot import (
     read_input,
     read_lookup,
     read_paired,
+    read_sale_shares,
     read_sales,
 )
 from tallyhouse.storage.catalog import create_table
-from tallyhouse.storage.scratch import new_folder, stage
+from tallyhouse.storage.scratch import new_folder
 from tallyhouse.storage.sinks import lay_out, lay_out_summary
 from tallyhouse.storage.tables import PartitionedTable
 
@@ -51,7 +53,8 @@ def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_sales_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned sales with their amounts, labels, running totals and calendar parts."""
-    return rules.apply_sales_rules(stage(clean_sales(spark, data_dir), "cleaned-sales"))
+    shares = [share.staged(share.rows, "cleaned") for share in read_sale_shares(spark, data_dir)]
+    return union_sources([rules.apply_sales_rules(share.rows) for share in shares])
 
 
 def enrich_products(spark: SparkSession, data_dir: str) -> DataFrame:
