@@ -20,7 +20,6 @@ from tallyhouse.schemas import SALES_EXTRACTED
 from tallyhouse.snapshot import (
     EXTRACT_TIME,
     LOAD_TIME,
-    enrich_by_lookup,
     input_path,
     read_amounts,
     read_enriched,
@@ -28,11 +27,11 @@ from tallyhouse.snapshot import (
     read_lookup,
     read_paired,
     read_sale_shares,
-    read_sales,
 )
+from tallyhouse.storage.bulk import bulk_settings, lay_out_bulk
 from tallyhouse.storage.catalog import create_table
-from tallyhouse.storage.scratch import new_folder
-from tallyhouse.storage.sinks import lay_out, lay_out_summary
+from tallyhouse.storage.scratch import new_folder, scratch_scope
+from tallyhouse.storage.sinks import lay_out_summary
 from tallyhouse.storage.tables import PartitionedTable
 
 logger = logging.getLogger(__name__)
@@ -104,9 +103,11 @@ def restate_sales_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns how many sales and how much revenue moved, per date, old and new category.
     """
     day, daily = "extraction_date", Deployment.scratch(spark).daily_summary
-    sales = enrich_by_lookup(read_sales(spark, data_dir), data_dir, "product_dim")
+    sales = read_paired(spark, data_dir, rules.add_total_amount, "product_dim")
     stored = PartitionedTable(spark, new_folder(spark, "published-sales"), sales.schema, day)
-    stored.replace_all(lay_out(sales, day))
+    with scratch_scope(spark), bulk_settings(spark):
+        extracted = read_input(spark, data_dir, EXTRACTED_TABLE)
+        stored.replace_all(lay_out_bulk(sales, day, counted_in=extracted))
     daily.replace_all(lay_out_summary(summaries.daily_sales_summary(stored.read()), day))
     return restate_categories(stored, daily, read_lookup(spark, data_dir))
 

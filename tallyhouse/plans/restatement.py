@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import join_lookup
 from tallyhouse.operators.summaries import as_daily_summary, combine_totals, sales_totals
-from tallyhouse.storage.scratch import stage
-from tallyhouse.storage.sinks import lay_out, lay_out_summary
+from tallyhouse.storage.bulk import bulk_settings, lay_out_bulk
+from tallyhouse.storage.scratch import scratch_scope, stage
+from tallyhouse.storage.sinks import lay_out_summary
 from tallyhouse.storage.tables import PartitionedTable
 
 
@@ -28,7 +29,8 @@ def restate_categories(
         .join(listed, "product_id", "left")
         .withColumns({"old_category": F.col("category"), "category": new_category})
     )
-    flows = stage(combine_totals(per_product, [day, "old_category", "category"]), "category-flows")
+    with bulk_settings(sales.spark):
+        flows = stage(combine_totals(per_product, [day, "old_category", "category"]), "flows")
     moves = flows.where(~F.col("old_category").eqNullSafe(F.col("category")))
 
     days = sales.partitions_of(moves)
@@ -36,9 +38,11 @@ def restate_categories(
         # The summary goes first: until the sales are rewritten, a rerun still finds the moves.
         totals = combine_totals(flows.where(F.col(day).isin(days)), [day, "category"])
         daily_summary.replace_partitions(lay_out_summary(as_daily_summary(totals), day))
-        paired = join_lookup(sales.read_partitions(days), listed, ["product_id"])
+        affected = sales.read_partitions(days)
+        paired = join_lookup(affected, listed, ["product_id"])
         restated = paired.withColumn("category", new_category)
-        sales.replace_partitions(lay_out(restated, day))
+        with scratch_scope(sales.spark), bulk_settings(sales.spark):
+            sales.replace_partitions(lay_out_bulk(restated, day, counted_in=affected))
     return moves.select(
         day, "old_category", F.col("category").alias("new_category"), "transaction_count", "revenue"
     )
