@@ -78,9 +78,10 @@ def run_load(
 
         def sum_products() -> DataFrame:
             all_facts = facts.facts_after(table.read(), delivery)
-            afresh = bool(delivery.replace_days)
+            days = delivery.replace_days
+            removed = table.read_partitions(days).where(is_superseded(days)) if days else None
             return summaries.carry_product_totals(
-                warehouse, all_facts, delivery.last_key, afresh, added=delivery.facts
+                warehouse, all_facts, delivery.last_key, delivery.facts, removed
             )
 
         def sum_days() -> DataFrame:
