@@ -21,7 +21,7 @@ from tallyhouse.operators.shares import Share, share_out_by
 from tallyhouse.plans.deployment import EXTRACTED_TABLE, TRANSFORMED_TABLE, Deployment
 from tallyhouse.quality.checks import Check, to_report
 from tallyhouse.quality.gates import gate_checks
-from tallyhouse.schemas import schema_of
+from tallyhouse.schemas import quoted, schema_of
 from tallyhouse.session import run_together
 from tallyhouse.storage.bulk import lay_out_bulk
 from tallyhouse.storage.catalog import read_table
@@ -41,6 +41,16 @@ _PROGRESS = schema_of(
     last_extracted="timestamp",
 )
 
+# Columns of the detail that follow from the other values of their own row.
+_DERIVED = (
+    "total_amount",
+    "price_category",
+    "discount_tier",
+    "extraction_year",
+    "extraction_month",
+    "extraction_day",
+)
+
 
 @dataclass(frozen=True)
 class TransformReport:
@@ -222,7 +232,7 @@ def _publish_by_date(
 ) -> int:
     """Store the detail, summarise its dates from what was stored, and return its row count."""
     table, daily = deployment.transformed, deployment.daily_summary
-    arranged = lay_out_bulk(detail, "extraction_date", counted_in=sales)
+    arranged = _arrange_by_date(detail, sales)
     if increment:
         days = increment.days
         rows_written = count_written(arranged, partial(_store_increment, table, increment))
@@ -233,6 +243,12 @@ def _publish_by_date(
     return rows_written
 
 
+def _arrange_by_date(detail: DataFrame, sales: DataFrame) -> DataFrame:
+    """Move the detail without its derived columns, which cost less to compute than to store."""
+    moved = lay_out_bulk(detail.drop(*_DERIVED), "extraction_date", counted_in=sales)
+    return rules.add_date_parts(rules.label_sales(moved)).select(*map(quoted, detail.columns))
+
+
 def _store_increment(table: PartitionedTable, increment: _Increment, rows: DataFrame) -> None:
     """Store the rows in place of any that an earlier or failed run has made of their batches."""
     stored = table.read_partitions(increment.days)
