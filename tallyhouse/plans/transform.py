@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime
 from functools import partial
 from typing import NamedTuple
@@ -113,7 +113,7 @@ def run_transform(
             due = increment.is_due & F.col("extraction_date").isin(increment.days)
             extracted, earlier = extracted.where(due), increment.earlier
         shares = _distinct_by_product(extracted)
-        distinct_rows = union_sources([share.rows for share in shares])
+        distinct_rows = _rows_of(shares)
         sales = _sales_among(distinct_rows)
 
         def detail_of(share: Share) -> DataFrame:
@@ -122,7 +122,7 @@ def run_transform(
         # The later steps change no value that the gate looks at, so it can fail before them.
         totals, detail, counts = run_together(
             spark,
-            lambda: _gated_totals(run, sales, earlier, as_of),
+            lambda: _gated_totals(run, shares, earlier, as_of),
             lambda: union_sources([detail_of(share) for share in shares]),
             lambda: distinct_rows.agg(*cleaning.cleaning_counts()).first(),
         )
@@ -131,7 +131,7 @@ def run_transform(
             lambda: _publish_by_date(deployment, detail, sales, increment),
             lambda: deployment.product_summary.write(_product_summary(totals, lookup)),
         )
-        _progress(deployment).write(totals, note=revisions)
+        _progress(deployment).write(_rows_of(totals), note=revisions)
     report = TransformReport(**counts.asDict(), rows_written=run.records_processed)
     logger.info("%s: %s", job_name, report)
     return report
@@ -147,6 +147,10 @@ def _distinct_by_product(extracted: DataFrame) -> list[Share]:
     return run_together(extracted.sparkSession, *[partial(store, share) for share in shares])
 
 
+def _rows_of(shares: list[Share]) -> DataFrame:
+    return union_sources([share.rows for share in shares])
+
+
 def _sales_among(distinct_rows: DataFrame) -> DataFrame:
     return rules.add_total_amount(cleaning.standardize_sales(distinct_rows.drop("copies")))
 
@@ -194,14 +198,29 @@ def _find_increment(deployment: Deployment, revisions: dict[str, str]) -> _Incre
 
 
 def _gated_totals(
-    run: JobRun, sales: DataFrame, earlier: DataFrame | None, as_of: datetime
-) -> DataFrame:
-    """The product totals, if the sales pass the quality gate. One scan serves both."""
+    run: JobRun, shares: list[Share], earlier: DataFrame | None, as_of: datetime
+) -> list[Share]:
+    """The product totals, if the sales pass the quality gate. One scan serves both.
+
+    Without ``earlier`` totals to merge, each share is summed where it lies and stays partitioned
+    by product, so the product summary needn't shuffle its totals either.
+    """
     suite = gate_checks(as_of)
-    totals = stage(_product_totals(sales, earlier, suite), "product-totals")
-    measured = totals.agg(*[F.sum(check.name).alias(check.name) for check in suite])
+
+    def sum_in_place(share: Share) -> Share:
+        own = _product_totals(_sales_among(share.rows), None, suite)
+        return share.staged(own, "product-totals")
+
+    if earlier is None:
+        spark = shares[0].rows.sparkSession
+        totals = run_together(spark, *[partial(sum_in_place, share) for share in shares])
+    else:
+        sales = _sales_among(_rows_of(shares))
+        merged = stage(_product_totals(sales, earlier, suite), "product-totals")
+        totals = [Share(merged, merged)]
+    measured = _rows_of(totals).agg(*[F.sum(check.name).alias(check.name) for check in suite])
     run.enforce(to_report(measured, suite), TRANSFORMED_TABLE)
-    return totals.select(_PROGRESS.names)
+    return [replace(share, rows=share.rows.select(_PROGRESS.names)) for share in totals]
 
 
 def _product_totals(
@@ -222,9 +241,10 @@ def _product_totals(
     return both.groupBy(key).agg(*[fold(name).alias(name) for name, fold in folds.items()])
 
 
-def _product_summary(totals: DataFrame, lookup: DataFrame) -> DataFrame:
-    labelled = summaries.label_totals(totals, summaries.PRODUCT_SUMMARY_KEYS, lookup)
-    return summaries.as_product_summary(labelled)
+def _product_summary(totals: list[Share], lookup: DataFrame) -> DataFrame:
+    keys = summaries.PRODUCT_SUMMARY_KEYS
+    labelled = [summaries.label_totals(share.rows, keys, share.narrow(lookup)) for share in totals]
+    return summaries.as_product_summary(union_sources(labelled))
 
 
 def _publish_by_date(

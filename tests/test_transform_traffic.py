@@ -20,3 +20,16 @@ def test_new_batches_are_staged_without_their_derived_columns(spark, deployment)
     detail = deployment.transformed.read().where("price = 62")
     columns = ["total_amount", "price_category", "discount_tier", "extraction_day", "running_total"]
     assert values(detail, *columns) == [(62.0, "Medium", "Basic", 2, 218.0)]
+
+
+def test_product_totals_are_summed_and_labelled_where_the_sales_lie(spark, deployment):
+    deployment.extracted.append(extracted(spark, *MANY_SALES))
+    with writes_with(spark, "last_extracted") as writes:
+        run_transform(deployment, lookup(spark, (0, "Parts", "x"), (1, "Tools", "x")), night(2))
+    summed = [write.plan for write in writes if "Aggregate" in write.plan]
+    # Only the busy product's partial sums have to meet.
+    assert sorted(plan.count("Exchange") for plan in summed) == [0, 1]
+    summary = deployment.product_summary.read()
+    totals = values(summary, "product_id", "category", "product_total_revenue")
+    assert totals[:2] == [(0, "Parts", 2624.0), (1, "Tools", 208.0)]
+    assert len(totals) == 20 and sum(revenue for *_, revenue in totals) == 7260.0
