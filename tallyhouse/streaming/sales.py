@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ from tallyhouse.operators.lineage import union_sources
 from tallyhouse.operators.merge import upsert
 from tallyhouse.operators.ordering import running_sum
 from tallyhouse.operators.rules import add_total_amount, label_sales
+from tallyhouse.operators.shares import Share
 from tallyhouse.operators.summaries import add_daily_summaries, daily_sales_summary
 from tallyhouse.quality.checks import enforce
 from tallyhouse.quality.gates import quality_gate
@@ -46,9 +47,9 @@ _RUNNING_TOTALS = schema_of(
 _CLOSING_TOTALS = schema_of(product_id="long", running_total="double")
 
 
-def _new_amounts(job: DeliveryJob, delivery: DataFrame, number: int) -> DataFrame:
+def _new_amounts(job: DeliveryJob, delivery: DataFrame, number: int) -> list[Share]:
     shares = first_arrivals(job, fingerprint_text(delivery), number)
-    return add_total_amount(standardize_sales(union_sources([share.rows for share in shares])))
+    return [replace(own, rows=add_total_amount(standardize_sales(own.rows))) for own in shares]
 
 
 @dataclass(frozen=True, eq=False)
@@ -60,8 +61,10 @@ class DailySummaryStream(DeliveryJob):
     def take(self, delivery: DataFrame, number: int) -> None:
         summary = self.table("summary", DAILY_SALES)
         if is_due(summary, number):
-            added = daily_sales_summary(_new_amounts(self, delivery, number), self.lookup)
-            summary.write(add_daily_summaries(summary.read(), added))
+            # Share by share, as their union would no longer lie in bounded tasks by product.
+            shares = _new_amounts(self, delivery, number)
+            added = [daily_sales_summary(share.rows, share.narrow(self.lookup)) for share in shares]
+            summary.write(add_daily_summaries(summary.read(), union_sources(added)))
 
     def read(self) -> DataFrame:
         return self.table("summary", DAILY_SALES).read()
@@ -77,7 +80,7 @@ class RunningTotalsStream(DeliveryJob):
     """
 
     def take(self, delivery: DataFrame, number: int) -> None:
-        sales = _new_amounts(self, delivery, number)
+        sales = union_sources([share.rows for share in _new_amounts(self, delivery, number)])
         since = F.min(_week_start()).alias("since")
         touched = stage(sales.groupBy("product_id").agg(since), "touched-products")
         first_week = touched.agg(F.min("since")).first()[0]
