@@ -40,10 +40,13 @@ _MAX = _Fold(F.max, F.greatest)
 
 
 def running_sum(
-    rows: DataFrame, keys: Sequence[str], order_by: Order, **outputs: Column | str
+    rows: DataFrame, keys: Sequence[str], order_by: Order, tasks: int = 1, **outputs: Column | str
 ) -> DataFrame:
-    """Add, for each keyword, the sum of its value over the key's rows up to and including this."""
-    return _accumulate(rows, keys, order_by, outputs, _SUM)
+    """Add, for each keyword, the sum of its value over the key's rows up to and including this.
+
+    Given several ``tasks``, the keys are dealt out to that many, whatever the session's default.
+    """
+    return _accumulate(rows, keys, order_by, outputs, _SUM, tasks)
 
 
 def running_max(
@@ -72,17 +75,24 @@ def _so_far(keys: Sequence[str], order_by: Order, end: int = Window.currentRow)
 
 
 def _accumulate(
-    rows: DataFrame, keys: Sequence[str], order_by: Order, outputs: Outputs, fold: _Fold
+    rows: DataFrame,
+    keys: Sequence[str],
+    order_by: Order,
+    outputs: Outputs,
+    fold: _Fold,
+    tasks: int = 1,
 ) -> DataFrame:
     if not keys:
         return _accumulate_in_slices(rows, keys, order_by, outputs, fold)
     window = _so_far(keys, order_by)
     results = {name: fold.aggregate(value).over(window) for name, value in outputs.items()}
     busy = find_busy_keys(rows, keys)
+    ordinary = busy.without(rows) if busy else rows
+    windowed = (ordinary.repartition(tasks, *keys) if tasks > 1 else ordinary).withColumns(results)
     if busy is None:
-        return rows.withColumns(results)
+        return windowed
     sliced = _accumulate_in_slices(busy.only(rows), keys, order_by, outputs, fold)
-    return busy.without(rows).withColumns(results).unionByName(sliced)
+    return windowed.unionByName(sliced)
 
 
 def _accumulate_in_slices(

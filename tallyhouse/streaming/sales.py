@@ -20,12 +20,13 @@ from tallyhouse.operators.lineage import union_sources
 from tallyhouse.operators.merge import upsert
 from tallyhouse.operators.ordering import running_sum
 from tallyhouse.operators.rules import add_total_amount, label_sales
-from tallyhouse.operators.shares import Share
+from tallyhouse.operators.shares import Share, share_out_by
 from tallyhouse.operators.summaries import add_daily_summaries, daily_sales_summary
 from tallyhouse.quality.checks import enforce
 from tallyhouse.quality.gates import quality_gate
 from tallyhouse.schemas import DAILY_SALES, schema_of
 from tallyhouse.session import run_together
+from tallyhouse.sizes import tasks_for
 from tallyhouse.storage.files import HighWaterMark
 from tallyhouse.storage.scratch import stage
 from tallyhouse.storage.sinks import lay_out
@@ -108,15 +109,16 @@ class RunningTotalsStream(DeliveryJob):
         """The rows of the ``stored`` weeks of the ``touched`` products, with ``sales`` added."""
         stored = stage(stored.select(_RUNNING_TOTALS.names), "redone-weeks")
         batches = _add_to_batches(stored.dropna(subset="extraction_timestamp"), sales, number)
-        batches = stage(batches.withColumn("week_start", _week_start()), "batches")
-        weeks = batches.select("product_id", "week_start", F.lit(0.0).alias("batch_revenue"))
+        week = ["product_id", "week_start", F.lit(0.0).alias("batch_revenue")]
+        weeks = [part.select(week).distinct() for part in batches]
         # Totals never fall, so the lowest one known is the one that the redone weeks start from.
         closing = self._closing.read().join(touched, "product_id", "left_semi")
         known = union_sources([stored, closing]).groupBy("product_id")
         opening = known.agg(F.min("running_total").alias("batch_revenue"))
-        timeline = stage(union_sources([opening, weeks.distinct(), batches]), "timeline")
+        timeline = stage(union_sources([opening, *weeks, *batches]), "timeline")
         order = ["week_start", "extraction_timestamp"]
-        totals = running_sum(timeline, ["product_id"], order, running_total="batch_revenue")
+        tasks = tasks_for(self.spark, timeline.count())
+        totals = running_sum(timeline, ["product_id"], order, tasks, running_total="batch_revenue")
         return totals.dropna(subset="week_start")
 
     @property
@@ -132,17 +134,26 @@ def _week_start() -> Column:
     return F.trunc(utc_date("extraction_timestamp"), "week")
 
 
-def _add_to_batches(stored: DataFrame, sales: DataFrame, number: int) -> DataFrame:
-    """Add a delivery's sales to the stored batches, except where a failed attempt did already."""
+def _add_to_batches(stored: DataFrame, sales: DataFrame, number: int) -> list[DataFrame]:
+    """Add a delivery's sales to the stored batches, except where a failed attempt did already.
+
+    The batches are summed in tasks of bounded size, and staged in parts that share no product.
+    """
     batch = ["product_id", "extraction_timestamp"]
     parts = stored.select(*batch, "batch_revenue", "last_delivery").unionByName(
         sales.select(*batch, F.col("total_amount").alias("batch_revenue")), allowMissingColumns=True
     )
     added_before = F.max(F.when(F.col("last_delivery") == number, F.col("batch_revenue")))
-    return parts.groupBy(batch).agg(
+    sums = [
         F.coalesce(added_before, F.sum("batch_revenue")).alias("batch_revenue"),
         F.max(F.ifnull("last_delivery", F.lit(number))).alias("last_delivery"),
-    )
+    ]
+
+    def add_up(share: Share) -> DataFrame:
+        batches = share.rows.groupBy(batch).agg(*sums).withColumn("week_start", _week_start())
+        return share.staged(batches, "batches").rows
+
+    return [add_up(share) for share in share_out_by(parts, "product_id")]
 
 
 @dataclass(frozen=True, eq=False)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 
 from tallyhouse.streaming import sales
-from tests.rows import extracted, january, lookup, values
+from tests.rows import extracted, january, lookup, sale, values
 from tests.writes import MANY_SALES, writes_with
 
 
@@ -22,3 +22,15 @@ def test_the_daily_summary_sums_a_delivery_in_its_bounded_tasks(spark, tmp_path)
         (january(2), "Tools", 208.0),
         (january(2), "Unknown", 3452.0),
     ]
+
+
+def test_running_totals_take_as_many_tasks_as_their_rows_call_for(spark, tmp_path):
+    job = sales.RunningTotalsStream(spark, str(tmp_path))
+    with writes_with(spark, "last_delivery") as writes:
+        job.take(extracted(spark, *MANY_SALES, *map(sale, range(20, 60))), 0)
+    dealt_out = r"Exchange hashpartitioning\(product_id#\w+, \d+\), REPARTITION_BY_NUM"
+    batches, totals = [write.plan for write in writes if re.search(dealt_out, write.plan)]
+    assert "Aggregate" in batches and "Window" in totals
+    assert "ENSURE_REQUIREMENTS" not in batches + totals
+    stored = job.read().where("product_id < 2")
+    assert values(stored, "product_id", "running_total") == [(0, 1404.0), (0, 2624.0), (1, 208.0)]
